@@ -1,0 +1,74 @@
+"""The searches that one Spark task runs for its share of the sources, on a graph measured to fit in it."""
+
+import heapq
+import math
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Ship these functions with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ARCS_IN_MEMORY = 2_000_000
+
+
+def dependency_sums(v: np.ndarray, w: np.ndarray, n: int, sources: np.ndarray) -> np.ndarray:
+    """Brandes' dependencies of ``sources`` on each of the vertices 0..n-1, summed, over arcs v -> w.
+
+    Several searches advance together, with search i's state for vertex x in cell ``i * n + x``.
+    """
+    neighbours = w[np.argsort(v)]
+    degree = np.bincount(v, minlength=n)
+    first_arc = np.cumsum(degree) - degree
+    sums = np.zeros(n)
+    at_once = max(1, _ARCS_IN_MEMORY // len(v))
+    for start in range(0, len(sources), at_once):
+        batch = sources[start : start + at_once]
+        sigma, delta = np.zeros(len(batch) * n), np.zeros(len(batch) * n)
+        frontier = np.arange(len(batch)) * n + batch
+        sigma[frontier] = 1.0
+        levels = []
+        while frontier.size:
+            fanout = degree[frontier % n]
+            parent = np.repeat(frontier, fanout)
+            nth_arc = np.arange(parent.size) - np.repeat(np.cumsum(fanout) - fanout, fanout)
+            child = parent - parent % n + neighbours[first_arc[parent % n] + nth_arc]
+            unvisited = sigma[child] == 0
+            parent, child = parent[unvisited], child[unvisited]
+            np.add.at(sigma, child, sigma[parent])
+            levels.append((parent, child))
+            frontier = np.unique(child)
+        for parent, child in reversed(levels[1:]):
+            credit = sigma[parent] / sigma[child] * (1.0 + delta[child])
+            np.add.at(delta, parent, credit)
+            np.add.at(sums, parent % n, credit)
+    return sums
+
+
+def preferred_paths_from(
+    source: str, successors: Mapping[str, Sequence[tuple[str, float]]], tolerance: float
+) -> Iterator[tuple[str, float, list[str]]]:
+    """(vertex, least weight, path) for all that ``source`` reaches, as ``paths.preferred_paths`` defines."""
+    least: dict[str, float] = {}
+    queue = [(0.0, source)]
+    while queue:
+        total, vertex = heapq.heappop(queue)
+        if vertex not in least:
+            least[vertex] = total
+            for successor, weight in successors.get(vertex, ()):
+                heapq.heappush(queue, (total + weight, successor))
+
+    lightest_kept: dict[str, float] = {}
+    level = [([source], 0.0)]
+    while level:
+        longer = []
+        for path, total in sorted(level):
+            vertex = path[-1]
+            if total <= least[vertex] + tolerance and total < lightest_kept.get(vertex, math.inf):
+                if vertex not in lightest_kept:
+                    yield vertex, least[vertex], path
+                lightest_kept[vertex] = total
+                longer += [([*path, to], total + weight) for to, weight in successors.get(vertex, ())]
+        level = longer
