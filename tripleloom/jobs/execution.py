@@ -123,6 +123,10 @@ def execute_workload(
     )
 
 
+def answer_folder(layout: Layout, query_name: str) -> str:
+    return files.join(layout.folder.root, "answers", files.checked_name(query_name))
+
+
 def export_answers(
     spark: SparkSession,
     query_name: str,
@@ -135,7 +139,7 @@ def export_answers(
     """Answer one query cold, write the answers as CSV in place of its last export, and read them back."""
     dataset = Dataset.at(spark, name, base_folder)
     layout = dataset.layout(k)
-    path = files.join(layout.folder.root, "answers", files.checked_name(query_name))
+    path = answer_folder(layout, query_name)
     scoped = materialize(scope_query(layout, patterns))
     fragments = scoped_fragments(scoped, layout).agg(fragment_names()).first()[0]
     run = _Run(None, name, k, True, query_name, len(patterns), fragments)

@@ -14,6 +14,7 @@ from tripleloom.operators.placement import PLACED
 from tripleloom.operators.relational import small_table
 from tripleloom.session import concurrently
 from tripleloom.sources import files
+from tripleloom.sources.scratch import Saved, save
 from tripleloom.sources.tables import Table, TableFolder
 
 CLASS_INDEX = Table("class_index", "cls string, partition_no int, role string")
@@ -31,13 +32,30 @@ UPDATE_STARTED = "_STARTED"
 UPDATE_FINISHED = "_FINISHED"
 
 _SETTINGS = "layout.json"
+_MIN_ROWS_PER_FILE = 50_000
+_MAX_ROWS_PER_FILE = 5_000_000
 
 
-def in_fragment_order(placed: DataFrame) -> DataFrame:
-    """Arrange rows for writing. Rebalancing gives a small fragment one file and spreads a large one over many."""
+def predicate_counts(triples: DataFrame) -> Saved:
+    """(p, count, pkey), with the total as metric ``n_rows``. Keys are worked out once per predicate."""
+    return save(triples.groupBy("p").count().withColumn("pkey", predicate_key("p")), n_rows=F.sum("count"))
+
+
+def in_fragment_order(placed: DataFrame, predicates: Saved) -> DataFrame:
+    """Arrange rows for writing, given their ``predicate_counts``.
+
+    A small fragment becomes one file, and a large one is salted over as many tasks as its predicate's size
+    calls for. The number of tasks is not left to adaptive execution, which goes by bytes and would have one
+    task create hundreds of small files in turn.
+    """
+    n_cores, n_rows = placed.sparkSession.sparkContext.defaultParallelism, predicates.metrics["n_rows"] or 0
+    rows_per_file = min(max(n_rows // (4 * n_cores), _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
+    salt = F.pmod(F.hash("s", "o"), F.ceil(F.col("count") / rows_per_file))
     return (
-        placed.select(*PLACED, predicate_key("p").alias("pkey"))
-        .hint("rebalance", "partition_no", "pkey")
+        placed.join(predicates.rows, "p")
+        .select(*PLACED, "pkey", salt.alias("salt"))
+        .repartition(max(n_cores, n_rows // _MAX_ROWS_PER_FILE), "partition_no", "pkey", "salt")
+        .drop("salt")
         .sortWithinPartitions("partition_no", "pkey", "s")
     )
 
@@ -117,9 +135,15 @@ class Layout:
         self._base.ensure(CLASS_INDEX, build)
 
     def ensure_fragments(self, graph: Graph) -> None:
-        self._base.ensure(
-            FRAGMENTS, lambda: in_fragment_order(placement.place_triples(graph, self.class_index(), self.residual))
-        )
+        def build() -> DataFrame:
+            placed, predicates = concurrently(
+                self.spark,
+                lambda: placement.place_triples(graph, self.class_index(), self.residual),
+                lambda: predicate_counts(graph.rows),
+            )
+            return in_fragment_order(placed, predicates)
+
+        self._base.ensure(FRAGMENTS, build)
 
     def fragment_path(self, partition_no: int | str, pkey: str) -> str:
         return files.join(self.folder.path(FRAGMENTS), f"partition_no={partition_no}", f"pkey={pkey}")

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.operators.relational import union_all
 from tripleloom.sources import files
 from tripleloom.sources.scratch import materialize, save
 from tripleloom.sources.tables import Table, TableFolder
@@ -32,6 +33,7 @@ EVALUATION = Table("evaluation", "n_held_out bigint, error double, baseline_erro
 
 _N_FEATURES = 2**16
 _SHORTEST_MS = 0.001
+_DEFAULT_MS = 1000
 
 
 def _log_ms(ms: Column | str) -> Column:
@@ -53,13 +55,16 @@ def train(runs: DataFrame, model_path: str) -> None:
         runs.where("time_ms IS NOT NULL")
         .groupBy(SETTINGS)
         .agg(F.percentile_approx(_log_ms("time_ms"), 0.5, 1000).alias("label"), F.count("*").alias("weight"))
-        .withColumns(_indicators())
     )
+    examples = typical.rows
     if not typical.count:
-        raise ValueError("there are no successful runs to learn from")
+        logger.warning("there are no successful runs to learn from; predicting %d ms for all", _DEFAULT_MS)
+        guess = runs.sparkSession.range(1).select(_log_ms(F.lit(_DEFAULT_MS)).alias("label"), F.lit(1).alias("weight"))
+        examples = union_all([examples, guess])
     hasher = FeatureHasher(inputCols=list(_indicators()), outputCol="features", numFeatures=_N_FEATURES)
     regression = LinearRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-5)
-    Pipeline(stages=[hasher, regression]).fit(typical.rows).write().overwrite().save(model_path)
+    model = Pipeline(stages=[hasher, regression]).fit(examples.withColumns(_indicators()))
+    model.write().overwrite().save(model_path)
 
 
 def predict(runs: DataFrame, model_path: str) -> DataFrame:

@@ -8,33 +8,44 @@ Catalyst plans each join. This module only decides which rows meet first, so tha
 rows that a later pattern would discard.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import mul
+from operator import and_, mul, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.graph import SPO, Graph
-from tripleloom.operators.relational import aggregate_by, combinations, union_all
+from tripleloom.operators.relational import aggregate_by, combinations, estimated_bytes, union_all
+from tripleloom.sources.scratch import save_split
 
 Pattern = tuple[str, str, str]
 
+# Up to this size it is quicker to scan a triple table once per pattern than to set the matches aside.
+RESCAN_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True, eq=False)
 class Bindings:
-    """Distinct assignments to some variables, with one column each.
+    """Assignments to some variables, with one column each.
 
-    If ``weighted``, a ``weight`` column says how many assignments to forgotten variables a row stands for.
-    ``n_constants`` counts the named resources that narrowed the rows, as a guess at how few they are.
+    Of a query's tables, those with a lower ``size_rank`` are expected to have fewer rows. If ``weighted``, a
+    ``weight`` column says how many assignments to forgotten variables each row stands for.
     """
 
     rows: DataFrame
     variables: frozenset[str]
-    n_constants: int = 0
+    size_rank: int
+    has_repeats: bool = False
     weighted: bool = False
 
+    def distinct(self) -> "Bindings":
+        if not self.has_repeats:
+            return self
+        return replace(self, rows=aggregate_by(self.rows, sorted(self.variables)), has_repeats=False)
+
 
 def variables_of(patterns: Sequence[Pattern]) -> list[str]:
     """The variables of some patterns, in order of first appearance."""
@@ -43,47 +54,67 @@ def variables_of(patterns: Sequence[Pattern]) -> list[str]:
 
 def _column_of(variable: str) -> str:
     """Column names ignore case and dislike punctuation, and variables do neither."""
-    return "v_" + "".join(c if c.isascii() and (c.islower() or c.isdigit()) else f"_{ord(c)}_" for c in variable[1:])
+    return "v_" + re.sub("[^a-z0-9]", lambda other: f"_{ord(other[0])}_", variable[1:])
 
 
 def fits(pattern: Pattern, type_predicate: str) -> Column:
     """The condition that an (s, p, o) row matches a pattern, in a form that Spark pushes into the scan."""
     s, p, o = pattern
     terms = [s, type_predicate if p == "a" else p, o]
-    condition = F.lit(True)
+    tests = []
     for position, term in zip(SPO, terms):
         if not term.startswith("?"):
-            condition &= F.col(position) == term
+            tests.append(F.col(position) == term)
         elif (first := SPO[terms.index(term)]) != position:
-            condition &= F.col(position) == F.col(first)
-    return condition
+            tests.append(F.col(position) == F.col(first))
+    return reduce(and_, tests) if tests else F.lit(True)
+
+
+def _as_bindings(matches: DataFrame, pattern: Pattern, size_rank: int, has_repeats: bool) -> Bindings:
+    positions = {_column_of(variable): SPO[pattern.index(variable)] for variable in variables_of([pattern])}
+    rows = matches.selectExpr(*(f"{position} AS {name}" for name, position in positions.items()))
+    if not positions:
+        return Bindings(rows.limit(1), frozenset(), size_rank)
+    return Bindings(rows, frozenset(positions), size_rank, has_repeats)
 
 
 def bind(graph: Graph, pattern: Pattern) -> Bindings:
-    """The matches of one pattern."""
-    columns = {_column_of(variable): SPO[pattern.index(variable)] for variable in variables_of([pattern])}
-    rows = graph.rows.where(fits(pattern, graph.type_predicate))
-    rows = rows.selectExpr(*(f"{position} AS {name}" for name, position in columns.items()))
-    if not columns:
-        rows = rows.limit(1)
-    elif graph.has_repeats:
-        rows = aggregate_by(rows, list(columns))
+    """The matches of one pattern, unmeasured: the more resources it names, the fewer they are taken to be."""
     s, p, o = pattern
     resources = (s,) if p in ("a", graph.type_predicate) else (s, o)
-    return Bindings(rows, frozenset(columns), sum(not term.startswith("?") for term in resources))
+    n_named = sum(not term.startswith("?") for term in resources)
+    matches = graph.rows.where(fits(pattern, graph.type_predicate))
+    return _as_bindings(matches, pattern, -n_named, graph.has_repeats)
+
+
+def bind_all(graph: Graph, patterns: Sequence[Pattern]) -> list[Bindings]:
+    """The matches of each pattern. A large graph is read only once, and the matches are set aside.
+
+    That also measures them, so the smallest are joined first and Spark broadcasts those that are small.
+    """
+    if not patterns:
+        raise ValueError("a query needs at least one pattern")
+    if len(patterns) == 1 or estimated_bytes(graph.rows) <= RESCAN_BYTES:
+        return [bind(graph, pattern) for pattern in patterns]
+
+    conditions = [fits(pattern, graph.type_predicate) for pattern in patterns]
+    relevant = graph.where(reduce(or_, conditions)).triples()
+    tagged = relevant.select("*", F.posexplode(F.array(conditions)).alias("pattern_no", "fits"))
+    parts = save_split(tagged.where("fits").drop("fits"), "pattern_no", len(patterns))
+    return [_as_bindings(part.rows, pattern, part.count, False) for part, pattern in zip(parts, patterns)]
 
 
 def _join(left: Bindings, right: Bindings) -> Bindings:
-    shared = sorted(left.variables & right.variables)
+    shared, size_rank = sorted(left.variables & right.variables), min(left.size_rank, right.size_rank)
     if right.variables <= left.variables and not right.weighted:
-        rows = left.rows.join(right.rows, shared, "left_semi")
-    elif left.weighted and right.weighted:
+        return replace(left, rows=left.rows.join(right.rows, shared, "left_semi"), size_rank=size_rank)
+
+    if left.weighted and right.weighted:
         rows = left.rows.join(right.rows.withColumnRenamed("weight", "factor"), shared)
-        rows = rows.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        rows = rows.withColumn("weight", F.expr("weight * factor")).drop("factor")
     else:
-        rows = left.rows.join(right.rows, shared)
-    n_constants = left.n_constants + right.n_constants
-    return Bindings(rows, left.variables | right.variables, n_constants, left.weighted or right.weighted)
+        rows = left.distinct().rows.join(right.distinct().rows, shared)
+    return Bindings(rows, left.variables | right.variables, size_rank, weighted=left.weighted or right.weighted)
 
 
 def _close_cycle(start: Bindings, routes: Sequence[Bindings]) -> Bindings:
@@ -92,6 +123,7 @@ def _close_cycle(start: Bindings, routes: Sequence[Bindings]) -> Bindings:
     Each row follows the route with the fewest continuations for it and only checks the other routes. A fixed
     order would pair all links into a hub with all links out of it.
     """
+    start, routes = start.distinct(), [route.distinct() for route in routes]
     fanouts = [f"fanout_{i}" for i in range(len(routes))]
     measured = start.rows
     for route, fanout in zip(routes, fanouts):
@@ -108,11 +140,11 @@ def _close_cycle(start: Bindings, routes: Sequence[Bindings]) -> Bindings:
 
 def _join_once(tables: Sequence[Bindings]) -> list[Bindings] | None:
     """Join some of the tables, first choosing a join that cannot add rows; None if none share a variable."""
-    tables = sorted(tables, key=lambda table: -table.n_constants)
+    tables = sorted(tables, key=lambda table: table.size_rank)
     for narrow in tables:
-        for wide in tables:
+        for wide in sorted(tables, key=lambda table: -len(table.variables)):
             if narrow is not wide and narrow.variables and narrow.variables <= wide.variables:
-                return [_join(wide, narrow) if table is wide else table for table in tables if table is not narrow]
+                return [_join(wide, narrow), *(table for table in tables if table not in (wide, narrow))]
 
     for start in tables:
         routes_to: dict[frozenset[str], list[Bindings]] = {}
@@ -122,36 +154,36 @@ def _join_once(tables: Sequence[Bindings]) -> list[Bindings] | None:
         if routes_to:
             routes = max(routes_to.values(), key=len)
             joined = _close_cycle(start, routes) if len(routes) > 1 else _join(start, routes[0])
-            return [joined, *(table for table in tables if table is not start and table not in routes)]
+            return [joined, *(table for table in tables if table not in (start, *routes))]
     return None
 
 
 def _forget_unshared(table: Bindings, tables: Sequence[Bindings]) -> Bindings:
     """Replace the variables that no other table has by a count of their assignments."""
-    needed = frozenset().union(*(other.variables & table.variables for other in tables if other is not table))
+    needed = table.variables & {name for other in tables if other is not table for name in other.variables}
     if needed == table.variables and (needed or table.weighted):
         return table
-    weight = (F.coalesce(F.sum("weight"), F.lit(0)) if table.weighted else F.count("*")).alias("weight")
-    rows = aggregate_by(table.rows, sorted(needed), weight) if needed else table.rows.agg(weight)
-    return Bindings(rows, needed, table.n_constants, weighted=True)
+    weight = F.expr("coalesce(sum(weight), 0)" if table.weighted else "count(*)").alias("weight")
+    rows = table.distinct().rows
+    rows = aggregate_by(rows, sorted(needed), weight) if needed else rows.agg(weight)
+    return Bindings(rows, needed, table.size_rank, weighted=True)
 
 
 def solve(tables: Sequence[Bindings], select: Sequence[str]) -> DataFrame:
     """The solutions of bound patterns, with one column per selected variable. Equal rows all stay."""
-    names = [variable[1:] for variable in select]
-    if len({name.lower() for name in names}) < len(names):
+    if len({variable.lower() for variable in select}) < len(select):
         raise ValueError(f"column names ignore case, so these variables cannot all be selected: {select}")
     if unknown := [v for v in select if not any(_column_of(v) in table.variables for table in tables)]:
         raise ValueError(f"no pattern has the selected variables {unknown}")
 
     while (fewer := _join_once(tables)) is not None:
         tables = fewer
-    independent = [table.rows for table in tables if table.variables]
+    independent = [table.distinct().rows for table in tables if table.variables]
     solutions = reduce(combinations, independent) if independent else tables[0].rows
     for table in tables:
         if not table.variables:
             solutions = solutions.where(table.rows.exists())
-    return solutions.select([F.col(_column_of(variable)).alias(variable[1:]) for variable in select])
+    return solutions.select([_column_of(variable) for variable in select]).toDF(*(v[1:] for v in select))
 
 
 def count(tables: Sequence[Bindings]) -> DataFrame:
@@ -165,23 +197,18 @@ def count(tables: Sequence[Bindings]) -> DataFrame:
         tables = [_forget_unshared(table, remaining) for table in remaining]
         remaining = _join_once(tables)
     first, *others = (table.rows for table in tables)
-    return first.select(reduce(mul, (other.scalar() for other in others), F.col("weight")).alias("n_answers"))
-
-
-def _bind_all(graph: Graph, patterns: Sequence[Pattern]) -> list[Bindings]:
-    if not patterns:
-        raise ValueError("a query needs at least one pattern")
-    return [bind(graph, pattern) for pattern in patterns]
+    product = reduce(mul, (other.scalar() for other in others), F.col("weight"))
+    return first.select(product.alias("n_answers"))
 
 
 def match(graph: Graph, patterns: Sequence[Pattern], select: Sequence[str] | None = None) -> DataFrame:
     """All solutions, showing the variables in ``select`` or else all of them, each under its own name."""
-    return solve(_bind_all(graph, patterns), select or variables_of(patterns))
+    return solve(bind_all(graph, patterns), select or variables_of(patterns))
 
 
 def count_matches(graph: Graph, patterns: Sequence[Pattern]) -> DataFrame:
     """One row with ``n_answers``, the number of rows that ``match`` would give."""
-    return count(_bind_all(graph, patterns))
+    return count(bind_all(graph, patterns))
 
 
 def join_solutions(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -120,7 +120,9 @@ def approx_betweenness(
     bundles = network.arcs.groupBy("v", "w").agg(F.count("*").alias("n_parallel"))
     arcs = materialize(bundles.join(degrees.toDF("w", "w_degree"), "w"))
 
-    n_pairs = sample_size(error, failure_probability, max_hops)
+    # Pairs are drawn from all vertices, while a vertex's betweenness is a share of the pairs without it.
+    scale = n_vertices / (n_vertices - 2)
+    n_pairs = sample_size(error / scale, failure_probability, max_hops)
     steps = [save(_start(degrees, n_vertices, n_pairs, seed))]
     while steps[-1].count:
         steps.append(save(_grow(steps[-1].rows, arcs, seed)))
@@ -128,6 +130,5 @@ def approx_betweenness(
     meetings = read_together(steps).where("met")
     paths = meetings.groupBy("pair").agg(F.expr(f"min_by(path, {_lottery('sigma', seed, 'pair', 'v')}) AS path"))
     hits = paths.select(F.explode("path").alias("id")).groupBy("id").count()
-    return network.ids.join(materialize(hits), "id", "left").select(
-        "uri", (F.coalesce("count", F.lit(0)) / n_pairs).alias("est_bc")
-    )
+    estimate = F.least(F.coalesce("count", F.lit(0)) * (scale / n_pairs), F.lit(1.0))
+    return network.ids.join(materialize(hits), "id", "left").select("uri", estimate.alias("est_bc"))

@@ -48,7 +48,7 @@ def link_partitions(graph: Graph, resources: DataFrame) -> DataFrame:
 
 def type_partitions(graph: Graph, resources: DataFrame, class_index: DataFrame) -> DataFrame:
     """(s, p, o, partitions) for every type triple; null if the rules place it nowhere."""
-    classes = materialize(class_index.groupBy("cls").agg(_partition_set()))
+    classes = aggregate_by(class_index, ["cls"], _partition_set())
     return (
         graph.where(graph.is_type)
         .triples()

@@ -38,6 +38,11 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(key_hash, *keys).agg(*aggregates).drop("key_hash")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which costs no job. For a scan it is the size of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     """All the rows, or None if there are more than ``max_rows``."""
     head = rows.take(max_rows + 1)

@@ -37,13 +37,15 @@ def approx_hubs(graph: Graph, share: float = 0.001) -> DataFrame:
     reported, and counts are too high by at most a quarter of the share.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
-    # Merging in two tiers keeps the last task from receiving one sketch per input split.
+    # Merging in two tiers keeps the last task from receiving one sketch per input split. The last tier
+    # has a key so that an empty graph gives it no row, since Spark cannot combine zero sketches.
     sketch = (
         graph.ignoring_repeats()
         .link_ends()
         .withColumn("tier", F.spark_partition_id() % _MERGE_FAN_IN)
         .groupBy("tier")
         .agg(F.expr(f"approx_top_k_accumulate(uri, {tracked}) AS sketch"), F.count("*").alias("n_ends"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_ends").alias("n_ends"))
     )
     frequent = sketch.selectExpr(

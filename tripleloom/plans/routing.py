@@ -37,19 +37,23 @@ def anchor_patterns(patterns: DataFrame, type_predicate: str) -> DataFrame:
     )
 
 
-def route_patterns(
-    patterns: DataFrame, types: DataFrame, class_index: DataFrame, partition_sizes: DataFrame, type_predicate: str
-) -> DataFrame:
-    """``anchor_patterns`` with ``partition_no``: the anchor's home as a class, else as a resource, else null.
+def route_anchored(anchored: DataFrame, types: DataFrame, class_index: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``partition_no`` to ``anchor_patterns``: the anchor's home as a class, else as a resource, else null.
 
     Homes are worked out only for the resources that the patterns name, not for all of (uri, cls) ``types``.
     """
-    anchored = materialize(anchor_patterns(patterns, type_predicate))
-    named = anchored.selectExpr("anchor AS uri").join(class_index.selectExpr("cls AS uri"), "uri", "left_anti")
-    named_types = types.join(named.distinct(), "uri", "left_semi")
+    named = anchored.selectExpr("anchor AS uri").distinct()
+    resources = named.join(class_index.selectExpr("cls AS uri"), "uri", "left_anti")
     homes = (
-        class_homes(class_index, partition_sizes)
+        class_homes(class_index, sizes)
         .select(F.col("cls").alias("anchor"), "partition_no")
-        .union(resource_homes(named_types, class_index, partition_sizes))
+        .union(resource_homes(types.join(resources, "uri", "left_semi"), class_index, sizes))
     )
     return anchored.join(materialize(homes), "anchor", "left").select(*PATTERN, "anchor", "partition_no")
+
+
+def route_patterns(
+    patterns: DataFrame, types: DataFrame, class_index: DataFrame, sizes: DataFrame, type_predicate: str
+) -> DataFrame:
+    """The distinct patterns with their ``anchor`` and its home ``partition_no``, given the partitions' sizes."""
+    return route_anchored(materialize(anchor_patterns(patterns, type_predicate)), types, class_index, sizes)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.learning import classes, query_time
+from tripleloom.learning import classes, layout_tuning, query_time
 from tripleloom.queries.inputs import Inputs
 
 HELD_OUT_FROM = datetime(2026, 3, 22, tzinfo=UTC)
@@ -22,3 +22,10 @@ def predict_query_time(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     held_out = F.col("logged_at") >= HELD_OUT_FROM
     return query_time.forecast_run_times(inputs.output(), inputs.table("run_logs"), held_out).drop("time_ms")
+
+
+def workload_aware_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replacement for ``class_layout`` under which the logged queries load fewer rows from even partitions."""
+    inputs = Inputs(spark, data_dir)
+    log, current = inputs.table("query_patterns"), inputs.table("class_layout")
+    return layout_tuning.tune_class_index(inputs.output(), inputs.graph(), log, current)

@@ -32,6 +32,8 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.ui.enabled": "false",
         # Recording a Python call site for every column expression slows iterative jobs down noticeably.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One job generates more classes than the default 100, and would compile them again on every pass.
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     return tune(SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {})).getOrCreate())
 

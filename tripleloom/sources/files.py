@@ -14,7 +14,7 @@ join = posixpath.join
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern names anything."""
     file_system, located = locate(spark, pattern)

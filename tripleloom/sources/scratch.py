@@ -28,8 +28,8 @@ def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = f"file:{tempfile.gettempdir()}"
     folder = files.join(shared, f"tripleloom-{uuid.uuid4().hex}")
+    files.make_folder(spark, folder)
     file_system, located = files.locate(spark, folder)
-    file_system.mkdirs(located)
     file_system.deleteOnExit(located)
     return folder
 
@@ -81,6 +81,21 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     return Saved(stored, observation.get, folder)
 
 
+def save_split(rows: DataFrame, name: str, n_parts: int) -> list[Saved]:
+    """``save`` the rows as one table for each value 0, 1, ... of column ``name``, in a single pass."""
+    spark, observation = rows.sparkSession, Observation()
+    counts = [F.expr(f"count_if({name} = {no}) AS `{no}`") for no in range(n_parts)]
+    folder = new_folder(spark, "split")
+    rows.observe(observation, *counts).write.partitionBy(name).parquet(folder)
+
+    reader, parts = spark.read.schema(rows.drop(name).schema), []
+    for no in range(n_parts):
+        part = files.join(folder, f"{name}={no}")
+        files.make_folder(spark, part)
+        parts.append(Saved(reader.parquet(part), {"count": observation.get[str(no)]}, part))
+    return parts
+
+
 def read_together(parts: Sequence[Saved]) -> DataFrame:
     """The rows of several saved tables with the same columns, as one scan."""
     first = parts[0].rows
