@@ -51,7 +51,9 @@ def test_connected_components(spark, tables):
     assert_same(searches.connected_components(spark, tables), expected.values())
 
 
-def test_a_long_path_is_one_component(spark):
+@pytest.mark.parametrize("leftover_arcs", [0, 500])
+def test_a_long_path_is_one_component(spark, monkeypatch, leftover_arcs):
+    monkeypatch.setattr(components, "LEFTOVER_ARCS", leftover_arcs)
     names = [f"{no:04d}" for no in range(3000)]
     found = components.connected_components(Network.of(edge_table(spark, zip(names, names[1:]))))
     assert_same(found, [(name, "0000", 3000) for name in names])

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.functions.terms import RDF_TYPE
 from tripleloom.graph import SPO, Graph
 from tripleloom.operators.property_graph import encode_edges, endpoints, resource_ids, vertex_table
 from tripleloom.operators.relational import dense_ids
@@ -79,6 +80,16 @@ def store_instance_graph(folder: TableFolder, graph: Graph) -> tuple[DataFrame,
     return vertices, folder.ensure(EDGES, lambda: encode_edges(graph.edges(), vertices.where("piece = 0")))
 
 
+def build_instance_graph(
+    folder: TableFolder, read_lines: Callable[[], DataFrame], type_predicate: str = RDF_TYPE
+) -> tuple[DataFrame, DataFrame]:
+    """``store_instance_graph`` from raw lines, which are not even read if both tables are complete."""
+    if folder.has(VERTICES) and folder.has(EDGES):
+        return folder.read(VERTICES), folder.read(EDGES)
+    triples = load_lines(folder, read_lines).select(SPO)
+    return store_instance_graph(folder, Graph(triples, type_predicate, has_repeats=False))
+
+
 def store_schema_graph(folder: TableFolder, schema: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored ``CLASSES`` and ``CLASS_EDGES`` of a (src, p, dst) schema, not yet weighted."""
     classes = folder.ensure(CLASSES, lambda: dense_ids(endpoints(schema), "uri"))

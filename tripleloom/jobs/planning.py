@@ -97,9 +97,12 @@ def write_reordered_plans(layout: Layout, plan_folder: TableFolder) -> TableFold
     return folder
 
 
-def translate_workload(spark: SparkSession, name: str, k: int, base_folder: str, query_folder: str) -> TableFolder:
-    """Plan a folder of query files for one layout of a data set."""
-    return write_plans(Dataset.at(spark, name, base_folder).layout(k), read_query_files(spark, query_folder))
+def translate_workload(
+    spark: SparkSession, name: str, k: int, base_folder: str, queries: str | DataFrame
+) -> TableFolder:
+    """Plan queries for one layout of a data set: a folder of query files, or a table of their names and texts."""
+    layout = Dataset.at(spark, name, base_folder).layout(k)
+    return write_plans(layout, read_query_files(spark, queries) if isinstance(queries, str) else queries)
 
 
 def reorder_workload(spark: SparkSession, name: str, k: int, base_folder: str, plan_folder: str) -> TableFolder:

@@ -1,5 +1,6 @@
 """A stored layout: plain Parquet with one folder per partition and predicate, and its lookup tables."""
 
+import itertools
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -36,6 +37,11 @@ _MIN_ROWS_PER_FILE = 50_000
 _MAX_ROWS_PER_FILE = 5_000_000
 
 
+def _one_of(names: Iterable) -> str:
+    """A glob pattern for any of the names."""
+    return "{" + ",".join(map(str, sorted(set(names)))) + "}"
+
+
 def predicate_counts(triples: DataFrame) -> Saved:
     """(p, count, pkey), with the total as metric ``n_rows``. Keys are worked out once per predicate."""
     return save(triples.groupBy("p").count().withColumn("pkey", predicate_key("p")), n_rows=F.sum("count"))
@@ -148,22 +154,28 @@ class Layout:
     def fragment_path(self, partition_no: int | str, pkey: str) -> str:
         return files.join(self.folder.path(FRAGMENTS), f"partition_no={partition_no}", f"pkey={pkey}")
 
+    def _read_folders(self, patterns: Iterable[str]) -> DataFrame:
+        self._base.require(FRAGMENTS)
+        existing = [pattern for pattern in patterns if files.matches_any(self.spark, pattern)]
+        if not existing:
+            return small_table(self.spark, [], FRAGMENTS.schema)
+        reader = self.spark.read.schema(FRAGMENTS.schema).option("basePath", self.folder.path(FRAGMENTS))
+        return reader.parquet(*existing)
+
     def scan(self, partitions: Iterable[int] | None = None, predicate: str | None = None) -> DataFrame:
         """(s, p, o, partition_no, pkey) of some partitions and one predicate; None stands for all.
 
         Only the folders asked for are listed and read. Those that do not exist add no rows.
         """
-        self._base.require(FRAGMENTS)
-        root = self.folder.path(FRAGMENTS)
-        numbers = "*" if partitions is None else f"{{{','.join(str(int(no)) for no in set(partitions))}}}"
+        numbers = "*" if partitions is None else _one_of(map(int, partitions))
         if predicate is None:
-            pattern = files.join(root, f"partition_no={numbers}")
-        else:
-            pattern = self.fragment_path(numbers, key_of(predicate))
-        if not files.matches_any(self.spark, pattern):
-            return small_table(self.spark, [], FRAGMENTS.schema)
-        rows = self.spark.read.schema(FRAGMENTS.schema).option("basePath", root).parquet(pattern)
-        return rows if predicate is None else rows.where(F.col("p") == predicate)
+            return self._read_folders([files.join(self.folder.path(FRAGMENTS), f"partition_no={numbers}")])
+        return self._read_folders([self.fragment_path(numbers, key_of(predicate))]).where(F.col("p") == predicate)
+
+    def scan_folders(self, folders: Iterable[tuple[int, str]]) -> DataFrame:
+        """Like ``scan``, for fragments named by (partition_no, pkey)."""
+        by_partition = itertools.groupby(sorted(folders), key=lambda folder: folder[0])
+        return self._read_folders(self.fragment_path(no, _one_of(key for _, key in own)) for no, own in by_partition)
 
     def graph(self, partitions: Iterable[int] | None = None, predicate: str | None = None) -> Graph:
         """``scan`` as a graph, in which replicas count once. The residual partition never holds a replica."""

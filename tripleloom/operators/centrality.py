@@ -4,13 +4,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.components import component_labels
 from tripleloom.operators.kernels import dependency_sums
 from tripleloom.operators.property_graph import decode
-from tripleloom.operators.relational import union_all
+from tripleloom.operators.relational import shuffle_partitions, union_all
 from tripleloom.operators.traversal import Network, search_levels
 from tripleloom.sources.scratch import Saved, materialize, read_together, save
 
@@ -21,14 +23,15 @@ SOURCES_PER_BATCH = 256
 _ARCS_PER_COPY = 2_000
 
 
-def _accumulate(arcs: DataFrame, source_ids: DataFrame) -> list[Saved]:
+def _accumulate(arcs: Adjacency, source_ids: DataFrame) -> list[Saved]:
     """Search from the sources, then walk back up, giving one (source, v, sigma, delta) table per depth."""
     levels = search_levels(arcs, source_ids)
-    deepest, *upper = levels[-2:0:-1] or levels[-1:]
+    # The sources themselves get no credit. If they reach nothing, the empty last level gives an empty result.
+    deepest, *upper = reversed(levels[1:-1] or levels[-1:])
     merged = [F.max("sigma").alias("sigma"), F.expr("max(sigma) * sum(share) AS delta")]
     credited = [save(deepest.rows.selectExpr("source", "v", "sigma", "0D AS delta"))]
     for level in upper:
-        shares = credited[-1].rows.join(arcs, "v").selectExpr("source", "w", "0D", "(1 + delta) / sigma")
+        shares = arcs.follow(credited[-1].rows).selectExpr("source", "w", "0D", "(1 + delta) / sigma")
         members = level.rows.selectExpr("source", "v", "sigma", "0D AS share")
         credited.append(save(members.union(shares).groupBy("source", "v").agg(*merged).where("sigma > 0")))
     for level in levels:
@@ -42,7 +45,8 @@ def source_dependencies(network: Network, sources: DataFrame) -> DataFrame:
     ``delta`` sums, over all further targets, the share of the source's shortest paths that pass through uri.
     """
     source_ids = network.ids_of(sources)
-    deltas = read_together(_accumulate(network.arcs, source_ids)).selectExpr("source", "v AS uri", "delta")
+    with Adjacency(network.arcs, "v") as arcs:
+        deltas = read_together(_accumulate(arcs, source_ids)).selectExpr("source", "v AS uri", "delta")
     return decode(decode(deltas, network.ids, "uri"), source_ids, "source")
 
 
@@ -51,17 +55,21 @@ def _credit_in_tasks(arcs: DataFrame, n_arcs: int) -> DataFrame:
 
     def search_share(copy: pa.Table) -> pa.Table:
         vertices = copy["v"].unique().sort()
-        v, w = (pa.compute.index_in(copy[end], vertices).to_numpy() for end in ("v", "w"))
+        v, w = (pc.index_in(copy[end], vertices).to_numpy() for end in ("v", "w"))
         sources = np.arange(copy["copy_no"][0].as_py(), len(vertices), copy["n_copies"][0].as_py())
         return pa.table({"v": vertices, "credit": dependency_sums(v, w, len(vertices), sources)})
 
-    copies = arcs.selectExpr("label", "v", "w", f"ceil(n_arcs / {_ARCS_PER_COPY}) AS n_copies").selectExpr(
-        "*", "explode(sequence(0, n_copies - 1)) AS copy_no"
-    )
+    # Tiny components share a label, so that each call has a fair amount of work. Real labels are not negative.
+    n_groups = n_arcs // _ARCS_PER_COPY + 1
+    copies = arcs.selectExpr(
+        f"IF(n_arcs < {_ARCS_PER_COPY}, -1 - pmod(hash(label), {n_groups}), label) AS label",
+        f"ceil(n_arcs / {_ARCS_PER_COPY}) AS n_copies",
+        "v",
+        "w",
+    ).withColumn("copy_no", F.expr("explode(sequence(0, n_copies - 1))"))
     # The work is far larger than its input, so adaptive execution must not size the tasks by bytes.
-    max_tasks = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        copies.repartition(min(n_arcs // _ARCS_PER_COPY + 1, max_tasks), "label", "copy_no")
+        copies.repartition(min(n_groups, shuffle_partitions(arcs.sparkSession)), "label", "copy_no")
         .groupBy("label", "copy_no")
         .applyInArrow(search_share, f"v {arcs.schema['v'].dataType.simpleString()}, credit double")
     )
@@ -72,13 +80,14 @@ def _credit_by_joins(arcs: DataFrame, sources_per_batch: int) -> DataFrame:
     vertices = save(arcs.selectExpr("v AS id").distinct())
     n_batches = math.ceil(vertices.count / sources_per_batch)
     total = save(vertices.rows.selectExpr("id AS v", "0D AS credit"))
-    for batch_no in range(n_batches):
-        credited = _accumulate(arcs, vertices.rows.where(F.pmod(F.hash("id"), F.lit(n_batches)) == batch_no))
-        spent = [total, *credited]
-        credits = total.rows.union(read_together(credited).select("v", "delta"))
-        total = save(credits.groupBy("v").agg(F.sum("credit").alias("credit")))
-        for table in spent:
-            table.discard()
+    with Adjacency(arcs, "v") as adjacency:
+        for batch_no in range(n_batches):
+            credited = _accumulate(adjacency, vertices.rows.where(f"pmod(hash(id), {n_batches}) = {batch_no}"))
+            spent = [total, *credited]
+            credits = total.rows.union(read_together(credited).select("v", "delta"))
+            total = save(credits.groupBy("v").agg(F.sum("credit").alias("credit")))
+            for table in spent:
+                table.discard()
     return total.rows
 
 
@@ -99,7 +108,7 @@ def betweenness(
     stored = save(edges.select("src", "dst"))
     if stored.count <= edges_per_task:
         n_arcs = 2 * stored.count
-        arcs = stored.rows.selectExpr("'all' AS label", f"{n_arcs} AS n_arcs", "stack(2, src, dst, dst, src) AS (v, w)")
+        arcs = stored.rows.selectExpr("0 AS label", f"{n_arcs} AS n_arcs", "stack(2, src, dst, dst, src) AS (v, w)")
         return _halved_totals(_credit_in_tasks(arcs, n_arcs))
 
     network = Network.of(stored.rows)

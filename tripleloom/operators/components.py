@@ -6,24 +6,44 @@ are, and every pass works on a smaller table than the last. The hashes are seede
 depend on them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.property_graph import decode
+from tripleloom.operators.relational import small_table
 from tripleloom.operators.traversal import Network
 from tripleloom.sources.scratch import materialize, save
 
+# Contraction stops at this many arcs, since further passes would be nothing but scheduling.
+LEFTOVER_ARCS = 20_000
+
 
 def _choose_leaders(arcs: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, w) < xxhash64({seed}, v), w, v)"
-    return arcs.groupBy("v").agg(F.expr(f"min_by({lower_end}, xxhash64({seed}, {lower_end})) AS label"))
+    lower_end = f"IF(xxhash64('{seed}', w) < xxhash64('{seed}', v), w, v)"
+    return arcs.groupBy("v").agg(F.expr(f"min_by({lower_end}, xxhash64('{seed}', {lower_end})) AS label"))
+
+
+def _union_find(arcs: Iterable[tuple[int, int]]) -> dict[int, int]:
+    parent: dict[int, int] = {}
+
+    def root(v: int) -> int:
+        while parent.setdefault(v, v) != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for v, w in arcs:
+        parent[root(v)] = root(w)
+    return {v: root(v) for v in parent}
 
 
 def component_labels(arcs: DataFrame) -> DataFrame:
     """(v, label) for every vertex of symmetric (v, w) arcs. A label is some vertex of v's component."""
     passes: list[DataFrame] = []
     contracted = None
-    while contracted is None or contracted.count:
+    while contracted is None or contracted.count > LEFTOVER_ARCS:
         leaders = materialize(_choose_leaders(arcs, seed=len(passes)))
         passes.append(leaders)
         relabelled = arcs.join(leaders.toDF("v", "v_label"), "v").join(leaders.toDF("w", "w_label"), "w")
@@ -33,7 +53,7 @@ def component_labels(arcs: DataFrame) -> DataFrame:
         if previous:
             previous.discard()
 
-    labels = passes.pop()
+    labels = small_table(arcs.sparkSession, _union_find(arcs.collect()).items(), "v bigint, label bigint")
     for leaders in reversed(passes):
         merged_later = leaders.join(labels.toDF("label", "final_label"), "label", "left")
         labels = merged_later.selectExpr("v", "coalesce(final_label, label) AS label")

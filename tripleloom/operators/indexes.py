@@ -24,8 +24,9 @@ def predicate_index(placed: DataFrame, types: DataFrame, type_predicate: str) ->
     if types.where(is_literal("uri")).isEmpty():
         roles = roles.where(names_class | ~is_literal("uri"))
 
-    typed = aggregate_by(types, ["uri"]).withColumn("typed", F.lit(True))
-    entries = roles.distinct().join(typed, "uri", "left").where(F.col("typed") | names_class)
+    # Without repeats a hub has one row per predicate, so the join and the grouping can share a shuffle on uri.
+    typed = types.select("uri").distinct().withColumn("typed", F.lit(True))
+    entries = roles.distinct().repartition("uri").join(typed, "uri", "left").where(F.col("typed") | names_class)
     return aggregate_by(
         entries,
         ["partition_no", "uri"],

@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.traversal import Network
 from tripleloom.sources.scratch import materialize, read_together, save
 
@@ -46,63 +47,66 @@ def _start(degrees: DataFrame, n_vertices: int, n_pairs: int, seed: int) -> Data
     )
 
 
-def _grow(searches: DataFrame, arcs: DataFrame, seed: int) -> DataFrame:
-    """Advance every unfinished pair by one level on its cheaper side.
-
-    ``searches`` holds the last two levels of each side. A row's ``path`` is a uniform draw from the ``sigma``
-    shortest paths that lead to v, without v. Where the sides meet, ``sigma`` and ``path`` cover both halves
-    and the path lists only inner vertices.
-    """
+def _turns(searches: DataFrame) -> DataFrame:
+    """(pair, turn): the side to grow, for each pair whose sides have neither met nor run out of vertices."""
     volumes = [f"sum(degree) FILTER (WHERE in_front AND side = {side})" for side in (0, 1)]
-    turns = (
-        searches.groupBy("pair")
-        .agg(F.expr(f"IF(any(met), NULL, int({volumes[1]} < {volumes[0]})) AS turn"))
-        .where("turn IS NOT NULL")
-    )
-    # One row per sampled pair, and the sample size is fixed.
-    running = searches.join(F.broadcast(turns), "pair")
-
-    arrivals = (
-        running.where("in_front AND side = turn")
-        .join(arcs, "v")
-        .selectExpr(
-            "pair",
-            "w AS v",
-            "turn",
-            "w_degree AS degree",
-            "sigma * n_parallel AS sigma",
-            "array_append(path, v) AS path",
-            f"{_lottery('sigma * n_parallel', seed, 'pair', 'v', 'w')} AS draw",
-        )
-    )
-    known = running.where("in_front OR side = turn").selectExpr(
-        "pair", "v", "turn", "side = turn AS visited", "IF(side = turn, NULL, struct(sigma, path)) AS other"
-    )
+    turn = F.expr(f"IF(any(met), NULL, int({volumes[1]} < {volumes[0]})) AS turn")
+    # There is at most one row per sampled pair, and the sample size is fixed.
+    return F.broadcast(searches.groupBy("pair").agg(turn).where("turn IS NOT NULL"))
+
+
+def _next_level(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """Merge the arrivals at each vertex that is new to their side, and join the halves where the sides meet."""
     reached = (
         arrivals.unionByName(known, allowMissingColumns=True)
         .groupBy("v", "pair", "turn")
         .agg(
-            F.max("degree").alias("degree"),
-            F.sum("sigma").alias("sigma"),
-            F.min_by("path", "draw").alias("path"),
-            F.max("visited").alias("visited"),
-            F.max("other").alias("other"),
+            F.expr("max(degree) AS degree"),
+            F.expr("sum(sigma) AS sigma"),
+            F.expr("min_by(path, draw) AS path"),
+            F.expr("max(visited) AS visited"),
+            F.expr("max(other) AS other"),
         )
-        .where("sigma > 0 AND visited IS NOT TRUE")
+        # A vertex whose only neighbour is the one it was reached from leads nowhere.
+        .where("sigma > 0 AND visited IS NOT TRUE AND (degree > 1 OR other IS NOT NULL)")
     )
     inner = "concat(slice(path, 2, size(path)), slice(array_append(other.path, v), 2, size(other.path)))"
-    fresh = reached.selectExpr(
+    return reached.selectExpr(
         "pair",
         "v",
         "turn AS side",
         "true AS in_front",
         "degree",
         "sigma * coalesce(other.sigma, 1) AS sigma",
-        f"coalesce({inner}, path) AS path",
+        f"IF(other IS NULL, path, {inner}) AS path",
         "other IS NOT NULL AS met",
     )
+
+
+def _grow(searches: DataFrame, arcs: Adjacency, seed: int) -> DataFrame:
+    """Advance every unfinished pair by one level on its cheaper side.
+
+    ``searches`` holds the last two levels of each side. A row's ``path`` is a uniform draw from the ``sigma``
+    shortest paths that lead to v, without v. Where the sides have ``met``, ``sigma`` and ``path`` cover both
+    halves and the path lists only inner vertices.
+    """
+    turns = _turns(searches)
+    front = searches.where("in_front").withColumnRenamed("side", "turn").join(turns, ["pair", "turn"], "left_semi")
+    arrivals = arcs.follow(front).selectExpr(
+        "pair",
+        "w AS v",
+        "turn",
+        "w_degree AS degree",
+        "sigma * n_parallel AS sigma",
+        "array_append(path, v) AS path",
+        f"{_lottery('sigma * n_parallel', seed, 'pair', 'v', 'w')} AS draw",
+    )
+    running = searches.join(turns, "pair")
+    known = running.where("in_front OR side = turn").selectExpr(
+        "pair", "v", "turn", "side = turn AS visited", "IF(side = turn, NULL, struct(sigma, path)) AS other"
+    )
     kept = running.where("in_front OR side != turn").withColumn("in_front", F.expr("in_front AND side != turn"))
-    return fresh.unionByName(kept.drop("turn"))
+    return _next_level(arrivals, known).unionByName(kept.drop("turn"))
 
 
 def approx_betweenness(
@@ -116,16 +120,16 @@ def approx_betweenness(
     if n_vertices < 3:
         return network.ids.select("uri", F.lit(0.0).alias("est_bc"))
 
-    degrees = materialize(network.arcs.groupBy("v").agg(F.count("*").alias("degree")))
-    bundles = network.arcs.groupBy("v", "w").agg(F.count("*").alias("n_parallel"))
-    arcs = materialize(bundles.join(degrees.toDF("w", "w_degree"), "w"))
+    bundles = materialize(network.arcs.groupBy("v", "w").agg(F.count("*").alias("n_parallel")))
+    degrees = materialize(bundles.groupBy("v").agg(F.count("*").alias("degree")))
 
     # Pairs are drawn from all vertices, while a vertex's betweenness is a share of the pairs without it.
     scale = n_vertices / (n_vertices - 2)
     n_pairs = sample_size(error / scale, failure_probability, max_hops)
     steps = [save(_start(degrees, n_vertices, n_pairs, seed))]
-    while steps[-1].count:
-        steps.append(save(_grow(steps[-1].rows, arcs, seed)))
+    with Adjacency(materialize(bundles.join(degrees.toDF("w", "w_degree"), "w")), "v") as arcs:
+        while steps[-1].count:
+            steps.append(save(_grow(steps[-1].rows, arcs, seed)))
 
     meetings = read_together(steps).where("met")
     paths = meetings.groupBy("pair").agg(F.expr(f"min_by(path, {_lottery('sigma', seed, 'pair', 'v')}) AS path"))

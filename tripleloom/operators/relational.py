@@ -43,6 +43,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's size limit for the broadcast side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before adaptive execution merges any."""
+    return spark._jconf.numShufflePartitions()
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     """All the rows, or None if there are more than ``max_rows``."""
     head = rows.take(max_rows + 1)
@@ -107,7 +117,7 @@ def combinations(left: DataFrame, right: DataFrame) -> DataFrame:
     down = tiled(larger.rows, "tile_column", n_columns, "tile_row", n_rows)
     if n_rows * n_columns > 1:
         # The inputs can be tiny next to the output, so the number of tasks must follow the tiles.
-        n_tasks = min(n_rows * n_columns, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_tasks = min(n_rows * n_columns, shuffle_partitions(left.sparkSession))
         across, down = (side.repartition(n_tasks, "tile_row", "tile_column") for side in (across, down))
         across = across.hint("merge")
     return down.join(across, ["tile_row", "tile_column"]).select(*left.columns, *right.columns)

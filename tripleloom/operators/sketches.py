@@ -75,14 +75,12 @@ def approx_neighbourhood_sizes(graph: Graph, hops: int = 2, lg_k: int = 9) -> Da
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
-    links = graph.ignoring_repeats().links()
-    arcs = materialize(links.selectExpr("stack(4, s, o, o, s, s, s, o, o) AS (uri, neighbour)").distinct())
-    balls = aggregate_by(
-        arcs.withColumn("neighbour", F.xxhash64("neighbour")),
-        ["uri"],
-        F.hll_sketch_agg("neighbour", lg_k).alias("ball"),
-    )
+    # Resources travel as 64-bit hashes. The rare collision merges two balls, which only adds to the error.
+    graph = graph.ignoring_repeats()
+    resources = materialize(graph.link_ends().distinct().withColumn("v", F.xxhash64("uri")))
+    arcs = graph.links().selectExpr("stack(2, xxhash64(s), xxhash64(o), xxhash64(o), xxhash64(s)) AS (v, w)")
+    balls = arcs.union(resources.select("v", "v")).groupBy("v").agg(F.hll_sketch_agg("w", lg_k).alias("ball"))
     for _ in range(hops - 1):
-        sent = arcs.join(materialize(balls).withColumnRenamed("uri", "neighbour"), "neighbour")
-        balls = aggregate_by(sent, ["uri"], F.hll_union_agg("ball").alias("ball"))
-    return balls.select("uri", F.hll_sketch_estimate("ball").alias("est_size"))
+        sent = arcs.join(materialize(balls).withColumnRenamed("v", "w"), "w")
+        balls = sent.groupBy("v").agg(F.hll_union_agg("ball").alias("ball"))
+    return resources.join(balls.select("v", F.hll_sketch_estimate("ball").alias("est_size")), "v").drop("v")

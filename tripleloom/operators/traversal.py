@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.graph import Graph
+from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.property_graph import decode, encode_edges, endpoints
 from tripleloom.operators.relational import dense_ids
 from tripleloom.sources.scratch import Saved, materialize, read_together, save
@@ -45,7 +46,7 @@ class Network:
         return materialize(self.ids.join(terms, "uri", "left_semi"))
 
 
-def search_levels(arcs: DataFrame, source_ids: DataFrame) -> list[Saved]:
+def search_levels(arcs: Adjacency, source_ids: DataFrame) -> list[Saved]:
     """One (source, v, depth, sigma, parent) table per depth from 0 on, the last of them empty.
 
     ``sigma`` counts the shortest paths to v, as a double since it grows exponentially. ``parent`` is the
@@ -60,19 +61,22 @@ def search_levels(arcs: DataFrame, source_ids: DataFrame) -> list[Saved]:
     ]
     levels = [save(start)]
     while levels[-1].count:
-        steps = levels[-1].rows.join(arcs, "v")
-        arrivals = steps.selectExpr("source", "w", "depth + 1", "sigma", "v", "false")
+        arrivals = arcs.follow(levels[-1].rows).selectExpr("source", "w", "depth + 1", "sigma", "v", "false")
         visited = read_together(levels[-2:]).selectExpr("*", "true AS visited")
         fresh = visited.union(arrivals).groupBy("source", "v").agg(*merged).where("NOT visited")
         levels.append(save(fresh.drop("visited")))
     return levels
 
 
+def _search(network: Network, source_ids: DataFrame) -> DataFrame:
+    with Adjacency(network.arcs, "v") as arcs:
+        return read_together(search_levels(arcs, source_ids)).withColumnRenamed("v", "uri")
+
+
 def bfs(network: Network, sources: DataFrame) -> DataFrame:
     """(source, uri, depth, sigma): hop distance and number of shortest paths from each ``uri`` in sources."""
     source_ids = network.ids_of(sources)
-    reached = read_together(search_levels(network.arcs, source_ids))
-    reached = reached.select("source", F.col("v").alias("uri"), "depth", "sigma")
+    reached = _search(network, source_ids).drop("parent")
     return decode(decode(reached, network.ids, "uri"), source_ids, "source")
 
 
@@ -80,7 +84,7 @@ def eccentricity(network: Network, sources: DataFrame) -> DataFrame:
     """(source, eccentricity, n_reached): how far each source reaches, and how many other vertices."""
     source_ids = network.ids_of(sources)
     extents = (
-        read_together(search_levels(network.arcs, source_ids))
+        _search(network, source_ids)
         .groupBy("source")
         .agg(F.max("depth").alias("eccentricity"), (F.count("*") - 1).alias("n_reached"))
     )
@@ -93,7 +97,7 @@ def bfs_trees(network: Network, roots: DataFrame) -> DataFrame:
     A vertex's parent is the first, in code point order, of its neighbours one level up. A root is its own.
     """
     root_ids = network.ids_of(roots)
-    tree = read_together(search_levels(network.arcs, root_ids)).withColumnsRenamed({"source": "root", "v": "uri"})
+    tree = _search(network, root_ids).withColumnRenamed("source", "root")
     children = tree.where("depth > 0").groupBy("root", F.col("parent").alias("uri")).count()
     counted = tree.join(children, ["root", "uri"], "left").select(
         "root", "uri", "depth", "parent", F.coalesce("count", F.lit(0)).alias("n_children")

@@ -114,5 +114,5 @@ def repartition_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = partitioning.import_dataset(DATASET, inputs.output().root, inputs.graph(), inputs.schema())
     sizes = [K, 2 * K]
     for k in sizes:
-        partitioning.add_layout(dataset, k)
+        partitioning.add_layout(dataset, k, until=Stage.FRAGMENTS)
     return partitioning.compare_layouts(dataset, sizes)

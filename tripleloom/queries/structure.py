@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleloom.graph import SPO, Graph
+from tripleloom.graph import SPO
 from tripleloom.jobs import loading
 from tripleloom.operators import property_graph
 from tripleloom.operators.statistics import CLASS_EDGE
@@ -47,9 +47,8 @@ def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_instance_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """``triplets`` for the raw dump, which is parsed and loaded first."""
     inputs = Inputs(spark, data_dir)
-    folder = inputs.output()
-    triples = loading.load_lines(folder, lambda: inputs.table("dump_lines")).select(SPO)
-    return property_graph.triplets(*loading.store_instance_graph(folder, Graph(triples, TYPE, has_repeats=False)))
+    vertices, edges = loading.build_instance_graph(inputs.output(), lambda: inputs.table("dump_lines"), TYPE)
+    return property_graph.triplets(vertices, edges)
 
 
 def build_schema_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tripleloom.operators import replay, statistics
 from tripleloom.plans import footprint, routing
 from tripleloom.queries.inputs import DATASET, TYPE, Inputs, K, patterns
 from tripleloom.queries.layouts import GivenPlacement
+from tripleloom.sources.tables import TableFolder
 
 FILM_CASTS = patterns("?film a :Film", "?film :title ?title", "?film :summary ?summary", "?film :features ?actor")
 
@@ -18,6 +19,14 @@ def _routes_and_fragments(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return routing.route_patterns(log, types, given.class_index, partitions, TYPE), fragments
 
 
+def _translated(spark: SparkSession, data_dir: str) -> tuple[str, TableFolder]:
+    """Store the layout and the plans of the query files; gives the base folder and the plans' folder."""
+    inputs = Inputs(spark, data_dir)
+    base_folder = inputs.output().root
+    inputs.stored_layout(base_folder)
+    return base_folder, planning.translate_workload(spark, DATASET, K, base_folder, inputs.table("query_files"))
+
+
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor and home partition of every logged pattern."""
     return _routes_and_fragments(spark, data_dir)[0].select("query_id", "pattern_no", "anchor", "partition_no")
@@ -41,25 +50,21 @@ def execute_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a plan for each valid query file, and list its patterns with their anchors and home partitions."""
-    inputs = Inputs(spark, data_dir)
-    plans = planning.write_plans(inputs.stored_layout(), inputs.table("query_files"))
+    _, plans = _translated(spark, data_dir)
     columns = ["file_name", "pattern_no", "s", "p", "o", "anchor", "partition_no", "indexed"]
     return planning.plan_patterns(plans).select(columns)
 
 
 def reorder_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the plans again with their patterns ordered from the smallest fragment to the largest."""
-    inputs = Inputs(spark, data_dir)
-    layout = inputs.stored_layout()
-    plans = planning.write_reordered_plans(layout, planning.write_plans(layout, inputs.table("query_files")))
-    return planning.plan_patterns(plans).select("file_name", "pattern_no", "fragment_rows", "join_position")
+    base_folder, plans = _translated(spark, data_dir)
+    reordered = planning.reorder_workload(spark, DATASET, K, base_folder, plans.root)
+    return planning.plan_patterns(reordered).select("file_name", "pattern_no", "fragment_rows", "join_position")
 
 
 def execute_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the query files, run each against the stored layout and log it, and give their answer counts."""
-    inputs = Inputs(spark, data_dir)
-    base_folder = inputs.output().root
-    plans = planning.write_plans(inputs.stored_layout(base_folder), inputs.table("query_files"))
+    base_folder, plans = _translated(spark, data_dir)
     return execution.execute_workload(spark, DATASET, K, base_folder, plans.root)
 
 

@@ -24,7 +24,7 @@ _run_folders_lock = threading.Lock()
 
 def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
     if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = f"file:{tempfile.gettempdir()}"
     folder = files.join(shared, f"tripleloom-{uuid.uuid4().hex}")
