@@ -63,13 +63,13 @@ def query_patterns(text):
 def solutions(graph, patterns):
     found = [{}]
     for pattern in patterns:
-        candidates = [row for row in graph if all(t.startswith("?") or t == value for t, value in zip(pattern, row))]
-        extended = []
-        for binding, row in itertools.product(found, candidates):
-            merged = dict(binding)
-            if all(merged.setdefault(t, value) == value for t, value in zip(pattern, row) if t.startswith("?")):
-                extended.append(merged)
-        found = extended
+        known = [t for t in pattern if found and t in found[0]]
+        fitting = defaultdict(list)
+        for row in graph if pattern[1].startswith("?") else (row for row in graph if row[1] == pattern[1]):
+            own = {t: value for t, value in zip(pattern, row) if t.startswith("?")}
+            if tuple(own.get(t, t) for t in pattern) == row:
+                fitting[tuple(own[t] for t in known)].append(own)
+        found = [binding | own for binding in found for own in fitting[tuple(binding[t] for t in known)]]
     return found
 
 
@@ -158,10 +158,16 @@ class Clustering:
         self.centroids = ranked[:k]
         arcs = [(src, dst, weight) for src, _, dst, _, _, weight in self.weighted]
         self.paths = {
-            (no, cls): route for no, centroid in enumerate(self.centroids) for cls, route in lightest_paths(arcs, centroid).items()
+            (no, cls): route
+            for no, centroid in enumerate(self.centroids)
+            for cls, route in lightest_paths(arcs, centroid).items()
+        }
+        margins = {key: self.importance[self.centroids[key[0]]] - route[0] for key, route in self.paths.items()}
+        self.dep = {
+            key: round(margin / self.paths[key][1] ** 2, 9)
+            for key, margin in _scaled(margins).items()
+            if key[1] not in self.centroids
         }
-        margins = _scaled({key: self.importance[self.centroids[key[0]]] - route[0] for key, route in self.paths.items()})
-        self.dep = {key: round(m / self.paths[key][1] ** 2, 9) for key, m in margins.items() if key[1] not in self.centroids}
         self.rank = {}
         for no in range(k):
             own = sorted((key for key in self.dep if key[0] == no), key=lambda key: (-self.dep[key], key))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests import brute
 from tripleloom.queries.inputs import SCHEMAS, TYPE, term
 
 START = datetime(2026, 3, 1, tzinfo=UTC)
@@ -21,7 +22,7 @@ ODD_TERMS = [
     '"carriage\r\nreturn\r"',
     '" padded "  ',
     '"<b>"^^<http://xsd.example/html>',
-    '"\U0001f600 ～"',
+    '"\U0001f600 \uff5e"',
     '"' + 'long \\" ' * 8000 + '"',
     "#hash",
     "null",
@@ -29,9 +30,9 @@ ODD_TERMS = [
     "_:blank",
     "<http://kg.example/it's?x=1>",
     "<http://kg.example/\U0001f600>",
-    "<http://kg.example/～>",
+    "<http://kg.example/\uff5e>",
 ]
-ODD_PREDICATES = [term(p) for p in (":homePage", ":homepage", ":a=b%c/\U0001f600", ":wikiPageWikiLink", ":" + "x" * 200)]
+ODD_PREDICATES = [term(f":{p}") for p in ("homePage", "homepage", "a=b%c/\U0001f600", "wikiPageWikiLink", "x" * 200)]
 
 ODD_LINES = [
     None,
@@ -52,7 +53,7 @@ ODD_LINES = [
     '<a> <b> "ends in a backslash \\\\" .',
     "<a> <b> <c>..",
     "<a> <b> <c>\r",
-    '<a> <b> "    \U0001f600" .',
+    '<a> <b> "\u2028 \u00a0 \U0001f600" .',
     '<a> <b> "' + 'x\\" ' * 20000 + '" .',
 ]
 
@@ -151,7 +152,8 @@ def _triples(rng: random.Random) -> list[tuple]:
 
 
 def _changes(rng: random.Random, triples: list[tuple]) -> list[tuple]:
-    targets = rng.sample(triples, 120) + [row for row in triples if row[1] in (term(":supervisor"), term(":employedBy"))]
+    targets = rng.sample(triples, 120)
+    targets += [row for row in triples if row[1] in (term(":supervisor"), term(":employedBy"))]
     targets += [(term(":hermit/0"), term(":teaches"), term(":course/0")), (term(":genre/0"), TYPE, term(":Film"))]
     rows = []
     for change_id, triple in enumerate(targets + rng.choices(targets, k=80)):
@@ -194,17 +196,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     triples = _triples(rng)
     whole = sorted({row for row in triples if None not in row})
-    classes = {}
-    for s, p, o in whole:
-        if p == TYPE:
-            classes.setdefault(s, []).append(o)
-    schema = sorted({(a, p, b) for s, p, o in whole if p != TYPE for a in classes.get(s, []) for b in classes.get(o, [])})
+    classes = brute.classes(whole)
+    schema = sorted({(a, p, b) for s, p, o in whole if p != TYPE for a in classes[s] for b in classes[o]})
     schema += [("_:anonymous", term(":about"), term(":Paper")), ("<urn:x:Class>", term(":about"), "<urn:x:Class>")]
 
     lines = [" ".join(row) + " ." for row in rng.choices(whole, k=250) if "\n" not in "".join(row)] + ODD_LINES * 2
     rng.shuffle(lines)
-    uploads = [None, "", " ", "<", ">", "a", " a\t", "kg:", "kg:a", "KG:a", "ext:x>", "rdf:type ", "x:kg:a", "_:b>", '"a>']
-    uploads += ["http://a", " <http://a", "http://a>\t", "HTTP://a", "\nhttp://a"]
+    uploads = [None, "", " ", "<", ">", "a", " a\t", "kg:", "kg:a", "KG:a", "ext:x>", "rdf:type ", "x:kg:a"]
+    uploads += ["_:b>", '"a>', "http://a", " <http://a", "http://a>\t", "HTTP://a", "\nhttp://a"]
     log = [
         (query_id, 2 * no, *pattern, START)
         for query_id in range(120)

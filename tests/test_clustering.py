@@ -86,7 +86,7 @@ def test_equally_central_classes_have_no_importance(spark, folder):
 def test_claims_settle_the_same_in_turn_and_by_joins(spark, seed):
     rng, names, k = random.Random(seed), [f"c{no}" for no in range(9)], 3
     claims = [
-        (no, cls, rank, [f"centroid{no}", *rng.sample([other for other in names if other != cls], rng.randrange(2)), cls])
+        (no, cls, rank, [f"centroid{no}", *rng.sample(sorted(set(names) - {cls}), rng.randrange(2)), cls])
         for no in range(k)
         for rank, cls in enumerate(rng.sample(names, 8), 1)
     ]

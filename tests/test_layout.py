@@ -32,7 +32,8 @@ FIRST_LINK = ("<bo>", "<visits>", "<oslo>")
 
 
 def write_layout(folder, triples=TRIPLES, index=INDEX):
-    return Layout.write(folder, graph_of(folder.spark, triples), small_table(folder.spark, index, SCHEMAS["class_layout"]))
+    class_index = small_table(folder.spark, index, SCHEMAS["class_layout"])
+    return Layout.write(folder, graph_of(folder.spark, triples), class_index)
 
 
 def feed(spark, *edits):
@@ -63,7 +64,8 @@ def test_reads_touch_only_the_folders_they_need(folder):
 
 
 def test_writing_again_replaces_fragments_and_lookups(folder):
-    write_layout(folder, TRIPLES | {("<old>", TYPE, "<City>"), ("<old>", "<gone>", "<x>")}, [("<City>", 5)]).ensure_lookups()
+    earlier = TRIPLES | {("<old>", TYPE, "<City>"), ("<old>", "<gone>", "<x>")}
+    write_layout(folder, earlier, [("<City>", 5)]).ensure_lookups()
     write_layout(folder)
     assert_holds(folder, TRIPLES)
 

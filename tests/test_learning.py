@@ -76,7 +76,8 @@ def test_a_tuned_layout_loads_less_and_stays_balanced(spark, folder, sample_tabl
     before, after = folder.read(layout_tuning.EVALUATION).orderBy("layout").collect()
     assert after.rows_loaded < 0.9 * before.rows_loaded
     assert after.rows_stored <= before.rows_stored and after.largest_partition <= before.largest_partition
-    assert current.join(tuned, "cls", "left_anti").isEmpty() and tuned.join(current, "partition_no", "left_anti").isEmpty()
+    assert current.join(tuned, "cls", "left_anti").isEmpty()
+    assert tuned.join(current, "partition_no", "left_anti").isEmpty()
 
     # The figures that the search worked out from its summaries are those of really placing the graph.
     for name in ("triples", "query_patterns"):

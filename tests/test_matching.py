@@ -103,7 +103,11 @@ def test_huge_counts_are_exact_or_null(spark):
 
 @pytest.mark.parametrize(
     ("query", "select", "complaint"),
-    [([], None, "at least one pattern"), ([("?x", "a", "?X")], None, "ignore case"), ([("?x", "a", "?y")], ["?z"], "no pattern")],
+    [
+        ([], None, "at least one pattern"),
+        ([("?x", "a", "?X")], None, "ignore case"),
+        ([("?x", "a", "?y")], ["?z"], "no pattern"),
+    ],
 )
 def test_unanswerable_queries_are_refused(spark, query, select, complaint):
     with pytest.raises(ValueError, match=complaint):

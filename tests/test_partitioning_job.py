@@ -33,7 +33,8 @@ def expected_layout(instance_lines, schema_lines, k):
 
 
 def layout_of_tables(data_dir):
-    return expected_layout(*([row[-1] for row in read_rows(data_dir, name)] for name in ("dump_lines", "schema_lines")), K)
+    instances, schema = ([row[-1] for row in read_rows(data_dir, name)] for name in ("dump_lines", "schema_lines"))
+    return expected_layout(instances, schema, K)
 
 
 @pytest.fixture
@@ -86,9 +87,11 @@ def test_a_stopped_run_is_finished_from_what_it_stored(spark, arguments):
 
     resumed = partition_dataset(spark, **arguments)
     built = {table for table, outcome in resumed.stage_report().items() if outcome == "built"}
-    assert built == {f"k2/{t}" for t in ("fragments", "fragment_sizes", "partition_sizes", "node_index", "predicate_index")}
+    missing = ["fragments", "fragment_sizes", "partition_sizes", "node_index", "predicate_index"]
+    assert built == {f"k2/{table}" for table in missing}
     assert finished_early.items() <= file_times(root).items()
-    assert_same(resumed.layout(2).scan().select(PLACED), expected_layout(INSTANCES.splitlines(), SCHEMA.splitlines(), 2))
+    uninterrupted = expected_layout(INSTANCES.splitlines(), SCHEMA.splitlines(), 2)
+    assert_same(resumed.layout(2).scan().select(PLACED), uninterrupted)
     ((file_name, line, reason, _),) = loading.quarantined_lines(resumed.instance_folder).collect()
     assert (Path(file_name).name, line, reason) == ("instances.nt", INSTANCES.splitlines()[-1], "unclosed quote")
 

@@ -11,7 +11,7 @@ from tests import brute
 from tests.helpers import assert_same, final_plan, graph_of, rows_of
 from tests.test_searches import AWKWARD_EDGES, edge_table, uris
 from tripleloom import Graph, layout
-from tripleloom.operators import centrality, matching, paths, placement, property_graph, relational
+from tripleloom.operators import centrality, matching, paths, placement, property_graph, relational, replay
 from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.relational import small_table
 from tripleloom.operators.statistics import lift_links
@@ -96,6 +96,16 @@ def test_a_cycle_never_pairs_the_two_sides_of_a_hub(spark):
     assert matching.match(graph, triangle).count() == 3 * 50_000 - 2
 
 
+def test_a_replay_expands_a_hub_once_for_all_queries(spark, star):
+    """Expanding it for each query would take 400 million rows."""
+    log = spark.range(20_000).selectExpr(
+        "id AS query_id",
+        f"""stack(3, 0, concat('<fan', id, '>'), '<likes>', '?idol', 1, '?other', '<likes>', '?idol',
+            2, '?other', '{TYPE}', '<Fan>') AS (pattern_no, s, p, o)""",
+    )
+    assert_same(replay.count_log_answers(star, log).groupBy("result_count").count(), [(20_000, 20_000)])
+
+
 def test_a_large_fragment_is_written_by_several_tasks(folder, star, monkeypatch):
     monkeypatch.setattr(layout, "_MIN_ROWS_PER_FILE", 100)
     monkeypatch.setattr(layout, "_MAX_ROWS_PER_FILE", 2_000)
@@ -139,7 +149,12 @@ def test_combinations_are_joined_in_tiles(spark, monkeypatch):
 
 
 def test_medians_across_bands(spark):
-    groups = {"one": [5], "even": [-9000, 1, 9000, 9001], "ties": [3] * 5 + [10**15] * 5, "odd": [1, 1, 5000, 9000, 9000]}
+    groups = {
+        "one": [5],
+        "even": [-9000, 1, 9000, 9001],
+        "ties": [3] * 5 + [10**15] * 5,
+        "odd": [1, 1, 5000, 9000, 9000],
+    }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     medians = relational.exact_median(small_table(spark, rows, "name string, ms bigint"), ["name"], "ms")
     assert_same(medians, [(name, float(statistics.median(values))) for name, values in groups.items()])

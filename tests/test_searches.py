@@ -37,7 +37,7 @@ def test_parallel_edges_make_distinct_paths(spark):
 
 def test_source_dependencies(spark, tables):
     adjacent = brute.neighbours(brute.links(read_graph(tables)))
-    expected = [(source, *item) for source in landmarks(tables) for item in brute.dependencies(adjacent, source).items()]
+    expected = [(s, *item) for s in landmarks(tables) for item in brute.dependencies(adjacent, s).items()]
     assert_same(searches.source_dependencies(spark, tables), expected)
 
 
@@ -115,7 +115,7 @@ def test_landmark_shortest_paths(spark, tables, monkeypatch, many_paths):
     edges = [(s, o, weight[o]) for s, _, o in links]
     found = rows_of(searches.landmark_shortest_paths(spark, tables))
 
-    expected = [(s, uri, *route[:2]) for s in landmarks(tables) for uri, route in brute.lightest_paths(edges, s).items()]
+    expected = [(s, uri, *best[:2]) for s in landmarks(tables) for uri, best in brute.lightest_paths(edges, s).items()]
     assert_same([row[:4] for row in found], expected)
     for source, uri, dist, hops, path in found:
         assert set(path) <= links and len(path) == hops and sum(weight[o] for _, _, o in path) == dist

@@ -28,7 +28,8 @@ def test_hubs(spark, data_dir):
     ends = Counter(end for s, _, o in brute.links(rows) for end in (s, o))
     hubs, threshold = dict(rows_of(profiling.approx_hubs(spark, data_dir))), ends.total() / 1000
     assert {uri for uri, n in ends.items() if n >= threshold} <= hubs.keys()
-    assert all(ends[uri] >= threshold / 2 and 0 <= estimate - ends[uri] <= threshold / 4 for uri, estimate in hubs.items())
+    for uri, estimate in hubs.items():
+        assert ends[uri] >= threshold / 2 and 0 <= estimate - ends[uri] <= threshold / 4
 
 
 def test_degree_quantiles(spark, data_dir):
@@ -51,4 +52,5 @@ def test_neighbourhood_sizes(spark, data_dir):
     estimates = dict(rows_of(profiling.approx_neighbourhood_sizes(spark, data_dir)))
     assert estimates.keys() == balls.keys() and all(estimate >= 1 for estimate in estimates.values())
     sizes = {uri: len(set().union(*(balls[other] for other in ball))) for uri, ball in balls.items()}
-    assert sum(estimates[uri] == pytest.approx(size, rel=0.2, abs=2) for uri, size in sizes.items()) >= 0.95 * len(sizes)
+    n_close = sum(estimates[uri] == pytest.approx(size, rel=0.2, abs=2) for uri, size in sizes.items())
+    assert n_close >= 0.95 * len(sizes)

@@ -10,6 +10,8 @@ from tests.helpers import assert_same, read_rows, rows_of
 from tripleloom.operators.relational import small_table
 from tripleloom.queries import updates, updates_sql
 from tripleloom.queries.inputs import SCHEMAS, TYPE, Inputs
+from tripleloom.sources.tables import Table
+from tripleloom.streaming import batches
 from tripleloom.streaming.dump_loader import DumpLoader
 from tripleloom.streaming.inbox import watch_parquet, watch_text
 from tripleloom.streaming.latest_state import LatestState
@@ -19,12 +21,7 @@ from tripleloom.streaming.traffic import PartitionTraffic
 # How to make each job, the table that it streams, the table that it keeps, and that table's SQL form.
 JOBS = {
     "dump loader": (lambda folder, _: DumpLoader(folder), "dump_lines", "triples", updates_sql.STREAM_LOAD_DUMP),
-    "latest state": (
-        lambda folder, _: LatestState(folder, compact_every=2),
-        "triple_changes",
-        "state",
-        updates_sql.STREAM_LATEST_STATE,
-    ),
+    "latest state": (lambda folder, _: LatestState(folder), "triple_changes", "state", updates_sql.STREAM_LATEST_STATE),
     "traffic": (
         lambda folder, inputs: PartitionTraffic(folder, inputs.graph(), inputs.table("class_layout")),
         "triple_changes",
@@ -41,7 +38,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_crash_after_writing(spark, folder, odd_tables, tmp_path, name):
+def test_shuffled_batches_and_a_crash_after_writing(spark, folder, odd_tables, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
     make_job, source, result, sql = JOBS[name]
     rows, inbox, inputs = read_rows(odd_tables, source), str(tmp_path / "inbox"), Inputs(spark, odd_tables)
     random.Random(5).shuffle(rows)
@@ -69,6 +67,17 @@ def test_shuffled_batches_and_a_crash_after_writing(spark, folder, odd_tables, t
         assert_same(getattr(restarted, result).read(), connection.sql(sql).to_arrow_table())
 
 
+def test_a_long_stream_is_read_from_few_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    table = batches.BatchTable(folder, Table("numbers", "id bigint"))
+    for batch_id in range(7):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert_same(table.read(), spark.range(7))
+    assert_same(table.read(before=3), spark.range(3))
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0-3", "4-5", "batch_id=6"}
+    assert spark.read.parquet(folder.path(table.table)).count() == 7
+
+
 def test_text_files_are_loaded_as_they_arrive(spark, folder, tmp_path):
     inbox, loader = tmp_path / "inbox", DumpLoader(folder)
     inbox.mkdir()

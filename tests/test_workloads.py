@@ -49,8 +49,8 @@ def test_command_line_from_files_to_answers(spark, tmp_path, capsys):
     *problems, plans = run("translate", queries)
     assert sorted(problems) == ["invalid\tempty.rq", "not indexed\tall names+1.rq"]
     (reordered,) = run("reorder", plans)
-    stored = [json.loads(line) for path in Path(reordered, "plans").glob("*.json") for line in path.read_text().splitlines()]
-    (people,) = (plan for plan in stored if plan["file_name"] == "people.rq")
+    lines = [line for path in Path(reordered, "plans").glob("*.json") for line in path.read_text().splitlines()]
+    (people,) = (plan for plan in map(json.loads, lines) if plan["file_name"] == "people.rq")
     assert [pattern["pattern_no"] for pattern in people["patterns"]] == [1, 0]
 
     counts = ["all names+1.rq\t2", "empty.rq\tinvalid", "people.rq\t1"]

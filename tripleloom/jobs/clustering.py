@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripleloom.graph import Graph
 from tripleloom.operators import assignment, importance, statistics
@@ -20,7 +19,9 @@ BETWEENNESS = Table("betweenness", "cls string, raw_bc double, bc double")
 FREQUENCY = Table("frequency", "cls string, freq bigint, link_load bigint")
 CARDINALITIES = Table("cardinalities", "src string, p string, dst string, n_links bigint, n_objects bigint")
 IMPORTANCE = Table("importance", "cls string, bc double, freq bigint, importance double")
-WEIGHTED_SCHEMA = Table("weighted_schema", "src string, p string, dst string, reversed boolean, cc double, weight double")
+WEIGHTED_SCHEMA = Table(
+    "weighted_schema", "src string, p string, dst string, reversed boolean, cc double, weight double"
+)
 CENTROIDS = Table("centroids", "partition_no int, cls string, importance double")
 CENTROID_PATHS = Table("centroid_paths", "partition_no int, cls string, dist double, hops int, path array<string>")
 
@@ -33,7 +34,8 @@ class ClassMeasures:
 
     @cached_property
     def n_triples(self) -> int:
-        return self.folder.ensure(GRAPH_SIZE, lambda: self.graph.triples().agg(F.count("*").alias("n_triples"))).first()[0]
+        size = self.folder.ensure(GRAPH_SIZE, lambda: self.graph.triples().selectExpr("count(*) AS n_triples"))
+        return size.first().n_triples
 
     @cached_property
     def betweenness(self) -> DataFrame:

@@ -49,7 +49,7 @@ def _patterns_sorted_by(*names: str) -> Column:
 
 def plan_patterns(plan_folder: TableFolder) -> DataFrame:
     """The stored plans with one row per pattern, and the pattern's ``join_position`` in its plan."""
-    plans = plan_folder.read(PLANS).selectExpr("file_name", "indexed", "posexplode(patterns) AS (join_position, pattern)")
+    plans = plan_folder.read(PLANS).selectExpr("*", "posexplode(patterns) AS (join_position, pattern)")
     return plans.select("file_name", "indexed", "join_position", "pattern.*")
 
 

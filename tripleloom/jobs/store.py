@@ -2,7 +2,7 @@
 
 A merge is one join of two tables that are unique on (s, p, o), so no key can be hot. It writes a new numbered
 version and readers see the highest complete one, so a stopped merge changes nothing and can be run again.
-Earlier versions are never removed; how long to keep them is up to the table's owner.
+Merges must run one at a time. Earlier versions are never removed; how long to keep them is up to the owner.
 """
 
 import uuid
@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from tripleloom.graph import SPO, Graph
 from tripleloom.jobs.loading import load_lines
-from tripleloom.jobs.maintenance import REJECTED_CHANGES
 from tripleloom.operators.changes import deciding_changes, invalid_changes
 from tripleloom.session import concurrently
 from tripleloom.sources import files
+from tripleloom.sources.feeds import REJECTED_CHANGES
 from tripleloom.sources.tables import Table, TableFolder
 
 # Deleted triples keep a row, so that an older edit in a later feed cannot bring them back.
 TRIPLES = Table(
-    "triples", "s string, p string, o string, origin string, present boolean, last_change_id bigint, changed_at timestamp"
+    "triples",
+    "s string, p string, o string, origin string, present boolean, last_change_id bigint, changed_at timestamp",
 )
 
 _COMMITTED = "_COMMITTED"
@@ -36,7 +37,11 @@ class TripleStore:
         """A store whose newest version is the graph."""
         store = cls(folder)
         rows = graph.triples().selectExpr(
-            "*", "'store' AS origin", "true AS present", "bigint(NULL) AS last_change_id", "timestamp(NULL) AS changed_at"
+            "*",
+            "'store' AS origin",
+            "true AS present",
+            "bigint(NULL) AS last_change_id",
+            "timestamp(NULL) AS changed_at",
         )
         version = store._next_version()
         version.write(TRIPLES, rows)
@@ -79,10 +84,10 @@ class TripleStore:
     def apply_changes(self, changes: DataFrame) -> None:
         """Add and delete triples as a feed says, wherever its edit is newer than the last one applied."""
         current, version = self._current(), self._next_version()
-        edits = deciding_changes(changes).selectExpr(*SPO, "struct(changed_at, change_id AS last_change_id, present) AS edit")
-        newest = F.greatest("edit", F.struct("changed_at", "last_change_id", "present"))
-        merged = current.join(edits, SPO, "full").select(
-            *SPO, F.coalesce("origin", F.lit("store")).alias("origin"), newest.alias("newest")
+        state = F.struct("changed_at", "last_change_id", "present")
+        edits = deciding_changes(changes).withColumnRenamed("change_id", "last_change_id")
+        merged = current.join(edits.select(*SPO, state.alias("edit")), SPO, "full").select(
+            *SPO, F.coalesce("origin", F.lit("store")).alias("origin"), F.greatest("edit", state).alias("newest")
         )
         concurrently(
             self.folder.spark,

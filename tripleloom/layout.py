@@ -191,7 +191,7 @@ class Layout:
 
     def fragment_sizes(self) -> DataFrame:
         return self._lookup(
-            FRAGMENT_SIZES, lambda: self.scan().groupBy("partition_no", "p", "pkey").agg(F.count("*").alias("n_triples"))
+            FRAGMENT_SIZES, lambda: placement.fragment_sizes(self.scan()).withColumn("pkey", predicate_key("p"))
         )
 
     def partition_sizes(self) -> DataFrame:

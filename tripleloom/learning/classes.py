@@ -50,7 +50,7 @@ def train(folder: TableFolder, labelled: DataFrame) -> None:
     groups = labelled.groupBy("features", "classes").count().withColumn("cls", F.explode("classes"))
     # The null feature stands for the class as a whole.
     counts = materialize(
-        groups.select("cls", "count", F.explode(F.array_append("features", F.lit(None).cast("string"))).alias("feature"))
+        groups.selectExpr("cls", "count", "explode(array_append(features, string(NULL))) AS feature")
         .groupBy("cls", "feature")
         .agg(F.sum("count").alias("n"))
     )
@@ -87,7 +87,8 @@ def predict(folder: TableFolder, resources: DataFrame) -> DataFrame:
         .join(folder.read(CLASS_WEIGHTS), "cls")
     )
     predicted = resources.join(materialize(aggregate_by(scores, ["features"], likeliest)), "features", "left")
-    return predicted.select(*resources.columns, F.coalesce("likeliest", _commonest_class(folder)).alias("predicted_cls"))
+    predicted_cls = F.coalesce("likeliest", _commonest_class(folder))
+    return predicted.select(*resources.columns, predicted_cls.alias("predicted_cls"))
 
 
 def suggest_classes(folder: TableFolder, graph: Graph) -> DataFrame:

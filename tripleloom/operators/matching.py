@@ -107,7 +107,7 @@ def bind_all(graph: Graph, patterns: Sequence[Pattern]) -> list[Bindings]:
 def _join(left: Bindings, right: Bindings) -> Bindings:
     shared, size_rank = sorted(left.variables & right.variables), min(left.size_rank, right.size_rank)
     if right.variables <= left.variables and not right.weighted:
-        return replace(left, rows=left.rows.join(right.rows, shared, "left_semi"), size_rank=size_rank)
+        return replace(left, rows=left.rows.join(right.distinct().rows, shared, "left_semi"), size_rank=size_rank)
 
     if left.weighted and right.weighted:
         rows = left.rows.join(right.rows.withColumnRenamed("weight", "factor"), shared)
@@ -141,10 +141,10 @@ def _close_cycle(start: Bindings, routes: Sequence[Bindings]) -> Bindings:
 def _join_once(tables: Sequence[Bindings]) -> list[Bindings] | None:
     """Join some of the tables, first choosing a join that cannot add rows; None if none share a variable."""
     tables = sorted(tables, key=lambda table: table.size_rank)
-    for narrow in tables:
-        for wide in sorted(tables, key=lambda table: -len(table.variables)):
-            if narrow is not wide and narrow.variables and narrow.variables <= wide.variables:
-                return [_join(wide, narrow), *(table for table in tables if table not in (wide, narrow))]
+    for wide in sorted(tables, key=lambda table: -len(table.variables)):
+        filters = [table for table in tables if table is not wide and frozenset() < table.variables <= wide.variables]
+        if filters:
+            return [reduce(_join, filters, wide), *(table for table in tables if table not in (wide, *filters))]
 
     for start in tables:
         routes_to: dict[frozenset[str], list[Bindings]] = {}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripleloom.session import concurrently
 from tripleloom.sources.scratch import materialize, save
 
 _PAIRS_PER_TILE = 1_000_000
@@ -101,7 +102,7 @@ def combinations(left: DataFrame, right: DataFrame) -> DataFrame:
     Both sides are measured and the output is cut into tiles of about equal size, joined on the tile's
     coordinates. No side is broadcast unmeasured and no task's share grows with the input.
     """
-    sides = [save(left), save(right)]
+    sides = concurrently(left.sparkSession, lambda: save(left), lambda: save(right))
     smaller, larger = sorted(sides, key=lambda side: side.count)
     n_rows = max(1, math.ceil(smaller.count / math.sqrt(_PAIRS_PER_TILE)))
     n_columns = max(1, math.ceil(smaller.count * larger.count / (n_rows * _PAIRS_PER_TILE)))

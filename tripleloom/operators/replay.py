@@ -2,11 +2,12 @@
 
 The queries stay in a table from start to end, and the graph is read once however many there are:
 
-1. Queries that differ only in the names of their variables become one *body*.
-2. Patterns that ask the same of the graph become one *template*. A template's matches are counted per
+1. Patterns that ask the same of the graph become one *template*. A template's matches are counted per
    assignment to its *shared* variables, those that another pattern of the query also has.
-3. All bodies then advance in step, each taking on one more pattern per join. A partial answer keeps only the
-   variables that its remaining patterns need, and a weight for the assignments it stands for.
+2. What is left of a query at any point is a *task*: the patterns still to match, and the terms already bound
+   to their variables. All tasks advance together, by one pattern per join. Equal tasks are merged, also across
+   queries, so a hub is expanded once however many queries reach it.
+3. The counts are then summed back up, from the last tasks to the first.
 
 The number of Spark jobs follows the length of the longest query, and not the number of queries or shapes.
 """
@@ -16,26 +17,27 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import constant_or_null, is_variable
 from tripleloom.graph import SPO, Graph
-from tripleloom.operators.relational import aggregate_by, union_all
+from tripleloom.operators.relational import aggregate_by
 from tripleloom.sources.scratch import materialize, save
 
+_NOTHING_BOUND = "CAST(array() AS array<struct<slot: int, term: string>>)"
 
-def _masked(values: Column, mask: Column) -> Column:
-    """An array of three with null wherever the mask is false."""
-    return F.array([F.when(mask[i], values[i]) for i in range(3)])
 
-
-def _filled(values: Column) -> Column:
-    return F.array([values[i].isNotNull() for i in range(3)])
+def _masked(values: str, mask: str) -> Column:
+    """An array of three values with null wherever the mask is not true."""
+    return F.expr(f"array({', '.join(f'IF({mask}[{i}], {values}[{i}], NULL)' for i in range(3))})")
 
 
 def _bodies(patterns: DataFrame) -> DataFrame:
-    """(query_id, body). Each pattern is a template and three slots, which number its shared variables."""
+    """(query_id, body), in which the names of variables no longer show.
+
+    A body has a template and three *slots* per pattern. A slot numbers a shared variable, and is otherwise null.
+    """
     queries = (
         patterns.select("query_id", "pattern_no", F.array(SPO).alias("terms"))
         .distinct()
         .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("pattern_no", "terms")))["terms"].alias("patterns"))
+        .agg(F.expr("sort_array(collect_list(struct(pattern_no, terms))).terms AS patterns"))
     )
 
     def slot(term: Column) -> Column:
@@ -56,33 +58,34 @@ def _bodies(patterns: DataFrame) -> DataFrame:
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     """The distinct values of a column with a unique id each, stored so that the ids stay as they are."""
-    return materialize(aggregate_by(rows, [name]).withColumn(f"{name}_id", F.monotonically_increasing_id()))
+    return materialize(rows.select(name).distinct().withColumn(f"{name}_id", F.monotonically_increasing_id()))
 
 
 def _template_matches(graph: Graph, templates: DataFrame) -> DataFrame:
     """(template_id, terms, n): how many triples match a template with these terms at its shared positions."""
     templates = templates.select("template_id", "template.*")
-    # Which of the three positions are constant: at most eight combinations.
-    masks = [row[0] for row in templates.select(_filled(F.col("constants"))).distinct().collect()] or [[True] * 3]
-    keys = [
-        F.struct([F.when(F.lit(fixed), F.col(name)).alias(f"fixed_{name}") for name, fixed in zip(SPO, mask)])
-        for mask in masks
-    ]
-    triple = F.array(SPO)
-    fits = [F.col(f"fixed_{name}").eqNullSafe(F.col("constants")[i]) for i, name in enumerate(SPO)]
-    fits += [F.col(name) == F.get(triple, F.col("equal_to")[i]) for i, name in enumerate(SPO)]
-
-    matched = graph.rows.select(*SPO, F.inline(F.array(keys))).join(templates, fits)
-    matched = matched.select("template_id", "shared", *SPO)
+    # Each triple is looked up once for each choice of constant positions that the log has: eight at most.
+    masks = templates.selectExpr(*(f"constants[{i}] IS NOT NULL" for i in range(3))).distinct().collect()
+    lookups = [F.xxhash64(*(name if fixed else F.lit(i) for i, (name, fixed) in enumerate(zip(SPO, m)))) for m in masks]
+    own_lookup = ", ".join(f"constants[{i}], IF(constants[{i}] IS NULL, {i}, NULL)" for i in range(3))
+    # The join is on a hash to keep rows narrow, so the terms themselves are compared as well.
+    fits = " AND ".join(
+        f"{name} = coalesce(constants[{i}], {name}) AND {name} = array(s, p, o)[equal_to[{i}]]"
+        for i, name in enumerate(SPO)
+    )
     return (
-        (matched.distinct() if graph.has_repeats else matched)
-        .groupBy("template_id", _masked(triple, F.col("shared")).alias("terms"))
+        graph.rows.withColumn("lookup", F.explode(F.array(lookups)))
+        .join(templates.withColumn("lookup", F.expr(f"xxhash64({own_lookup})")), "lookup")
+        .where(fits)
+        .select("template_id", "shared", *SPO)
+        .distinct()
+        .groupBy("template_id", _masked("array(s, p, o)", "shared").alias("terms"))
         .agg(F.count("*").alias("n"))
     )
 
 
 def _slots_of(steps: Column) -> Column:
-    return F.array_distinct(F.array_compact(F.flatten(steps["slots"])))
+    return F.array_compact(F.flatten(steps["slots"]))
 
 
 def _in_join_order(steps: Column) -> Column:
@@ -96,59 +99,66 @@ def _in_join_order(steps: Column) -> Column:
 
         return F.concat(done, F.array(F.array_min(F.transform(F.array_except(steps, done), cost))["step"]))
 
-    return F.aggregate(steps, F.slice(steps, 1, 0), with_best_next)
+    ordered = F.aggregate(steps, F.slice(steps, 1, 0), with_best_next)
+    return F.transform(ordered, lambda step: step.dropFields("n_rows", "position"))
 
 
-def _agendas(body_patterns: DataFrame, matches: DataFrame) -> DataFrame:
-    """(body_id, factor, steps) of the bodies whose patterns all have matches.
+def _first_tasks(body_patterns: DataFrame, matches: DataFrame) -> DataFrame:
+    """(body_id, factor, task) of the bodies whose patterns all have matches.
 
-    Patterns without a shared variable need no join: ``factor`` is the product of their counts.
+    Patterns without a shared variable need no join and are left out of the task: ``factor`` is the product of
+    their counts.
     """
     sizes = matches.groupBy("template_id").agg(F.count("*").alias("n_rows"), F.sum("n").alias("n"))
     joins = F.exists("slots", lambda slot: slot.isNotNull())
-    step = F.struct("n_rows", "position", "template_id", "slots")
     bodies = (
         body_patterns.join(materialize(sizes), "template_id", "left")
         .groupBy("body_id")
         .agg(
             F.bool_and(F.isnotnull("n")).alias("possible"),
             F.collect_list(F.when(~joins, F.col("n"))).alias("counts"),
-            F.collect_list(F.when(joins, step)).alias("steps"),
+            F.collect_list(F.when(joins, F.struct("n_rows", "position", "template_id", "slots"))).alias("steps"),
         )
         .where("possible")
     )
-    factor = F.aggregate("counts", F.lit(1).cast("long"), lambda a, b: F.try_multiply(a, b))
-    return bodies.select("body_id", factor.alias("factor"), _in_join_order(F.col("steps")).alias("steps"))
+    task = F.struct(_in_join_order(F.col("steps")).alias("steps"), F.expr(_NOTHING_BOUND).alias("bound"))
+    factor = F.expr("aggregate(counts, 1L, (product, n) -> try_multiply(product, n))")
+    return bodies.select("body_id", factor.alias("factor"), task.alias("task"))
 
 
-def _take_step(partial: DataFrame, agendas: DataFrame, matches: DataFrame, step_no: int) -> DataFrame:
-    """Extend (body_id, steps, bound, weight) partial answers by their next pattern.
-
-    ``steps`` holds the patterns still to come, and ``bound`` the (slot, term) pairs that they need.
-    """
-    step = F.get("steps", step_no)
-    bound_before = _slots_of(F.slice("steps", 1, step_no))
+def _keyed_matches(matches: DataFrame, first_tasks: DataFrame, step_no: int) -> DataFrame:
+    """The matches that a step looks up, each with a ``key`` of the terms that are bound by then."""
+    step = F.get("task.steps", step_no)
+    bound_before = _slots_of(F.slice("task.steps", 1, step_no))
     is_key = F.transform(step["slots"], lambda slot: F.array_contains(bound_before, slot))
-    lookups = agendas.where(step.isNotNull()).select(step["template_id"].alias("template_id"), is_key.alias("is_key"))
-    index = matches.join(lookups.distinct(), "template_id").withColumn("key", _masked(F.col("terms"), F.col("is_key")))
-
-    slots, rest = F.col("slots"), F.col("rest")
-    asking = partial.selectExpr(
-        "body_id",
-        "bound",
-        "weight",
-        "steps[0].template_id AS template_id",
-        "steps[0].slots AS slots",
-        "slice(steps, 2, size(steps)) AS rest",
-    ).withColumn("key", F.array([F.try_element_at(F.map_from_entries("bound"), slots[i]) for i in range(3)]))
-
-    found = F.array([F.struct(slots[i].alias("slot"), F.col("terms")[i].alias("term")) for i in range(3)])
-    needed = F.filter(F.array_union("bound", found), lambda pair: F.array_contains(F.flatten(rest["slots"]), pair["slot"]))
-    extended = asking.join(index, ["template_id", "key"]).select(
-        "body_id", rest.alias("steps"), needed.alias("bound"), F.try_multiply("weight", "n").alias("weight")
+    uses = first_tasks.select(step["template_id"].alias("template_id"), is_key.alias("is_key")).distinct()
+    return matches.join(uses, "template_id").withColumn("key", _masked("terms", "is_key"))
+
+
+def _advance(tasks: DataFrame, keyed_matches: DataFrame) -> DataFrame:
+    """(task, n, follower): for each match of a task's first pattern, its count and the task that it leaves."""
+    key = ", ".join(f"try_element_at(map_from_entries(task.bound), get(task.steps, 0).slots[{i}])" for i in range(3))
+    found = ", ".join(f"struct(get(task.steps, 0).slots[{i}] AS slot, terms[{i}] AS term)" for i in range(3))
+    still_needed = f"filter(array_union(task.bound, array({found})), b -> array_contains(flatten(rest.slots), b.slot))"
+    return (
+        tasks.selectExpr(
+            "task",
+            "get(task.steps, 0).template_id AS template_id",
+            f"array({key}) AS key",
+            "slice(task.steps, 2, size(task.steps)) AS rest",
+        )
+        .join(keyed_matches, ["template_id", "key"])
+        .selectExpr("task", "n", f"struct(rest AS steps, {still_needed} AS bound) AS follower")
     )
-    weight = F.when(F.count("weight") == F.count("*"), F.try_sum("weight"))
-    return extended.groupBy("body_id", "steps", "bound").agg(weight.alias("weight"))
+
+
+def _times_total(rows: DataFrame, totals: DataFrame | None) -> DataFrame:
+    """Multiply ``n`` by the (follower, total) of each row's follower, dropping rows whose follower has no answer."""
+    is_done = "size(follower.steps) = 0"
+    if totals is None:
+        return rows.where(is_done)
+    continued = rows.where(f"NOT {is_done}").join(totals, "follower").withColumn("n", F.try_multiply("n", "total"))
+    return rows.where(is_done).union(continued.select(rows.columns))
 
 
 def count_log_answers(graph: Graph, patterns: DataFrame) -> DataFrame:
@@ -158,19 +168,20 @@ def count_log_answers(graph: Graph, patterns: DataFrame) -> DataFrame:
     """
     queries = materialize(_bodies(patterns))
     bodies = _numbered(queries, "body")
-    body_patterns = bodies.select("body_id", F.posexplode("body").alias("position", "pattern")).select(
-        "body_id", "position", "pattern.*"
-    )
+    body_patterns = bodies.selectExpr("body_id", "posexplode(body) AS (position, each)").select("*", "each.*")
     templates = _numbered(body_patterns, "template")
     matches = materialize(_template_matches(graph, templates))
-    agendas = save(_agendas(body_patterns.join(templates, "template"), matches), longest=F.max(F.size("steps")))
-
-    nothing_bound = "CAST(array() AS array<struct<slot: int, term: string>>) AS bound"
-    stages = [agendas.rows.selectExpr("body_id", "steps", nothing_bound, "factor AS weight")]
-    for step_no in range(agendas.metrics["longest"] or 0):
-        stages.append(materialize(_take_step(stages[-1].where("size(steps) > 0"), agendas.rows, matches, step_no)))
-
-    counts = union_all(stages).where("size(steps) = 0").select("body_id", "weight", F.lit(True).alias("answered"))
-    return queries.join(bodies.join(counts, "body_id", "left"), "body").select(
-        "query_id", F.when(F.col("answered"), F.col("weight")).otherwise(0).alias("result_count")
-    )
+    first = save(_first_tasks(body_patterns.join(templates, "template"), matches), longest=F.max(F.size("task.steps")))
+
+    levels = [first.rows.selectExpr("body_id", "factor AS n", "task AS follower")]
+    for step_no in range(first.metrics["longest"] or 0):
+        tasks = levels[-1].where("size(follower.steps) > 0").selectExpr("follower AS task").distinct()
+        levels.append(materialize(_advance(tasks, _keyed_matches(matches, first.rows, step_no))))
+
+    totals = None
+    for level in reversed(levels[1:]):
+        total = F.expr("IF(count(n) = count(*), try_sum(n), NULL)")
+        totals = aggregate_by(_times_total(level, totals), ["task"], total).toDF("follower", "total")
+    counts = _times_total(levels[0], totals).selectExpr("body_id", "n", "true AS answered")
+    answered = queries.join(bodies.join(counts, "body_id", "left"), "body")
+    return answered.selectExpr("query_id", "IF(answered, n, 0) AS result_count")

@@ -67,7 +67,7 @@ def scope_patterns(patterns: DataFrame, layout: Layout) -> DataFrame:
 
     residual, nothing = F.array(F.lit(layout.residual)), F.array()
     is_type = F.col("p") == layout.type_predicate
-    data_partitions = F.when(is_type, nothing).when(F.isnotnull("data_home"), F.array_prepend(residual, F.col("data_home")))
+    data_partitions = F.when(is_type, nothing).when(F.isnotnull("data_home"), F.concat(F.array("data_home"), residual))
     type_partitions = F.when(~is_type & ~is_variable("p"), nothing).when(
         ~is_variable("s") | ~is_variable("o"), F.concat(F.coalesce("type_homes", nothing), residual)
     )
@@ -83,7 +83,7 @@ def scoped_fragments(scoped: DataFrame, layout: Layout) -> DataFrame:
     wanted = scoped.selectExpr(
         "query_id", "p", "stack(2, false, data_partitions, true, type_partitions) AS (of_types, partitions)"
     ).select("query_id", "p", "of_types", F.explode(F.coalesce("partitions", F.array(F.lit(None)))).alias("no"))
-    selectors = wanted.select("query_id", "of_types", selector(F.col("no"), constant_or_null(F.col("p"))).alias("selector"))
+    selectors = wanted.withColumn("selector", selector(F.col("no"), constant_or_null(F.col("p")))).drop("p")
     fragments = by_selector(layout.fragment_sizes()).withColumn("of_types", F.col("p") == layout.type_predicate)
     read = selectors.join(fragments, ["selector", "of_types"])
     return read.select("query_id", "partition_no", "pkey", "n_triples").distinct()
@@ -96,7 +96,8 @@ def bind_scoped(layout: Layout, pattern: Row) -> Bindings:
     elif not pattern.p.startswith("?"):
         graph = layout.graph(pattern.data_partitions, pattern.p)
     else:
-        data, types = layout.graph(pattern.data_partitions), layout.graph(pattern.type_partitions, layout.type_predicate)
+        data = layout.graph(pattern.data_partitions)
+        types = layout.graph(pattern.type_partitions, layout.type_predicate)
         rows = data.rows.where(~data.is_type).union(types.rows)
         graph = Graph(rows, layout.type_predicate, data.has_repeats or types.has_repeats)
     return matching.bind(graph, (pattern.s, pattern.p, pattern.o))

@@ -54,7 +54,8 @@ DROP_ONTOLOGY_AXIOMS = statement(
     parsed_lines("schema_lines"),
     """SELECT DISTINCT s AS src, p, o AS dst FROM parsed
     WHERE accepted AND NOT regexp_matches(p, 'inverseOf|subPropertyOf') AND contains(s, 'http') AND contains(o, 'http')
-        AND NOT regexp_matches(s || ' ' || o, 'ObjectProperty|TransitiveProperty|DatatypeProperty|Class|Restriction')""",
+        AND NOT regexp_matches(s || ' ' || o, 'ObjectProperty|TransitiveProperty|DatatypeProperty|Class|Restriction')
+    """,
 )
 
 NORMALIZE_TERMS = statement(_UPLOADS, f"SELECT row_id, {_each_term(_normalized)} FROM uploads")
@@ -71,7 +72,9 @@ PREDICATE_KEYS = statement(
     GRAPH, f"SELECT p, {slug('p')} AS slug, {storage_key('p')} AS pkey, count(*) AS n_triples FROM graph GROUP BY p"
 )
 
-FILTER_PREDICATES = statement(GRAPH, "SELECT * FROM graph WHERE length(p) < 150 AND NOT contains(p, 'wikiPageWikiLink')")
+FILTER_PREDICATES = statement(
+    GRAPH, "SELECT * FROM graph WHERE length(p) < 150 AND NOT contains(p, 'wikiPageWikiLink')"
+)
 
 STRIP_BRACKETS = statement(GRAPH, f"SELECT {_each_term(_bare)} FROM graph")
 

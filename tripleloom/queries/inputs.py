@@ -9,9 +9,9 @@ from tripleloom.operators.importance import schema_of
 from tripleloom.operators.matching import Pattern
 from tripleloom.session import tune
 from tripleloom.sources import files, ntriples
+from tripleloom.sources.feeds import CHANGE_SCHEMA, LINE_SCHEMA
 from tripleloom.sources.scratch import new_folder
 from tripleloom.sources.tables import TableFolder
-from tripleloom.streaming.inbox import CHANGE_SCHEMA, LINE_SCHEMA
 
 NAMESPACE = "http://kg.example/"
 TYPE = "<http://rdf.example/type>"

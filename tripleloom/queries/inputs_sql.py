@@ -47,7 +47,8 @@ link_ends AS (SELECT s AS uri FROM links UNION ALL SELECT o FROM links),
 resources AS (SELECT s AS uri FROM graph UNION SELECT o FROM links)"""
 
 SCHEMA = """
-declared AS (SELECT DISTINCT src, p, dst FROM schema_edges WHERE src IS NOT NULL AND p IS NOT NULL AND dst IS NOT NULL)"""
+declared AS (
+    SELECT DISTINCT src, p, dst FROM schema_edges WHERE src IS NOT NULL AND p IS NOT NULL AND dst IS NOT NULL)"""
 
 _TERM = r'((?:[^ \t"]|"(?:[^"\\]|\\.)*")+)'
 
@@ -96,7 +97,8 @@ class_homes AS (
     SELECT * FROM options QUALIFY row_number() OVER (PARTITION BY cls ORDER BY n_triples, partition_no) = 1),
 class_counts AS (
     SELECT uri, count(*) AS n_classes, bool_and(cls IN (SELECT cls FROM options)) AS indexed FROM types GROUP BY uri),
-candidates AS (SELECT uri, partition_no, n_triples, count(*) AS n_sharing FROM types JOIN options USING (cls) GROUP BY ALL),
+candidates AS (
+    SELECT uri, partition_no, n_triples, count(*) AS n_sharing FROM types JOIN options USING (cls) GROUP BY ALL),
 resource_homes AS (
     SELECT uri, CASE WHEN indexed THEN partition_no END AS partition_no
     FROM class_counts LEFT JOIN candidates c USING (uri)

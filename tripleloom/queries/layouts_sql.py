@@ -48,5 +48,6 @@ MATCH_PARTITIONED = statement(GRAPH, solutions(LOCAL_SOFTWARE))
 
 EXPORT_SORTED_PARTITIONS = statement(
     PLACED,
-    "SELECT partition_no, row_number() OVER (PARTITION BY partition_no ORDER BY s, o, p) AS row_no, s, o, p FROM placed",
+    """SELECT partition_no, row_number() OVER (PARTITION BY partition_no ORDER BY s, o, p) AS row_no, s, o, p
+    FROM placed""",
 )

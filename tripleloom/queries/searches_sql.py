@@ -12,7 +12,8 @@ reached(landmark, uri, depth, sigma) USING KEY (landmark, uri) AS (
     SELECT DISTINCT uri, uri, 0, 1.0::DOUBLE FROM {sources}
     UNION ALL
     SELECT r.landmark, w, r.depth + 1, sum(r.sigma)
-    FROM reached r JOIN arcs ON r.uri = v ANTI JOIN recurring.reached seen ON seen.landmark = r.landmark AND seen.uri = w
+    FROM reached r JOIN arcs ON r.uri = v
+    ANTI JOIN recurring.reached seen ON seen.landmark = r.landmark AND seen.uri = w
     GROUP BY ALL)"""
 
 

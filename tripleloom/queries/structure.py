@@ -22,7 +22,8 @@ def instance_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def instance_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its ends replaced by their dense ids."""
     graph = Inputs(spark, data_dir).graph()
-    return property_graph.encode_edges(graph.edges(), property_graph.resource_ids(graph)).select("src_id", "p", "dst_id")
+    edges = property_graph.encode_edges(graph.edges(), property_graph.resource_ids(graph))
+    return edges.select("src_id", "p", "dst_id")
 
 
 def symmetrize_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ _DELIVERED = f"{parsed_lines('dump_lines')}, delivered AS (SELECT DISTINCT s, p,
 MERGE_DUMP = statement(
     GRAPH,
     _DELIVERED,
-    """SELECT s, p, o, CASE WHEN delivered.s IS NULL THEN 'store' WHEN graph.s IS NULL THEN 'dump' ELSE 'both' END AS origin
+    """SELECT s, p, o,
+        CASE WHEN delivered.s IS NULL THEN 'store' WHEN graph.s IS NULL THEN 'dump' ELSE 'both' END AS origin
     FROM graph FULL JOIN delivered USING (s, p, o)""",
 )
 

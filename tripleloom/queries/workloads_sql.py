@@ -43,7 +43,9 @@ pattern_reads AS (
     ON coalesce(r.partition_no = f.partition_no, true) AND (r.p = f.p OR left(r.p, 1) = '?')),
 query_reads AS (SELECT DISTINCT * EXCLUDE (pattern_no) FROM pattern_reads)"""
 
-ROUTE_PATTERNS = statement(PLACED, HOMES, _LOGGED, _ROUTES, "SELECT query_id, pattern_no, anchor, partition_no FROM routes")
+ROUTE_PATTERNS = statement(
+    PLACED, HOMES, _LOGGED, _ROUTES, "SELECT query_id, pattern_no, anchor, partition_no FROM routes"
+)
 
 WORKLOAD_FOOTPRINT = statement(
     PLACED,
@@ -82,7 +84,8 @@ REORDER_WORKLOAD = statement(
     """sized AS (
         SELECT query_id AS file_name, pattern_no, coalesce(sum(n_triples), 0)::BIGINT AS fragment_rows
         FROM routes LEFT JOIN pattern_reads USING (query_id, pattern_no) GROUP BY ALL)""",
-    """SELECT *, (row_number() OVER (PARTITION BY file_name ORDER BY fragment_rows, pattern_no) - 1)::INT AS join_position
+    """SELECT *,
+        (row_number() OVER (PARTITION BY file_name ORDER BY fragment_rows, pattern_no) - 1)::INT AS join_position
     FROM sized""",
 )
 

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tripleloom.sources.scratch import materialize
+
 ROWS_PER_FILE = 5_000_000
 
 _SORT_ORDER = ["s", "o", "p"]
 
-# RFC 4180 quoting. Spark's defaults would trim white space and treat the backslashes in literals as escapes.
+# RFC 4180 quoting. Spark's defaults would trim white space, and take backslashes and NULs for escapes.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -54,17 +57,15 @@ def write_sorted_partitions(
 
 
 def read_sorted_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """(partition_no, row_no, s, o, p), with each row's position in its partition's export, from 1."""
-    rows = _read(spark, path, _SORT_ORDER, StructField("partition_no", IntegerType())).select(
-        "*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("read_order")
-    )
-    file_keys = ["partition_no", "file"]
-    before_file = F.sum("count").over(Window.partitionBy("partition_no").orderBy("file")) - F.col("count")
-    offsets = rows.groupBy(file_keys).count().select(*file_keys, before_file.alias("offset"))
-    in_file = F.row_number().over(Window.partitionBy(file_keys).orderBy("read_order"))
-    return (
-        rows.withColumn("in_file", in_file)
-        .join(offsets, file_keys)
-        .select("partition_no", (F.col("offset") + F.col("in_file")).alias("row_no"), *_SORT_ORDER)
-        .fillna("")
-    )
+    """(partition_no, row_no, s, o, p), with each row's position in its partition's export, from 1.
+
+    One task reads each file from start to end and numbers its rows consecutively. So the text is parsed once,
+    and only a shift per file has to be worked out.
+    """
+    parsed = _read(spark, path, _SORT_ORDER, StructField("partition_no", IntegerType()))
+    rows = materialize(parsed.selectExpr("*", "_metadata.file_name AS file", "monotonically_increasing_id() AS no"))
+    per_file = rows.groupBy("partition_no", "file").agg(F.count("*").alias("n"), F.max("no").alias("last"))
+    rows_so_far = F.sum("n").over(Window.partitionBy("partition_no").orderBy("file"))
+    shifts = materialize(per_file.select("partition_no", "file", (rows_so_far - F.col("last")).alias("shift")))
+    numbered = rows.join(shifts, ["partition_no", "file"])
+    return numbered.selectExpr("partition_no", "no + shift AS row_no", *_SORT_ORDER).fillna("")

@@ -59,6 +59,16 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == ACCEPTED).select(SPO)
 
 
+def read_triples(spark: SparkSession, path: str) -> DataFrame:
+    """(s, p, o) of the usable lines at a path, repeats included. ``jobs.loading`` also keeps the broken ones."""
+    return accepted_rows(parse_lines(read_lines(spark, path)))
+
+
+def read_schema(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct (src, p, dst) in files of ``class predicate class`` lines."""
+    return read_triples(spark, path).toDF("src", "p", "dst").distinct()
+
+
 def line_report(lines: DataFrame) -> DataFrame:
     """Per file of (line_id, file_name, line): its lines by status, distinct triples and first broken line."""
     status, n_lines = F.col("status"), F.col("n_lines")

@@ -12,8 +12,8 @@ def read_query_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, query_text) of every file in a folder, empty ones included."""
     texts = spark.read.text(folder, wholetext=True)
     # Spark lists empty files but does not scan them.
-    listed = small_table(spark, [(path.rpartition("/")[2], "") for path in texts.inputFiles()], "name string, text string")
-    named = listed.union(texts.select("_metadata.file_name", "value"))
+    listed = [(path.rpartition("/")[2], "") for path in texts.inputFiles()]
+    named = small_table(spark, listed, "name string, text string").union(texts.select("_metadata.file_name", "value"))
     file_name = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B"))).alias("file_name")
     return named.groupBy(file_name).agg(F.max("text").alias("query_text"))
 

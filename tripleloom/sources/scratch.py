@@ -64,7 +64,7 @@ class Saved:
 
 def _write(rows: DataFrame) -> tuple[DataFrame, str]:
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
 
 

@@ -6,12 +6,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripleloom.operators.relational import small_table
+from tripleloom.operators.relational import small_table, union_all
 from tripleloom.sources import files
 from tripleloom.sources.tables import Table, TableFolder
 
-_DONE = "_DONE"
-_WHOLE = "_WHOLE"
+FAN_IN = 16
+
+_MERGED = "_merged"
 
 
 @dataclass(frozen=True)
@@ -19,42 +20,47 @@ class BatchTable:
     """A table with one folder per micro-batch. A batch that Spark replays rewrites its own folder.
 
     With ``merge``, which reduces rows to one per key, writing is an upsert: a batch stores only its own rows
-    and readers merge them with the earlier ones. Every ``compact_every`` batches the merged table is stored
-    whole, so readers never open more than that many folders.
+    and readers merge them with the earlier ones. Every ``FAN_IN`` batches are also stored together, then every
+    ``FAN_IN`` of those, and so on. Readers use the longest such runs, so the folders they open, and the times
+    a row is rewritten, grow only with the logarithm of the stream's length.
     """
 
     folder: TableFolder
     table: Table
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 16
 
-    def _batch_ids(self, marker: str) -> list[int]:
-        names = files.marked_subfolders(self.folder.spark, self.folder.path(self.table), marker)
-        return [int(name.partition("=")[2]) for name in names]
+    def _run(self, first: int, last: int) -> Table:
+        name = f"batch_id={last}" if first == last else files.join(_MERGED, f"{first}-{last}")
+        return replace(self.table, name=files.join(self.table.name, name))
 
-    def _part(self, batch_id: int) -> Table:
-        return replace(self.table, name=files.join(self.table.name, f"batch_id={batch_id}"))
+    def _read_range(self, first: int, last: int) -> DataFrame:
+        names = files.marked_subfolders(self.folder.spark, files.join(self.folder.path(self.table), _MERGED))
+        merged = [tuple(map(int, name.split("-"))) for name in names]
+        parts = []
+        while last >= first:
+            start = min((start for start, end in merged if end == last and start >= first), default=last)
+            parts.append(self.folder.read(self._run(start, last)))
+            last = start - 1
+        if not parts:
+            return small_table(self.folder.spark, [], self.table.schema)
+        return self.merge(union_all(parts)) if self.merge and len(parts) > 1 else union_all(parts)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as the complete batches left it, or as those below batch id ``before`` did."""
-        batch_ids = [no for no in self._batch_ids(_DONE) if before is None or no < before]
-        if not batch_ids:
-            return small_table(self.folder.spark, [], self.table.schema)
-        first = max(set(self._batch_ids(_WHOLE)).intersection(batch_ids), default=0)
-        paths = [self.folder.path(self._part(no)) for no in batch_ids if no >= first]
-        reader = self.folder.spark.read.schema(self.table.schema).option("basePath", self.folder.path(self.table))
-        rows = reader.parquet(*paths).select(self.table.columns)
-        return self.merge(rows) if self.merge and len(paths) > 1 else rows
+        if before is None:
+            before = len(files.marked_subfolders(self.folder.spark, self.folder.path(self.table)))
+        return self._read_range(0, before - 1)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, already merged among themselves, and return what was stored for it."""
-        whole = self.merge is not None and (batch_id + 1) % self.compact_every == 0
-        if whole:
-            rows = self.merge(self.read(before=batch_id).unionByName(rows))
-        part = self._part(batch_id)
-        stored = self.folder.write(part, rows)
-        for marker in (_WHOLE, _DONE) if whole else (_DONE,):
-            files.mark(self.folder.spark, self.folder.path(part), marker)
+        """Store a batch's rows, already merged among themselves, and read them back. No batch may be left out."""
+        stored = self.folder.write(self._run(batch_id, batch_id), rows)
+        length = 1
+        while (batch_id + 1) % (length * FAN_IN) == 0:
+            length *= FAN_IN
+        if length > 1:
+            first = batch_id + 1 - length
+            together = self._read_range(first, batch_id).hint("rebalance", *self.table.partition_by)
+            self.folder.write(self._run(first, batch_id), together)
         return stored
 
 

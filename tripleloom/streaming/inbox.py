@@ -8,9 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.sources.scratch import new_folder
 
-LINE_SCHEMA = "line_id bigint, file_name string, line string"
-CHANGE_SCHEMA = "change_id bigint, op string, s string, p string, o string, changed_at timestamp, received_at timestamp"
-
 
 def watch_parquet(spark: SparkSession, inbox: str, schema: str, **options: str | int) -> DataFrame:
     """A stream of the Parquet files in a folder. ``options`` such as ``maxBytesPerTrigger`` go to Spark."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripleloom.jobs.maintenance import REJECTED_CHANGES
 from tripleloom.operators.changes import deciding_changes, invalid_changes, latest_states
+from tripleloom.sources.feeds import REJECTED_CHANGES
 from tripleloom.sources.tables import Table, TableFolder
 from tripleloom.streaming.batches import BatchTable, start_stream
 
@@ -14,9 +14,9 @@ STATE = Table("state", "s string, p string, o string, present boolean, change_id
 class LatestState:
     """Upserts the newest edit of each triple. There is no watermark: however late an edit is, it counts."""
 
-    def __init__(self, folder: TableFolder, compact_every: int = 16):
+    def __init__(self, folder: TableFolder):
         self.folder = folder
-        self.state = BatchTable(folder, STATE, latest_states, compact_every)
+        self.state = BatchTable(folder, STATE, latest_states)
         self.quarantine = BatchTable(folder, REJECTED_CHANGES)
 
     def process(self, changes: DataFrame, batch_id: int) -> None:

@@ -48,10 +48,8 @@ class StandingQuery:
 
         # A new answer has a first pattern that a new triple matches, so these parts never overlap.
         in_old, in_new, in_all = bound(old), bound(new), bound(old.union(new))
-        parts = [
-            matching.solve([in_new[i], *in_old[:i], *in_all[i + 1 :]], self.variables) for i in range(len(self.patterns))
-        ]
-        self.answers.write(batch_id, union_all(parts))
+        parts = [[first_new, *in_old[:i], *in_all[i + 1 :]] for i, first_new in enumerate(in_new)]
+        self.answers.write(batch_id, union_all(matching.solve(part, self.variables) for part in parts))
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         added = Graph.of(changes.where(F.col("op") == ADD), self.type_predicate)
