@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import RDF_TYPE, is_literal
+from tripleloom.sources.scratch import materialize
 
 SPO = ["s", "p", "o"]
 
@@ -44,6 +45,10 @@ class Graph:
         """The same rows with deduplication turned off, for steps that repeats cannot affect."""
         return replace(self, has_repeats=False)
 
+    def stored(self) -> "Graph":
+        """The graph deduplicated once into scratch space, for jobs that would otherwise do so many times."""
+        return replace(self, rows=materialize(self.triples()), has_repeats=False)
+
     def triples(self) -> DataFrame:
         return self.rows.distinct() if self.has_repeats else self.rows
 

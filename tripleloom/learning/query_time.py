@@ -45,7 +45,11 @@ def _indicators() -> dict[str, Column]:
     return {f"has_{'_'.join(group)}": F.concat_ws("\t", *group) for group in groups}
 
 
-def train(runs: DataFrame, model_path: str) -> None:
+def _model_path(folder: TableFolder) -> str:
+    return files.join(folder.root, "model")
+
+
+def train(folder: TableFolder, runs: DataFrame) -> None:
     """Fit runs that have a ``time_ms`` and save the model.
 
     Runs with equal settings are reduced to their median first. That keeps stragglers out of the fit, and the
@@ -64,12 +68,12 @@ def train(runs: DataFrame, model_path: str) -> None:
     hasher = FeatureHasher(inputCols=list(_indicators()), outputCol="features", numFeatures=_N_FEATURES)
     regression = LinearRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-5)
     model = Pipeline(stages=[hasher, regression]).fit(examples.withColumns(_indicators()))
-    model.write().overwrite().save(model_path)
+    model.write().overwrite().save(_model_path(folder))
 
 
-def predict(runs: DataFrame, model_path: str) -> DataFrame:
+def predict(folder: TableFolder, runs: DataFrame) -> DataFrame:
     """Add ``predicted_ms`` to rows with the ``SETTINGS`` columns, using a saved model."""
-    scored = PipelineModel.load(model_path).transform(runs.withColumns(_indicators()))
+    scored = PipelineModel.load(_model_path(folder)).transform(runs.withColumns(_indicators()))
     return scored.select(*runs.columns, F.greatest(F.expm1("prediction"), F.lit(_SHORTEST_MS)).alias("predicted_ms"))
 
 
@@ -79,9 +83,9 @@ def forecast_run_times(folder: TableFolder, run_logs: DataFrame, held_out: Colum
     The error is the mean absolute difference of log times. The baseline always says the median training time.
     """
     runs = materialize(run_logs.select("run_id", *SETTINGS, "time_ms", held_out.alias("held_out")).distinct())
-    training, model_path = runs.where("NOT held_out"), files.join(folder.root, "model")
-    train(training, model_path)
-    predictions = folder.write(PREDICTIONS, predict(runs, model_path))
+    training = runs.where("NOT held_out")
+    train(folder, training)
+    predictions = folder.write(PREDICTIONS, predict(folder, runs))
 
     median_ms = training.agg(F.percentile_approx("time_ms", 0.5)).scalar()
     evaluation = (

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.relational import shuffle_partitions, will_broadcast
-from tripleloom.sources.scratch import materialize
+from tripleloom.sources.scratch import save
 
-_SALTS_PER_PARTITION = 4
+# Many searches may leave the same vertex at once, so salting starts well before it would fill a partition.
+_SALTS_PER_PARTITION = 64
+_BROADCAST_HUBS = 500_000
 
 
 class Adjacency:
@@ -32,14 +34,14 @@ class Adjacency:
             self._partitioned.unpersist()
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        # A hub holds more than a fixed share of the edges, which bounds how many there can be.
-        return rows.join(F.broadcast(self._hubs), self._key, "left").fillna({"n_salts": 1})
+        return rows.join(self._hubs, self._key, "left").fillna({"n_salts": 1})
 
     def _partition(self) -> None:
         n_partitions = shuffle_partitions(self._edges.sparkSession)
         edges_per_salt = self._edges.count() // (n_partitions * _SALTS_PER_PARTITION) + 1
         salts = self._edges.groupBy(self._key).agg(F.ceil(F.count("*") / edges_per_salt).alias("n_salts"))
-        self._hubs = materialize(salts.where("n_salts > 1"))
+        hubs = save(salts.where("n_salts > 1"))
+        self._hubs = F.broadcast(hubs.rows) if hubs.count <= _BROADCAST_HUBS else hubs.rows
         self._partitioned = (
             self._with_salt_count(self._edges)
             .select(*self._edges.columns, F.pmod(F.xxhash64(*self._edges.columns), "n_salts").alias("salt"))

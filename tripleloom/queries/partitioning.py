@@ -13,13 +13,13 @@ from tripleloom.queries.inputs import DATASET, TYPE, Inputs, K
 from tripleloom.session import concurrently
 
 
-def _measures(spark: SparkSession, data_dir: str) -> ClassMeasures:
+def _measures(spark: SparkSession, data_dir: str, store_graph: bool = False) -> ClassMeasures:
     inputs = Inputs(spark, data_dir)
-    return ClassMeasures(inputs.output(), inputs.graph(), inputs.schema())
+    return ClassMeasures(inputs.output(), inputs.graph().stored() if store_graph else inputs.graph(), inputs.schema())
 
 
-def _clusters(spark: SparkSession, data_dir: str) -> ClassClusters:
-    measures = _measures(spark, data_dir)
+def _clusters(spark: SparkSession, data_dir: str, store_graph: bool = False) -> ClassClusters:
+    measures = _measures(spark, data_dir, store_graph)
     return ClassClusters(measures.folder, measures, K)
 
 
@@ -77,18 +77,18 @@ def class_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one centroid that each class is given to, by dependence and under a cap on each partition's load."""
-    return _clusters(spark, data_dir).assignment()
+    return _clusters(spark, data_dir, store_graph=True).assignment()
 
 
 def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the classes of each partition: its centroid, those assigned, and replicas of the ones between."""
-    clusters = _clusters(spark, data_dir)
+    clusters = _clusters(spark, data_dir, store_graph=True)
     return clusters.folder.write(CLASS_INDEX, clusters.class_index())
 
 
 def partition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every triple of the graph placed by the derived class index, without storing a layout."""
-    clusters = _clusters(spark, data_dir)
+    clusters = _clusters(spark, data_dir, store_graph=True)
     index = clusters.folder.write(CLASS_INDEX, clusters.class_index())
     return placement.place_triples(clusters.measures.graph, index, residual=K).select(PLACED)
 

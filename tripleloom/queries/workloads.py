@@ -7,6 +7,8 @@ from tripleloom.operators import replay, statistics
 from tripleloom.plans import footprint, routing
 from tripleloom.queries.inputs import DATASET, TYPE, Inputs, K, patterns
 from tripleloom.queries.layouts import GivenPlacement
+from tripleloom.session import concurrently
+from tripleloom.sources.scratch import materialize
 from tripleloom.sources.tables import TableFolder
 
 FILM_CASTS = patterns("?film a :Film", "?film :title ?title", "?film :summary ?summary", "?film :features ?actor")
@@ -14,9 +16,11 @@ FILM_CASTS = patterns("?film a :Film", "?film :title ?title", "?film :summary ?s
 
 def _routes_and_fragments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     given = GivenPlacement(spark, data_dir)
-    fragments, partitions = given.sizes()
     log, types = given.inputs.table("query_patterns"), given.graph.ignoring_repeats().types()
-    return routing.route_patterns(log, types, given.class_index, partitions, TYPE), fragments
+    (fragments, partitions), anchored = concurrently(
+        spark, given.sizes, lambda: materialize(routing.anchor_patterns(log, TYPE))
+    )
+    return routing.route_anchored(anchored, types, given.class_index, partitions), fragments
 
 
 def _translated(spark: SparkSession, data_dir: str) -> tuple[str, TableFolder]:

@@ -14,15 +14,10 @@ GRAPH_SETTINGS = {
     # IRIs share long prefixes and sort slowly, so join by hashing once a side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Triples compress more than tenfold, so a fraction of a megabyte is already worth a task of its own.
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A partition has one folder per predicate. Listing a hundred of them is not worth a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Streaming state has no watermark to expire it, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -22,12 +22,13 @@ class BatchTable:
     With ``merge``, which reduces rows to one per key, writing is an upsert: a batch stores only its own rows
     and readers merge them with the earlier ones. Every ``FAN_IN`` batches are also stored together, then every
     ``FAN_IN`` of those, and so on. Readers use the longest such runs, so the folders they open, and the times
-    a row is rewritten, grow only with the logarithm of the stream's length.
+    a row is rewritten, grow only with the logarithm of the stream's length. Runs are sorted by ``sort_by``.
     """
 
     folder: TableFolder
     table: Table
     merge: Callable[[DataFrame], DataFrame] | None = None
+    sort_by: str | None = None
 
     def _run(self, first: int, last: int) -> Table:
         name = f"batch_id={last}" if first == last else files.join(_MERGED, f"{first}-{last}")
@@ -59,8 +60,9 @@ class BatchTable:
             length *= FAN_IN
         if length > 1:
             first = batch_id + 1 - length
-            together = self._read_range(first, batch_id).hint("rebalance", *self.table.partition_by)
-            self.folder.write(self._run(first, batch_id), together)
+            run = self._read_range(first, batch_id)
+            run = run.orderBy(self.sort_by) if self.sort_by else run.hint("rebalance", *self.table.partition_by)
+            self.folder.write(self._run(first, batch_id), run)
         return stored
 
 

@@ -1,5 +1,7 @@
 """Hourly counts of the edits that reach each partition."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripleloom.graph import Graph
 from tripleloom.operators.changes import ADD, DELETE, valid_changes
 from tripleloom.operators.placement import residual_number
+from tripleloom.session import concurrently
+from tripleloom.sources.scratch import save
 from tripleloom.sources.tables import Table, TableFolder
 from tripleloom.streaming.batches import BatchTable, start_stream
 
 SUBJECT_PARTITIONS = Table("subject_partitions", "s string, partition_no int")
+SEEN_IDS = Table("seen_ids", "change_id bigint")
 HOURLY_COUNTS = Table(
     "hourly_counts", "hour_start timestamp, partition_no int, n_adds bigint, n_deletes bigint, n_late bigint"
 )
@@ -22,30 +27,45 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 
 class PartitionTraffic:
-    """Counts each valid edit in every partition of its subject's classes, or else in the residual one.
+    """Counts each valid edit once in every partition of its subject's classes, or else in the residual one.
 
     Classes are those of the graph when the job first started. An edit is late if it was received more than
-    ``late_after`` after it was made; it still counts in the UTC hour in which it was made.
+    ``late_after`` after it was made; it still counts in the UTC hour in which it was made. A watermark would
+    drop such edits, so repeated deliveries are recognized from a stored table of ids instead.
     """
 
-    def __init__(self, folder: TableFolder, graph: Graph, class_index: DataFrame, late_after: str = "1 hour"):
+    def __init__(
+        self, folder: TableFolder, graph: Graph, class_index: DataFrame, late_after: timedelta = timedelta(hours=1)
+    ):
         self.folder = folder
         self.late_after = late_after
         self.residual = residual_number(class_index)
+        self.seen = BatchTable(folder, SEEN_IDS, sort_by="change_id")
         self.counts = BatchTable(folder, HOURLY_COUNTS, _summed)
         typed = graph.ignoring_repeats().types().join(class_index.distinct(), "cls")
         self.subjects = folder.ensure(SUBJECT_PARTITIONS, typed.selectExpr("uri AS s", "partition_no").distinct)
 
-    def process(self, new_changes: DataFrame, batch_id: int) -> None:
+    def _hourly_counts(self, changes: DataFrame) -> DataFrame:
         # Counting per subject first lets a much-edited resource enter the join as one row per hour.
-        per_subject = new_changes.groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"), "s").agg(
+        delay_us = F.unix_micros("received_at") - F.unix_micros("changed_at")
+        per_subject = changes.groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"), "s").agg(
             F.count_if(F.col("op") == ADD).alias("n_adds"),
             F.count_if(F.col("op") == DELETE).alias("n_deletes"),
-            F.count_if(F.expr(f"received_at > changed_at + INTERVAL {self.late_after}")).alias("n_late"),
+            F.count_if(delay_us > self.late_after // timedelta(microseconds=1)).alias("n_late"),
+        )
+        return _summed(per_subject.join(self.subjects, "s", "left").fillna({"partition_no": self.residual}))
+
+    def process(self, changes: DataFrame, batch_id: int) -> None:
+        batch = save(changes.drop("p", "o").distinct(), first=F.min("change_id"), last=F.max("change_id"))
+        # Ids roughly follow time, so this range lets Parquet skip most of a long history.
+        in_range = F.col("change_id").between(batch.metrics["first"], batch.metrics["last"])
+        fresh = batch.rows.join(self.seen.read(before=batch_id).where(in_range), "change_id", "left_anti")
+        concurrently(
+            self.folder.spark,
+            lambda: self.seen.write(batch_id, fresh),
+            lambda: self.counts.write(batch_id, self._hourly_counts(fresh)),
         )
-        routed = per_subject.join(self.subjects, "s", "left").fillna({"partition_no": self.residual})
-        self.counts.write(batch_id, _summed(routed))
+        batch.discard()
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Repeated deliveries may come any time apart, so Spark's state store keeps every id it has seen."""
-        return start_stream(valid_changes(changes).dropDuplicates(["change_id"]), self.folder, self.process, interval)
+        return start_stream(valid_changes(changes), self.folder, self.process, interval)
