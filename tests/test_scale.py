@@ -148,6 +148,17 @@ def test_combinations_are_joined_in_tiles(spark, monkeypatch):
     assert "SortMergeJoin" in final_plan(pairs)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["few rows", "many rows"])
+def test_lookups_and_merges_do_not_depend_on_size(spark, monkeypatch, threshold):
+    monkeypatch.setattr(relational, "_KEYS_IN_FILTER", 100 if threshold == "10m" else 0)
+    table = small_table(spark, [(1, "a"), (2, "b")], "key int, old string")
+    rows = small_table(spark, [(2, "B"), (3, "C")], "key int, new string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same(relational.look_up(table, rows.select("key")), [(2, "b")])
+        assert_same(relational.missing_from(table, rows, ["key"]), [(3, "C")])
+        assert_same(relational.full_join(table, rows, ["key"]), [(1, "a", None), (2, "b", "B"), (3, None, "C")])
+
+
 def test_medians_across_bands(spark):
     groups = {
         "one": [5],

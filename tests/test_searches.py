@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests import brute
-from tests.helpers import assert_same, read_graph, read_rows, rows_of
+from tests.helpers import assert_same, final_plan, read_graph, read_rows, rows_of
 from tripleloom.operators import centrality, components, path_sampling, paths, traversal
 from tripleloom.operators.relational import small_table
 from tripleloom.operators.traversal import Network
@@ -77,7 +77,9 @@ def test_betweenness_is_the_same_by_every_route(spark, edges_per_task, sources_p
 def test_betweenness_of_a_graph_that_several_tasks_share(spark):
     rng = random.Random(1)
     edges = [(str(rng.randrange(300)), str(rng.randrange(300))) for _ in range(2500)]
-    assert_same(centrality.betweenness(edge_table(spark, edges)), brute.betweenness(edges).items())
+    scores = centrality.betweenness(edge_table(spark, edges))
+    assert_same(scores, brute.betweenness(edges).items())
+    assert final_plan(scores).count("Exchange") == 2
 
 
 def test_normalized_betweenness(spark):

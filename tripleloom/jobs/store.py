@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tripleloom.graph import SPO, Graph
 from tripleloom.jobs.loading import load_lines
 from tripleloom.operators.changes import deciding_changes, invalid_changes
+from tripleloom.operators.relational import full_join
 from tripleloom.session import concurrently
 from tripleloom.sources import files
 from tripleloom.sources.feeds import REJECTED_CHANGES
+from tripleloom.sources.scratch import materialize
 from tripleloom.sources.tables import Table, TableFolder
 
 # Deleted triples keep a row, so that an older edit in a later feed cannot bring them back.
@@ -77,7 +79,7 @@ class TripleStore:
         delivered = load_lines(version, lambda: lines).select(*SPO, F.lit(True).alias("delivered"))
         had_it = F.col("present") & (F.col("origin") != "dump")
         origin = F.when(F.isnull("delivered"), F.col("origin")).when(had_it, "both").otherwise("dump")
-        merged = current.join(delivered, SPO, "full")
+        merged = full_join(current, delivered, SPO)
         version.write(TRIPLES, merged.withColumns({"origin": origin, "present": F.coalesce("delivered", "present")}))
         self._commit(version)
 
@@ -86,7 +88,7 @@ class TripleStore:
         current, version = self._current(), self._next_version()
         state = F.struct("changed_at", "last_change_id", "present")
         edits = deciding_changes(changes).withColumnRenamed("change_id", "last_change_id")
-        merged = current.join(edits.select(*SPO, state.alias("edit")), SPO, "full").select(
+        merged = full_join(current, materialize(edits.select(*SPO, state.alias("edit"))), SPO).select(
             *SPO, F.coalesce("origin", F.lit("store")).alias("origin"), F.greatest("edit", state).alias("newest")
         )
         concurrently(

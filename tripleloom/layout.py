@@ -52,7 +52,7 @@ def in_fragment_order(placed: DataFrame, predicates: Saved) -> DataFrame:
 
     A small fragment becomes one file, and a large one is salted over as many tasks as its predicate's size
     calls for. The number of tasks is not left to adaptive execution, which goes by bytes and would have one
-    task create hundreds of small files in turn.
+    task create hundreds of small files in turn. Sorting by subject lets a lookup skip most of each file.
     """
     n_cores, n_rows = placed.sparkSession.sparkContext.defaultParallelism, predicates.metrics["n_rows"] or 0
     rows_per_file = min(max(n_rows // (4 * n_cores), _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
@@ -202,9 +202,11 @@ class Layout:
         return self._lookup(PARTITION_SIZES, build)
 
     def node_index(self) -> DataFrame:
-        return self._lookup(
-            NODE_INDEX, lambda: indexes.node_index(self.scan(predicate=self.type_predicate), self.type_predicate)
-        )
+        def build() -> DataFrame:
+            types = indexes.node_index(self.scan(predicate=self.type_predicate), self.type_predicate)
+            return types.sortWithinPartitions("uri")
+
+        return self._lookup(NODE_INDEX, build)
 
     def predicate_index(self) -> DataFrame:
         return self._lookup(

@@ -16,9 +16,12 @@ from tripleloom.operators.relational import shuffle_partitions, union_all
 from tripleloom.operators.traversal import Network, search_levels
 from tripleloom.sources.scratch import Saved, materialize, read_together, save
 
-EDGES_PER_TASK = 50_000
+EDGES_PER_TASK = 500_000
 SOURCES_PER_BATCH = 256
 
+# A graph this small, such as a schema, is not worth splitting into its components first.
+_UNSPLIT_EDGES = 10_000
+
 # A component is copied once for this many of its arcs, and each copy searches from a share of its vertices.
 _ARCS_PER_COPY = 2_000
 
@@ -61,16 +64,18 @@ def _credit_in_tasks(arcs: DataFrame, n_arcs: int) -> DataFrame:
 
     # Tiny components share a label, so that each call has a fair amount of work. Real labels are not negative.
     n_groups = n_arcs // _ARCS_PER_COPY + 1
+    n_tasks = min(n_groups, shuffle_partitions(arcs.sparkSession))
     copies = arcs.selectExpr(
         f"IF(n_arcs < {_ARCS_PER_COPY}, -1 - pmod(hash(label), {n_groups}), label) AS label",
-        f"ceil(n_arcs / {_ARCS_PER_COPY}) AS n_copies",
+        f"least(ceil(n_arcs / {_ARCS_PER_COPY}), {n_tasks}) AS n_copies",
         "v",
         "w",
     ).withColumn("copy_no", F.expr("explode(sequence(0, n_copies - 1))"))
     # The work is far larger than its input, so adaptive execution must not size the tasks by bytes.
     return (
-        copies.repartition(min(n_groups, shuffle_partitions(arcs.sparkSession)), "label", "copy_no")
-        .groupBy("label", "copy_no")
+        copies.withColumn("task", F.expr(f"int(pmod(hash(label) + copy_no, {n_tasks}))"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "label", "copy_no")
         .applyInArrow(search_share, f"v {arcs.schema['v'].dataType.simpleString()}, credit double")
     )
 
@@ -102,11 +107,11 @@ def betweenness(
     """(uri, raw_bc) for every end of the (src, dst) edges, over all components.
 
     ``raw_bc`` sums, over unordered pairs of other vertices, the share of their shortest paths through uri.
-    Sources are independent, so a graph or component of at most ``edges_per_task`` edges is copied to several
-    tasks that each search from some of its vertices. Larger components are searched by joins, in batches.
+    Sources are independent, so a component of at most ``edges_per_task`` edges is copied to several tasks
+    that each search from some of its vertices. Larger components are searched by joins, in batches.
     """
     stored = save(edges.select("src", "dst"))
-    if stored.count <= edges_per_task:
+    if stored.count <= min(_UNSPLIT_EDGES, edges_per_task):
         n_arcs = 2 * stored.count
         arcs = stored.rows.selectExpr("0 AS label", f"{n_arcs} AS n_arcs", "stack(2, src, dst, dst, src) AS (v, w)")
         return _halved_totals(_credit_in_tasks(arcs, n_arcs))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripleloom.functions.terms import is_literal
 from tripleloom.graph import Graph
 from tripleloom.operators.relational import aggregate_by
+from tripleloom.sources.scratch import materialize
 
 
 def node_index(placed: DataFrame, type_predicate: str) -> DataFrame:
@@ -55,7 +56,7 @@ def resource_homes(types: DataFrame, class_index: DataFrame, sizes: DataFrame) -
     It is null if one of the classes is not indexed. Repeated (uri, cls) rows in ``types`` do no harm.
     """
     resources = aggregate_by(
-        types.join(_class_options(class_index, sizes), "cls", "left"),
+        types.join(materialize(_class_options(class_index, sizes)), "cls", "left"),
         ["uri"],
         F.collect_set("options").alias("per_class"),
         F.bool_and(F.isnotnull("options")).alias("indexed"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripleloom.functions.terms import is_name, is_variable
 from tripleloom.graph import SPO
 from tripleloom.operators.indexes import class_homes, resource_homes
-from tripleloom.operators.relational import aggregate_by
+from tripleloom.operators.relational import aggregate_by, look_up
 from tripleloom.sources.scratch import materialize
 
 PATTERN = ["query_id", "pattern_no", *SPO]
@@ -42,12 +42,12 @@ def route_anchored(anchored: DataFrame, types: DataFrame, class_index: DataFrame
 
     Homes are worked out only for the resources that the patterns name, not for all of (uri, cls) ``types``.
     """
-    named = anchored.selectExpr("anchor AS uri").distinct()
+    named = anchored.selectExpr("anchor AS uri")
     resources = named.join(class_index.selectExpr("cls AS uri"), "uri", "left_anti")
     homes = (
         class_homes(class_index, sizes)
         .select(F.col("cls").alias("anchor"), "partition_no")
-        .union(resource_homes(types.join(resources, "uri", "left_semi"), class_index, sizes))
+        .union(resource_homes(look_up(types, resources), class_index, sizes))
     )
     return anchored.join(materialize(homes), "anchor", "left").select(*PATTERN, "anchor", "partition_no")
 

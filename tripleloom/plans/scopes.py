@@ -19,7 +19,7 @@ from tripleloom.graph import Graph
 from tripleloom.layout import Layout
 from tripleloom.operators import matching
 from tripleloom.operators.matching import Bindings, Pattern
-from tripleloom.operators.relational import aggregate_by, small_table
+from tripleloom.operators.relational import aggregate_by, look_up, small_table
 from tripleloom.plans.footprint import by_selector, selector, with_fragment_rows
 from tripleloom.plans.routing import PATTERN
 from tripleloom.sources.scratch import materialize
@@ -37,7 +37,8 @@ def _end_classes(patterns: DataFrame, layout: Layout) -> DataFrame:
     ends = patterns.selectExpr(*_KEY, "p", "stack(2, s, true, o, false) AS (term, is_subject)")
     declared = patterns.where((F.col("p") == layout.type_predicate) & is_variable("s") & ~is_variable("o"))
     of_variables = ends.join(declared.selectExpr("query_id", "s AS term", "o AS cls"), ["query_id", "term"])
-    known = of_variables.unionByName(ends.where(~is_variable("term")).join(types.toDF("term", "cls"), "term"))
+    of_constants = look_up(types, ends.where(~is_variable("term")).selectExpr("term AS uri"))
+    known = of_variables.unionByName(ends.join(of_constants.toDF("term", "cls"), "term"))
 
     # Dirty data can give a class to a literal. Triples that point at one are placed by their subject only.
     with_literals = types.where(is_literal("uri")).selectExpr("cls", "false AS is_subject").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.functions.terms import predicate_key
 from tripleloom.graph import SPO
+from tripleloom.operators.relational import missing_from
 from tripleloom.session import concurrently
 from tripleloom.sources.ntriples import REJECTED, accepted_rows, parse_lines
 from tripleloom.sources.scratch import save
@@ -31,9 +32,7 @@ class DumpLoader:
     def process(self, lines: DataFrame, batch_id: int) -> None:
         parsed = save(parse_lines(lines).withColumn("line", F.when(F.col("status") == REJECTED, F.col("line"))))
         delivered = accepted_rows(parsed.rows).distinct()
-        # Looking the batch up in the table, not the other way around, lets Spark broadcast a small batch.
-        known = self.triples.read(before=batch_id).join(delivered, SPO, "left_semi")
-        fresh = delivered.join(known, SPO, "left_anti").withColumn("pkey", predicate_key("p"))
+        fresh = missing_from(self.triples.read(before=batch_id), delivered, SPO).withColumn("pkey", predicate_key("p"))
         concurrently(
             self.folder.spark,
             lambda: self.triples.write(batch_id, fresh.hint("rebalance", "pkey")),

@@ -13,7 +13,7 @@ from tripleloom.graph import SPO, Graph
 from tripleloom.operators import matching
 from tripleloom.operators.changes import ADD
 from tripleloom.operators.matching import Pattern
-from tripleloom.operators.relational import union_all
+from tripleloom.operators.relational import missing_from, union_all
 from tripleloom.sources.tables import Table, TableFolder
 from tripleloom.streaming.batches import BatchTable, start_stream
 
@@ -39,8 +39,7 @@ class StandingQuery:
 
     def process(self, added: DataFrame, batch_id: int) -> None:
         old = self.seen.read(before=batch_id)
-        added = added.distinct()
-        new = self.seen.write(batch_id, added.join(old.join(added, SPO, "left_semi"), SPO, "left_anti"))
+        new = self.seen.write(batch_id, missing_from(old, added.distinct(), SPO))
 
         def bound(triples: DataFrame) -> list[matching.Bindings]:
             graph = Graph(triples, self.type_predicate, has_repeats=False)
