@@ -1,9 +1,14 @@
 """Betweenness estimated from a sample of shortest paths.
 
 The share of uniformly drawn shortest paths that pass through a vertex estimates its normalized betweenness,
-and the sample size needed does not depend on the size of the graph (Riondato and Kornaropoulos, 2016). Each
-path is found by searching from both ends and always growing the side with fewer arcs to follow (Borassi and
-Natale, 2016). A side that has reached a hub therefore waits for the other, and few searches ever expand one.
+and the sample size needed does not depend on the size of the graph (Riondato and Kornaropoulos, 2016).
+
+Each path is found by searching from both ends, always growing the side with fewer arcs to follow (Borassi and
+Natale, 2016), until an edge joins the two fronts. Such an edge is looked for only from its end with the lower
+degree. A side that has reached a hub therefore just waits for the other, and few searches ever expand one.
+
+All searches share one table of (pair, side, v, in_front, degree, sigma, path), which holds the last two levels
+of each side. ``path`` is a uniform draw from the ``sigma`` shortest paths to v, without the side's first vertex.
 """
 
 import math
@@ -22,10 +27,10 @@ def sample_size(error: float, failure_probability: float, max_hops: int) -> int:
     return math.ceil(0.5 / error**2 * (vc_dimension + math.log(1 / failure_probability)))
 
 
-def _lottery(weight: str, *ticket: object) -> str:
-    """SQL for a seeded draw whose minimum falls on a row with probability proportional to its weight."""
-    uniform = f"(shiftrightunsigned(xxhash64({', '.join(map(str, ticket))}), 12) + 0.5D) / {2**52}"
-    return f"-ln({uniform}) / ({weight})"
+def _draw(value: str, weight: str, seed: int) -> str:
+    """SQL that picks the value of one (pair, v, w) row of a group, with probability proportional to its weight."""
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, pair, v, w), 12) + 0.5D) / {2**52}"
+    return f"min_by({value}, -ln({uniform}) / ({weight}))"
 
 
 def _start(degrees: DataFrame, n_vertices: int, n_pairs: int, seed: int) -> DataFrame:
@@ -36,77 +41,39 @@ def _start(degrees: DataFrame, n_vertices: int, n_pairs: int, seed: int) -> Data
     )
     ends = pairs.selectExpr("pair", f"stack(2, 0, one_end, 1, (one_end + offset) % {n_vertices}) AS (side, v)")
     return ends.join(degrees, "v").selectExpr(
-        "pair",
-        "v",
-        "side",
-        "true AS in_front",
-        "degree",
-        "1D AS sigma",
-        "CAST(array() AS array<bigint>) AS path",
-        "false AS met",
+        "*", "true AS in_front", "1D AS sigma", "CAST(array() AS array<bigint>) AS path"
     )
 
 
-def _turns(searches: DataFrame) -> DataFrame:
-    """(pair, turn): the side to grow, for each pair whose sides have neither met nor run out of vertices."""
-    volumes = [f"sum(degree) FILTER (WHERE in_front AND side = {side})" for side in (0, 1)]
-    turn = F.expr(f"IF(any(met), NULL, int({volumes[1]} < {volumes[0]})) AS turn")
-    # There is at most one row per sampled pair, and the sample size is fixed.
-    return F.broadcast(searches.groupBy("pair").agg(turn).where("turn IS NOT NULL"))
-
-
-def _next_level(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """Merge the arrivals at each vertex that is new to their side, and join the halves where the sides meet."""
-    reached = (
-        arrivals.unionByName(known, allowMissingColumns=True)
-        .groupBy("v", "pair", "turn")
-        .agg(
-            F.expr("max(degree) AS degree"),
-            F.expr("sum(sigma) AS sigma"),
-            F.expr("min_by(path, draw) AS path"),
-            F.expr("max(visited) AS visited"),
-            F.expr("max(other) AS other"),
-        )
-        # A vertex whose only neighbour is the one it was reached from leads nowhere.
-        .where("sigma > 0 AND visited IS NOT TRUE AND (degree > 1 OR other IS NOT NULL)")
-    )
-    inner = "concat(slice(path, 2, size(path)), slice(array_append(other.path, v), 2, size(other.path)))"
-    return reached.selectExpr(
-        "pair",
-        "v",
-        "turn AS side",
-        "true AS in_front",
-        "degree",
-        "sigma * coalesce(other.sigma, 1) AS sigma",
-        f"IF(other IS NULL, path, {inner}) AS path",
-        "other IS NOT NULL AS met",
-    )
+def _meet(searches: DataFrame, uphill: Adjacency, seed: int) -> DataFrame:
+    """(pair, path): the inner vertices of a shortest path, for each pair whose fronts are one edge apart."""
+    fronts = searches.where("in_front")
+    opposite = fronts.selectExpr("pair", "1 - side AS side", "v AS w", "sigma AS w_sigma", "path AS w_path")
+    path = _draw("concat(path, w_path)", "sigma * n_parallel * w_sigma", seed)
+    return uphill.follow(fronts).join(opposite, ["pair", "side", "w"]).groupBy("pair").agg(F.expr(path).alias("path"))
 
 
-def _grow(searches: DataFrame, arcs: Adjacency, seed: int) -> DataFrame:
-    """Advance every unfinished pair by one level on its cheaper side.
-
-    ``searches`` holds the last two levels of each side. A row's ``path`` is a uniform draw from the ``sigma``
-    shortest paths that lead to v, without v. Where the sides have ``met``, ``sigma`` and ``path`` cover both
-    halves and the path lists only inner vertices.
-    """
-    turns = _turns(searches)
-    front = searches.where("in_front").withColumnRenamed("side", "turn").join(turns, ["pair", "turn"], "left_semi")
-    arrivals = arcs.follow(front).selectExpr(
-        "pair",
-        "w AS v",
-        "turn",
-        "w_degree AS degree",
-        "sigma * n_parallel AS sigma",
-        "array_append(path, v) AS path",
-        f"{_lottery('sigma * n_parallel', seed, 'pair', 'v', 'w')} AS draw",
-    )
-    running = searches.join(turns, "pair")
-    known = running.where("in_front OR side = turn").selectExpr(
-        "pair", "v", "turn", "side = turn AS visited", "IF(side = turn, NULL, struct(sigma, path)) AS other"
+def _grow(searches: DataFrame, met: DataFrame, arcs: Adjacency, seed: int) -> DataFrame:
+    """Advance each pair that has not met by one level on its cheaper side. One with an empty front is unconnected."""
+    volumes = [f"sum(degree) FILTER (WHERE in_front AND side = {side})" for side in (0, 1)]
+    turns = searches.groupBy("pair").agg(F.expr(f"int({volumes[1]} < {volumes[0]}) AS turn"))
+    turns = turns.dropna().join(met, "pair", "left_anti")
+
+    def rows_of(side: str) -> DataFrame:
+        # There is at most one turn per sampled pair, and the sample size is fixed.
+        return searches.join(F.broadcast(turns.selectExpr("pair", f"{side} AS side")), ["pair", "side"], "left_semi")
+
+    growing, waiting = rows_of("turn"), rows_of("1 - turn")
+    old_front = growing.where("in_front")
+    new_front = (
+        arcs.follow(old_front)
+        .groupBy("w", "pair", "side", "w_degree")
+        .agg(F.expr("sum(sigma * n_parallel) AS sigma"), F.expr(f"{_draw('path', 'sigma * n_parallel', seed)} AS path"))
+        .selectExpr("pair", "side", "w AS v", "w_degree AS degree", "sigma", "array_append(path, w) AS path")
+        .join(growing, ["v", "pair", "side"], "left_anti")
+        .withColumn("in_front", F.lit(True))
     )
-    kept = running.where("in_front OR side != turn").withColumn("in_front", F.expr("in_front AND side != turn"))
-    return _next_level(arrivals, known).unionByName(kept.drop("turn"))
+    return waiting.unionByName(old_front.withColumn("in_front", F.lit(False))).unionByName(new_front)
 
 
 def approx_betweenness(
@@ -114,7 +81,8 @@ def approx_betweenness(
 ) -> DataFrame:
     """(uri, est_bc): normalized betweenness, all within ``error`` but with the given failure probability.
 
-    Equal seeds give equal estimates, and a vertex that lies on no shortest path gets exactly 0.
+    ``max_hops`` only sizes the sample; longer paths are still followed to their end. Equal seeds give equal
+    estimates, and a vertex that lies on no shortest path gets exactly 0.
     """
     n_vertices = network.ids.count()
     if n_vertices < 3:
@@ -122,17 +90,21 @@ def approx_betweenness(
 
     bundles = materialize(network.arcs.groupBy("v", "w").agg(F.count("*").alias("n_parallel")))
     degrees = materialize(bundles.groupBy("v").agg(F.count("*").alias("degree")))
+    arcs = materialize(bundles.join(degrees.toDF("v", "v_degree"), "v").join(degrees.toDF("w", "w_degree"), "w"))
 
     # Pairs are drawn from all vertices, while a vertex's betweenness is a share of the pairs without it.
     scale = n_vertices / (n_vertices - 2)
     n_pairs = sample_size(error / scale, failure_probability, max_hops)
-    steps = [save(_start(degrees, n_vertices, n_pairs, seed))]
-    with Adjacency(materialize(bundles.join(degrees.toDF("w", "w_degree"), "w")), "v") as arcs:
-        while steps[-1].count:
-            steps.append(save(_grow(steps[-1].rows, arcs, seed)))
-
-    meetings = read_together(steps).where("met")
-    paths = meetings.groupBy("pair").agg(F.expr(f"min_by(path, {_lottery('sigma', seed, 'pair', 'v')}) AS path"))
-    hits = paths.select(F.explode("path").alias("id")).groupBy("id").count()
+    searches, found = save(_start(degrees, n_vertices, n_pairs, seed)), []
+    with (
+        Adjacency(arcs.where("v_degree < w_degree OR (v_degree = w_degree AND v < w)"), "v") as uphill,
+        Adjacency(arcs.where("w_degree > 1"), "v") as leading_on,
+    ):
+        while searches.count or not found:
+            found.append(save(_meet(searches.rows, uphill, seed)))
+            spent, searches = searches, save(_grow(searches.rows, found[-1].rows, leading_on, seed))
+            spent.discard()
+
+    hits = read_together(found).select(F.explode("path").alias("id")).groupBy("id").count()
     estimate = F.least(F.coalesce("count", F.lit(0)) * (scale / n_pairs), F.lit(1.0))
-    return network.ids.join(materialize(hits), "id", "left").select("uri", estimate.alias("est_bc"))
+    return network.ids.join(hits, "id", "left").select("uri", estimate.alias("est_bc"))
