@@ -121,5 +121,5 @@ def test_an_update_that_stops_halfway_can_be_run_again(spark, folder, monkeypatc
 
 def test_an_audit_stores_what_is_lost_or_unexpected(spark, folder):
     dropped = ("<oslo>", "<in>", "<norway>")
-    maintenance.audit_layout(write_layout(folder), graph_of(spark, TRIPLES - {dropped} | {FIRST_LINK}).triples())
+    maintenance.audit_layout(write_layout(folder), graph_of(spark, TRIPLES - {dropped} | {FIRST_LINK}))
     assert_same(folder.read(maintenance.DISCREPANCIES), [(*FIRST_LINK, 0, "lost"), (*dropped, 1, "unexpected")])

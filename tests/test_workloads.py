@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute
 from tests.helpers import assert_same, read_graph, read_rows
-from tests.made_up import START
+from tests.made_up import START, write_tables
 from tests.test_partitioning_job import INSTANCES, SCHEMA
 from tripleloom import cli
 from tripleloom.jobs.execution import RUN_LOG
@@ -28,6 +28,13 @@ def test_execute_workload(spark, request, data):
     assert_same(workloads.execute_workload(spark, data_dir), expected)
 
 
+def test_a_count_beyond_64_bits_is_null_and_stops_nothing(spark, tmp_path):
+    stars = [(f"{rays}.rq", "{" + "".join(f" ?x{no} <p> ?hub ." for no in range(rays)) + "}") for rays in (2, 7)]
+    triples = [(f"<{no}>", "<p>", "<hub>") for no in range(1000)]
+    data_dir = write_tables(tmp_path, {"triples": triples, "query_files": stars})
+    assert_same(workloads.execute_workload(spark, data_dir), [("2.rq", True, 2, 10**6), ("7.rq", True, 7, None)])
+
+
 def test_command_line_from_files_to_answers(spark, tmp_path, capsys):
     def run(command, *arguments):
         cli.main([command, "places", "2", str(tmp_path / "base"), *map(str, arguments)])

@@ -63,7 +63,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     dataset = Dataset.at(spark, args.dataset, args.base_folder)
-    compared = maintenance.audit_layout(dataset.layout(args.k), dataset.measures().graph.triples())
+    compared = maintenance.audit_layout(dataset.layout(args.k), dataset.measures().graph)
     for status, count in sorted(compared.groupBy("status").count().collect()):
         print(f"{status}\t{count}")
 

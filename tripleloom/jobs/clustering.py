@@ -16,7 +16,8 @@ from tripleloom.sources.tables import Table, TableFolder
 
 GRAPH_SIZE = Table("graph_size", "n_triples bigint")
 BETWEENNESS = Table("betweenness", "cls string, raw_bc double, bc double")
-FREQUENCY = Table("frequency", "cls string, freq bigint, link_load bigint")
+FREQUENCY = Table("frequency", "cls string, freq bigint")
+LOADS = Table("loads", "cls string, freq bigint, link_load bigint")
 CARDINALITIES = Table("cardinalities", "src string, p string, dst string, n_links bigint, n_objects bigint")
 IMPORTANCE = Table("importance", "cls string, bc double, freq bigint, importance double")
 WEIGHTED_SCHEMA = Table(
@@ -41,9 +42,16 @@ class ClassMeasures:
     def betweenness(self) -> DataFrame:
         return self.folder.ensure(BETWEENNESS, lambda: importance.schema_betweenness(self.schema))
 
+    @cached_property
+    def loads(self) -> DataFrame:
+        return self.folder.ensure(LOADS, lambda: statistics.class_usage(self.graph))
+
     @cached_property
     def frequency(self) -> DataFrame:
-        return self.folder.ensure(FREQUENCY, lambda: statistics.class_usage(self.graph))
+        """It comes free with the loads, unless the links would have to be deduplicated just for those."""
+        return self.folder.ensure(
+            FREQUENCY, lambda: statistics.class_frequency(self.graph) if self.graph.has_repeats else self.loads
+        )
 
     @cached_property
     def cardinalities(self) -> DataFrame:
@@ -80,7 +88,7 @@ class ClassClusters:
 
     def assignment(self) -> DataFrame:
         ranked, n_triples = concurrently(self.folder.spark, self.dependence, lambda: self.measures.n_triples)
-        return assignment.assign_classes(ranked, self.measures.frequency, n_triples, self.k)
+        return assignment.assign_classes(ranked, self.measures.loads, n_triples, self.k)
 
     def class_index(self) -> DataFrame:
         return assignment.class_index(self.assignment(), self.paths)

@@ -5,7 +5,7 @@ again, and a layout with another k reuses everything that does not depend on k::
 
     <base>/<name>/instances/   statements, vertices, edges
                   schema/      statements, classes, class_edges
-                  measures/    betweenness, frequency, cardinalities, importance, weighted_schema
+                  measures/    betweenness, frequency, loads, cardinalities, importance, weighted_schema
                   k<k>/        centroids, class_index, fragments, sizes, node and predicate index
 """
 

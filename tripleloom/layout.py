@@ -33,7 +33,8 @@ UPDATE_STARTED = "_STARTED"
 UPDATE_FINISHED = "_FINISHED"
 
 _SETTINGS = "layout.json"
-_MIN_ROWS_PER_FILE = 50_000
+_TASKS_PER_CORE = 4
+_MIN_ROWS_PER_FILE = 25_000
 _MAX_ROWS_PER_FILE = 5_000_000
 
 
@@ -55,13 +56,15 @@ def in_fragment_order(placed: DataFrame, predicates: Saved) -> DataFrame:
     task create hundreds of small files in turn. Sorting by subject lets a lookup skip most of each file.
     """
     n_cores, n_rows = placed.sparkSession.sparkContext.defaultParallelism, predicates.metrics["n_rows"] or 0
-    rows_per_file = min(max(n_rows // (4 * n_cores), _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
+    n_tasks = max(_TASKS_PER_CORE * n_cores, n_rows // _MAX_ROWS_PER_FILE)
+    rows_per_file = max(n_rows // n_tasks, _MIN_ROWS_PER_FILE)
     salt = F.pmod(F.hash("s", "o"), F.ceil(F.col("count") / rows_per_file))
+    # A fragment's pieces go to consecutive tasks, so that no two of them land in the same one.
+    task = F.pmod(F.hash("partition_no", "pkey") + salt, F.lit(n_tasks)).cast("int")
     return (
         placed.join(predicates.rows, "p")
-        .select(*PLACED, "pkey", salt.alias("salt"))
-        .repartition(max(n_cores, n_rows // _MAX_ROWS_PER_FILE), "partition_no", "pkey", "salt")
-        .drop("salt")
+        .repartitionById(n_tasks, task)
+        .select(*PLACED, "pkey")
         .sortWithinPartitions("partition_no", "pkey", "s")
     )
 

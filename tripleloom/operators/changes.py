@@ -47,8 +47,8 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest_states(valid_changes(changes).withColumn("present", F.col("op") == ADD))
 
 
-def _edited(graph: Graph, edits: DataFrame) -> Graph:
-    """The graph after ``deciding_changes``."""
+def with_edits(graph: Graph, edits: DataFrame) -> Graph:
+    """The graph after the edits that ``deciding_changes`` gives."""
     return replace(graph, rows=graph.rows.join(edits, SPO, "left_anti").union(edits.where("present").select(SPO)))
 
 
@@ -65,7 +65,7 @@ def placement_moves(
     old_resources, new_resources = concurrently(
         placed.sparkSession,
         lambda: materialize(resource_partitions(before, class_index)),
-        lambda: materialize(resource_partitions(_edited(before, edits), class_index)),
+        lambda: materialize(resource_partitions(with_edits(before, edits), class_index)),
     )
     moved = materialize(
         old_resources.toDF("uri", "old")
@@ -81,7 +81,7 @@ def placement_moves(
         ]
     )
     old_rows = materialize(affected.select(PLACED).distinct())
-    survivors = _edited(Graph(old_rows.select(SPO), type_predicate), edits)
+    survivors = with_edits(Graph(old_rows.select(SPO), type_predicate), edits)
     new_rows = replicas(triple_partitions(survivors, class_index, new_resources), residual)
 
     signed = old_rows.withColumn("sign", F.lit(-1)).union(new_rows.select(*PLACED, F.lit(1)))

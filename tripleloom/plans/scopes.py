@@ -11,7 +11,7 @@ triples follow their own class rather than their subject. So a pattern gets two
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import constant_or_null, is_literal, is_variable
@@ -27,10 +27,6 @@ from tripleloom.sources.scratch import materialize
 _KEY = ["query_id", "pattern_no"]
 
 
-def _cheapest() -> Column:
-    return F.min(F.struct("fragment_rows", "partition_no"))["partition_no"]
-
-
 def _end_classes(patterns: DataFrame, layout: Layout) -> DataFrame:
     """(query_id, pattern_no, p, term, is_subject, cls): the classes known for either end of a pattern."""
     types = layout.node_index()
@@ -45,36 +41,33 @@ def _end_classes(patterns: DataFrame, layout: Layout) -> DataFrame:
     return known.join(with_literals, ["cls", "is_subject"], "left_anti")
 
 
+def _cheapest_homes(wanted: DataFrame, layout: Layout, keys: Sequence[str]) -> DataFrame:
+    """(keys, home): of all partitions of a group's (cls, p) rows, the one with the least to read for p."""
+    options = with_fragment_rows(wanted.join(layout.class_index(), "cls"), layout.fragment_sizes())
+    return aggregate_by(options, keys, F.expr("min(struct(fragment_rows, partition_no)).partition_no AS home"))
+
+
+def _type_homes(patterns: DataFrame, end_classes: DataFrame, layout: Layout) -> DataFrame:
+    """(query_id, pattern_no, type_homes): a partition for each class that a pattern's type triples can state."""
+    named = patterns.where(~is_variable("o")).select(*_KEY, F.col("o").alias("cls"))
+    of_subject = end_classes.where(F.col("is_subject") & ~is_variable("term")).join(named, _KEY, "left_anti")
+    wanted = named.union(of_subject.select(*_KEY, "cls")).withColumn("p", F.lit(layout.type_predicate))
+    homes = _cheapest_homes(wanted, layout, [*_KEY, "cls"])
+    return homes.groupBy(_KEY).agg(F.sort_array(F.collect_set("home")).alias("type_homes"))
+
+
 def scope_patterns(patterns: DataFrame, layout: Layout) -> DataFrame:
     """Add ``data_partitions`` and ``type_partitions`` to distinct (query_id, pattern_no, s, p, o) rows."""
-    class_index, sizes = layout.class_index().drop("role"), layout.fragment_sizes()
     end_classes = materialize(_end_classes(patterns.select(PATTERN), layout))
-    data_homes = aggregate_by(
-        with_fragment_rows(end_classes.join(class_index, "cls"), sizes), _KEY, _cheapest().alias("data_home")
-    )
-
-    type_fragments = with_fragment_rows(class_index.withColumn("p", F.lit(layout.type_predicate)), sizes)
-    wanted_classes = (
-        end_classes.where(F.col("is_subject") & ~is_variable("term"))
-        .join(patterns.where(is_variable("o")), _KEY, "left_semi")
-        .select(*_KEY, "cls")
-        .union(patterns.where(~is_variable("o")).select(*_KEY, "o"))
-    )
-    type_homes = (
-        wanted_classes.join(aggregate_by(type_fragments, ["cls"], _cheapest().alias("home")), "cls")
-        .groupBy(_KEY)
-        .agg(F.sort_array(F.collect_set("home")).alias("type_homes"))
-    )
-
     residual, nothing = F.array(F.lit(layout.residual)), F.array()
     is_type = F.col("p") == layout.type_predicate
-    data_partitions = F.when(is_type, nothing).when(F.isnotnull("data_home"), F.concat(F.array("data_home"), residual))
+    data_partitions = F.when(is_type, nothing).when(F.isnotnull("home"), F.concat(F.array("home"), residual))
     type_partitions = F.when(~is_type & ~is_variable("p"), nothing).when(
         ~is_variable("s") | ~is_variable("o"), F.concat(F.coalesce("type_homes", nothing), residual)
     )
     return (
-        patterns.join(data_homes, _KEY, "left")
-        .join(type_homes, _KEY, "left")
+        patterns.join(_cheapest_homes(end_classes, layout, _KEY), _KEY, "left")
+        .join(_type_homes(patterns, end_classes, layout), _KEY, "left")
         .select(*patterns.columns, data_partitions.alias("data_partitions"), type_partitions.alias("type_partitions"))
     )
 
