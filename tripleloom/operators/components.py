@@ -1,51 +1,32 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Every vertex merges into the neighbour with the lowest hash, or stays if its own is lower. Each pass removes a
-constant share of the vertices in expectation, so the number of passes is logarithmic however long the paths
-are, and every pass works on a smaller table than the last. The hashes are seeded, and the result does not
-depend on them.
+Every vertex merges into the vertex with the lowest hash within two arcs of it, so a hub and all its spokes merge
+at once. Each pass removes a constant share of the vertices in expectation, so the number of passes is logarithmic
+however long the paths are, and every pass works on a smaller table than the last. The hashes are seeded, and the
+result does not depend on them.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.property_graph import decode
-from tripleloom.operators.relational import small_table
+from tripleloom.operators.relational import aggregate_by
 from tripleloom.operators.traversal import Network
 from tripleloom.sources.scratch import materialize, save
 
-# Contraction stops at this many arcs, since further passes would be nothing but scheduling.
-LEFTOVER_ARCS = 20_000
-
 
 def _choose_leaders(arcs: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64('{seed}', w) < xxhash64('{seed}', v), w, v)"
-    return arcs.groupBy("v").agg(F.expr(f"min_by({lower_end}, xxhash64('{seed}', {lower_end})) AS label"))
-
-
-def _union_find(arcs: Iterable[tuple[int, int]]) -> dict[int, int]:
-    parent: dict[int, int] = {}
-
-    def root(v: int) -> int:
-        while parent.setdefault(v, v) != v:
-            parent[v] = parent[parent[v]]
-            v = parent[v]
-        return v
-
-    for v, w in arcs:
-        parent[root(v)] = root(w)
-    return {v: root(v) for v in parent}
+    lowest = F.expr(f"min_by(label, xxhash64('{seed}', label)) AS label")
+    nearby = aggregate_by(arcs.selectExpr("v", "stack(2, v, w) AS label"), ["v"], lowest)
+    return arcs.join(nearby.toDF("w", "label"), "w").groupBy("v").agg(lowest)
 
 
 def component_labels(arcs: DataFrame) -> DataFrame:
-    """(v, label) for every vertex of symmetric (v, w) arcs. A label is some vertex of v's component."""
-    passes: list[DataFrame] = []
-    contracted = None
-    while contracted is None or contracted.count > LEFTOVER_ARCS:
-        leaders = materialize(_choose_leaders(arcs, seed=len(passes)))
-        passes.append(leaders)
+    """(v, label) for every vertex of stored, symmetric (v, w) arcs. A label is some vertex of v's component."""
+    passes, contracted = [], None
+    while contracted is None or contracted.count:
+        passes.append(save(_choose_leaders(arcs, seed=len(passes))))
+        leaders = passes[-1].rows
         relabelled = arcs.join(leaders.toDF("v", "v_label"), "v").join(leaders.toDF("w", "w_label"), "w")
         previous = contracted
         contracted = save(relabelled.selectExpr("v_label AS v", "w_label AS w").where("v != w").distinct())
@@ -53,11 +34,11 @@ def component_labels(arcs: DataFrame) -> DataFrame:
         if previous:
             previous.discard()
 
-    labels = small_table(arcs.sparkSession, _union_find(arcs.collect()).items(), "v bigint, label bigint")
-    for leaders in reversed(passes):
-        merged_later = leaders.join(labels.toDF("label", "final_label"), "label", "left")
+    labels = passes[-1].rows
+    for leaders in reversed(passes[:-1]):
+        merged_later = leaders.rows.join(labels.toDF("label", "final_label"), "label", "left")
         labels = merged_later.selectExpr("v", "coalesce(final_label, label) AS label")
-    return materialize(labels)
+    return save(labels, spent=[contracted, *passes]).rows
 
 
 def connected_components(network: Network) -> DataFrame:

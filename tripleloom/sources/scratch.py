@@ -8,7 +8,7 @@ is small, and lets later steps read just the columns they need.
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,7 +64,7 @@ class Saved:
 
 def _write(rows: DataFrame) -> tuple[DataFrame, str]:
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
 
 
@@ -73,11 +73,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows)[0]
 
 
-def save(rows: DataFrame, **metrics: Column) -> Saved:
-    """Like ``materialize``, also measuring the row count and any other aggregates in the same pass."""
+def save(rows: DataFrame, spent: Iterable[Saved] = (), **metrics: Column) -> Saved:
+    """Like ``materialize``, also measuring the row count and any other aggregates in the same pass.
+
+    The ``spent`` tables, whose last use this is, are discarded once the new one is complete.
+    """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     stored, folder = _write(rows.observe(observation, F.count("*").alias("count"), *named))
+    for table in spent:
+        table.discard()
     return Saved(stored, observation.get, folder)
 
 
