@@ -17,8 +17,8 @@ from tripleloom.llm.language_id import UNDETERMINED, fit_languages, identify_lan
 from tripleloom.llm.near_dedup import near_groups
 from tripleloom.llm.queries import read_table
 from tripleloom.llm.recipe import BUDGET_SHARE, END_ID, MIX_TARGETS, with_mixing_columns
-from tripleloom.llm.sieve import Sieve
 from tripleloom.llm.tokens import Vocabulary
+from tripleloom.operators.sieve import Sieve
 from tripleloom.session import tune
 from tripleloom.sources.scratch import materialize, save
 
