@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripleloom.llm.sieve import Sieve
 from tripleloom.llm.texts import text_or_empty
 from tripleloom.operators.relational import aggregate_by, small_table
+from tripleloom.operators.sieve import Sieve
 from tripleloom.sources import files
 from tripleloom.sources.scratch import new_folder, save
 from tripleloom.sources.tables import Table, TableFolder
@@ -117,7 +117,7 @@ class StreamingDeduplicator:
         )
         suspects = at_hand = arrivals.rows.where("text IS NOT NULL")
         if old_files := {row.file for row in hits.select("file").distinct().collect()} - new_files:
-            at_hand = suspects.union(sieve.flag(self._read(old_files)).where("possible").select("row.*"))
+            at_hand = suspects.union(sieve.narrow(self._read(old_files)))
 
         firsts = at_hand.join(hits, ["digest", "file", "row_no"]).selectExpr(
             "digest", "first_id", "struct(file, row_no) AS first_place", "text AS first_text"

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.llm.minhash import HASHES_PER_BAND, SequentialTest, Signer, Similarity, words_of
-from tripleloom.llm.sieve import Sieve
 from tripleloom.llm.texts import text_bytes, text_slices, with_columns
 from tripleloom.operators.components import component_labels
 from tripleloom.operators.relational import aggregate_by
+from tripleloom.operators.sieve import Sieve
 from tripleloom.session import concurrently
 from tripleloom.sources.scratch import Saved, read_together, save
 
@@ -60,7 +60,7 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> Saved:
     )
     pivots = save(bands.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1"))
     # Most buckets have one member. Their rows need not be shuffled a second time.
-    shared = Sieve.of(pivots.rows.select("bucket")).flag(bands).where("possible").select("row.*")
+    shared = Sieve.of(pivots.rows.select("bucket")).narrow(bands)
     return save(shared.join(pivots.rows.drop("n"), "bucket").where("id != pivot"), spent=[pivots])
 
 
@@ -121,7 +121,7 @@ def _linkable(unsettled: DataFrame, originals: DataFrame, texts: DataFrame, simi
             yield with_columns(rows.take(owners), shingle=np.concatenate(hashes).view(np.int64))
 
     documents = save(unsettled.select("id", "component").distinct())
-    own = Sieve.of(documents.rows.select("id")).flag(texts).where("possible").select("row.*")
+    own = Sieve.of(documents.rows.select("id")).narrow(texts)
     listed = own.join(documents.rows, "id").mapInArrow(list_shingles, "id bigint, component bigint, shingle bigint")
     shingles = save(listed, spent=[documents])
     reaches = _spanning(shingles.rows, "shingle").groupBy("id").agg(F.count("*").alias("reach"))

@@ -48,7 +48,7 @@ def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
         header += line
         text = line.decode(errors="replace")
         if name and text[0] in " \t":
-            fields[name] += " " + text.strip()
+            fields[name] = f"{fields[name]} {text.strip()}".strip()
         else:
             name, _, value = text.partition(":")
             name = name.strip().lower()
