@@ -22,6 +22,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,17 +113,18 @@ def storage_order() -> Column:
 
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int) -> DataFrame:
-    """(doc_id, block, start, n_tokens, ids), where ``start`` counts from the beginning of the block."""
+    """(doc_id, block, start, n_tokens, ids). A block ends with its task, and ``start`` counts from its beginning."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, filled = vocabulary.encoder(id_bytes), Counter()
         for rows, texts in text_slices(batches):
             encoded = [encode(text) for text in texts]
             starts, lengths = [], [len(ids) // id_bytes for ids in encoded]
-            for block, length in zip(rows["block"].to_pylist(), lengths):
+            blocks = [f"{block} {TaskContext.get().partitionId():010d}" for block in rows["block"].to_pylist()]
+            for block, length in zip(blocks, lengths):
                 starts.append(filled[block])
                 filled[block] += length
-            yield with_columns(rows, start=starts, n_tokens=lengths, ids=encoded)
+            yield with_columns(rows.select(["doc_id"]), block=blocks, start=starts, n_tokens=lengths, ids=encoded)
 
     return docs.mapInArrow(tokenize, "doc_id bigint, block string, start bigint, n_tokens bigint, ids binary")
 
@@ -184,8 +186,8 @@ def write_training_order(
 ) -> TrainingOrder:
     """Tokenize (doc_id, text) rows and store them in a new ``folder``, in the order that ``key`` chooses.
 
-    The stream follows the input: block after block, and row after row in each. A ``block`` is a string shared only
-    by rows of one partition. By default it is the partition; see ``storage_order`` for a reproducible choice.
+    The stream follows the input: by the string ``block``, then by partition, and then row after row. With
+    ``storage_order`` as the block, the shards are the same however the input is partitioned.
 
     Every id of every row is stored exactly once, and only the stream's last sequence is padded. A null or empty
     text gives just the end id, and a long one spans sequences. Null ids and repeated rows are stored like any
@@ -193,7 +195,7 @@ def write_training_order(
     """
     spark, id_bytes = docs.sparkSession, 2 if max(vocabulary.size - 1, pad_id) < 2**16 else 4
     uri = unused_folder(spark, folder)
-    block = F.format_string("%010d", F.spark_partition_id()) if block is None else block
+    block = F.lit("") if block is None else block
     rows = docs.select(F.col("doc_id").cast("long"), block.alias("block"), text_bytes())
     tokens = save(_tokenize(rows, vocabulary, id_bytes))
 
