@@ -149,6 +149,29 @@ def _scaled(values):
     return {key: Fraction(value - low) / (high - low) if high > low else 0 for key, value in values.items()}
 
 
+def settle(claims, loads, n_triples, k):
+    """Take (partition, cls, rank, path) claims in turn; gives each class's partition and each partition's classes."""
+    target = n_triples // k
+    slack, held, assigned = target // k, defaultdict(set), {}
+    while len(assigned) < len({claim[1] for claim in claims}):
+        for no, cls, _, path in sorted(claims, key=lambda claim: (claim[2], claim[0])):
+            grown = held[no] | set(path)
+            before, after = (sum(loads[member] for member in members) for members in (held[no], grown))
+            if cls not in assigned and (grown == held[no] or before == 0 or after < target + slack):
+                assigned[cls], held[no] = no, grown
+        slack += max(1, slack // k)
+    return assigned, held
+
+
+def edited(graph, changes):
+    """The graph after (change_id, op, s, p, o, changed_at, ...) edits."""
+    graph = set(graph)
+    for _, op, *triple in (change[:5] for change in sorted(changes, key=lambda change: (change[5], change[0]))):
+        if None not in triple and op in ("add", "delete"):
+            (graph.add if op == "add" else graph.discard)(tuple(triple))
+    return graph
+
+
 class Clustering:
     """Every step from a graph and its schema to a class index, in exact fractions."""
 
@@ -196,15 +219,8 @@ class Clustering:
                 self.weighted.append((src, p, dst, is_reversed, cc, self.importance[dst] / cc))
 
     def _assign(self, n_triples, k):
-        target = n_triples // k
-        slack, held, self.assigned = target // k, defaultdict(set), {}
-        while len(self.assigned) < len({cls for _, cls in self.rank}):
-            for no, cls in sorted(self.rank, key=lambda key: (self.rank[key], key)):
-                grown = held[no] | set(self.paths[no, cls][2])
-                before, after = (sum(self.load[member] for member in members) for members in (held[no], grown))
-                if cls not in self.assigned and (grown == held[no] or before == 0 or after < target + slack):
-                    self.assigned[cls], held[no] = no, grown
-            slack += max(1, slack // k)
+        claims = [(*key, rank, self.paths[key][2]) for key, rank in self.rank.items()]
+        self.assigned, held = settle(claims, self.load, n_triples, k)
         self.index = {(cls, no): "replica" for no, members in held.items() for cls in members}
         self.index |= dict.fromkeys(self.assigned.items(), "assigned")
         self.index |= {(cls, no): "centroid" for no, cls in enumerate(self.centroids)}

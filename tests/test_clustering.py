@@ -1,6 +1,7 @@
 """From class measures to the class index."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -83,7 +84,7 @@ def test_equally_central_classes_have_no_importance(spark, folder):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_claims_settle_the_same_in_turn_and_by_joins(spark, seed):
+def test_claims_settle_as_if_taken_in_turn(spark, seed):
     rng, names, k = random.Random(seed), [f"c{no}" for no in range(9)], 3
     claims = [
         (no, cls, rank, [f"centroid{no}", *rng.sample(sorted(set(names) - {cls}), rng.randrange(2)), cls])
@@ -91,6 +92,6 @@ def test_claims_settle_the_same_in_turn_and_by_joins(spark, seed):
         for rank, cls in enumerate(rng.sample(names, 8), 1)
     ]
     ranked = small_table(spark, claims, "partition_no int, cls string, dep_rank int, path array<string>")
-    loads = small_table(spark, [(cls, rng.choice([1, 10, 30])) for cls in names[1:]], "cls string, link_load bigint")
-    in_turn = assignment.assign_classes(ranked, loads, 110, k)
-    assert_same(assignment.assign_classes(ranked, loads, 110, k, local_claims=0), in_turn)
+    loads = Counter({cls: rng.choice([1, 10, 30]) for cls in names[1:]})
+    settled = assignment.assign_classes(ranked, small_table(spark, loads.items(), "cls string, link_load long"), 110, k)
+    assert_same(settled, brute.settle(claims, loads, 110, k)[0].items())

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests import brute
-from tests.helpers import assert_same, final_plan, read_graph, read_rows, rows_of
+from tests.helpers import assert_same, read_graph, read_rows, rows_of
 from tripleloom.operators import centrality, components, path_sampling, paths, traversal
 from tripleloom.operators.relational import small_table
 from tripleloom.operators.traversal import Network
@@ -51,9 +51,7 @@ def test_connected_components(spark, tables):
     assert_same(searches.connected_components(spark, tables), expected.values())
 
 
-@pytest.mark.parametrize("leftover_arcs", [0, 500])
-def test_a_long_path_is_one_component(spark, monkeypatch, leftover_arcs):
-    monkeypatch.setattr(components, "LEFTOVER_ARCS", leftover_arcs)
+def test_a_long_path_is_one_component(spark):
     names = [f"{no:04d}" for no in range(3000)]
     found = components.connected_components(Network.of(edge_table(spark, zip(names, names[1:]))))
     assert_same(found, [(name, "0000", 3000) for name in names])
@@ -64,22 +62,24 @@ def test_subgraph_betweenness(spark, tables):
     assert_same(searches.subgraph_betweenness(spark, tables), brute.betweenness(edges).items())
 
 
-@pytest.mark.parametrize(
-    ("edges_per_task", "sources_per_batch"),
-    [(100, 100), (8, 100), (1, 100), (0, 4)],
-    ids=["whole graph in tasks", "components in tasks", "one component by joins", "joins in batches"],
-)
-def test_betweenness_is_the_same_by_every_route(spark, edges_per_task, sources_per_batch):
-    scores = centrality.betweenness(edge_table(spark, AWKWARD_EDGES), sources_per_batch, edges_per_task)
+@pytest.mark.parametrize(("state_rows", "n_batches"), [(64, 1), (29, 1), (28, 2)])
+def test_betweenness_is_batched_by_the_state_of_its_components(spark, monkeypatch, state_rows, n_batches):
+    def counting(*arguments):
+        batches.append(arguments)
+        return accumulate(*arguments)
+
+    accumulate, batches = centrality._accumulate, []
+    monkeypatch.setattr(centrality, "_accumulate", counting)
+    scores = centrality.betweenness(edge_table(spark, AWKWARD_EDGES), state_rows)
+    assert len(batches) == n_batches
     assert_same(scores, brute.betweenness(AWKWARD_EDGES).items())
 
 
-def test_betweenness_of_a_graph_that_several_tasks_share(spark):
+def test_betweenness_of_a_dense_graph(spark):
     rng = random.Random(1)
     edges = [(str(rng.randrange(300)), str(rng.randrange(300))) for _ in range(2500)]
     scores = centrality.betweenness(edge_table(spark, edges))
     assert_same(scores, brute.betweenness(edges).items())
-    assert final_plan(scores).count("Exchange") == 2
 
 
 def test_normalized_betweenness(spark):
@@ -108,10 +108,7 @@ def test_sampled_paths_are_unbiased_and_repeatable(spark):
     assert first == pytest.approx(brute.normalized(brute.betweenness(edges)), abs=0.01)
 
 
-@pytest.mark.parametrize("many_paths", [paths._MANY_PATHS, 0], ids=["few paths known", "many paths known"])
-def test_landmark_shortest_paths(spark, tables, monkeypatch, many_paths):
-    monkeypatch.setattr(paths, "_MANY_PATHS", many_paths)
-    monkeypatch.setattr(paths, "_MANY_TIMES_THE_FRONTIER", 0)
+def test_landmark_shortest_paths(spark, tables):
     links = set(brute.links(read_graph(tables)))
     weight = Counter(o for _, _, o in links)
     edges = [(s, o, weight[o]) for s, _, o in links]
@@ -124,6 +121,11 @@ def test_landmark_shortest_paths(spark, tables, monkeypatch, many_paths):
         assert [source, *(o for _, _, o in path)] == [*(s for s, _, _ in path), uri]
 
 
+def test_a_path_longer_than_the_sample_was_sized_for_is_reported(spark, caplog):
+    path_sampling.approx_betweenness(Network.of(edge_table(spark, zip("abc", "bcd"))), max_hops=2)
+    assert "has 3 hops" in caplog.text
+
+
 def test_negative_weights_are_refused(spark):
     edges = small_table(spark, [("a", "p", "b", -1.0)], "src string, p string, dst string, weight double")
     for search in (paths.shortest_paths, paths.preferred_paths):
@@ -131,8 +133,7 @@ def test_negative_weights_are_refused(spark):
             search(edges, uris(spark, "a"))
 
 
-@pytest.mark.parametrize("broadcast_edges", [100, 0], ids=["in tasks", "by joins"])
-def test_preferred_paths_break_near_ties(spark, broadcast_edges):
+def test_preferred_paths_break_near_ties(spark):
     edges = [
         # 0.1 + 0.2 exceeds 0.15 + 0.15 only by rounding, so the smaller name decides.
         *[("s", "a", 0.1), ("a", "t", 0.2), ("s", "b", 0.15), ("b", "t", 0.15)],
@@ -141,7 +142,7 @@ def test_preferred_paths_break_near_ties(spark, broadcast_edges):
         *[("f", "s", 0.0), ("apart", "s", 1.0)],
     ]
     table = small_table(spark, edges, "src string, dst string, weight double")
-    found = paths.preferred_paths(table, uris(spark, "s"), broadcast_edges=broadcast_edges).collect()
+    found = paths.preferred_paths(table, uris(spark, "s")).collect()
     expected = {"s": "s", "a": "sa", "b": "sb", "t": "sat", "c": "sc", "d": "sd", "e": "sde", "f": "scdf"}
     assert {row.uri: "".join(row.path) for row in found} == expected
     assert {row.uri: row.dist for row in found if row.uri in "tf"} == {"t": 0.3, "f": 0.0}

@@ -2,28 +2,17 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.components import component_labels
-from tripleloom.operators.kernels import dependency_sums
 from tripleloom.operators.property_graph import decode
-from tripleloom.operators.relational import shuffle_partitions, union_all
 from tripleloom.operators.traversal import Network, search_levels
-from tripleloom.sources.scratch import Saved, materialize, read_together, save
+from tripleloom.sources.scratch import Saved, read_together, save
 
-EDGES_PER_TASK = 500_000
-SOURCES_PER_BATCH = 256
-
-# A graph this small, such as a schema, is not worth splitting into its components first.
-_UNSPLIT_EDGES = 10_000
-
-# A component is copied once for this many of its arcs, and each copy searches from a share of its vertices.
-_ARCS_PER_COPY = 2_000
+# The (source, vertex) rows that one batch of searches may hold in scratch space, at some 20 bytes each.
+STATE_ROWS = 10_000_000_000
 
 
 def _accumulate(arcs: Adjacency, source_ids: DataFrame) -> list[Saved]:
@@ -53,81 +42,30 @@ def source_dependencies(network: Network, sources: DataFrame) -> DataFrame:
     return decode(decode(deltas, network.ids, "uri"), source_ids, "source")
 
 
-def _credit_in_tasks(arcs: DataFrame, n_arcs: int) -> DataFrame:
-    """(v, credit) from (label, n_arcs, v, w) arcs, each label being a graph that fits in a task."""
-
-    def search_share(copy: pa.Table) -> pa.Table:
-        vertices = copy["v"].unique().sort()
-        v, w = (pc.index_in(copy[end], vertices).to_numpy() for end in ("v", "w"))
-        sources = np.arange(copy["copy_no"][0].as_py(), len(vertices), copy["n_copies"][0].as_py())
-        return pa.table({"v": vertices, "credit": dependency_sums(v, w, len(vertices), sources)})
-
-    # Tiny components share a label, so that each call has a fair amount of work. Real labels are not negative.
-    n_groups = n_arcs // _ARCS_PER_COPY + 1
-    n_tasks = min(n_groups, shuffle_partitions(arcs.sparkSession))
-    copies = arcs.selectExpr(
-        f"IF(n_arcs < {_ARCS_PER_COPY}, -1 - pmod(hash(label), {n_groups}), label) AS label",
-        f"least(ceil(n_arcs / {_ARCS_PER_COPY}), {n_tasks}) AS n_copies",
-        "v",
-        "w",
-    ).withColumn("copy_no", F.expr("explode(sequence(0, n_copies - 1))"))
-    # The work is far larger than its input, so adaptive execution must not size the tasks by bytes.
-    return (
-        copies.withColumn("task", F.expr(f"int(pmod(hash(label) + copy_no, {n_tasks}))"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "label", "copy_no")
-        .applyInArrow(search_share, f"v {arcs.schema['v'].dataType.simpleString()}, credit double")
-    )
-
-
-def _credit_by_joins(arcs: DataFrame, sources_per_batch: int) -> DataFrame:
-    """(v, credit) from (v, w) arcs of any size, holding the state of one batch of sources at a time."""
-    vertices = save(arcs.selectExpr("v AS id").distinct())
-    n_batches = math.ceil(vertices.count / sources_per_batch)
-    total = save(vertices.rows.selectExpr("id AS v", "0D AS credit"))
-    with Adjacency(arcs, "v") as adjacency:
-        for batch_no in range(n_batches):
-            credited = _accumulate(adjacency, vertices.rows.where(f"pmod(hash(id), {n_batches}) = {batch_no}"))
-            spent = [total, *credited]
-            credits = total.rows.union(read_together(credited).select("v", "delta"))
-            total = save(credits.groupBy("v").agg(F.sum("credit").alias("credit")))
-            for table in spent:
-                table.discard()
-    return total.rows
-
+def _n_batches(network: Network, n_vertices: int, state_rows: int) -> int:
+    """A search holds one row per vertex of its component, so components are measured unless any sizes would fit."""
+    if n_vertices**2 <= state_rows:
+        return 1
+    sizes = component_labels(network.arcs).groupBy("label").count()
+    return math.ceil((sizes.agg(F.sum(F.pow("count", 2))).first()[0] or 1) / state_rows)
 
-def _halved_totals(credits: DataFrame) -> DataFrame:
-    """Every pair was counted once from each of its ends."""
-    return credits.groupBy(F.col("v").alias("uri")).agg((F.sum("credit") / 2).alias("raw_bc"))
 
-
-def betweenness(
-    edges: DataFrame, sources_per_batch: int = SOURCES_PER_BATCH, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def betweenness(edges: DataFrame, state_rows: int = STATE_ROWS) -> DataFrame:
     """(uri, raw_bc) for every end of the (src, dst) edges, over all components.
 
-    ``raw_bc`` sums, over unordered pairs of other vertices, the share of their shortest paths through uri.
-    Sources are independent, so a component of at most ``edges_per_task`` edges is copied to several tasks
-    that each search from some of its vertices. Larger components are searched by joins, in batches.
+    ``raw_bc`` sums, over unordered pairs of other vertices, the share of their shortest paths through uri. The
+    searches from all vertices advance together, level by level, in as few batches as ``state_rows`` allows.
     """
-    stored = save(edges.select("src", "dst"))
-    if stored.count <= min(_UNSPLIT_EDGES, edges_per_task):
-        n_arcs = 2 * stored.count
-        arcs = stored.rows.selectExpr("0 AS label", f"{n_arcs} AS n_arcs", "stack(2, src, dst, dst, src) AS (v, w)")
-        return _halved_totals(_credit_in_tasks(arcs, n_arcs))
-
-    network = Network.of(stored.rows)
-    labelled = materialize(network.arcs.join(component_labels(network.arcs), "v"))
-    sizes = save(labelled.groupBy("label").agg(F.count("*").alias("n_arcs")), largest=F.max("n_arcs"))
-    fits = F.col("n_arcs") <= 2 * edges_per_task
-    credits = [
-        network.ids.selectExpr("id AS v", "0D AS credit"),
-        _credit_in_tasks(labelled.join(sizes.rows.where(fits), "label"), 2 * stored.count),
-    ]
-    if (sizes.metrics["largest"] or 0) > 2 * edges_per_task:
-        large = materialize(labelled.join(sizes.rows.where(~fits), "label").select("v", "w"))
-        credits.append(_credit_by_joins(large, sources_per_batch))
-    return decode(_halved_totals(union_all(credits)), network.ids, "uri")
+    network = Network.of(edges)
+    total = save(network.ids.selectExpr("id AS v", "0D AS credit"))
+    n_batches = _n_batches(network, total.count, state_rows)
+    with Adjacency(network.arcs, "v") as arcs:
+        for batch_no in range(n_batches):
+            credited = _accumulate(arcs, network.ids.where(F.col("id") % n_batches == batch_no))
+            credits = total.rows.union(read_together(credited).select("v", "delta"))
+            total = save(credits.groupBy("v").agg(F.sum("credit").alias("credit")), spent=[total, *credited])
+    # Every pair was counted once from each of its ends.
+    return decode(total.rows.selectExpr("v AS uri", "credit / 2 AS raw_bc"), network.ids, "uri")
 
 
 def normalize_betweenness(scores: DataFrame, directed: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ All searches share one table of (pair, side, v, in_front, degree, sigma, path),
 of each side. ``path`` is a uniform draw from the ``sigma`` shortest paths to v, without the side's first vertex.
 """
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.traversal import Network
 from tripleloom.sources.scratch import materialize, read_together, save
 
+logger = logging.getLogger(__name__)
+
 
 def sample_size(error: float, failure_probability: float, max_hops: int) -> int:
     """Paths needed to keep every estimate within ``error``, if no shortest path exceeds ``max_hops``."""
@@ -81,8 +84,8 @@ def approx_betweenness(
 ) -> DataFrame:
     """(uri, est_bc): normalized betweenness, all within ``error`` but with the given failure probability.
 
-    ``max_hops`` only sizes the sample; longer paths are still followed to their end. Equal seeds give equal
-    estimates, and a vertex that lies on no shortest path gets exactly 0.
+    ``max_hops`` only sizes the sample; longer paths are followed to their end, with a warning. Equal seeds give
+    equal estimates, and a vertex that lies on no shortest path gets exactly 0.
     """
     n_vertices = network.ids.count()
     if n_vertices < 3:
@@ -101,9 +104,10 @@ def approx_betweenness(
         Adjacency(arcs.where("w_degree > 1"), "v") as leading_on,
     ):
         while searches.count or not found:
-            found.append(save(_meet(searches.rows, uphill, seed)))
-            spent, searches = searches, save(_grow(searches.rows, found[-1].rows, leading_on, seed))
-            spent.discard()
+            found.append(save(_meet(searches.rows, uphill, seed), n_between=F.max(F.size("path"))))
+            searches = save(_grow(searches.rows, found[-1].rows, leading_on, seed), spent=[searches])
+    if (hops := 1 + max(paths.metrics["n_between"] or 0 for paths in found)) > max_hops:
+        logger.warning("a sampled path has %d hops, so the error bound needs a max_hops of at least that", hops)
 
     hits = read_together(found).select(F.explode("path").alias("id")).groupBy("id").count()
     estimate = F.least(F.coalesce("count", F.lit(0)) * (scale / n_pairs), F.lit(1.0))
