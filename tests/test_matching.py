@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute, made_up
 from tests.helpers import assert_same, graph_of, read_graph, read_rows, rows_of
-from tripleloom.operators import matching, replay
+from tripleloom.operators import replay
 from tripleloom.operators.matching import count_matches, match, variables_of
 from tripleloom.operators.relational import small_table
 from tripleloom.plans.scopes import match_partitioned
@@ -54,9 +54,7 @@ def check_all(spark, cases, answer):
         assert_same(result, expected)
 
 
-@pytest.mark.parametrize("rescan_bytes", [matching.RESCAN_BYTES, 0], ids=["scan per pattern", "single scan"])
-def test_match(spark, odd_tables, cases, monkeypatch, rescan_bytes):
-    monkeypatch.setattr(matching, "RESCAN_BYTES", rescan_bytes)
+def test_match(spark, odd_tables, cases):
     graph = Inputs(spark, odd_tables).graph()
     check_all(spark, cases, lambda query, select: match(graph, query, select))
 
@@ -86,19 +84,38 @@ def test_replaying_cycles_and_repeated_patterns(spark, odd_tables):
     queries = [*SHAPES, patterns("?x :teaches ?y", "?x :teaches ?y"), patterns("?s ?p ?o", "?o ?p ?s")]
     log = [(query_id, no, *pattern) for query_id, query in enumerate(queries) for no, pattern in enumerate(query)]
     counts = replay.count_log_answers(Inputs(spark, odd_tables).graph(), small_table(spark, log, LOG_SCHEMA))
-    assert_same(counts, enumerate(len(brute.solutions(read_graph(odd_tables), query)) for query in queries))
+    graph = read_graph(odd_tables)
+    assert_same(counts, [(no, len(brute.solutions(graph, query)), None) for no, query in enumerate(queries)])
+
+
+@pytest.mark.parametrize("edges", ["ab bc cd de ea", "ab bc ca cd da", "ab bc ca cd de ec bf"])
+def test_longer_and_linked_cycles(spark, edges):
+    rng = random.Random(8)
+    triples = {(f"<{rng.randrange(9)}>", "<p>", f"<{rng.randrange(9)}>") for _ in range(25)}
+    query, graph = [(f"?{s}", "<p>", f"?{o}") for s, o in edges.split()], graph_of(spark, triples)
+    expected = [[found[variable] for variable in variables_of(query)] for found in brute.solutions(triples, query)]
+    log = small_table(spark, [(0, no, *pattern) for no, pattern in enumerate(query)], LOG_SCHEMA)
+    listed, counted, replayed = concurrently(
+        spark,
+        lambda: rows_of(match(graph, query)),
+        lambda: count_matches(graph, query).first().n_answers,
+        lambda: replay.count_log_answers(graph, log).first().result_count,
+    )
+    assert_same(listed, expected)
+    assert counted == replayed == len(expected) > 0
 
 
 def test_replaying_an_empty_log(spark, empty_tables):
     assert workloads.execute_query_log(spark, empty_tables).isEmpty()
 
 
-def test_huge_counts_are_exact_or_null(spark):
+def test_huge_counts_are_exact_or_reported(spark):
     graph = graph_of(spark, [(f"<s{no}>", "<p>", "<hub>") for no in range(10_000)])
     stars = {rays: [(f"?x{no}", "<p>", "?hub") for no in range(rays)] for rays in (4, 5)}
     assert count_matches(graph, stars[4]).first().n_answers == 10**16
     log = [(rays, no, *pattern) for rays, star in stars.items() for no, pattern in enumerate(star)]
-    assert_same(replay.count_log_answers(graph, small_table(spark, log, LOG_SCHEMA)), [(4, 10**16), (5, None)])
+    counts = replay.count_log_answers(graph, small_table(spark, log, LOG_SCHEMA))
+    assert_same(counts, [(4, 10**16, None), (5, None, replay.TOO_MANY)])
 
 
 @pytest.mark.parametrize(

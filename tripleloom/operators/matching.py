@@ -4,27 +4,27 @@ A pattern is an (s, p, o) tuple of terms in which ``?name`` is a variable and th
 the type predicate. A solution assigns a term to every variable so that all patterns are triples of the
 graph; different variables may take the same term.
 
-Catalyst plans each join. This module only decides which rows meet first, so that a hub never multiplies
-rows that a later pattern would discard.
+Catalyst plans each join. This module only decides which rows meet first, so that hubs do not multiply rows that a
+later pattern would discard. Without cycles, semi-joins see to it that every joined row is part of a solution
+(Yannakakis, 1981). Around a cycle, each row goes on by whichever pattern has the fewest matches for it.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_, mul, or_
+from operator import and_, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.graph import SPO, Graph
-from tripleloom.operators.relational import aggregate_by, combinations, estimated_bytes, union_all
-from tripleloom.sources.scratch import save_split
+from tripleloom.operators.relational import aggregate_by, combinations, union_all
+from tripleloom.sources.scratch import materialize
 
 Pattern = tuple[str, str, str]
 
-# Up to this size it is quicker to scan a triple table once per pattern than to set the matches aside.
-RESCAN_BYTES = 32 * 2**20
+_UNMEASURED_ROWS = 10**9
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,7 +37,7 @@ class Bindings:
 
     rows: DataFrame
     variables: frozenset[str]
-    size_rank: int
+    size_rank: float
     has_repeats: bool = False
     weighted: bool = False
 
@@ -70,38 +70,39 @@ def fits(pattern: Pattern, type_predicate: str) -> Column:
     return reduce(and_, tests) if tests else F.lit(True)
 
 
-def _as_bindings(matches: DataFrame, pattern: Pattern, size_rank: int, has_repeats: bool) -> Bindings:
+def bind(graph: Graph, pattern: Pattern, n_rows: int = _UNMEASURED_ROWS) -> Bindings:
+    """The matches of one pattern among ``n_rows`` triples. Each resource it names is taken to leave the root of them."""
+    s, p, o = pattern
+    resources = (s,) if p in ("a", graph.type_predicate) else (s, o)
+    size_rank = n_rows ** (0.5 ** sum(not term.startswith("?") for term in resources))
     positions = {_column_of(variable): SPO[pattern.index(variable)] for variable in variables_of([pattern])}
+    matches = graph.rows.where(fits(pattern, graph.type_predicate))
     rows = matches.selectExpr(*(f"{position} AS {name}" for name, position in positions.items()))
     if not positions:
         return Bindings(rows.limit(1), frozenset(), size_rank)
-    return Bindings(rows, frozenset(positions), size_rank, has_repeats)
-
-
-def bind(graph: Graph, pattern: Pattern) -> Bindings:
-    """The matches of one pattern, unmeasured: the more resources it names, the fewer they are taken to be."""
-    s, p, o = pattern
-    resources = (s,) if p in ("a", graph.type_predicate) else (s, o)
-    n_named = sum(not term.startswith("?") for term in resources)
-    matches = graph.rows.where(fits(pattern, graph.type_predicate))
-    return _as_bindings(matches, pattern, -n_named, graph.has_repeats)
+    return Bindings(rows, frozenset(positions), size_rank, graph.has_repeats)
 
 
 def bind_all(graph: Graph, patterns: Sequence[Pattern]) -> list[Bindings]:
-    """The matches of each pattern. A large graph is read only once, and the matches are set aside.
-
-    That also measures them, so the smallest are joined first and Spark broadcasts those that are small.
-    """
+    """The matches of each pattern, each from a scan that its constants are pushed into."""
     if not patterns:
         raise ValueError("a query needs at least one pattern")
-    if len(patterns) == 1 or estimated_bytes(graph.rows) <= RESCAN_BYTES:
-        return [bind(graph, pattern) for pattern in patterns]
+    return [bind(graph, pattern) for pattern in patterns]
+
+
+def _others(tables: Sequence[Bindings], *excluded: Bindings) -> list[Bindings]:
+    return [table for table in tables if table not in excluded]
+
 
-    conditions = [fits(pattern, graph.type_predicate) for pattern in patterns]
-    relevant = graph.where(reduce(or_, conditions)).triples()
-    tagged = relevant.select("*", F.posexplode(F.array(conditions)).alias("pattern_no", "fits"))
-    parts = save_split(tagged.where("fits").drop("fits"), "pattern_no", len(patterns))
-    return [_as_bindings(part.rows, pattern, part.count, False) for part, pattern in zip(parts, patterns)]
+def _shared(table: Bindings, tables: Sequence[Bindings]) -> frozenset[str]:
+    """The variables of a table that any other of the tables has too."""
+    return table.variables & {name for other in _others(tables, table) for name in other.variables}
+
+
+def _supported(table: Bindings, other: Bindings) -> Bindings:
+    """The rows of ``table`` that have a partner in ``other``."""
+    shared = sorted(table.variables & other.variables)
+    return replace(table, rows=table.rows.join(aggregate_by(other.rows, shared), shared, "left_semi"))
 
 
 def _join(left: Bindings, right: Bindings) -> Bindings:
@@ -117,50 +118,77 @@ def _join(left: Bindings, right: Bindings) -> Bindings:
     return Bindings(rows, left.variables | right.variables, size_rank, weighted=left.weighted or right.weighted)
 
 
-def _close_cycle(start: Bindings, routes: Sequence[Bindings]) -> Bindings:
-    """Join ``start`` to several tables that all lead to the same new variables.
-
-    Each row follows the route with the fewest continuations for it and only checks the other routes. A fixed
-    order would pair all links into a hub with all links out of it.
-    """
-    start, routes = start.distinct(), [route.distinct() for route in routes]
-    fanouts = [f"fanout_{i}" for i in range(len(routes))]
-    measured = start.rows
+def _by_narrowest_route(start: Bindings, routes: Sequence[Bindings]) -> list[Bindings]:
+    """Deal the rows of ``start`` out to the routes: each to the one in which it has the fewest partners."""
+    if len(routes) == 1:
+        return [start]
+    fanouts, measured = [f"fanout_{i}" for i in range(len(routes))], start.rows
     for route, fanout in zip(routes, fanouts):
         shared = sorted(route.variables & start.variables)
         measured = measured.join(aggregate_by(route.rows, shared, F.count("*").alias(fanout)), shared)
     narrowest = F.array_position(F.array(fanouts), F.least(*fanouts)) - 1
+    return [replace(start, rows=measured.where(narrowest == i).drop(*fanouts)) for i in range(len(routes))]
+
+
+def _join_cycles(tables: Sequence[Bindings]) -> Bindings:
+    """Join connected tables that form cycles, where a fixed order would pair all links into a hub with all out of it.
+
+    Rows that took different routes to the same variables are stacked and go on together. Beyond a triangle there
+    are several such steps, so the tables are first reduced by their neighbours, and each step is stored.
+    """
+
+    def stored(table: Bindings) -> Bindings:
+        return replace(table, rows=materialize(table.rows))
+
+    def neighbours(table: Bindings) -> list[Bindings]:
+        return [other for other in tables if frozenset() < other.variables & table.variables < other.variables]
+
+    tables = [table.distinct() for table in tables]
+    if len(tables) > 3:
+        tables = [stored(reduce(_supported, neighbours(table), table)) for table in tables]
+
+    partial, waiting = tables[0], {}
+    while routes := neighbours(partial):
+        partial = partial if partial is tables[0] else stored(partial)
+        for share, route in zip(_by_narrowest_route(partial, routes), routes):
+            reached = partial.variables | route.variables
+            covered = [t for t in tables if t.variables <= reached and not t.variables <= partial.variables]
+            waiting.setdefault(reached, []).append(reduce(_join, [route, *_others(covered, route)], share))
+        branches = waiting.pop(min(waiting, key=len))
+        partial = replace(branches[0], rows=union_all(branch.rows for branch in branches))
+    return partial
+
 
-    branches = []
-    for i, route in enumerate(routes):
-        taking_it = replace(start, rows=measured.where(narrowest == i).drop(*fanouts))
-        branches.append(reduce(_join, [route, *routes[:i], *routes[i + 1 :]], taking_it))
-    return replace(branches[0], rows=union_all(branch.rows for branch in branches))
+def _join_connected(tables: Sequence[Bindings]) -> Bindings:
+    """Join connected tables, given by rising size. One that hangs on a single other filters that and is joined last."""
+    if len(tables) <= 2:
+        return reduce(_join, tables)
+    for leaf in reversed(tables):
+        rest = _others(tables, leaf)
+        if stem := next((table for table in rest if _shared(leaf, tables) <= table.variables), None):
+            return _join(_join_connected([_supported(table, leaf) if table is stem else table for table in rest]), leaf)
+    return _join_cycles(tables)
 
 
 def _join_once(tables: Sequence[Bindings]) -> list[Bindings] | None:
     """Join some of the tables, first choosing a join that cannot add rows; None if none share a variable."""
     tables = sorted(tables, key=lambda table: table.size_rank)
     for wide in sorted(tables, key=lambda table: -len(table.variables)):
-        filters = [table for table in tables if table is not wide and frozenset() < table.variables <= wide.variables]
+        filters = [table for table in _others(tables, wide) if frozenset() < table.variables <= wide.variables]
         if filters:
-            return [reduce(_join, filters, wide), *(table for table in tables if table not in (wide, *filters))]
+            return [reduce(_join, filters, wide), *_others(tables, wide, *filters)]
 
-    for start in tables:
-        routes_to: dict[frozenset[str], list[Bindings]] = {}
-        for table in tables:
-            if table is not start and table.variables & start.variables:
-                routes_to.setdefault(table.variables - start.variables, []).append(table)
-        if routes_to:
-            routes = max(routes_to.values(), key=len)
-            joined = _close_cycle(start, routes) if len(routes) > 1 else _join(start, routes[0])
-            return [joined, *(table for table in tables if table not in (start, *routes))]
-    return None
+    connected = [table for table in tables if _shared(table, tables)][:1]
+    while more := [table for table in _others(tables, *connected) if _shared(table, connected)]:
+        connected += more
+    if not connected:
+        return None
+    return [_join_connected([table for table in tables if table in connected]), *_others(tables, *connected)]
 
 
 def _forget_unshared(table: Bindings, tables: Sequence[Bindings]) -> Bindings:
     """Replace the variables that no other table has by a count of their assignments."""
-    needed = table.variables & {name for other in tables if other is not table for name in other.variables}
+    needed = _shared(table, tables)
     if needed == table.variables and (needed or table.weighted):
         return table
     weight = F.expr("coalesce(sum(weight), 0)" if table.weighted else "count(*)").alias("weight")

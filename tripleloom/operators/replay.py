@@ -5,8 +5,8 @@ The queries stay in a table from start to end, and the graph is read once howeve
 1. Patterns that ask the same of the graph become one *template*. A template's matches are counted per
    assignment to its *shared* variables, those that another pattern of the query also has.
 2. What is left of a query at any point is a *task*: the patterns still to match, and the terms already bound
-   to their variables. All tasks advance together, by one pattern per join. Equal tasks are merged, also across
-   queries, so a hub is expanded once however many queries reach it.
+   to their variables. All tasks advance together, each by the pattern that has the fewest matches for it. Equal
+   tasks are merged, also across queries, so a hub is expanded once however many queries reach it.
 3. The counts are then summed back up, from the last tasks to the first.
 
 The number of Spark jobs follows the length of the longest query, and not the number of queries or shapes.
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tripleloom.functions.terms import constant_or_null, is_variable
 from tripleloom.graph import SPO, Graph
 from tripleloom.operators.relational import aggregate_by
-from tripleloom.sources.scratch import materialize, save
+from tripleloom.sources.scratch import Saved, materialize, save
+
+TOO_MANY = "more answers than 64 bits can count"
 
 _NOTHING_BOUND = "CAST(array() AS array<struct<slot: int, term: string>>)"
 
@@ -74,7 +76,7 @@ def _template_matches(graph: Graph, templates: DataFrame) -> DataFrame:
         for i, name in enumerate(SPO)
     )
     return (
-        graph.rows.withColumn("lookup", F.explode(F.array(lookups)))
+        graph.rows.withColumn("lookup", F.explode(F.array(lookups).cast("array<bigint>")))
         .join(templates.withColumn("lookup", F.expr(f"xxhash64({own_lookup})")), "lookup")
         .where(fits)
         .select("template_id", "shared", *SPO)
@@ -84,32 +86,22 @@ def _template_matches(graph: Graph, templates: DataFrame) -> DataFrame:
     )
 
 
-def _slots_of(steps: Column) -> Column:
-    return F.array_compact(F.flatten(steps["slots"]))
-
-
-def _in_join_order(steps: Column) -> Column:
-    """Order a body's patterns: connected ones first, then those adding fewer variables, then smaller ones."""
-
-    def with_best_next(done: Column, _: Column) -> Column:
-        def cost(step: Column) -> Column:
-            own = F.array_compact(step["slots"])
-            apart = ~F.arrays_overlap(own, _slots_of(done))
-            return F.struct(apart, F.size(F.array_except(own, _slots_of(done))), step.alias("step"))
-
-        return F.concat(done, F.array(F.array_min(F.transform(F.array_except(steps, done), cost))["step"]))
-
-    ordered = F.aggregate(steps, F.slice(steps, 1, 0), with_best_next)
-    return F.transform(ordered, lambda step: step.dropFields("n_rows", "position"))
+def _as_follower(steps: str, bound: str) -> list[str]:
+    """The columns of the task that a row leads to. Its id is a digest of it, and null if nothing is left to match."""
+    return [
+        f"{steps} AS steps",
+        f"{bound} AS bound",
+        f"IF(size({steps}) > 0, unhex(sha2(to_json(struct({steps} AS s, {bound} AS b)), 256)), NULL) AS follower_id",
+    ]
 
 
 def _first_tasks(body_patterns: DataFrame, matches: DataFrame) -> DataFrame:
-    """(body_id, factor, task) of the bodies whose patterns all have matches.
+    """(body_id, n, steps, bound, follower_id) of the bodies whose patterns all have matches.
 
-    Patterns without a shared variable need no join and are left out of the task: ``factor`` is the product of
-    their counts.
+    Patterns without a shared variable need no join and are left out of the task: ``n`` is the product of their
+    counts.
     """
-    sizes = matches.groupBy("template_id").agg(F.count("*").alias("n_rows"), F.sum("n").alias("n"))
+    sizes = matches.groupBy("template_id").agg(F.sum("n").alias("n"))
     joins = F.exists("slots", lambda slot: slot.isNotNull())
     bodies = (
         body_patterns.join(materialize(sizes), "template_id", "left")
@@ -117,71 +109,80 @@ def _first_tasks(body_patterns: DataFrame, matches: DataFrame) -> DataFrame:
         .agg(
             F.bool_and(F.isnotnull("n")).alias("possible"),
             F.collect_list(F.when(~joins, F.col("n"))).alias("counts"),
-            F.collect_list(F.when(joins, F.struct("n_rows", "position", "template_id", "slots"))).alias("steps"),
+            F.sort_array(F.collect_list(F.when(joins, F.struct("template_id", "slots")))).alias("joined"),
         )
         .where("possible")
     )
-    task = F.struct(_in_join_order(F.col("steps")).alias("steps"), F.expr(_NOTHING_BOUND).alias("bound"))
-    factor = F.expr("aggregate(counts, 1L, (product, n) -> try_multiply(product, n))")
-    return bodies.select("body_id", factor.alias("factor"), task.alias("task"))
-
+    factor = "aggregate(counts, 1L, (product, n) -> try_multiply(product, n)) AS n"
+    return bodies.selectExpr("body_id", factor, *_as_follower("joined", _NOTHING_BOUND))
 
-def _keyed_matches(matches: DataFrame, first_tasks: DataFrame, step_no: int) -> DataFrame:
-    """The matches that a step looks up, each with a ``key`` of the terms that are bound by then."""
-    step = F.get("task.steps", step_no)
-    bound_before = _slots_of(F.slice("task.steps", 1, step_no))
-    is_key = F.transform(step["slots"], lambda slot: F.array_contains(bound_before, slot))
-    uses = first_tasks.select(step["template_id"].alias("template_id"), is_key.alias("is_key")).distinct()
-    return matches.join(uses, "template_id").withColumn("key", _masked("terms", "is_key"))
 
+def _options(level: DataFrame) -> DataFrame:
+    """The patterns by which the followers of a level can go on, each with a ``key`` of the terms bound in it.
 
-def _advance(tasks: DataFrame, keyed_matches: DataFrame) -> DataFrame:
-    """(task, n, follower): for each match of a task's first pattern, its count and the task that it leaves."""
-    key = ", ".join(f"try_element_at(map_from_entries(task.bound), get(task.steps, 0).slots[{i}])" for i in range(3))
-    found = ", ".join(f"struct(get(task.steps, 0).slots[{i}] AS slot, terms[{i}] AS term)" for i in range(3))
-    still_needed = f"filter(array_union(task.bound, array({found})), b -> array_contains(flatten(rest.slots), b.slot))"
+    Patterns without a bound term are options only for a task that has no others.
+    """
+    tasks = level.where("follower_id IS NOT NULL").selectExpr("follower_id AS task_id", "steps", "bound").distinct()
+    key = ", ".join(f"try_element_at(map_from_entries(bound), step.slots[{i}])" for i in range(3))
     return (
-        tasks.selectExpr(
-            "task",
-            "get(task.steps, 0).template_id AS template_id",
-            f"array({key}) AS key",
-            "slice(task.steps, 2, size(task.steps)) AS rest",
-        )
-        .join(keyed_matches, ["template_id", "key"])
-        .selectExpr("task", "n", f"struct(rest AS steps, {still_needed} AS bound) AS follower")
+        tasks.selectExpr("*", "posexplode(steps) AS (step_no, step)")
+        .selectExpr("task_id", "steps", "bound", "step_no", "step.*", f"array({key}) AS key")
+        .where("size(bound) = 0 OR size(array_compact(key)) > 0")
     )
 
 
+def _advance(level: DataFrame, matches: DataFrame) -> Saved:
+    """(task_id, n, steps, bound, follower_id) for each match of the narrowest pattern of each follower of a level."""
+    options = save(_options(level))
+    uses = options.rows.selectExpr("template_id", "transform(key, term -> term IS NOT NULL) AS is_key").distinct()
+    keyed = matches.join(uses, "template_id").withColumn("key", _masked("terms", "is_key"))
+    fanouts = aggregate_by(keyed, ["template_id", "key"], F.count("*").alias("fanout"))
+
+    option = "struct(template_id, key, slots, bound AS before, filter(steps, (step, no) -> no != step_no) AS rest)"
+    chosen = (
+        options.rows.join(fanouts, ["template_id", "key"], "left")
+        .groupBy("task_id")
+        .agg(F.expr(f"min_by({option}, struct(coalesce(fanout, 0), step_no)) AS narrowest"))
+        .select("task_id", "narrowest.*")
+    )
+    found = ", ".join(f"struct(slots[{i}] AS slot, terms[{i}] AS term)" for i in range(3))
+    still_needed = f"filter(array_union(before, array({found})), b -> array_contains(flatten(rest.slots), b.slot))"
+    advanced = chosen.join(keyed, ["template_id", "key"]).withColumn("kept", F.expr(f"sort_array({still_needed})"))
+    return save(advanced.selectExpr("task_id", "n", *_as_follower("rest", "kept")), spent=[options])
+
+
 def _times_total(rows: DataFrame, totals: DataFrame | None) -> DataFrame:
-    """Multiply ``n`` by the (follower, total) of each row's follower, dropping rows whose follower has no answer."""
-    is_done = "size(follower.steps) = 0"
+    """Multiply ``n`` by the (follower_id, total) of each row's follower, dropping rows whose follower has no answer."""
+    rows = rows.drop("steps", "bound")
+    done = rows.where("follower_id IS NULL")
     if totals is None:
-        return rows.where(is_done)
-    continued = rows.where(f"NOT {is_done}").join(totals, "follower").withColumn("n", F.try_multiply("n", "total"))
-    return rows.where(is_done).union(continued.select(rows.columns))
+        return done
+    continued = rows.join(totals, "follower_id").withColumn("n", F.try_multiply("n", "total"))
+    return done.union(continued.select(rows.columns))
 
 
 def count_log_answers(graph: Graph, patterns: DataFrame) -> DataFrame:
-    """(query_id, result_count) for a table of (query_id, pattern_no, s, p, o) patterns of any shape.
+    """(query_id, result_count, problem) for a table of (query_id, pattern_no, s, p, o) patterns of any shape.
 
-    A count that does not fit in 64 bits is null, and does not stop the other queries.
+    A count that does not fit in 64 bits is null and has ``TOO_MANY`` as its problem. It stops no other query.
     """
     queries = materialize(_bodies(patterns))
     bodies = _numbered(queries, "body")
-    body_patterns = bodies.selectExpr("body_id", "posexplode(body) AS (position, each)").select("*", "each.*")
+    body_patterns = bodies.selectExpr("body_id", "inline(body)")
     templates = _numbered(body_patterns, "template")
-    matches = materialize(_template_matches(graph, templates))
-    first = save(_first_tasks(body_patterns.join(templates, "template"), matches), longest=F.max(F.size("task.steps")))
+    matches = save(_template_matches(graph, templates))
+    first_tasks = _first_tasks(body_patterns.join(templates, "template"), matches.rows)
 
-    levels = [first.rows.selectExpr("body_id", "factor AS n", "task AS follower")]
-    for step_no in range(first.metrics["longest"] or 0):
-        tasks = levels[-1].where("size(follower.steps) > 0").selectExpr("follower AS task").distinct()
-        levels.append(materialize(_advance(tasks, _keyed_matches(matches, first.rows, step_no))))
+    levels = [save(first_tasks, longest=F.max(F.size("steps")))]
+    for _ in range(levels[0].metrics["longest"] or 0):
+        levels.append(_advance(levels[-1].rows, matches.rows))
+    matches.discard()
 
     totals = None
     for level in reversed(levels[1:]):
         total = F.expr("IF(count(n) = count(*), try_sum(n), NULL)")
-        totals = aggregate_by(_times_total(level, totals), ["task"], total).toDF("follower", "total")
-    counts = _times_total(levels[0], totals).selectExpr("body_id", "n", "true AS answered")
-    answered = queries.join(bodies.join(counts, "body_id", "left"), "body")
-    return answered.selectExpr("query_id", "IF(answered, n, 0) AS result_count")
+        totals = aggregate_by(_times_total(level.rows, totals), ["task_id"], total).toDF("follower_id", "total")
+    counts = _times_total(levels[0].rows, totals).selectExpr("body_id", "n", "true AS answered")
+    return queries.join(bodies.join(counts, "body_id", "left"), "body").selectExpr(
+        "query_id", "IF(answered, n, 0) AS result_count", f"IF(answered AND n IS NULL, '{TOO_MANY}', NULL) AS problem"
+    )
