@@ -1,7 +1,8 @@
 """Building small DataFrames and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 import pyarrow as pa
@@ -69,3 +70,34 @@ def final_plan(rows: DataFrame) -> str:
     """The plan that Spark ended up running for ``rows``."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def _plan_nodes(node) -> list:
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _plan_nodes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return _plan_nodes(node.plan())
+    children = node.children()
+    return [node, *(below for no in range(children.size()) for below in _plan_nodes(children.apply(no)))]
+
+
+def largest_metric(rows: DataFrame, name: str) -> int:
+    """Run a query, and give the highest value that any step of its plan reports for an SQL metric."""
+    rows.toArrow()
+    metrics = [node.metrics().get(name) for node in _plan_nodes(rows._jdf.queryExecution().executedPlan())]
+    return max((metric.get().value() for metric in metrics if metric.isDefined()), default=0)
+
+
+@contextmanager
+def measuring_writes(monkeypatch, spark: SparkSession, name: str) -> Iterator[list[int]]:
+    """Gather the ``largest_metric`` of every table that is written inside the block."""
+    frame, values = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def measured(rows: DataFrame):
+        values.append(largest_metric(rows, name))
+        return writer_of(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "write", property(measured))
+        yield values

@@ -1,19 +1,23 @@
 """Reading, replacing, updating and auditing a stored layout."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests import brute
-from tests.helpers import assert_same, file_times, graph_of, rows_of
+from tests.helpers import assert_same, file_times, graph_of, read_graph, read_rows, rows_of
 from tests.made_up import START
 from tripleloom.functions.terms import key_of
 from tripleloom.jobs import maintenance
-from tripleloom.layout import Layout
+from tripleloom.layout import FRAGMENT_SIZES, NODE_INDEX, PREDICATE_INDEX, Layout
+from tripleloom.operators import indexes, placement
 from tripleloom.operators.placement import PLACED
 from tripleloom.operators.relational import small_table
-from tripleloom.plans.scopes import match_partitioned
-from tripleloom.queries.inputs import SCHEMAS, TYPE
+from tripleloom.plans.scopes import bind_scoped, match_partitioned, scope_query, scoped_fragments
+from tripleloom.queries.inputs import SCHEMAS, TYPE, Inputs
+from tripleloom.session import concurrently
+from tripleloom.sources.feeds import REJECTED_CHANGES
 
 TRIPLES = {
     ("<ann>", TYPE, "<Person>"),
@@ -42,7 +46,7 @@ def feed(spark, *edits):
 
 
 def folders_read(rows):
-    return {tuple(part.partition("=")[2] for part in path.split("/")[-3:-1]) for path in rows.inputFiles()}
+    return {tuple(part.partition("=")[2] for part in path.split("/")[-4:-2]) for path in rows.inputFiles()}
 
 
 def assert_holds(folder, triples):
@@ -63,6 +67,26 @@ def test_reads_touch_only_the_folders_they_need(folder):
     assert folders_read(names) == {("1", key_of(TYPE)), ("2", key_of(TYPE)), ("1", key_of("<name>"))}
 
 
+def test_a_variable_predicate_reads_what_the_index_names(spark, folder):
+    layout = write_layout(folder)
+    layout.ensure_lookups()
+    layout.predicate_index()
+    queries = [("<oslo>", "?p", "?o"), ("?s", "?p", "<oslo>"), ("?s", "?p", "<norway>"), ("?s", "?p", "<ann>")]
+    about, towards, untyped, nothing = concurrently(spark, *(lambda q=q: match_partitioned(layout, [q]) for q in queries))
+    assert_same(about, [(TYPE, "<City>"), ("<name>", '"Oslo"'), ("<in>", "<norway>")])
+    assert folders_read(about) == {("1", key_of(p)) for p in (TYPE, "<name>", "<in>")}
+    assert (rows_of(towards), folders_read(towards)) == ([("<ann>", "<livesIn>")], {("1", key_of("<livesIn>"))})
+    assert rows_of(untyped) == [("<oslo>", "<in>")]
+    assert (rows_of(nothing), folders_read(nothing)) == ([], set())
+
+
+def test_stored_sizes_rank_the_patterns(folder):
+    layout = write_layout(folder)
+    scoped = scope_query(layout, [("?x", "<name>", "?name"), ("?x", "<in>", "?country"), ("?x", "a", "?kind")])
+    assert [bind_scoped(layout, pattern).size_rank for pattern in sorted(scoped.collect())] == [2, 1, 3]
+    assert scoped_fragments(scoped, layout).count() == 6
+
+
 def test_writing_again_replaces_fragments_and_lookups(folder):
     earlier = TRIPLES | {("<old>", TYPE, "<City>"), ("<old>", "<gone>", "<x>")}
     write_layout(folder, earlier, [("<City>", 5)]).ensure_lookups()
@@ -91,7 +115,7 @@ def test_updates_rewrite_only_the_fragments_they_affect(spark, folder):
     assert_holds(folder, TRIPLES | {FIRST_LINK})
     assert spark.read.parquet(layout.fragment_path(RESIDUAL, key_of("<nickname>"))).isEmpty()
     assert file_times(unaffected) == before
-    assert layout.journals.subfolder("first").read(maintenance.REJECTED_CHANGES).first().reason == "unknown operation"
+    assert layout.journals.subfolder("first").read(REJECTED_CHANGES).first().reason == "unknown operation"
 
     finished = file_times(Path(folder.root))
     assert_same(maintenance.update_layout(folder, edits, "first"), moves)
@@ -101,6 +125,33 @@ def test_updates_rewrite_only_the_fragments_they_affect(spark, folder):
     assert_holds(folder, (TRIPLES | {FIRST_LINK}) - {("<ann>", TYPE, "<Person>")})
 
 
+def test_feeds_in_any_order_give_the_layout_of_one_feed(spark, odd_tables):
+    inputs = Inputs(spark, odd_tables)
+    layout, changes = inputs.stored_layout(), sorted(read_rows(odd_tables, "triple_changes"), key=lambda row: row[-1])
+    layout.ensure_lookups()
+    layout.predicate_index()
+    third = len(changes) // 3
+    for name, rows in {"last": changes[2 * third :], "first": changes[:third], "late": changes[: 2 * third]}.items():
+        maintenance.update_layout(layout.folder, small_table(spark, rows, SCHEMAS["triple_changes"]), name)
+
+    layout, graph = Layout.open(layout.folder), brute.edited(read_graph(odd_tables), changes)
+    assert_same(layout.scan().select(PLACED), brute.place(graph, read_rows(odd_tables, "class_layout"), layout.residual))
+    types = indexes.node_index(layout.scan(), TYPE)
+    assert_same(layout.lookups.read(NODE_INDEX), types)
+    assert_same(layout.lookups.read(FRAGMENT_SIZES).drop("pkey"), placement.fragment_sizes(layout.scan()))
+    rebuilt = indexes.predicate_index(layout.scan(), types, TYPE)
+    assert_same(layout.lookups.read(PREDICATE_INDEX).select(rebuilt.columns), rebuilt)
+
+
+def test_a_late_add_does_not_undo_a_newer_delete(spark, folder):
+    write_layout(folder)
+    triple = ("<oslo>", "<in>", "<norway>")
+    for no, (op, hour) in enumerate([("delete", 9), ("add", 1)]):
+        edit = (no, op, *triple, START + timedelta(hours=hour), START)
+        maintenance.update_layout(folder, small_table(spark, [edit], SCHEMAS["triple_changes"]), op)
+    assert_holds(folder, TRIPLES - {triple})
+
+
 def test_an_update_that_stops_halfway_can_be_run_again(spark, folder, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -1,5 +1,6 @@
 """The job that turns raw files into a stored layout."""
 
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -7,11 +8,15 @@ import pytest
 
 from tests import brute
 from tests.helpers import assert_same, file_times, read_graph, read_rows
+from tests.made_up import START, write_tables
 from tripleloom.jobs import loading
+from tripleloom.jobs.maintenance import update_dataset
 from tripleloom.jobs.partitioning import Stage, partition_dataset
+from tripleloom.operators.cleaning import Cleaning
 from tripleloom.operators.placement import PLACED
-from tripleloom.queries import partitioning
-from tripleloom.queries.inputs import TYPE, K
+from tripleloom.operators.relational import small_table
+from tripleloom.queries import ingest, partitioning, updates
+from tripleloom.queries.inputs import SCHEMAS, TYPE, K
 
 # Made up for the tests, the broken last line included.
 INSTANCES = f"""
@@ -32,6 +37,20 @@ def expected_layout(instance_lines, schema_lines, k):
     return brute.place(graph, brute.Clustering(graph, schema, k).index, k)
 
 
+def expected_clean_layout(instance_lines, schema_lines, k, changes=()):
+    def is_domain_class(node):
+        return "http" in node and not re.search("(Object|Transitive|Datatype)Property|Class|Restriction", node)
+
+    graph = {triple for triple in brute.statements(instance_lines) if "wikiPageWikiLink" not in triple[1]}
+    schema = {
+        (src, p, dst)
+        for src, p, dst in brute.statements(schema_lines)
+        if is_domain_class(src) and is_domain_class(dst) and not re.search("inverseOf|subPropertyOf", p)
+    }
+    placed = brute.place(brute.edited(graph, changes), brute.Clustering(graph, schema, k).index, k)
+    return [row for row in placed if len(row[1]) < 150]
+
+
 def layout_of_tables(data_dir):
     instances, schema = ([row[-1] for row in read_rows(data_dir, name)] for name in ("dump_lines", "schema_lines"))
     return expected_layout(instances, schema, K)
@@ -57,6 +76,45 @@ def test_partition_dataset(spark, request, data):
     assert_same(partitioning.partition_dataset(spark, data_dir), layout_of_tables(data_dir))
 
 
+def test_partition_clean_dataset(spark, sample_tables):
+    lines = ([row[-1] for row in read_rows(sample_tables, name)] for name in ("dump_lines", "schema_lines"))
+    assert_same(partitioning.partition_clean_dataset(spark, sample_tables), expected_clean_layout(*lines, K))
+
+
+def test_cleaning_reuses_only_the_stages_that_fit_and_holds_for_feeds(spark, arguments):
+    overlong = ("<http://x/bo>", f"<http://x/{'p' * 139}>", "<http://x/oslo>")
+    extra = [f"http://x/bo {TYPE} http://x/Person", " ".join(overlong), "http://x/alone http://x/wikiPageWikiLink <a>"]
+    lines = [*INSTANCES.splitlines(), *extra], [*SCHEMA.splitlines(), "http://x/Country http://x/is http://owl/Class"]
+    for name, own in zip(("instance_path", "schema_path"), lines):
+        Path(arguments[name]).write_text("\n".join(own))
+    partition_dataset(spark, **arguments, until=Stage.CLASS_INDEX)
+
+    dataset = partition_dataset(spark, **arguments, cleaning=Cleaning(axioms=True, predicates=True))
+    reused = {table for table, outcome in dataset.stage_report().items() if outcome == "reused"}
+    assert reused == {"instances/statements", "schema/statements"}
+    assert_same(dataset.layout(2).scan().select(PLACED), expected_clean_layout(*lines, 2))
+
+    # The link that is not stored is all that keeps its subject out of the residual partition.
+    edits = [(1, "add", overlong[0], "<name>", '"Bo"', START, START), (2, "delete", *overlong, START, START)]
+    for no, edit in enumerate(edits, 1):
+        update_dataset(dataset, small_table(spark, [edit], SCHEMAS["triple_changes"]), f"feed{no}")
+        assert_same(dataset.layout(2).scan().select(PLACED), expected_clean_layout(*lines, 2, edits[:no]))
+
+
+def test_maintain_dataset(spark, sample_tables):
+    graph, schema = read_graph(sample_tables), brute.complete(read_rows(sample_tables, "schema_edges"))
+    edited = brute.edited(graph, read_rows(sample_tables, "triple_changes"))
+    indexes = {4: brute.Clustering(graph, schema, 4).index, 8: brute.Clustering(edited, schema, 8).index}
+    expected = [(k, *row) for k, index in indexes.items() for row in brute.place(edited, index, k)]
+    assert_same(updates.maintain_dataset(spark, sample_tables), expected)
+
+
+def test_a_line_feed_inside_a_row_does_not_split_it(spark, tmp_path):
+    lines = [(1, "a.nt", '<a> <says> "two\nlines" .'), (2, "a.nt", "# a comment\n<b> <p> <c> .")]
+    loaded = ingest.load_triples(spark, write_tables(tmp_path, {"dump_lines": lines}))
+    assert_same(loaded.select("s", "o"), [("<a>", '"two\nlines"')])
+
+
 def test_resume_partitioning(spark, odd_tables):
     subjects = defaultdict(list)
     for s, p, _, no in layout_of_tables(odd_tables):

@@ -8,18 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tests.helpers import assert_same, final_plan, graph_of, rows_of
+from tests.helpers import assert_same, final_plan, graph_of, largest_metric, measuring_writes, rows_of
+from tests.test_layout import feed
+from tests.test_matching import LOG_SCHEMA
 from tests.test_searches import AWKWARD_EDGES, edge_table, uris
 from tripleloom import Graph, layout
-from tripleloom.operators import centrality, matching, paths, placement, property_graph, relational, replay
+from tripleloom.jobs import maintenance
+from tripleloom.jobs.store import TripleStore
+from tripleloom.operators import centrality, components, matching, paths, placement, property_graph, relational, replay
 from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.relational import small_table
+from tripleloom.operators.sieve import Sieve
 from tripleloom.operators.statistics import lift_links
 from tripleloom.operators.traversal import Network
 from tripleloom.queries import patterns
 from tripleloom.queries.inputs import SCHEMAS, TYPE
 from tripleloom.sources import csv, scratch
 from tripleloom.sources.scratch import materialize
+from tripleloom.streaming.dump_loader import DumpLoader
 
 
 @contextmanager
@@ -94,6 +100,24 @@ def test_a_cycle_never_pairs_the_two_sides_of_a_hub(spark):
     graph = Graph(spokes.selectExpr("stack(2, '0', p, spoke, spoke, p, '0') AS (s, p, o)"), TYPE)
     triangle = [("?x", "<a>", "?y"), ("?y", "<b>", "?z"), ("?z", "<c>", "?x")]
     assert matching.match(graph, triangle).count() == 3 * 50_000 - 2
+    log = small_table(spark, [(0, no, *pattern) for no, pattern in enumerate(triangle)], LOG_SCHEMA)
+    assert replay.count_log_answers(graph, log).first().result_count == 3 * 50_000 - 2
+
+
+@pytest.mark.parametrize(
+    ("beyond_the_hub", "n_answers"),
+    [([("?z", "<rare>", "?w")], 0), ([("?z", "<c>", "?w"), ("?w", "<d>", "?x")], 50_000)],
+    ids=["chain", "cycle of four"],
+)
+def test_a_hub_multiplies_no_rows_that_are_then_discarded(spark, monkeypatch, beyond_the_hub, n_answers):
+    """Joining the first two patterns first would give 2.5 billion rows."""
+    spokes = spark.range(50_000).selectExpr(*(f"concat('{name}', id) AS {name}" for name in "xzw"))
+    links = "x, '<a>', 'hub', 'hub', '<b>', z, z, '<c>', w, w, '<d>', x, w, '<rare>', w"
+    graph = Graph(materialize(spokes.selectExpr(f"stack(5, {links}) AS (s, p, o)")), TYPE)
+    with measuring_writes(monkeypatch, spark, "numOutputRows") as sizes:
+        answers = matching.match(graph, [("?x", "<a>", "?y"), ("?y", "<b>", "?z"), *beyond_the_hub])
+    assert max([*sizes, largest_metric(answers, "numOutputRows")]) <= 250_000
+    assert answers.count() == n_answers
 
 
 def test_a_replay_expands_a_hub_once_for_all_queries(spark, star):
@@ -114,6 +138,34 @@ def test_a_large_fragment_is_written_by_several_tasks(folder, star, monkeypatch)
     assert len(stored.scan([1], TYPE).inputFiles()) == 1
 
 
+def test_a_small_feed_rewrites_and_shuffles_little_of_a_layout(spark, folder, star, monkeypatch):
+    monkeypatch.setattr(layout, "_MIN_ROWS_PER_FILE", 100)
+    monkeypatch.setattr(layout, "_MAX_ROWS_PER_FILE", 800)
+    before = set(layout.Layout.write(folder, star, star_index(star)).scan([1], "<likes>").inputFiles())
+    edits = [("delete" if no < 4 else "add", (f"<fan{no * 5_000}>", "<likes>", "<hub>")) for no in range(10)]
+    with measuring_writes(monkeypatch, spark, "shuffleRecordsWritten") as shuffled:
+        moves = maintenance.update_layout(folder, feed(spark, *edits), "ten")
+    # Four fans leave both partitions. The six new ones have no class, and so go only where the hub is.
+    assert moves.where("p = '<likes>'").count() == 2 * 4 + 6
+
+    after = layout.Layout.open(folder).scan([1], "<likes>")
+    assert len(before) >= 25 and len(before - set(after.inputFiles())) <= 4 and after.count() == 20_002
+    # Only the node index, which this layout did not have yet, is built from all its rows.
+    assert sorted(shuffled)[-2] < 2_000
+
+
+def test_merges_and_micro_batches_do_not_shuffle_what_is_stored(spark, folder, star, as_if_large, monkeypatch):
+    store, loader = TripleStore.create(folder.subfolder("store"), star), DumpLoader(folder.subfolder("stream"))
+    loader.process(star.rows.selectExpr("'old.nt' AS file_name", "concat_ws(' ', s, p, o) AS line"), 0)
+    lines = spark.range(19_900, 20_100).selectExpr("'new.nt' AS file_name", "concat('<fan', id, '> <likes> <hub>') line")
+    with measuring_writes(monkeypatch, spark, "shuffleRecordsWritten") as shuffled:
+        store.merge_dump(lines)
+        store.apply_changes(feed(spark, ("delete", ("<fan0>", "<likes>", "<hub>"))))
+        loader.process(lines, 1)
+    assert max(*shuffled, largest_metric(store.read(), "shuffleRecordsWritten")) < 1_000
+    assert (store.read().count(), loader.triples.read().count()) == (40_100, 40_101)
+
+
 def test_a_subject_with_many_literals_is_stored_in_pieces(spark):
     triples = [("<a>", "<says>", f'"{no}"') for no in range(200)] + [("<a>", TYPE, "<C>"), ("<b>", "<says>", '"0"')]
     graph = graph_of(spark, [*triples, *triples, ("<a>", "<knows>", "<b>")])
@@ -148,15 +200,22 @@ def test_combinations_are_joined_in_tiles(spark, monkeypatch):
     assert "SortMergeJoin" in final_plan(pairs)
 
 
-@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["few rows", "many rows"])
-def test_lookups_and_merges_do_not_depend_on_size(spark, monkeypatch, threshold):
-    monkeypatch.setattr(relational, "_KEYS_IN_FILTER", 100 if threshold == "10m" else 0)
+@pytest.mark.parametrize("keys_in_filter", [100, 0], ids=["few keys", "many keys"])
+def test_lookups_do_not_depend_on_size(spark, monkeypatch, keys_in_filter):
+    monkeypatch.setattr(relational, "_KEYS_IN_FILTER", keys_in_filter)
     table = small_table(spark, [(1, "a"), (2, "b")], "key int, old string")
-    rows = small_table(spark, [(2, "B"), (3, "C")], "key int, new string")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert_same(relational.look_up(table, rows.select("key")), [(2, "b")])
-        assert_same(relational.missing_from(table, rows, ["key"]), [(3, "C")])
-        assert_same(relational.full_join(table, rows, ["key"]), [(1, "a", None), (2, "b", "B"), (3, None, "C")])
+    assert_same(relational.look_up(table, small_table(spark, [(2,), (3,)], "key int")), [(2, "b")])
+
+
+@pytest.mark.parametrize("max_words", [1_000, 1], ids=["sparse filter", "full filter"])
+def test_a_sieve_is_exact(spark, monkeypatch, max_words):
+    monkeypatch.setattr("tripleloom.operators.sieve._MAX_WORDS", max_words)
+    rows, keys = [(no, "x") for no in (None, *range(2_000))], {None, *range(0, 3_000, 7)}
+    table = small_table(spark, rows, "key int, row string")
+    with Sieve.of(small_table(spark, [(key,) for key in (*keys, 7)], "key int")) as sieve:
+        assert_same(sieve.pick(table), [row for row in rows if row[0] in keys])
+        assert_same(sieve.drop(table), [row for row in rows if row[0] not in keys])
+        assert (sieve.narrow(table).count() < 350) == (max_words > 1)
 
 
 def test_medians_across_bands(spark):
@@ -187,6 +246,23 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert not stored.exists()
 
 
+ITERATIVE = {
+    "betweenness": centrality.betweenness,
+    "components": lambda edges: components.connected_components(Network.of(edges)),
+    "preferred paths": lambda edges: paths.preferred_paths(edges, uris(edges.sparkSession, "a")),
+}
+
+
+@pytest.mark.parametrize("name", ITERATIVE)
+def test_iterations_free_their_spent_tables(spark, name):
+    def scratch_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/step-*"))
+
+    before = scratch_tables()
+    assert ITERATIVE[name](edge_table(spark, zip("abcdef", "bcdefg")).withColumn("weight", F.lit(1))).count() == 7
+    assert len(scratch_tables() - before) <= 4
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,10 +7,10 @@ import pytest
 from tests.helpers import assert_same, graph_of, rows_of
 from tests.made_up import START
 from tripleloom.jobs.loading import quarantined_lines
-from tripleloom.jobs.maintenance import REJECTED_CHANGES
 from tripleloom.jobs.store import TripleStore
 from tripleloom.operators.relational import small_table
 from tripleloom.queries.inputs import SCHEMAS
+from tripleloom.sources.feeds import REJECTED_CHANGES
 
 
 @pytest.fixture
@@ -42,6 +42,14 @@ def test_the_latest_edit_wins_across_feeds(spark, store):
     assert rows_of(store.versions()[-1].read(REJECTED_CHANGES).select("change_id", "reason")) == [(7, "null term")]
 
 
+def test_compacting_keeps_what_was_deleted_deleted(spark, store):
+    store.apply_changes(feed(spark, (5, "delete", "<a>", 9)))
+    store.compact()
+    assert {path.split("/")[-3] for path in store.read().inputFiles()} == {"v00000002"}
+    store.apply_changes(feed(spark, (8, "add", "<a>", 1)))
+    assert_same(store.read().select("s"), [("<b>",)])
+
+
 def test_a_stopped_merge_leaves_no_trace(spark, store, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(TripleStore, "_commit", lambda *_: None)

@@ -11,11 +11,12 @@ from tests.helpers import assert_same, read_graph, read_rows
 from tests.made_up import START, write_tables
 from tests.test_partitioning_job import INSTANCES, SCHEMA
 from tripleloom import cli
-from tripleloom.jobs.execution import RUN_LOG
+from tripleloom.jobs.execution import RUN_LOG, execute_workload
 from tripleloom.jobs.partitioning import Dataset
 from tripleloom.operators.relational import small_table
+from tripleloom.operators.replay import TOO_MANY
 from tripleloom.queries import workloads
-from tripleloom.queries.inputs import SCHEMAS, TYPE
+from tripleloom.queries.inputs import DATASET, SCHEMAS, TYPE, K
 
 
 @pytest.mark.parametrize("data", ["sample_tables", "odd_tables", "empty_tables"])
@@ -28,11 +29,15 @@ def test_execute_workload(spark, request, data):
     assert_same(workloads.execute_workload(spark, data_dir), expected)
 
 
-def test_a_count_beyond_64_bits_is_null_and_stops_nothing(spark, tmp_path):
+def test_a_count_beyond_64_bits_is_reported_and_stops_nothing(spark, tmp_path):
     stars = [(f"{rays}.rq", "{" + "".join(f" ?x{no} <p> ?hub ." for no in range(rays)) + "}") for rays in (2, 7)]
     triples = [(f"<{no}>", "<p>", "<hub>") for no in range(1000)]
     data_dir = write_tables(tmp_path, {"triples": triples, "query_files": stars})
-    assert_same(workloads.execute_workload(spark, data_dir), [("2.rq", True, 2, 10**6), ("7.rq", True, 7, None)])
+    base_folder, plans = workloads._translated(spark, data_dir)
+    counts = execute_workload(spark, DATASET, K, base_folder, plans.root)
+    assert_same(counts, [("2.rq", True, 2, 10**6), ("7.rq", True, 7, None)])
+    timed = Dataset.at(spark, DATASET, base_folder).folder.read(RUN_LOG).where("time_ms IS NOT NULL")
+    assert_same(timed.select("query_name", "load_rows", "problem"), [("2.rq", 1000, None), ("7.rq", 1000, TOO_MANY)])
 
 
 def test_command_line_from_files_to_answers(spark, tmp_path, capsys):
@@ -67,13 +72,16 @@ def test_command_line_from_files_to_answers(spark, tmp_path, capsys):
     assert exported == [{"name": '"Ann"'}]
 
     log = Dataset.at(spark, "places", str(tmp_path / "base")).folder.read(RUN_LOG).where("query_name LIKE 'people%'")
-    runs = [(False, 3, 1, people["fragments"]), *[(True, None, 1, people["fragments"])] * 2]
+    sizes = Dataset.at(spark, "places", str(tmp_path / "base")).layout(2).fragment_sizes().collect()
+    n_rows = sum(n for no, _, pkey, n in sizes if f"partition_no={no}/pkey={pkey}" in people["fragments"])
+    runs = [(False, n_rows, 1, people["fragments"]), *[(True, None, 1, people["fragments"])] * 2]
     assert_same(log.where("time_ms > 0").select("cold", "load_rows", "result_count", "fragments"), runs)
     assert len(run("timings")) == 1 + 5
 
     edit = (1, "delete", "<http://x/alone>", "<http://x/name>", '"Alone"', START, START)
     small_table(spark, [edit], SCHEMAS["triple_changes"]).write.parquet(str(tmp_path / "edits"))
     assert run("update", tmp_path / "edits", "monday") == ["remove\t1"]
+    assert run("audit") == ["kept\t6"]
     with pytest.raises(SystemExit):
         run("execute", plans)
     assert "translate again" in capsys.readouterr().err

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tripleloom.functions.terms import RDF_TYPE
 from tripleloom.jobs import execution, maintenance, partitioning, planning
 from tripleloom.jobs.partitioning import Dataset, Stage
+from tripleloom.operators.cleaning import Cleaning
 from tripleloom.operators.statistics import summarize_runs
 from tripleloom.session import start_session
 from tripleloom.sources.query_files import parse_queries, read_query_files
@@ -17,7 +18,13 @@ from tripleloom.sources.query_files import parse_queries, read_query_files
 
 def _partition(spark: SparkSession, args: argparse.Namespace) -> None:
     dataset = partitioning.partition_dataset(
-        spark, *args.layout, args.instance_path, args.schema_path, args.type_predicate, until=Stage[args.until.upper()]
+        spark,
+        *args.layout,
+        args.instance_path,
+        args.schema_path,
+        args.type_predicate,
+        until=Stage[args.until.upper()],
+        cleaning=Cleaning(args.drop_axioms, args.filter_predicates),
     )
     for table, outcome in dataset.stage_report().items():
         print(f"{outcome}\t{table}")
@@ -52,7 +59,7 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     folder = Dataset.at(spark, args.dataset, args.base_folder).layout_folder(args.k)
-    moves = maintenance.update_layout(folder, spark.read.parquet(args.changes_path), args.update_name)
+    moves = maintenance.update_layout(folder, spark.read.parquet(args.changes_path), args.name)
     for action, count in sorted(moves.groupBy("action").count().collect()):
         print(f"{action}\t{count}")
 
@@ -63,7 +70,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     dataset = Dataset.at(spark, args.dataset, args.base_folder)
-    compared = maintenance.audit_layout(dataset.layout(args.k), dataset.measures().graph)
+    compared = maintenance.audit_layout(dataset.layout(args.k), dataset.graph())
     for status, count in sorted(compared.groupBy("status").count().collect()):
         print(f"{status}\t{count}")
 
@@ -93,6 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     partition = command("partition", _partition, "build or resume a layout", "instance_path", "schema_path")
     partition.add_argument("--type-predicate", default=RDF_TYPE, help="the data's spelling of rdf:type")
     partition.add_argument("--until", choices=[stage.name.lower() for stage in Stage], default="indexes")
+    partition.add_argument("--drop-axioms", action="store_true", help="keep ontology axioms out of the schema")
+    partition.add_argument("--filter-predicates", action="store_true", help="store no denied or overlong predicate")
     command("translate", _translate, "store a plan for each query file", "query_folder")
     command("reorder", _reorder, "order the patterns of plans by fragment size", "plan_folder")
     execute = command("execute", _execute, "count and time the answers of plans", "plan_folder")
@@ -100,9 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     execute.add_argument("--at-once", type=int, default=1, help="queries to run side by side")
     answer = command("answer", _answer, "write the answers of one query as CSV", "query_file")
     answer.add_argument("--select", nargs="+", metavar="?VARIABLE", help="variables to show, by default all")
-    command("update", _update, "apply a Parquet feed of edits to a layout", "changes_path", "update_name")
+    command("update", _update, "apply a Parquet feed of edits to the data set and its layouts", "changes_path", "name")
     command("export", _export, "write each partition as sorted CSV")
-    command("audit", _audit, "compare a layout with the triples that were loaded")
+    command("audit", _audit, "compare a layout with the data set's current triples")
     command("timings", _timings, "summarize the run log")
     return parser
 

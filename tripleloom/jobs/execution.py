@@ -22,6 +22,7 @@ from tripleloom.layout import Layout
 from tripleloom.operators import matching
 from tripleloom.operators.matching import Pattern
 from tripleloom.operators.relational import small_table, union_all
+from tripleloom.operators.replay import TOO_MANY
 from tripleloom.plans.scopes import bind_scoped, scope_query, scoped_fragments
 from tripleloom.session import concurrently
 from tripleloom.sources import csv, files
@@ -35,7 +36,7 @@ RUN_LOG = Table(
     "run_log",
     "workload_id string, dataset string, k int, cold boolean, query_name string, n_patterns int, "
     "fragments array<string>, load_ms bigint, load_rows bigint, time_ms bigint, result_count bigint, "
-    "run_id bigint, logged_at timestamp",
+    "problem string, run_id bigint, logged_at timestamp",
 )
 
 _PLANS_PER_LOG_WRITE = 256
@@ -56,6 +57,7 @@ class _Run:
     load_rows: int | None = None
     time_ms: int | None = None
     result_count: int | None = None
+    problem: str | None = None
     run_id: int = field(default_factory=lambda: uuid.uuid4().int >> 65)
     logged_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
@@ -76,14 +78,16 @@ def _count_answers(layout: Layout, plan: Row, run: _Run) -> _Run:
     try:
         if cached:
             start = time.perf_counter()
-            run.load_rows = union_all(rows.select("run") for rows in cached).count()
-            run.load_ms = _ms_since(start)
+            union_all(rows.select("run") for rows in cached).count()
+            run.load_ms, run.load_rows = _ms_since(start), plan.load_rows
             tables = [replace(table, rows=rows.drop("run")) for table, rows in zip(tables, cached)]
         start = time.perf_counter()
-        run.result_count = matching.count(tables).first().n_answers
+        try:
+            run.result_count = matching.count(tables).first().n_answers
+        except ArithmeticException:
+            run.problem = TOO_MANY
+            logger.warning("query %s has %s", run.query_name, TOO_MANY)
         run.time_ms = _ms_since(start)
-    except ArithmeticException:
-        logger.warning("query %s has more answers than 64 bits can count", run.query_name)
     finally:
         for rows in cached:
             rows.unpersist()
@@ -95,7 +99,8 @@ def execute_workload(
 ) -> DataFrame:
     """Count the answers of every stored plan, ``at_once`` queries at a time, and append to the run log.
 
-    Returns (file_name, is_valid, n_patterns, result_count), with null counts for the files that had no plan.
+    Returns (file_name, is_valid, n_patterns, result_count), with null counts for the files that had no plan. A
+    count beyond 64 bits is null too; its run is logged with its time and that ``problem``.
     """
     dataset, folder = Dataset.at(spark, name, base_folder), TableFolder(spark, plan_folder)
     layout, plans = dataset.layout(k), folder.read(PLANS)

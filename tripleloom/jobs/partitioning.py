@@ -5,12 +5,17 @@ again, and a layout with another k reuses everything that does not depend on k::
 
     <base>/<name>/instances/   statements, vertices, edges
                   schema/      statements, classes, class_edges
+                  feeds/       the edits received since loading
                   measures/    betweenness, frequency, loads, cardinalities, importance, weighted_schema
                   k<k>/        centroids, class_index, fragments, sizes, node and predicate index
+
+The statements never change. What is derived from them is stamped with the cleaning options and the number of feeds,
+and is built again if either differs.
 """
 
 import enum
 import logging
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +25,9 @@ from tripleloom.functions.terms import RDF_TYPE
 from tripleloom.graph import SPO, Graph
 from tripleloom.jobs import loading
 from tripleloom.jobs.clustering import CENTROIDS, ClassClusters, ClassMeasures
+from tripleloom.jobs.edit_log import EditLog
 from tripleloom.layout import Layout
+from tripleloom.operators.cleaning import Cleaning
 from tripleloom.operators.relational import union_all
 from tripleloom.operators.statistics import CLASS_EDGE
 from tripleloom.session import concurrently
@@ -53,6 +60,17 @@ class Dataset:
             raise ValueError("the base folder must not be empty")
         return cls(name, TableFolder(spark, files.join(base_folder, files.checked_name(name))))
 
+    @classmethod
+    def owning(cls, layout_folder: TableFolder) -> "Dataset | None":
+        """The loaded data set that a layout belongs to, if any."""
+        root = posixpath.dirname(layout_folder.root.rstrip("/"))
+        dataset = cls(posixpath.basename(root), TableFolder(layout_folder.spark, root))
+        return dataset if dataset.settings() else None
+
+    @property
+    def edit_log(self) -> EditLog:
+        return EditLog(self.folder.subfolder("feeds"))
+
     @property
     def instance_folder(self) -> TableFolder:
         return self.folder.subfolder("instances")
@@ -80,36 +98,45 @@ class Dataset:
         elif stored != settings:
             raise ValueError(f"data set {self.name} was made from {stored}; choose another name for {settings}")
 
-    def measures(self) -> ClassMeasures:
-        """The class measures of the loaded graph and schema."""
+    def graph(self) -> Graph:
+        """The triples that were loaded, as all feeds since have left them."""
         triples = loading.loaded_triples(self.instance_folder).select(SPO)
+        return self.edit_log.applied_to(Graph(triples, self.settings()["type_predicate"], has_repeats=False))
+
+    def measures(self, cleaning: Cleaning = Cleaning()) -> ClassMeasures:
+        """The class measures of the current graph and the schema."""
         schema = loading.loaded_triples(self.schema_folder).select(SPO).toDF(*CLASS_EDGE)
-        graph = Graph(triples, self.settings()["type_predicate"], has_repeats=False)
-        return ClassMeasures(self.folder.subfolder("measures"), graph, schema)
+        folder = self.folder.subfolder("measures").stamped(f"{cleaning.label}-{len(self.edit_log.feeds())}")
+        return ClassMeasures(folder, self.graph().where(cleaning.is_counted), cleaning.of_schema(schema))
 
     def stage_report(self) -> dict[str, str]:
         """For each table that this run needed, whether it was ``built`` or ``reused``."""
         return {path.removeprefix(f"{self.folder.root}/"): how for path, how in sorted(self.folder.stages.items())}
 
 
-def add_layout(dataset: Dataset, k: int, until: Stage = Stage.INDEXES) -> None:
-    """Give a loaded data set a layout of k partitions and a residual one, leaving its other layouts alone."""
+def add_layout(dataset: Dataset, k: int, until: Stage = Stage.INDEXES, cleaning: Cleaning = Cleaning()) -> None:
+    """Give a loaded data set a layout of k partitions and a residual one, leaving its other layouts alone.
+
+    A layout of that size that was made with other cleaning options is replaced.
+    """
     spark, folder = dataset.folder.spark, dataset.layout_folder(k)
     if until < Stage.CLASS_INDEX:
         return
-    measures = dataset.measures()
-    layout = Layout.find(folder) or Layout.create(folder, k, measures.graph.type_predicate)
+    measures, layout = dataset.measures(cleaning), Layout.find(folder)
+    if layout is None or layout.cleaning != cleaning:
+        layout = Layout.create(folder, k, measures.graph.type_predicate, cleaning)
+    stamp = measures.folder.stamp
 
-    def index_classes() -> None:
-        clusters = ClassClusters(folder, measures, k)
+    def index_classes() -> DataFrame:
+        clusters = ClassClusters(folder.stamped(stamp), measures, k)
         concurrently(spark, lambda: clusters.paths, lambda: measures.n_triples)
-        layout.ensure_class_index(clusters.class_index)
+        return clusters.class_index()
 
     concurrently(
         spark,
-        index_classes,
-        lambda: loading.store_instance_graph(dataset.instance_folder, measures.graph),
-        lambda: loading.store_schema_graph(dataset.schema_folder, measures.schema),
+        lambda: layout.ensure_class_index(index_classes),
+        lambda: loading.store_instance_graph(dataset.instance_folder.stamped(stamp), measures.graph),
+        lambda: loading.store_schema_graph(dataset.schema_folder.stamped(cleaning.label), measures.schema),
     )
     if until >= Stage.FRAGMENTS:
         layout.ensure_fragments(measures.graph)
@@ -128,6 +155,7 @@ def partition_dataset(
     type_predicate: str = RDF_TYPE,
     line_separator: str | None = None,
     until: Stage = Stage.INDEXES,
+    cleaning: Cleaning = Cleaning(),
 ) -> Dataset:
     """Load N-Triples files of instances and of class edges, and lay the instances out in k partitions."""
     dataset = Dataset.at(spark, name, base_folder)
@@ -143,7 +171,7 @@ def partition_dataset(
         lambda: loading.load_lines(dataset.instance_folder, lambda: read_lines(spark, instance_path, line_separator)),
         lambda: loading.load_lines(dataset.schema_folder, lambda: read_lines(spark, schema_path, line_separator)),
     )
-    add_layout(dataset, k, until)
+    add_layout(dataset, k, until, cleaning)
     return dataset
 
 

@@ -7,7 +7,7 @@ from tripleloom.jobs.partitioning import Dataset
 from tripleloom.layout import Layout
 from tripleloom.plans.footprint import with_fragment_rows
 from tripleloom.plans.routing import route_patterns
-from tripleloom.plans.scopes import scope_patterns, scoped_fragments
+from tripleloom.plans.scopes import FOLDER_LIST, scope_patterns, scoped_fragments
 from tripleloom.session import concurrently
 from tripleloom.sources.query_files import parse_queries, pattern_rows, read_query_files
 from tripleloom.sources.scratch import materialize
@@ -22,13 +22,17 @@ _PATTERN_FIELDS = {
     "partition_no": "int",
     "data_partitions": "array<int>",
     "type_partitions": "array<int>",
+    "listed_fragments": FOLDER_LIST,
+    "scope_rows": "bigint",
     "fragment_rows": "bigint",
 }
 
-# One line of JSON per valid query. ``indexed`` says that every pattern has a home partition.
+# One line of JSON per valid query. ``indexed`` says that every pattern has a home partition, and
+# ``load_rows`` is the size of all its fragments.
 PLANS = Table(
     "plans",
     "file_name string, layout_revision string, n_patterns int, indexed boolean, fragments array<string>, "
+    "load_rows bigint, "
     f"patterns array<struct<{', '.join(f'{name}: {kind}' for name, kind in _PATTERN_FIELDS.items())}>>",
     format="json",
 )
@@ -67,7 +71,8 @@ def write_plans(layout: Layout, query_files: DataFrame) -> TableFolder:
         lambda: materialize(scope_patterns(patterns, layout)),
     )
 
-    fragments = scoped_fragments(scoped, layout).groupBy("query_id").agg(fragment_names().alias("fragments"))
+    read = scoped_fragments(scoped, layout).groupBy("query_id")
+    fragments = read.agg(fragment_names().alias("fragments"), F.sum("n_triples").alias("load_rows"))
     per_query = (
         routes.join(scoped, patterns.columns)
         .withColumn("fragment_rows", F.lit(None).cast("long"))
@@ -78,6 +83,7 @@ def write_plans(layout: Layout, query_files: DataFrame) -> TableFolder:
             _patterns_sorted_by("pattern_no").alias("patterns"),
         )
         .join(fragments, "query_id", "left")
+        .fillna(0, ["load_rows"])
         .withColumnRenamed("query_id", "file_name")
         .withColumns({"layout_revision": F.lit(layout.revision), "fragments": F.coalesce("fragments", F.array())})
     )

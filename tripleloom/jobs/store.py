@@ -1,11 +1,13 @@
 """A stored triple table that takes in new dumps and feeds of edits.
 
-A merge is one join of two tables that are unique on (s, p, o), so no key can be hot. It writes a new numbered
-version and readers see the highest complete one, so a stopped merge changes nothing and can be run again.
-Merges must run one at a time. Earlier versions are never removed; how long to keep them is up to the owner.
+A merge scans the store for the triples that it names, shuffles only those, and writes only their new rows, as a new
+numbered version. Readers take each triple from the newest complete version that has it, so a stopped merge changes
+nothing and can be run again. ``compact`` folds the versions into one again. Merges must run one at a time. Earlier
+versions are never removed; how long to keep them is up to the owner.
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 from tripleloom.graph import SPO, Graph
 from tripleloom.jobs.loading import load_lines
 from tripleloom.operators.changes import deciding_changes, invalid_changes
-from tripleloom.operators.relational import full_join
+from tripleloom.operators.relational import aggregate_by, union_all
+from tripleloom.operators.sieve import Sieve
 from tripleloom.session import concurrently
 from tripleloom.sources import files
 from tripleloom.sources.feeds import REJECTED_CHANGES
-from tripleloom.sources.scratch import materialize
+from tripleloom.sources.scratch import materialize, save
 from tripleloom.sources.tables import Table, TableFolder
 
 # Deleted triples keep a row, so that an older edit in a later feed cannot bring them back.
@@ -28,6 +31,14 @@ TRIPLES = Table(
 )
 
 _COMMITTED = "_COMMITTED"
+# Marks a table that holds every triple, so that no earlier version need be read.
+_WHOLE = "_WHOLE"
+
+
+def _newest(layers: DataFrame) -> DataFrame:
+    """Each triple's row from the highest ``layer`` that has one."""
+    details = F.struct([name for name in layers.columns if name not in (*SPO, "layer")])
+    return aggregate_by(layers, SPO, F.max_by(details, "layer").alias("details")).select(*SPO, "details.*")
 
 
 @dataclass(frozen=True)
@@ -45,9 +56,7 @@ class TripleStore:
             "bigint(NULL) AS last_change_id",
             "timestamp(NULL) AS changed_at",
         )
-        version = store._next_version()
-        version.write(TRIPLES, rows)
-        store._commit(version)
+        store._write_whole(rows)
         return store
 
     def versions(self) -> list[TableFolder]:
@@ -64,36 +73,66 @@ class TripleStore:
     def _commit(self, version: TableFolder) -> None:
         files.mark(self.folder.spark, version.root, _COMMITTED)
 
-    def _current(self) -> DataFrame:
-        if not (versions := self.versions()):
+    def _write_whole(self, rows: DataFrame) -> None:
+        version = self._next_version()
+        version.write(TRIPLES, rows)
+        files.mark(self.folder.spark, version.path(TRIPLES), _WHOLE)
+        self._commit(version)
+
+    def _layers(self) -> list[DataFrame]:
+        """The newest whole table and those of the merges since, oldest first, each with its number as ``layer``."""
+        layers = []
+        for no, version in reversed(list(enumerate(self.versions()))):
+            layers.insert(0, version.read(TRIPLES).withColumn("layer", F.lit(no)))
+            if files.exists(self.folder.spark, files.join(version.path(TRIPLES), _WHOLE)):
+                break
+        if not layers:
             raise FileNotFoundError(f"there is no triple store in {self.folder.root}")
-        return versions[-1].read(TRIPLES)
+        return layers
+
+    def _current(self) -> DataFrame:
+        whole, *merges = self._layers()
+        if not merges:
+            return whole.drop("layer")
+        changed = materialize(_newest(union_all(merges)))
+        return Sieve.of(changed.select(SPO)).drop(whole.drop("layer")).unionByName(changed)
+
+    def _merge(self, version: TableFolder, news: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what ``combine`` makes of the stored ``news``, one row per triple, joined to their rows so far."""
+        with Sieve.of(news.select(SPO)) as named:
+            known = _newest(named.narrow(union_all(self._layers())))
+            version.write(TRIPLES, combine(news.join(known, SPO, "left")))
 
     def read(self) -> DataFrame:
         """(s, p, o, origin, last_change_id, changed_at) of the triples that the store now holds."""
         return self._current().where("present").drop("present")
 
+    def compact(self) -> None:
+        """Write the store as one table again, which makes reading it cheaper after many merges."""
+        self._write_whole(self._current())
+
     def merge_dump(self, lines: DataFrame) -> None:
         """Add the triples in (file_name, line) rows. ``origin`` becomes ``dump`` or ``both`` for those."""
-        current, version = self._current(), self._next_version()
-        delivered = load_lines(version, lambda: lines).select(*SPO, F.lit(True).alias("delivered"))
-        had_it = F.col("present") & (F.col("origin") != "dump")
-        origin = F.when(F.isnull("delivered"), F.col("origin")).when(had_it, "both").otherwise("dump")
-        merged = full_join(current, delivered, SPO)
-        version.write(TRIPLES, merged.withColumns({"origin": origin, "present": F.coalesce("delivered", "present")}))
+        version = self._next_version()
+        origin = F.when(F.col("present") & (F.col("origin") != "dump"), "both").otherwise("dump")
+        delivered = load_lines(version, lambda: lines).select(SPO)
+        self._merge(version, delivered, lambda rows: rows.withColumns({"origin": origin, "present": F.lit(True)}))
         self._commit(version)
 
     def apply_changes(self, changes: DataFrame) -> None:
         """Add and delete triples as a feed says, wherever its edit is newer than the last one applied."""
-        current, version = self._current(), self._next_version()
-        state = F.struct("changed_at", "last_change_id", "present")
-        edits = deciding_changes(changes).withColumnRenamed("change_id", "last_change_id")
-        merged = full_join(current, materialize(edits.select(*SPO, state.alias("edit"))), SPO).select(
-            *SPO, F.coalesce("origin", F.lit("store")).alias("origin"), F.greatest("edit", state).alias("newest")
-        )
-        concurrently(
+        version, state = self._next_version(), F.struct("changed_at", "last_change_id", "present")
+        deciding = deciding_changes(changes).withColumnRenamed("change_id", "last_change_id")
+        edits, _ = concurrently(
             self.folder.spark,
+            lambda: save(deciding.select(*SPO, state.alias("edit"))),
             lambda: version.write(REJECTED_CHANGES, invalid_changes(changes)),
-            lambda: version.write(TRIPLES, merged.select("*", "newest.*")),
         )
+
+        def edited(rows: DataFrame) -> DataFrame:
+            origin = F.coalesce("origin", F.lit("store")).alias("origin")
+            return rows.select(*SPO, origin, F.greatest("edit", state).alias("newest")).select("*", "newest.*")
+
+        self._merge(version, edits.rows, edited)
         self._commit(version)
+        edits.discard()

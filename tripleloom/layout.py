@@ -1,9 +1,12 @@
-"""A stored layout: plain Parquet with one folder per partition and predicate, and its lookup tables."""
+"""A stored layout: plain Parquet with one folder per partition and predicate, and its lookup tables.
+
+Inside its folder a fragment lies in *pieces* of bounded size, so that an update can replace just one of them.
+"""
 
 import itertools
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from tripleloom.functions.terms import key_of, predicate_key
 from tripleloom.graph import SPO, Graph
 from tripleloom.operators import indexes, placement
+from tripleloom.operators.cleaning import Cleaning
 from tripleloom.operators.placement import PLACED
 from tripleloom.operators.relational import small_table
 from tripleloom.session import concurrently
@@ -19,7 +23,11 @@ from tripleloom.sources.scratch import Saved, save
 from tripleloom.sources.tables import Table, TableFolder
 
 CLASS_INDEX = Table("class_index", "cls string, partition_no int, role string")
-FRAGMENTS = Table("fragments", "s string, p string, o string, partition_no int, pkey string", ("partition_no", "pkey"))
+FRAGMENTS = Table(
+    "fragments",
+    "s string, p string, o string, partition_no int, pkey string, piece bigint",
+    ("partition_no", "pkey", "piece"),
+)
 FRAGMENT_SIZES = Table("fragment_sizes", "partition_no int, p string, pkey string, n_triples bigint")
 PARTITION_SIZES = Table("partition_sizes", "partition_no int, n_triples bigint")
 NODE_INDEX = Table("node_index", "uri string, cls string")
@@ -48,10 +56,10 @@ def predicate_counts(triples: DataFrame) -> Saved:
     return save(triples.groupBy("p").count().withColumn("pkey", predicate_key("p")), n_rows=F.sum("count"))
 
 
-def in_fragment_order(placed: DataFrame, predicates: Saved) -> DataFrame:
-    """Arrange rows for writing, given their ``predicate_counts``.
+def in_fragment_order(placed: DataFrame, predicates: Saved, first_piece: int = 0) -> DataFrame:
+    """Arrange rows for writing, given their ``predicate_counts``, in pieces numbered from ``first_piece``.
 
-    A small fragment becomes one file, and a large one is salted over as many tasks as its predicate's size
+    A small fragment becomes one piece, and a large one is salted over as many tasks as its predicate's size
     calls for. The number of tasks is not left to adaptive execution, which goes by bytes and would have one
     task create hundreds of small files in turn. Sorting by subject lets a lookup skip most of each file.
     """
@@ -64,8 +72,8 @@ def in_fragment_order(placed: DataFrame, predicates: Saved) -> DataFrame:
     return (
         placed.join(predicates.rows, "p")
         .repartitionById(n_tasks, task)
-        .select(*PLACED, "pkey")
-        .sortWithinPartitions("partition_no", "pkey", "s")
+        .select(*PLACED, "pkey", (first_piece + salt).alias("piece"))
+        .sortWithinPartitions(*FRAGMENTS.partition_by, "s")
     )
 
 
@@ -73,22 +81,25 @@ def in_fragment_order(placed: DataFrame, predicates: Saved) -> DataFrame:
 class Layout:
     """The triples of a graph, placed by a class index.
 
-    Lookup tables are built when first asked for. They are stamped with the layout's ``revision``, so rewriting
-    or updating the fragments makes them build again rather than go stale.
+    Lookup tables are built when first asked for. They are stamped with the layout's ``revision``, so after the
+    fragments change they build again rather than go stale, unless the update has amended them.
     """
 
     folder: TableFolder
     residual: int
     type_predicate: str
     build_id: str
+    cleaning: Cleaning = Cleaning()
     n_updates: int = 0
 
     @classmethod
-    def create(cls, folder: TableFolder, residual: int, type_predicate: str) -> "Layout":
+    def create(
+        cls, folder: TableFolder, residual: int, type_predicate: str, cleaning: Cleaning = Cleaning()
+    ) -> "Layout":
         """Begin a layout, still without tables, in place of any earlier one in the folder."""
         settings = {"residual": residual, "type_predicate": type_predicate, "build_id": uuid.uuid4().hex[:12]}
-        files.write_json(folder.spark, files.join(folder.root, _SETTINGS), settings)
-        return cls(folder, **settings)
+        files.write_json(folder.spark, files.join(folder.root, _SETTINGS), settings | {"cleaning": asdict(cleaning)})
+        return cls(folder, **settings, cleaning=cleaning)
 
     @classmethod
     def find(cls, folder: TableFolder) -> "Layout | None":
@@ -96,8 +107,16 @@ class Layout:
         settings = files.read_json(folder.spark, files.join(folder.root, _SETTINGS))
         if settings is None:
             return None
+        settings["cleaning"] = Cleaning(**settings.get("cleaning", {}))
         return cls(folder, **settings, n_updates=len(cls(folder, **settings).updates(UPDATE_FINISHED)))
 
+    @classmethod
+    def all_in(cls, parent: TableFolder) -> "list[Layout]":
+        """The layouts in the subfolders of ``parent`` whose fragments were written."""
+        names = files.marked_subfolders(parent.spark, parent.root, _SETTINGS)
+        found = [cls.find(parent.subfolder(name)) for name in names]
+        return [layout for layout in found if layout and layout._base.has(FRAGMENTS)]
+
     @classmethod
     def open(cls, folder: TableFolder) -> "Layout":
         """The layout in the folder, checked to be fit for reading."""
@@ -150,7 +169,7 @@ class Layout:
                 lambda: placement.place_triples(graph, self.class_index(), self.residual),
                 lambda: predicate_counts(graph.rows),
             )
-            return in_fragment_order(placed, predicates)
+            return in_fragment_order(placed.where(self.cleaning.is_stored), predicates)
 
         self._base.ensure(FRAGMENTS, build)
 
@@ -166,7 +185,7 @@ class Layout:
         return reader.parquet(*existing)
 
     def scan(self, partitions: Iterable[int] | None = None, predicate: str | None = None) -> DataFrame:
-        """(s, p, o, partition_no, pkey) of some partitions and one predicate; None stands for all.
+        """(s, p, o, partition_no, pkey, piece) of some partitions and one predicate; None stands for all.
 
         Only the folders asked for are listed and read. Those that do not exist add no rows.
         """
@@ -189,11 +208,13 @@ class Layout:
     def class_index(self) -> DataFrame:
         return self._base.read(CLASS_INDEX)
 
-    def _lookup(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.folder.stamped(self.revision).ensure(table, build)
+    @property
+    def lookups(self) -> TableFolder:
+        """The lookup tables that fit the fragments as they now are."""
+        return self.folder.stamped(self.revision)
 
     def fragment_sizes(self) -> DataFrame:
-        return self._lookup(
+        return self.lookups.ensure(
             FRAGMENT_SIZES, lambda: placement.fragment_sizes(self.scan()).withColumn("pkey", predicate_key("p"))
         )
 
@@ -202,17 +223,17 @@ class Layout:
             partitions = placement.all_partitions(self.class_index(), self.residual)
             return placement.partition_totals(self.fragment_sizes(), partitions)
 
-        return self._lookup(PARTITION_SIZES, build)
+        return self.lookups.ensure(PARTITION_SIZES, build)
 
     def node_index(self) -> DataFrame:
         def build() -> DataFrame:
             types = indexes.node_index(self.scan(predicate=self.type_predicate), self.type_predicate)
             return types.sortWithinPartitions("uri")
 
-        return self._lookup(NODE_INDEX, build)
+        return self.lookups.ensure(NODE_INDEX, build)
 
     def predicate_index(self) -> DataFrame:
-        return self._lookup(
+        return self.lookups.ensure(
             PREDICATE_INDEX, lambda: indexes.predicate_index(self.scan(), self.node_index(), self.type_predicate)
         )
 

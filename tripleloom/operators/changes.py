@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.graph import SPO, Graph
-from tripleloom.operators.placement import PLACED, replicas, resource_partitions, triple_partitions
+from tripleloom.operators.placement import PLACED, replicas, triple_partitions, typed_partitions
 from tripleloom.operators.relational import aggregate_by, union_all
-from tripleloom.session import concurrently
-from tripleloom.sources.scratch import materialize
+from tripleloom.operators.sieve import Sieve
+from tripleloom.sources.scratch import Saved, materialize, save
 
 ADD = "add"
 DELETE = "delete"
@@ -48,42 +48,79 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def with_edits(graph: Graph, edits: DataFrame) -> Graph:
-    """The graph after the edits that ``deciding_changes`` gives."""
-    return replace(graph, rows=graph.rows.join(edits, SPO, "left_anti").union(edits.where("present").select(SPO)))
+    """The graph after the stored edits that ``deciding_changes`` gives. Unedited triples are not shuffled."""
+    unedited = Sieve.of(edits.select(SPO)).drop(graph.rows)
+    return replace(graph, rows=unedited.union(edits.where("present").select(SPO)))
 
 
-def placement_moves(
-    placed: DataFrame, changes: DataFrame, class_index: DataFrame, residual: int, type_predicate: str
-) -> DataFrame:
-    """(s, p, o, partition_no, action): the rows to ``insert`` and ``remove`` so that a placement follows a feed.
+def _at_ends(rows: DataFrame, graph: Graph) -> DataFrame:
+    """Each row once for each resource whose classes decide its place, as ``uri``."""
+    return rows.withColumn("uri", F.explode(F.when(graph.is_link, F.array("s", "o")).otherwise(F.array("s"))))
 
-    An edit can give a resource another class, or its first or last link, and so move its other triples too.
-    Only the edited triples and those at such resources are placed anew; the rest of the layout is just scanned.
-    """
-    edits = materialize(deciding_changes(changes))
-    before = Graph(placed.select(SPO), type_predicate)
-    old_resources, new_resources = concurrently(
-        placed.sparkSession,
-        lambda: materialize(resource_partitions(before, class_index)),
-        lambda: materialize(resource_partitions(with_edits(before, edits), class_index)),
-    )
-    moved = materialize(
-        old_resources.toDF("uri", "old")
-        .join(new_resources.toDF("uri", "new"), "uri", "full")
-        .where("old IS DISTINCT FROM new")
-        .select("uri")
-    )
-    affected = union_all(
+
+def _old_and_new(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """Stored rows and added ones, with whether each is in the graph ``before`` and ``after`` the edits."""
+    stored = rows.join(edits.where("NOT present").select(*SPO, "present").distinct(), SPO, "left")
+    return union_all(
         [
-            placed.join(edits, SPO, "left_semi"),
-            placed.join(moved.toDF("s"), "s", "left_semi"),
-            placed.where(before.is_link).join(moved.toDF("o"), "o", "left_semi"),
+            stored.selectExpr(*rows.columns, "true AS before", "present IS NULL AS after"),
+            edits.where("present").selectExpr(*rows.columns, "false AS before", "true AS after"),
         ]
     )
-    old_rows = materialize(affected.select(PLACED).distinct())
-    survivors = with_edits(Graph(old_rows.select(SPO), type_predicate), edits)
-    new_rows = replicas(triple_partitions(survivors, class_index, new_resources), residual)
 
-    signed = old_rows.withColumn("sign", F.lit(-1)).union(new_rows.select(*PLACED, F.lit(1)))
-    differences = signed.groupBy(PLACED).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    return differences.select(*PLACED, F.when(F.col("sign") > 0, INSERT).otherwise(REMOVE).alias("action"))
+
+def _edited_resources(graph: Graph, edits: DataFrame, class_index: DataFrame) -> Saved:
+    """(uri, old, new, linked): the partitions of each resource at an edit, null without a link or indexed class."""
+    edited_ends = _at_ends(edits, graph)
+    with Sieve.of(edited_ends.select("uri")) as touched:
+        facts = _old_and_new(touched.narrow(_at_ends(graph.rows, graph)), edited_ends)
+        facts = facts.select("*", F.when(graph.is_type, F.col("o")).alias("cls"), graph.is_link.alias("is_link"))
+
+        def partitions(moment: str) -> Column:
+            own = f"sort_array(collect_set(partition_no) FILTER (WHERE {moment}))"
+            return F.expr(f"IF(bool_or(is_link AND {moment}) AND size({own}) > 0, {own}, NULL)")
+
+        # Each task first reduces a hub's links to a row or two.
+        kinds = facts.select("uri", "cls", "is_link", "before", "after").distinct()
+        resources = aggregate_by(
+            kinds.join(class_index.select("cls", "partition_no"), "cls", "left"),
+            ["uri"],
+            partitions("before").alias("old"),
+            partitions("after").alias("new"),
+            F.expr("bool_or(is_link AND after) AS linked"),
+        )
+        return save(resources)
+
+
+def placement_moves(
+    placed: DataFrame, types: DataFrame, edits: DataFrame, class_index: DataFrame, residual: int, type_predicate: str
+) -> DataFrame:
+    """(s, p, o, partition_no, action, piece): the rows to ``insert`` and ``remove`` so that a placement follows edits.
+
+    ``placed`` has the ``piece`` that each row is stored in, and ``types`` its (uri, cls). An edit can give a resource
+    another class, or its first or last link, and so move its other triples too. Only the ends of edited triples are
+    judged anew, and only the triples that are edited or at a resource that moved are placed anew. The placement is
+    scanned once for each of the two, and only those rows of it are shuffled.
+    """
+    graph = Graph(placed.select(SPO), type_predicate)
+    resources = _edited_resources(graph, edits, class_index).rows
+
+    # A resource left without links is placed anew in any case, as its last one may not have been stored.
+    moved = resources.where("old IS DISTINCT FROM new OR NOT linked").select(F.array("uri"))
+    # One filter serves both reasons to want a row: its whole triple, or just one of its ends.
+    reasons = F.array(F.array(SPO), F.array("s"), F.when(graph.is_link, F.array("o")))
+    with Sieve.of(edits.select(F.array(SPO).alias("reason")).union(moved)) as affected:
+        old_rows = affected.pick(placed.withColumn("reason", F.explode(reasons)))
+        old_rows = materialize(old_rows.select(*PLACED, "piece").distinct())
+    survivors = Graph(_old_and_new(old_rows.select(SPO), edits).where("after").select(SPO), type_predicate).stored()
+
+    # Any other resource here is the far end of a link that stays, so its classes alone decide.
+    others = materialize(survivors.link_ends().distinct().join(resources, "uri", "left_anti"))
+    with Sieve.of(others) as far_ends:
+        unchanged = typed_partitions(far_ends.pick(types), class_index)
+        partitions = materialize(unchanged.union(resources.where("new IS NOT NULL").select("uri", "new")))
+    new_rows = replicas(triple_partitions(survivors, class_index, partitions), residual)
+
+    both = union_all([old_rows, new_rows.select(PLACED)]).groupBy(PLACED)
+    differences = both.agg(F.max("piece").alias("piece"), F.count("*").alias("n")).where("n = 1")
+    return differences.select(*PLACED, F.when(F.isnull("piece"), INSERT).otherwise(REMOVE).alias("action"), "piece")

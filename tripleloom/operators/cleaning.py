@@ -1,6 +1,7 @@
 """Row-by-row rewrites and filters of triple tables. None of them shuffles."""
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -70,3 +71,32 @@ def drop_ontology_axioms(schema: DataFrame) -> DataFrame:
         return F.col(name).contains("http") & ~_contains_any(name, AXIOM_NODES)
 
     return schema.where(~_contains_any("p", AXIOM_PREDICATES) & is_domain_class("src") & is_domain_class("dst"))
+
+
+@dataclass(frozen=True)
+class Cleaning:
+    """What a partitioning run leaves out. By default that is nothing.
+
+    ``axioms`` drops ontology axioms from the schema. ``predicates`` drops denied predicates from the graph, and
+    overlong ones only from what is stored, so these still count in the measures and the placement.
+    """
+
+    axioms: bool = False
+    predicates: bool = False
+
+    @property
+    def label(self) -> str:
+        return "-".join(name for name, chosen in vars(self).items() if chosen) or "whole"
+
+    def of_schema(self, schema: DataFrame) -> DataFrame:
+        return drop_ontology_axioms(schema) if self.axioms else schema
+
+    @property
+    def is_counted(self) -> Column:
+        """The condition that a triple is part of the graph."""
+        return ~_contains_any("p", DENIED_PREDICATES) if self.predicates else F.lit(True)
+
+    @property
+    def is_stored(self) -> Column:
+        """The condition that a triple is written to the layout."""
+        return self.is_counted & (F.length("p") < PREDICATE_LENGTH_LIMIT) if self.predicates else F.lit(True)

@@ -14,14 +14,23 @@ def node_index(placed: DataFrame, type_predicate: str) -> DataFrame:
     return Graph(placed.select("s", "p", "o"), type_predicate).types()
 
 
+def term_roles(placed: DataFrame) -> DataFrame:
+    """(partition_no, p, uri, as_subject) for both ends of every placed triple."""
+    return placed.selectExpr("partition_no", "p", "stack(2, s, true, o, false) AS (uri, as_subject)")
+
+
 def predicate_index(placed: DataFrame, types: DataFrame, type_predicate: str) -> DataFrame:
     """(partition_no, uri, subject_preds, object_preds): the predicates at each typed term in each partition.
 
     A class is listed as an object of the type predicate even if it has no class itself.
     """
+    return index_roles(term_roles(placed), types, type_predicate)
+
+
+def index_roles(roles: DataFrame, types: DataFrame, type_predicate: str) -> DataFrame:
+    """The entries of ``predicate_index`` for some terms, from all their ``term_roles``."""
     p, as_subject = F.col("p"), F.col("as_subject")
     names_class = (p == type_predicate) & ~as_subject
-    roles = placed.selectExpr("partition_no", "p", "stack(2, s, true, o, false) AS (uri, as_subject)")
     if types.where(is_literal("uri")).isEmpty():
         roles = roles.where(names_class | ~is_literal("uri"))
 

@@ -29,11 +29,16 @@ def _partition_set() -> Column:
     return F.sort_array(F.collect_set("partition_no")).alias("partitions")
 
 
+def typed_partitions(types: DataFrame, class_index: DataFrame) -> DataFrame:
+    """(uri, partitions) for the resources of (uri, cls) rows that have an indexed class, linked or not."""
+    typed = types.join(class_index.select("cls", "partition_no").distinct(), "cls")
+    return aggregate_by(typed, ["uri"], _partition_set())
+
+
 def resource_partitions(graph: Graph, class_index: DataFrame) -> DataFrame:
     """(uri, partitions) for the linked resources that have an indexed class."""
     graph = graph.ignoring_repeats()
-    typed = graph.types().join(class_index.select("cls", "partition_no").distinct(), "cls")
-    return aggregate_by(typed, ["uri"], _partition_set()).join(graph.link_ends().distinct(), "uri", "left_semi")
+    return typed_partitions(graph.types(), class_index).join(graph.link_ends().distinct(), "uri", "left_semi")
 
 
 def link_partitions(graph: Graph, resources: DataFrame) -> DataFrame:

@@ -64,12 +64,14 @@ def instance_vertices(graph: Graph) -> DataFrame:
     return aggregate_by(union_all([graph.resources(), graph.types(), _labels(graph)]), ["uri"], *_sorted_sets())
 
 
-def vertex_table(graph: Graph, ids: DataFrame, labels_per_row: int = LABELS_PER_ROW) -> DataFrame:
+def vertex_table(graph: Graph, ids: DataFrame | None = None, labels_per_row: int = LABELS_PER_ROW) -> DataFrame:
     """(uri, piece, id, n_literals, types, labels): ``instance_vertices`` with ids and bounded rows.
 
     Piece 0 of a resource carries its id, classes and number of literals. A resource with more than
-    ``labels_per_row`` literals spreads them over further pieces, which different tasks build.
+    ``labels_per_row`` literals spreads them over further pieces, which different tasks build. Without a (uri, id)
+    dictionary the ids are null, which saves sorting the resources.
     """
+    ids = graph.resources().withColumn("id", F.lit(None).cast("long")) if ids is None else ids
     labels = _labels(graph)
     crowded = materialize(
         labels.groupBy("uri").agg(F.count("*").alias("n_literals")).where(F.col("n_literals") > labels_per_row)

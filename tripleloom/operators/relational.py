@@ -73,19 +73,6 @@ def look_up(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.where(F.col(name).isin([key for (key,) in few_keys]))
 
 
-def missing_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys ``table`` lacks. If they are few, the table is only scanned and not shuffled."""
-    keys = list(keys)
-    return rows.join(table.join(rows, keys, "left_semi") if will_broadcast(rows) else table, keys, "left_anti")
-
-
-def full_join(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer join. Spark always shuffles both sides for one, so few ``rows`` are joined in two halves."""
-    if will_broadcast(rows):
-        return union_all([table.join(rows, list(keys), "left"), missing_from(table, rows, keys)])
-    return table.join(rows, list(keys), "full")
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of local rows. Going through Arrow tells Spark its size and starts no Python workers."""
     struct = StructType.fromDDL(schema)

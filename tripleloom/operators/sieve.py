@@ -13,7 +13,7 @@ from tripleloom.sources.scratch import Saved, save
 
 _KEYS_PER_WORD = 4
 # The bound of the broadcast: this many rows of two integers.
-_MAX_WORDS = 2**22
+_MAX_WORDS = 2**20
 
 
 def _word_no(key: Column, n_words: int) -> Column:

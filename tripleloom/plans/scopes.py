@@ -7,6 +7,9 @@ triples follow their own class rather than their subject. So a pattern gets two
   class that its subject or object is known to have, from the query's type patterns or the node index.
 * ``type_partitions``, for type triples: the residual partition and the cheapest partition of its object if
   that is a constant, or else of each class of its subject if that is one.
+
+A variable predicate would read all of those partitions. Where the predicate index can tell which of their fragments
+matter, ``listed_fragments`` names these instead. ``scope_rows`` is the size of all that the pattern reads.
 """
 
 from collections.abc import Sequence
@@ -15,15 +18,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import constant_or_null, is_literal, is_variable
-from tripleloom.graph import Graph
+from tripleloom.graph import SPO, Graph
 from tripleloom.layout import Layout
 from tripleloom.operators import matching
 from tripleloom.operators.matching import Bindings, Pattern
 from tripleloom.operators.relational import aggregate_by, look_up, small_table
 from tripleloom.plans.footprint import by_selector, selector, with_fragment_rows
+from tripleloom.plans.pruning import LOOKUP, listed_fragments, with_lookup_terms
 from tripleloom.plans.routing import PATTERN
 from tripleloom.sources.scratch import materialize
 
+FOLDER_LIST = "array<struct<partition_no: int, pkey: string>>"
+
 _KEY = ["query_id", "pattern_no"]
 
 
@@ -56,8 +62,7 @@ def _type_homes(patterns: DataFrame, end_classes: DataFrame, layout: Layout) ->
     return homes.groupBy(_KEY).agg(F.sort_array(F.collect_set("home")).alias("type_homes"))
 
 
-def scope_patterns(patterns: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``data_partitions`` and ``type_partitions`` to distinct (query_id, pattern_no, s, p, o) rows."""
+def _with_partitions(patterns: DataFrame, layout: Layout) -> DataFrame:
     end_classes = materialize(_end_classes(patterns.select(PATTERN), layout))
     residual, nothing = F.array(F.lit(layout.residual)), F.array()
     is_type = F.col("p") == layout.type_predicate
@@ -72,20 +77,47 @@ def scope_patterns(patterns: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _with_listed_fragments(patterns: DataFrame, layout: Layout) -> DataFrame:
+    if patterns.where(is_variable("p") & ~(is_variable("s") & is_variable("o"))).isEmpty():
+        return patterns.withColumn("listed_fragments", F.lit(None).cast(FOLDER_LIST))
+    looked_up = with_lookup_terms(patterns, layout)
+    folders = F.sort_array(F.collect_list(F.struct("partition_no", "pkey"))).alias("folders")
+    listed = F.when(F.isnotnull("lookup_term"), F.coalesce("folders", F.array())).alias("listed_fragments")
+    per_lookup = aggregate_by(listed_fragments(looked_up, layout), LOOKUP, folders)
+    return looked_up.join(per_lookup, LOOKUP, "left").select(*patterns.columns, listed)
+
+
+def _fragments_by_pattern(scoped: DataFrame, layout: Layout) -> DataFrame:
+    """(query_id, pattern_no, partition_no, pkey, n_triples): the distinct fragments that each pattern reads."""
+    sizes, columns = layout.fragment_sizes(), [*_KEY, "partition_no", "pkey", "n_triples"]
+    listed = scoped.select(*_KEY, F.inline("listed_fragments")).join(sizes, ["partition_no", "pkey"])
+    wanted = (
+        scoped.where("listed_fragments IS NULL")
+        .selectExpr(*_KEY, "p", "posexplode(array(data_partitions, type_partitions)) AS (kind, partitions)")
+        .selectExpr(*_KEY, "p", "kind = 1 AS of_types", "explode(coalesce(partitions, array(NULL))) AS no")
+    )
+    selectors = wanted.withColumn("selector", selector(F.col("no"), constant_or_null(F.col("p")))).drop("p")
+    fragments = by_selector(sizes).withColumn("of_types", F.col("p") == layout.type_predicate)
+    return selectors.join(fragments, ["selector", "of_types"]).select(columns).union(listed.select(columns)).distinct()
+
+
+def scope_patterns(patterns: DataFrame, layout: Layout) -> DataFrame:
+    """Add the two lists of partitions, ``listed_fragments`` and ``scope_rows`` to distinct ``PATTERN`` rows."""
+    scoped = materialize(_with_partitions(_with_listed_fragments(patterns, layout), layout))
+    sizes = aggregate_by(_fragments_by_pattern(scoped, layout), _KEY, F.sum("n_triples").alias("scope_rows"))
+    return scoped.join(sizes, _KEY, "left").fillna(0, ["scope_rows"])
+
+
 def scoped_fragments(scoped: DataFrame, layout: Layout) -> DataFrame:
     """(query_id, partition_no, pkey, n_triples): the distinct fragments that each scoped query reads."""
-    wanted = scoped.selectExpr(
-        "query_id", "p", "stack(2, false, data_partitions, true, type_partitions) AS (of_types, partitions)"
-    ).select("query_id", "p", "of_types", F.explode(F.coalesce("partitions", F.array(F.lit(None)))).alias("no"))
-    selectors = wanted.withColumn("selector", selector(F.col("no"), constant_or_null(F.col("p")))).drop("p")
-    fragments = by_selector(layout.fragment_sizes()).withColumn("of_types", F.col("p") == layout.type_predicate)
-    read = selectors.join(fragments, ["selector", "of_types"])
-    return read.select("query_id", "partition_no", "pkey", "n_triples").distinct()
+    return _fragments_by_pattern(scoped, layout).drop("pattern_no").distinct()
 
 
 def bind_scoped(layout: Layout, pattern: Row) -> Bindings:
-    """The matches of one ``scope_patterns`` row, read from the fragments in its scope alone."""
-    if pattern.p == layout.type_predicate:
+    """The matches of a ``scope_patterns`` row, read only from the fragments in its scope and ranked by their size."""
+    if pattern.listed_fragments is not None:
+        graph = Graph(layout.scan_folders(map(tuple, pattern.listed_fragments)).select(SPO), layout.type_predicate)
+    elif pattern.p == layout.type_predicate:
         graph = layout.graph(pattern.type_partitions, pattern.p)
     elif not pattern.p.startswith("?"):
         graph = layout.graph(pattern.data_partitions, pattern.p)
@@ -94,7 +126,7 @@ def bind_scoped(layout: Layout, pattern: Row) -> Bindings:
         types = layout.graph(pattern.type_partitions, layout.type_predicate)
         rows = data.rows.where(~data.is_type).union(types.rows)
         graph = Graph(rows, layout.type_predicate, data.has_repeats or types.has_repeats)
-    return matching.bind(graph, (pattern.s, pattern.p, pattern.o))
+    return matching.bind(graph, (pattern.s, pattern.p, pattern.o), pattern.scope_rows)
 
 
 def scope_query(layout: Layout, patterns: Sequence[Pattern]) -> DataFrame:

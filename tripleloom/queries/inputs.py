@@ -7,6 +7,7 @@ from tripleloom.jobs.partitioning import Dataset
 from tripleloom.layout import Layout
 from tripleloom.operators.importance import schema_of
 from tripleloom.operators.matching import Pattern
+from tripleloom.operators.relational import union_all
 from tripleloom.session import tune
 from tripleloom.sources import files, ntriples
 from tripleloom.sources.feeds import CHANGE_SCHEMA, LINE_SCHEMA
@@ -68,14 +69,19 @@ class Inputs:
         """A new folder for what a query stores."""
         return TableFolder.in_scratch(self.spark, "output")
 
-    def as_text_files(self, name: str) -> str:
+    def line_separator(self, *names: str) -> str:
+        """A line ending with which each row of these tables of raw lines stays one line."""
+        return ntriples.unused_separator(union_all(self.table(name).select("line") for name in names))
+
+    def as_text_files(self, name: str, line_separator: str) -> str:
         """Write a table of raw lines back out as the text files it came from, and give their folder."""
         path = new_folder(self.spark, name)
-        ntriples.write_lines(self.table(name), path)
+        ntriples.write_lines(self.table(name), path, line_separator)
         return path
 
     def text_lines(self, name: str) -> DataFrame:
-        return ntriples.read_lines(self.spark, self.as_text_files(name), line_separator="\n")
+        separator = self.line_separator(name)
+        return ntriples.read_lines(self.spark, self.as_text_files(name, separator), separator)
 
     def stored_layout(self, base_folder: str | None = None) -> Layout:
         """Store the graph as ``class_layout`` lays it out, as the layout of data set ``DATASET`` for ``K``."""

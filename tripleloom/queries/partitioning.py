@@ -8,9 +8,9 @@ from tripleloom.jobs.clustering import ClassClusters, ClassMeasures
 from tripleloom.jobs.partitioning import Stage
 from tripleloom.layout import CLASS_INDEX
 from tripleloom.operators import importance, placement
+from tripleloom.operators.cleaning import Cleaning
 from tripleloom.operators.placement import PLACED
 from tripleloom.queries.inputs import DATASET, TYPE, Inputs, K
-from tripleloom.session import concurrently
 
 
 def _measures(spark: SparkSession, data_dir: str, store_graph: bool = False) -> ClassMeasures:
@@ -25,9 +25,9 @@ def _clusters(spark: SparkSession, data_dir: str, store_graph: bool = False) ->
 
 def _job_arguments(spark: SparkSession, data_dir: str) -> dict:
     inputs = Inputs(spark, data_dir)
-    instance_path, schema_path = concurrently(
-        spark, lambda: inputs.as_text_files("dump_lines"), lambda: inputs.as_text_files("schema_lines")
-    )
+    names = "dump_lines", "schema_lines"
+    separator = inputs.line_separator(*names)
+    instance_path, schema_path = (inputs.as_text_files(name, separator) for name in names)
     return {
         "name": DATASET,
         "k": K,
@@ -35,7 +35,7 @@ def _job_arguments(spark: SparkSession, data_dir: str) -> dict:
         "instance_path": instance_path,
         "schema_path": schema_path,
         "type_predicate": TYPE,
-        "line_separator": "\n",
+        "line_separator": separator,
     }
 
 
@@ -98,6 +98,12 @@ def partition_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioning.partition_dataset(spark, **_job_arguments(spark, data_dir)).layout(K).scan().select(PLACED)
 
 
+def partition_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``partition_dataset`` with ontology axioms kept out of the schema, and unwanted predicates out of the layout."""
+    arguments = _job_arguments(spark, data_dir) | {"cleaning": Cleaning(axioms=True, predicates=True)}
+    return partitioning.partition_dataset(spark, **arguments).layout(K).scan().select(PLACED)
+
+
 def resume_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job as far as the class index, start it again to finish, and count the stored fragments."""
     arguments = _job_arguments(spark, data_dir)

@@ -34,8 +34,7 @@ def symmetrize_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def vertices_to_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nested vertex table, and recover the type and literal triples from it alone."""
     inputs = Inputs(spark, data_dir)
-    graph = inputs.graph()
-    vertices = property_graph.vertex_table(graph, property_graph.resource_ids(graph))
+    vertices = property_graph.vertex_table(inputs.graph())
     return property_graph.vertices_to_triples(inputs.output().write(loading.VERTICES, vertices), TYPE)
 
 

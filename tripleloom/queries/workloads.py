@@ -1,16 +1,22 @@
 """Planning, costing and running query files and query logs."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripleloom.jobs import execution, planning
+from tripleloom.jobs import execution, lookups, planning
 from tripleloom.operators import replay, statistics
 from tripleloom.plans import footprint, routing
 from tripleloom.queries.inputs import DATASET, TYPE, Inputs, K, patterns
 from tripleloom.queries.layouts import GivenPlacement
 from tripleloom.session import concurrently
-from tripleloom.sources.scratch import materialize
-from tripleloom.sources.tables import TableFolder
+from tripleloom.sources.scratch import materialize, save
+from tripleloom.sources.tables import Table, TableFolder
+
+logger = logging.getLogger(__name__)
 
+UNCOUNTED = Table("uncounted", "query_id bigint, problem string")
 FILM_CASTS = patterns("?film a :Film", "?film :title ?title", "?film :summary ?summary", "?film :features ?actor")
 
 
@@ -47,9 +53,23 @@ def fragment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def execute_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of answers of every logged query, counted in one batch."""
+    """The number of answers of every logged query, counted in one batch.
+
+    Queries with more answers than 64 bits can count get null, and are listed with that reason and a warning.
+    """
+    inputs = Inputs(spark, data_dir)
+    counts = save(replay.count_log_answers(inputs.graph(), inputs.table("query_patterns")), failed=F.count("problem"))
+    if counts.metrics["failed"]:
+        folder = inputs.output()
+        folder.write(UNCOUNTED, counts.rows.where("problem IS NOT NULL"))
+        logger.warning("%d queries have no count; see %s", counts.metrics["failed"], folder.path(UNCOUNTED))
+    return counts.rows.drop("problem")
+
+
+def prune_variable_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the matches of each logged pattern with a variable predicate, reading what the predicate index names."""
     inputs = Inputs(spark, data_dir)
-    return replay.count_log_answers(inputs.graph(), inputs.table("query_patterns"))
+    return lookups.answer_variable_predicates(inputs.stored_layout(), inputs.table("query_patterns"))
 
 
 def translate_workload(spark: SparkSession, data_dir: str) -> DataFrame:

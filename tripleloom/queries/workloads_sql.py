@@ -97,3 +97,32 @@ SELECT dataset, k, cold, query_name, count(*) AS n_runs, count(*) - count(time_m
     avg(load_ms) FILTER (time_ms IS NOT NULL) AS mean_load_ms,
     avg(load_rows) FILTER (time_ms IS NOT NULL) AS mean_load_rows
 FROM (SELECT DISTINCT * FROM run_logs) GROUP BY ALL"""
+
+PRUNE_VARIABLE_PREDICATES = statement(
+    PLACED,
+    HOMES,
+    f"""looked_up AS (
+        SELECT DISTINCT query_id, pattern_no, s, p, o,
+            CASE WHEN s[1] <> '?' AND s IN (SELECT uri FROM types) THEN true
+                WHEN o[1] NOT IN ('?', '"') AND o IN (SELECT uri FROM types) THEN false END AS as_subject,
+            CASE as_subject WHEN true THEN s WHEN false THEN o END AS uri
+        FROM query_patterns WHERE p[1] = '?'),
+    listings AS (
+        SELECT s AS uri, true AS as_subject, partition_no, p FROM placed
+        UNION SELECT o, false, partition_no, p FROM placed),
+    planned AS (
+        SELECT l.* FROM listings l JOIN resource_homes h USING (uri)
+        QUALIFY p = '{TYPE}' OR l.partition_no = h.partition_no
+            OR bool_or(l.partition_no = h.partition_no) OVER (PARTITION BY uri, as_subject, p) IS NOT TRUE),
+    totals AS (
+        SELECT uri, as_subject, count(*) AS n, sum(n_triples) AS size
+        FROM planned JOIN fragments USING (partition_no, p) GROUP BY ALL
+        UNION ALL SELECT NULL, NULL, count(*), sum(n_triples) FROM fragments)""",
+    """SELECT query_id, pattern_no, q.uri AS lookup_term, coalesce(n, 0) AS n_fragments,
+        coalesce(size, 0)::BIGINT AS rows_read,
+        (SELECT count(*) FROM graph g
+        WHERE (q.s[1] = '?' OR g.s = q.s) AND (q.o[1] = '?' OR g.o = q.o)
+            AND (q.s <> q.p OR g.s = g.p) AND (q.s <> q.o OR g.s = g.o) AND (q.p <> q.o OR g.p = g.o)) AS result_count
+    FROM looked_up q
+    LEFT JOIN totals t ON q.uri IS NOT DISTINCT FROM t.uri AND q.as_subject IS NOT DISTINCT FROM t.as_subject""",
+)

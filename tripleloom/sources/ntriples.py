@@ -4,6 +4,8 @@ The reader is lenient in the ways that real dumps need: the final dot and the br
 optional, and anything after the third term is ignored.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,18 @@ def read_lines(spark: SparkSession, path: str, line_separator: str | None = None
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def unused_separator(lines: DataFrame) -> str:
+    """A line ending that no ``line`` holds: a line feed, or else one with a random mark before it."""
+    separator = "\n"
+    while not lines.where(F.col("line").contains(separator)).isEmpty():
+        separator = f"{uuid.uuid4().hex}\n"
+    return separator
+
+
+def write_lines(lines: DataFrame, path: str, line_separator: str = "\n") -> None:
     """Write a table of lines as text files into a new folder, kept apart by ``file_name`` if it has one."""
     by_file = [name for name in lines.columns if name == "file_name"]
-    lines.select(*by_file, "line").write.partitionBy(by_file).text(path)
+    lines.select(*by_file, "line").write.partitionBy(by_file).text(path, lineSep=line_separator)
 
 
 def write_triples(triples: DataFrame, path: str, compression: str | None = None) -> None:

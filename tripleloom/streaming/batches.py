@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripleloom.operators.relational import small_table, union_all
+from tripleloom.operators.relational import look_up, small_table, union_all
+from tripleloom.operators.sieve import Sieve
 from tripleloom.sources import files
+from tripleloom.sources.scratch import save
 from tripleloom.sources.tables import Table, TableFolder
 
 FAN_IN = 16
@@ -65,6 +67,20 @@ class BatchTable:
             self.folder.write(self._run(first, batch_id), run)
         return stored
 
+    def write_unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """``write`` the distinct rows that no earlier batch has.
+
+        Only the stored folders that the rows belong in are scanned, and hardly more than their repeats is shuffled.
+        """
+        delivered, earlier = save(rows.select(self.table.columns).distinct()), self.read(before=batch_id)
+        for name in self.table.partition_by:
+            earlier = look_up(earlier, delivered.rows.select(name))
+        with Sieve.of(delivered.rows) as candidates:
+            unseen = delivered.rows.join(candidates.narrow(earlier), self.table.columns, "left_anti")
+            stored = self.write(batch_id, unseen.hint("rebalance", *self.table.partition_by))
+        delivered.discard()
+        return stored
+
 
 def start_stream(
     stream: DataFrame, folder: TableFolder, process: Callable[[DataFrame, int], None], interval: str | None

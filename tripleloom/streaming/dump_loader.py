@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.functions.terms import predicate_key
-from tripleloom.graph import SPO
-from tripleloom.operators.relational import missing_from
 from tripleloom.session import concurrently
 from tripleloom.sources.ntriples import REJECTED, accepted_rows, parse_lines
 from tripleloom.sources.scratch import save
@@ -31,11 +29,10 @@ class DumpLoader:
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         parsed = save(parse_lines(lines).withColumn("line", F.when(F.col("status") == REJECTED, F.col("line"))))
-        delivered = accepted_rows(parsed.rows).distinct()
-        fresh = missing_from(self.triples.read(before=batch_id), delivered, SPO).withColumn("pkey", predicate_key("p"))
+        delivered = accepted_rows(parsed.rows).withColumn("pkey", predicate_key("p"))
         concurrently(
             self.folder.spark,
-            lambda: self.triples.write(batch_id, fresh.hint("rebalance", "pkey")),
+            lambda: self.triples.write_unseen(batch_id, delivered),
             lambda: self.quarantine.write(batch_id, parsed.rows.where(F.col("status") == REJECTED)),
         )
         parsed.discard()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.functions.terms import RDF_TYPE
-from tripleloom.graph import SPO, Graph
+from tripleloom.graph import Graph
 from tripleloom.operators import matching
 from tripleloom.operators.changes import ADD
 from tripleloom.operators.matching import Pattern
-from tripleloom.operators.relational import missing_from, union_all
+from tripleloom.operators.relational import union_all
 from tripleloom.sources.tables import Table, TableFolder
 from tripleloom.streaming.batches import BatchTable, start_stream
 
@@ -39,7 +39,7 @@ class StandingQuery:
 
     def process(self, added: DataFrame, batch_id: int) -> None:
         old = self.seen.read(before=batch_id)
-        new = self.seen.write(batch_id, missing_from(old, added.distinct(), SPO))
+        new = self.seen.write_unseen(batch_id, added)
 
         def bound(triples: DataFrame) -> list[matching.Bindings]:
             graph = Graph(triples, self.type_predicate, has_repeats=False)
