@@ -6,6 +6,8 @@ import pytest
 
 from tests import brute
 from tests.helpers import read_graph, read_rows, rows_of
+from tripleloom import Graph
+from tripleloom.operators import sketches
 from tripleloom.queries import profiling
 
 
@@ -32,6 +34,18 @@ def test_hubs(spark, data_dir):
         assert ends[uri] >= threshold / 2 and 0 <= estimate - ends[uri] <= threshold / 4
 
 
+def test_hubs_among_far_more_terms_than_the_sketch_tracks(spark):
+    """Of 400,000 link ends, hub n has 40 n, and nearly all others are different."""
+    links = spark.range(200_000, numPartitions=8).selectExpr(
+        "concat('<s', id, '>') AS s",
+        "'<p>' AS p",
+        "IF(id % 100 < 20 AND id DIV 100 % 50 < id % 100, string(id % 100), concat('<o', id, '>')) AS o",
+    )
+    hubs = {int(uri): estimate for uri, estimate in rows_of(sketches.approx_hubs(Graph(links)))}
+    assert set(range(10, 20)) <= hubs.keys() <= set(range(5, 20))
+    assert all(0 <= estimate - 40 * no <= 100 for no, estimate in hubs.items())
+
+
 def test_degree_quantiles(spark, data_dir):
     graph, per_class = read_graph(data_dir), defaultdict(list)
     classes = brute.classes(graph)
