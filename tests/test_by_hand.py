@@ -23,8 +23,8 @@ def rows(text: str) -> list[tuple]:
     return [tuple(map(spell, row.split())) for row in text.split(";")]
 
 
-# Partition 0 gets ann's four rows, bo's :Person and :livesIn: 6. Partition 1 gets both :livesIn, oslo's class, bo's
-# :Mayor and :knows: 5. Partition 2 gets the last two and bo's :livesIn: 3. The residual, 3, gets the last three triples.
+# Partition 0 gets ann's four rows and bo's :Person and :livesIn: 6. Partition 2 gets :knows and bo's :Mayor and
+# :livesIn: 3. Partition 1 gets those, oslo's class and ann's :livesIn: 5. The residual, 3, gets the last three triples.
 TOWN = """:ann a :Person; :ann :name "Ann"; :ann :livesIn :oslo; :ann :knows :bo; :bo a :Person; :bo a :Mayor;
     :bo :livesIn :oslo; :oslo a :City; :cy a :Person; :cy :name "Cy"; :rex a :Dog"""
 CLASS_LAYOUT = ":Person 0; :City 1; :Mayor 1; :Mayor 2"

@@ -43,7 +43,8 @@ def expected_results(data_dir: str) -> dict:
 def test_every_step_follows_its_definition(spark, request, data):
     data_dir = request.getfixturevalue(data)
     expected = expected_results(data_dir)
-    results = concurrently(spark, *(lambda query=query: rows_of(query(spark, data_dir)) for query in expected))
+    runs = (lambda query=query: rows_of(query(spark, data_dir)) for query in expected)
+    results = concurrently(spark, *runs, max_workers=len(expected))
     for result, wanted in zip(results, expected.values()):
         assert_same(result, wanted)
 

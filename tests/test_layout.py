@@ -72,7 +72,8 @@ def test_a_variable_predicate_reads_what_the_index_names(spark, folder):
     layout.ensure_lookups()
     layout.predicate_index()
     queries = [("<oslo>", "?p", "?o"), ("?s", "?p", "<oslo>"), ("?s", "?p", "<norway>"), ("?s", "?p", "<ann>")]
-    about, towards, untyped, nothing = concurrently(spark, *(lambda q=q: match_partitioned(layout, [q]) for q in queries))
+    runs = (lambda query=query: match_partitioned(layout, [query]) for query in queries)
+    about, towards, untyped, nothing = concurrently(spark, *runs)
     assert_same(about, [(TYPE, "<City>"), ("<name>", '"Oslo"'), ("<in>", "<norway>")])
     assert folders_read(about) == {("1", key_of(p)) for p in (TYPE, "<name>", "<in>")}
     assert (rows_of(towards), folders_read(towards)) == ([("<ann>", "<livesIn>")], {("1", key_of("<livesIn>"))})
@@ -135,7 +136,8 @@ def test_feeds_in_any_order_give_the_layout_of_one_feed(spark, odd_tables):
         maintenance.update_layout(layout.folder, small_table(spark, rows, SCHEMAS["triple_changes"]), name)
 
     layout, graph = Layout.open(layout.folder), brute.edited(read_graph(odd_tables), changes)
-    assert_same(layout.scan().select(PLACED), brute.place(graph, read_rows(odd_tables, "class_layout"), layout.residual))
+    expected = brute.place(graph, read_rows(odd_tables, "class_layout"), layout.residual)
+    assert_same(layout.scan().select(PLACED), expected)
     types = indexes.node_index(layout.scan(), TYPE)
     assert_same(layout.lookups.read(NODE_INDEX), types)
     assert_same(layout.lookups.read(FRAGMENT_SIZES).drop("pkey"), placement.fragment_sizes(layout.scan()))

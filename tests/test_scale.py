@@ -150,14 +150,15 @@ def test_a_small_feed_rewrites_and_shuffles_little_of_a_layout(spark, folder, st
 
     after = layout.Layout.open(folder).scan([1], "<likes>")
     assert len(before) >= 25 and len(before - set(after.inputFiles())) <= 4 and after.count() == 20_002
-    # Only the node index, which this layout did not have yet, is built from all its rows.
-    assert sorted(shuffled)[-2] < 2_000
+    # The node index, which this layout did not have yet, is built in full. Each fan that leaves is in three pieces.
+    *others, rewritten, _ = sorted(shuffled)
+    assert max(others) < 2_000 and rewritten < 4 * 3 * 900
 
 
 def test_merges_and_micro_batches_do_not_shuffle_what_is_stored(spark, folder, star, as_if_large, monkeypatch):
     store, loader = TripleStore.create(folder.subfolder("store"), star), DumpLoader(folder.subfolder("stream"))
     loader.process(star.rows.selectExpr("'old.nt' AS file_name", "concat_ws(' ', s, p, o) AS line"), 0)
-    lines = spark.range(19_900, 20_100).selectExpr("'new.nt' AS file_name", "concat('<fan', id, '> <likes> <hub>') line")
+    lines = spark.range(19_900, 20_100).selectExpr("'new.nt' file_name", "concat('<fan', id, '> <likes> <hub>') line")
     with measuring_writes(monkeypatch, spark, "shuffleRecordsWritten") as shuffled:
         store.merge_dump(lines)
         store.apply_changes(feed(spark, ("delete", ("<fan0>", "<likes>", "<hub>"))))

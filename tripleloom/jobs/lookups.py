@@ -26,10 +26,10 @@ LOOKUP_PLANS = Table(
 def _plan(patterns: DataFrame, listed: DataFrame, layout: Layout) -> DataFrame:
     totals = F.expr("struct(count(*) AS n_fragments, coalesce(sum(n_triples), 0) AS rows_read) AS totals")
     per_lookup = aggregate_by(listed, LOOKUP, totals, fragment_names().alias("fragments"))
-    reads_all = F.isnull("lookup_term")
+    reads_all, of_all = F.isnull("lookup_term"), layout.fragment_sizes().agg(totals).scalar()
     return (
         patterns.join(per_lookup, LOOKUP, "left")
-        .withColumn("totals", F.when(reads_all, layout.fragment_sizes().agg(totals).scalar()).otherwise(F.col("totals")))
+        .withColumn("totals", F.when(reads_all, of_all).otherwise(F.col("totals")))
         .withColumn("fragments", F.when(~reads_all, F.coalesce("fragments", F.array())))
         .withColumn("query_id", F.col("query_id").cast("long"))
         .select("*", "totals.*")

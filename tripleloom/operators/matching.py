@@ -71,7 +71,7 @@ def fits(pattern: Pattern, type_predicate: str) -> Column:
 
 
 def bind(graph: Graph, pattern: Pattern, n_rows: int = _UNMEASURED_ROWS) -> Bindings:
-    """The matches of one pattern among ``n_rows`` triples. Each resource it names is taken to leave the root of them."""
+    """The matches of a pattern among ``n_rows`` triples. Each resource it names is taken to leave their root."""
     s, p, o = pattern
     resources = (s,) if p in ("a", graph.type_predicate) else (s, o)
     size_rank = n_rows ** (0.5 ** sum(not term.startswith("?") for term in resources))
