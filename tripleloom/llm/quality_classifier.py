@@ -4,6 +4,9 @@ A text is covered by overlapping chunks. Learned filters slide over each chunk a
 layer describes the chunk by them. The mean and the maximum of these descriptions over all chunks give one
 probability, so both junk throughout a text and junk in one place count. The network is fitted on a bounded sample,
 and scoring needs no shuffle.
+
+A filter spans too few bytes to see a word repeat, so beside the bytes it gets one more input channel, the *echo*:
+whether the text at its place also stood shortly before.
 """
 
 import itertools
@@ -24,6 +27,8 @@ CHUNK_OVERLAP = 16
 FILTER_WIDTH = 4
 N_FILTERS = 32
 N_HIDDEN = 16
+ECHO_BYTES = 8
+ECHO_REACH = 24
 
 _POSITIONS = CHUNK_BYTES - FILTER_WIDTH + 1
 _CHUNKS_AT_ONCE = 32
@@ -47,9 +52,19 @@ def chunks_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), CHUNK_BYTES)[starts], counts
 
 
+def _inputs(chunks: np.ndarray) -> list[np.ndarray]:
+    """What the filters see, by position and chunk: each byte of their window, and then the echo."""
+    runs = np.ascontiguousarray(sliding_window_view(chunks, ECHO_BYTES, axis=1).view(f"u{ECHO_BYTES}")[..., 0].T)
+    echoes = np.zeros((_POSITIONS, len(chunks)), bool)
+    for lag in range(1, ECHO_REACH + 1):
+        echoes[lag : len(runs)] |= runs[lag:] == runs[:-lag]
+    columns = np.ascontiguousarray(chunks.T, np.intp)
+    return [*(columns[place : place + _POSITIONS] for place in range(FILTER_WIDTH)), echoes.astype(np.intp)]
+
+
 @dataclass(frozen=True)
 class ByteNetwork:
-    """The weights. ``filters[i, b]`` is what byte b at place i of a window adds to each filter's response."""
+    """The weights. ``filters[i, b]`` is what value b of input i adds to each filter's response."""
 
     filters: np.ndarray
     hidden: np.ndarray
@@ -60,7 +75,9 @@ class ByteNetwork:
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "ByteNetwork":
         """A network that scores every text 0.5."""
-        filters = random.normal(0, 0.1, (FILTER_WIDTH, 256, N_FILTERS)).astype(np.float32)
+        filters = random.normal(0, 0.1, (FILTER_WIDTH + 1, 256, N_FILTERS)).astype(np.float32)
+        # A filter learns only where it peaks, so an echo must start out strong enough to make it peak.
+        filters[-1] *= FILTER_WIDTH
         hidden = random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN))
         return cls(filters, hidden - hidden.mean(axis=0), np.zeros(N_HIDDEN), np.zeros(2 * N_HIDDEN), np.zeros(1))
 
@@ -71,10 +88,10 @@ class ByteNetwork:
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """The convolution, by position, chunk and filter, for as many chunks at a time as the CPU's cache holds."""
         for low in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            columns = np.ascontiguousarray(chunks[low : low + _CHUNKS_AT_ONCE].T, np.intp)
-            responses = self.filters[0].take(columns[:_POSITIONS], axis=0)
-            for place in range(1, FILTER_WIDTH):
-                responses += self.filters[place].take(columns[place : place + _POSITIONS], axis=0)
+            first, *others = _inputs(chunks[low : low + _CHUNKS_AT_ONCE])
+            responses = self.filters[0].take(first, axis=0)
+            for table, values in zip(self.filters[1:], others):
+                responses += table.take(values, axis=0)
             yield responses
 
     def _combine(self, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,10 +105,14 @@ class ByteNetwork:
         chunks, counts = chunks_of(texts)
         return self._combine(np.vstack([part.max(axis=0) for part in self._responses(chunks)]), counts)[-1]
 
-    def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the texts' mean log loss for each of ``weights``."""
+    def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, noise: np.ndarray) -> list:
+        """The gradient of the texts' mean log loss for each of ``weights``.
+
+        ``noise`` shifts the pooled responses, by text and filter, which keeps a few examples from being memorized.
+        """
         responses = np.concatenate(list(self._responses(chunks)), axis=1)
         pooled, peaks = responses.max(axis=0), responses.argmax(axis=0)
+        pooled = pooled + noise.repeat(counts, axis=0) * pooled.std(axis=0)
         states, summaries, probabilities = self._combine(pooled, counts)
 
         errors, owners = (probabilities - labels) / len(labels), np.repeat(np.arange(len(counts)), counts)
@@ -102,8 +123,8 @@ class ByteNetwork:
 
         # Through max-pooling, a filter learns only from the window where it peaked.
         at_filters, at_pooled = np.zeros(self.filters.shape), at_hidden @ self.hidden.T
-        for place, table in enumerate(at_filters):
-            np.add.at(table, (np.take_along_axis(chunks, peaks + place, axis=1), np.arange(N_FILTERS)), at_pooled)
+        for table, values in zip(at_filters, _inputs(chunks)):
+            np.add.at(table, (np.take_along_axis(values.T, peaks, axis=1), np.arange(N_FILTERS)), at_pooled)
         return [at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), errors @ summaries, errors.sum(keepdims=True)]
 
 
@@ -118,7 +139,7 @@ def _train(texts: Sequence[bytes], labels: np.ndarray, n_steps: int, seed: int)
         counts = np.minimum([len(chunks[no]) for no in chosen], _CHUNKS_PER_TEXT_AND_STEP)
         drawn = np.vstack([random.choice(chunks[no], count, replace=False) for no, count in zip(chosen, counts)])
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / (n_steps + 1)))
-        gradients = network.gradients(drawn, counts, labels[chosen])
+        gradients = network.gradients(drawn, counts, labels[chosen], random.normal(size=(len(chosen), N_FILTERS)))
         for weight, gradient, mean, square in zip(network.weights, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
