@@ -142,16 +142,18 @@ def fit_languages(
     """Learn one context tree per language from (doc_id, text, lang) rows.
 
     A language with more documents than ``docs_per_language`` is sampled down to about that many, by a hash of the
-    id. The model keeps the ``max_grams`` most frequent grams, which bounds what the tasks are sent. Rows with a
-    null language or a null or empty text teach nothing, and a repeated row counts as often as it occurs.
+    id. The model keeps the ``max_grams`` grams with the largest share of their language, which bounds what the tasks
+    are sent. Rows with a null language or a null or empty text teach nothing, and a repeated row counts as often as
+    it occurs.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 0 and {_MAX_ORDER}")
     labelled = docs.select("doc_id", F.col("lang").cast("string"), text_bytes()).where("lang IS NOT NULL")
     sizes = materialize(labelled.groupBy("lang").count())
     sample = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), "count") < docs_per_language)
-    counts = _count_grams(sample.select("lang", "text"), order)
-    kept = counts.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
+    counts = materialize(_count_grams(sample.select("lang", "text"), order))
+    shares = counts.join(materialize(counts.groupBy("lang").agg(F.sum("n").alias("total"))), "lang")
+    kept = shares.orderBy(F.expr("-n / total"), "lang", "gram").limit(max_grams).drop("total").toArrow()
 
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):

@@ -95,7 +95,7 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "shards"),
         Vocabulary.load(END_ID),
         ORDER_KEY,
-        block=training_order.storage_order(),
+        block=training_order.storage_order(docs),
     )
     return training_order.read_sequences(spark, order).selectExpr(
         "slot", "shard_no", "byte_offset", "sequence_no", "n_tokens", "crc32(ids) AS ids_crc32"

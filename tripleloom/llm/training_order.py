@@ -37,6 +37,7 @@ _MANIFEST = "order.json"
 _DOCUMENTS = "documents"
 _FEISTEL_ROUNDS = 8
 _SEQUENCES_PER_READ = 1024
+_BROADCAST_BLOCKS = 1_000_000
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -107,9 +108,10 @@ class TrainingOrder:
             slot += n_rows
 
 
-def storage_order() -> Column:
+def storage_order(docs: DataFrame) -> Column:
     """Blocks of a table read from files, that keep its stored order however the files are split among tasks."""
-    return F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+    split = docs.metadataColumn("_metadata")
+    return F.format_string("%s %020d", split["file_path"], split["file_block_start"])
 
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int) -> DataFrame:
@@ -202,7 +204,8 @@ def write_training_order(
     # There are as many blocks as input splits, which Spark itself lists in one place.
     sizes = dict(sorted(tokens.rows.groupBy("block").sum("n_tokens").collect()))
     starts = zip(sizes, itertools.accumulate(sizes.values(), initial=0))
-    placed = tokens.rows.join(F.broadcast(small_table(spark, starts, "block string, block_start bigint")), "block")
+    blocks = small_table(spark, starts, "block string, block_start bigint")
+    placed = tokens.rows.join(F.broadcast(blocks) if len(sizes) <= _BROADCAST_BLOCKS else blocks, "block")
     placed = placed.selectExpr("doc_id", "block_start + start AS start", "n_tokens", "ids")
 
     order = TrainingOrder(uri, key, sum(sizes.values()), sequence_length, sequences_per_shard, id_bytes, pad_id)
