@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -58,3 +59,28 @@ def tables(request) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> TableFolder:
     return TableFolder(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Start the queries of all selected tests of a module up front, as they mostly wait for Spark to schedule them."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    own = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = dict.fromkeys((item.callspec.params["query"], item.callspec.params["data"]) for item in own)
+    pool = ThreadPoolExecutor(7)
+    yield {(query, data): pool.submit(run, query, request.getfixturevalue(data)) for query, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, query, data):
+    """The rows of the test's ``query`` on the tables that its ``data`` names; see ``helpers.running``."""
+    return started[query, data].result()
+
+
+@pytest.fixture
+def data_dir(request, data) -> str:
+    return request.getfixturevalue(data)

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import brute
@@ -15,6 +16,11 @@ from tripleloom.operators.relational import small_table
 from tripleloom.queries.inputs import SCHEMAS, TYPE
 
 
+def running(query, *tables: str):
+    """Run a test for each named set of tables, with their ``data_dir`` and a ready-made query's ``result`` on them."""
+    return pytest.mark.parametrize(("query", "data"), [(query, f"{name}_tables") for name in tables], ids=tables)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute
-from tests.helpers import assert_same, file_times, read_graph, read_rows
+from tests.helpers import assert_same, file_times, read_graph, read_rows, running
 from tests.made_up import START, write_tables
 from tripleloom.jobs import loading
 from tripleloom.jobs.maintenance import update_dataset
@@ -70,15 +70,15 @@ def arguments(tmp_path):
     }
 
 
-@pytest.mark.parametrize("data", ["sample_tables", "odd_tables", "empty_tables"])
-def test_partition_dataset(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same(partitioning.partition_dataset(spark, data_dir), layout_of_tables(data_dir))
+@running(partitioning.partition_dataset, "sample", "odd", "empty")
+def test_partition_dataset(result, data_dir):
+    assert_same(result, layout_of_tables(data_dir))
 
 
-def test_partition_clean_dataset(spark, sample_tables):
-    lines = ([row[-1] for row in read_rows(sample_tables, name)] for name in ("dump_lines", "schema_lines"))
-    assert_same(partitioning.partition_clean_dataset(spark, sample_tables), expected_clean_layout(*lines, K))
+@running(partitioning.partition_clean_dataset, "sample")
+def test_partition_clean_dataset(result, data_dir):
+    lines = ([row[-1] for row in read_rows(data_dir, name)] for name in ("dump_lines", "schema_lines"))
+    assert_same(result, expected_clean_layout(*lines, K))
 
 
 def test_cleaning_reuses_only_the_stages_that_fit_and_holds_for_feeds(spark, arguments):
@@ -101,37 +101,31 @@ def test_cleaning_reuses_only_the_stages_that_fit_and_holds_for_feeds(spark, arg
         assert_same(dataset.layout(2).scan().select(PLACED), expected_clean_layout(*lines, 2, edits[:no]))
 
 
-def test_maintain_dataset(spark, sample_tables):
-    graph, schema = read_graph(sample_tables), brute.complete(read_rows(sample_tables, "schema_edges"))
-    edited = brute.edited(graph, read_rows(sample_tables, "triple_changes"))
-    indexes = {4: brute.Clustering(graph, schema, 4).index, 8: brute.Clustering(edited, schema, 8).index}
-    expected = [(k, *row) for k, index in indexes.items() for row in brute.place(edited, index, k)]
-    assert_same(updates.maintain_dataset(spark, sample_tables), expected)
-
-
 def test_a_line_feed_inside_a_row_does_not_split_it(spark, tmp_path):
     lines = [(1, "a.nt", '<a> <says> "two\nlines" .'), (2, "a.nt", "# a comment\n<b> <p> <c> .")]
     loaded = ingest.load_triples(spark, write_tables(tmp_path, {"dump_lines": lines}))
     assert_same(loaded.select("s", "o"), [("<a>", '"two\nlines"')])
 
 
-def test_resume_partitioning(spark, odd_tables):
+@running(partitioning.resume_partitioning, "odd")
+def test_resume_partitioning(result, data_dir):
     subjects = defaultdict(list)
-    for s, p, _, no in layout_of_tables(odd_tables):
+    for s, p, _, no in layout_of_tables(data_dir):
         subjects[no, p].append(s)
     expected = [(*fragment, len(found), len(set(found))) for fragment, found in subjects.items()]
-    assert_same(partitioning.resume_partitioning(spark, odd_tables), expected)
+    assert_same(result, expected)
 
 
-def test_repartition_dataset(spark, odd_tables):
-    graph, schema, expected = read_graph(odd_tables), brute.complete(read_rows(odd_tables, "schema_edges")), []
+@running(partitioning.repartition_dataset, "odd")
+def test_repartition_dataset(result, data_dir):
+    graph, schema, expected = read_graph(data_dir), brute.complete(read_rows(data_dir, "schema_edges")), []
     for k in (4, 8):
         model = brute.Clustering(graph, schema, k)
         numbers = [no for *_, no in brute.place(graph, model.index, k)]
         for no, centroid in [*enumerate(model.centroids), (k, None)]:
             n_classes = sum(held_in == no for _, held_in in model.index)
             expected.append((k, no, centroid, n_classes, numbers.count(no), len(numbers) / len(graph)))
-    assert_same(partitioning.repartition_dataset(spark, odd_tables), expected)
+    assert_same(result, expected)
 
 
 def test_a_stopped_run_is_finished_from_what_it_stored(spark, arguments):
@@ -177,3 +171,12 @@ def test_a_name_cannot_be_reused_for_other_input(spark, arguments):
     partition_dataset(spark, **arguments, until=Stage.STATEMENTS)
     with pytest.raises(ValueError, match="choose another name"):
         partition_dataset(spark, **arguments | {"instance_path": arguments["schema_path"]})
+
+
+@running(updates.maintain_dataset, "sample")
+def test_maintain_dataset(result, data_dir):
+    graph, schema = read_graph(data_dir), brute.complete(read_rows(data_dir, "schema_edges"))
+    edited = brute.edited(graph, read_rows(data_dir, "triple_changes"))
+    indexes = {4: brute.Clustering(graph, schema, 4).index, 8: brute.Clustering(edited, schema, 8).index}
+    expected = [(k, *row) for k, index in indexes.items() for row in brute.place(edited, index, k)]
+    assert_same(result, expected)

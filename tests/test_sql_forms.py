@@ -2,7 +2,6 @@
 
 import importlib
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -18,7 +17,7 @@ def _queries_with_sql() -> dict:
         if module.name.endswith("_sql") and not module.name.endswith("inputs_sql"):
             forms, code = map(importlib.import_module, (module.name, module.name.removesuffix("_sql")))
             found |= {
-                name: (query, getattr(forms, name.upper()))
+                query: getattr(forms, name.upper())
                 for name, query in vars(code).items()
                 if callable(query) and query.__module__ == code.__name__ and hasattr(forms, name.upper())
             }
@@ -28,27 +27,13 @@ def _queries_with_sql() -> dict:
 CASES = _queries_with_sql()
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """Start all selected cases up front: they are many and small, and mostly wait for Spark to schedule them."""
-
-    def run(name, data_dir):
-        return CASES[name][0](spark, data_dir).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
-    pool = ThreadPoolExecutor(6)
-    yield {(c["name"], c["data"]): pool.submit(run, c["name"], request.getfixturevalue(c["data"])) for c in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", ["sample_tables", "odd_tables", "empty_tables"])
-@pytest.mark.parametrize("name", CASES)
-def test_query_matches_sql(request, results, name, data):
+@pytest.mark.parametrize("query", CASES)
+def test_query_matches_sql(query, data, data_dir, result):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(f"{request.getfixturevalue(data)}/{table}.parquet").create_view(table)
-        expected = connection.sql(CASES[name][1]).to_arrow_table()
-    actual = results[name, data].result()
-    assert actual.column_names == expected.column_names
-    assert_same(actual, expected)
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(CASES[query]).to_arrow_table()
+    assert result.column_names == expected.column_names
+    assert_same(result, expected)
     assert expected.num_rows > 0 or data != "odd_tables"

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute
-from tests.helpers import assert_same, read_graph, read_rows
+from tests.helpers import assert_same, read_graph, read_rows, running
 from tests.made_up import START, write_tables
 from tests.test_partitioning_job import INSTANCES, SCHEMA
 from tripleloom import cli
@@ -19,14 +19,14 @@ from tripleloom.queries import workloads
 from tripleloom.queries.inputs import DATASET, SCHEMAS, TYPE, K
 
 
-@pytest.mark.parametrize("data", ["sample_tables", "odd_tables", "empty_tables"])
-def test_execute_workload(spark, request, data):
-    data_dir, expected = request.getfixturevalue(data), []
+@running(workloads.execute_workload, "sample", "odd", "empty")
+def test_execute_workload(result, data_dir):
+    expected = []
     for name, text in read_rows(data_dir, "query_files"):
         query = brute.query_patterns(text)
         counts = (len(query), len(brute.solutions(read_graph(data_dir), query))) if query else (None, None)
         expected.append((name, query is not None, *counts))
-    assert_same(workloads.execute_workload(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
 def test_a_count_beyond_64_bits_is_reported_and_stops_nothing(spark, tmp_path):
