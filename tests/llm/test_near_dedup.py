@@ -68,7 +68,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark, odd_rows):
 
 
 def test_links_that_no_pivot_has_are_found_in_tiles(spark, monkeypatch):
-    """With the pivots' round limited to one stranger in every bucket, all links must come from the tiles."""
+    """With a stranger as the pivot of every bucket, all links must come from the tiles."""
 
     def behind_a_stranger(originals, similarity):
         members = bucket_members(originals, similarity).rows

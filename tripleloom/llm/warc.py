@@ -83,8 +83,8 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     later = save(later.select("page_id", "sha256", "original").distinct(), spent=[prints]).rows
 
     flagged = Sieve.of(later.select("page_id", "sha256")).flag(rows)
-    references = later.select(F.struct("page_id", "sha256").alias("key"), "original")
-    planned = union_all([flagged.where("NOT possible"), flagged.where("possible").join(references, "key", "left")])
+    revisited = later.select(F.struct("page_id", "sha256").alias("key"), "original")
+    planned = union_all([flagged.where("NOT possible"), flagged.where("possible").join(revisited, "key", "left")])
     return planned.select("row.*", "original").select(
         "page_id",
         "url",
@@ -113,14 +113,14 @@ def _page_record(page: dict, date: str) -> bytes:
     http_header = _HTTP_HEADER % len(page["payload"])
     if page["refers_to"] is None:
         return format_record(fields, http_header + page["payload"])
-    reference = {
+    as_revisit = {
         "WARC-Type": REVISIT,
         "WARC-Profile": IDENTICAL_PAYLOAD,
         "WARC-Refers-To": page["refers_to"],
         "WARC-Refers-To-Target-URI": _as_uri(page["refers_to_url"]),
         "WARC-Refers-To-Date": date,
     }
-    return format_record(fields | reference, http_header)
+    return format_record(fields | as_revisit, http_header)
 
 
 def write_archives(
