@@ -3,6 +3,7 @@
 import functools
 import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ HASHES_PER_BAND = 8
 HASHES_PER_BATCH = 32
 
 _SHINGLES_AT_ONCE = 256
+_MAX_PARITY_BITS = 2**16
 _ODD_64, _ODD_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
 
@@ -73,6 +75,25 @@ class Similarity:
         return 100 * shared >= self.percent * (first_size + second_size - shared)
 
 
+def parity_bitmap(hashes: np.ndarray) -> bytes:
+    """A power of two of bits, about eight per shingle, in which each shingle flips one (Sandes et al., 2020)."""
+    n_bits = min(64 << (len(hashes) // 8).bit_length(), _MAX_PARITY_BITS)
+    return np.packbits(np.bincount((hashes % n_bits).astype(np.intp), minlength=n_bits) % 2).tobytes()
+
+
+def least_differences(bitmaps: Sequence[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of ``parity_bitmap``, by their places in the list, a sure lower bound on the shingles not shared.
+
+    A shared shingle flips the same bit in both. Longer bitmaps are folded onto the length of the shortest.
+    """
+    n_words = min(map(len, bitmaps)) // 8
+    folded = np.array([np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, n_words)) for own in bitmaps])
+    differences = np.zeros(len(left), np.int64)
+    for words in np.array_split(folded, math.ceil(n_words / 32), axis=1):
+        differences += np.bitwise_count(words[left] ^ words[right]).sum(axis=1, dtype=np.int64)
+    return differences
+
+
 class Signer:
     """Makes the signature of a non-empty array of shingle hashes."""
 
@@ -109,8 +130,9 @@ class SequentialTest:
         for end, least in self.least_agreements.items():
             if not left.size:
                 break
-            batch = signatures[:, end - HASHES_PER_BATCH : end]
-            agreements += (batch[left] == batch[right]).sum(axis=1)
+            batch = np.ascontiguousarray(signatures[:, end - HASHES_PER_BATCH : end])
+            agree = batch.take(left, axis=0) == batch.take(right, axis=0)
+            agreements += sum(np.bitwise_count(agree.view(np.uint64)).T)
             stays = agreements >= least
             left, right, agreements = left[stays], right[stays], agreements[stays]
         return left, right

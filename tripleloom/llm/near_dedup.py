@@ -9,7 +9,8 @@ sets. Only the groups are wanted, so pairs that are already connected are never
    group of near copies, however large.
 3. Buckets that still hold several components are finished exactly. Members with too few shingles in any other
    component drop out, which empties the buckets that only boilerplate made. The rest are compared across
-   components in tiles of bounded size, from which only the pairs that survive pruning come out as rows.
+   components in tiles of bounded size. Near misses that the hashes cannot tell from links are ruled out there by
+   an exact bound, so hardly any pair but a link comes out as a row.
 """
 
 import hashlib
@@ -20,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.llm.minhash import HASHES_PER_BAND, SequentialTest, Signer, Similarity, words_of
+from tripleloom.llm.minhash import (
+    HASHES_PER_BAND,
+    SequentialTest,
+    Signer,
+    Similarity,
+    least_differences,
+    parity_bitmap,
+    words_of,
+)
 from tripleloom.llm.texts import text_bytes, text_slices, with_columns
 from tripleloom.operators.components import component_labels
 from tripleloom.operators.relational import aggregate_by
@@ -60,8 +69,8 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> Saved:
     )
     pivots = save(bands.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1"))
     # Most buckets have one member. Their rows need not be shuffled a second time.
-    shared = Sieve.of(pivots.rows.select("bucket")).narrow(bands)
-    return save(shared.join(pivots.rows.drop("n"), "bucket").where("id != pivot"), spent=[pivots])
+    with Sieve.of(pivots.rows.select("bucket")) as shared:
+        return save(shared.narrow(bands).join(pivots.rows.drop("n"), "bucket").where("id != pivot"), spent=[pivots])
 
 
 def _pivot_survivors(members: DataFrame, originals: DataFrame, test: SequentialTest) -> DataFrame:
@@ -91,7 +100,8 @@ def _verify(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
     pairs = save(candidates)
     if not pairs.count:
         return pairs
-    wanted = save(Sieve.of(pairs.rows.selectExpr("stack(2, a, b) AS id")).pick(texts))
+    with Sieve.of(pairs.rows.selectExpr("stack(2, a, b) AS id")) as paired:
+        wanted = save(paired.pick(texts))
     both = pairs.rows.join(wanted.rows.toDF("b", "of_b"), "b").join(wanted.rows.toDF("a", "of_a"), "a")
     return save(both.mapInArrow(verify, _PAIRS), spent=[pairs, wanted])
 
@@ -109,7 +119,7 @@ def _spanning(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _linkable(unsettled: DataFrame, originals: DataFrame, texts: DataFrame, similarity: Similarity) -> Saved:
-    """(id, size, signature, reach) of the documents that have enough shingles in other components to link to one.
+    """(id, size, reach, signature, parity) of the documents with enough shingles in other components for a link.
 
     ``reach`` counts those shingles, and so bounds what the document can share with any single one there.
     """
@@ -117,16 +127,18 @@ def _linkable(unsettled: DataFrame, originals: DataFrame, texts: DataFrame, simi
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own_texts in text_slices(batches):
             hashes = [similarity.shingle_hashes(words_of(text)) for text in own_texts]
-            owners = np.repeat(np.arange(len(hashes)), [len(own) for own in hashes])
-            yield with_columns(rows.take(owners), shingle=np.concatenate(hashes).view(np.int64))
+            listed = pa.array([own.view(np.int64) for own in hashes], pa.list_(pa.int64()))
+            yield with_columns(rows, shingles=listed, parity=[parity_bitmap(own) for own in hashes])
 
     documents = save(unsettled.select("id", "component").distinct())
-    own = Sieve.of(documents.rows.select("id")).narrow(texts)
-    listed = own.join(documents.rows, "id").mapInArrow(list_shingles, "id bigint, component bigint, shingle bigint")
-    shingles = save(listed, spent=[documents])
-    reaches = _spanning(shingles.rows, "shingle").groupBy("id").agg(F.count("*").alias("reach"))
+    with Sieve.of(documents.rows.select("id")) as wanted:
+        fetched = wanted.narrow(texts).join(documents.rows, "id")
+        schema = "id bigint, component bigint, shingles array<bigint>, parity binary"
+        sets = save(fetched.mapInArrow(list_shingles, schema), spent=[documents])
+    shingles = sets.rows.select("id", "component", F.explode("shingles").alias("shingle"))
+    reaches = _spanning(shingles, "shingle").groupBy("id").agg(F.count("*").alias("reach"))
     linkable = originals.join(reaches, "id").where(100 * F.col("reach") >= similarity.percent * F.col("size"))
-    return save(linkable.select("id", "size", "signature", "reach"), spent=[shingles])
+    return save(linkable.join(sets.rows, "id").select("id", "size", "reach", "signature", "parity"), spent=[sets])
 
 
 def _tiles(members: DataFrame, linkable: DataFrame, tile_size: int) -> DataFrame:
@@ -158,7 +170,7 @@ def _tiles(members: DataFrame, linkable: DataFrame, tile_size: int) -> DataFrame
         .selectExpr(
             "bucket",
             "band",
-            f"struct(id, component, {block} AS block, size, reach, signature) AS member",
+            f"struct(id, component, {block} AS block, size, reach, signature, parity) AS member",
             "explode(sequence(0, IF(component = main, n_other, n_other + n_main) - 1)) AS partner",
         )
         .selectExpr("*", "least(member.block, partner) AS x", "greatest(member.block, partner) AS y")
@@ -169,7 +181,7 @@ def _tiles(members: DataFrame, linkable: DataFrame, tile_size: int) -> DataFrame
 
 def _tile_survivors(tiles: DataFrame, similarity: Similarity, test: SequentialTest) -> DataFrame:
     def prune_tile(members: pa.StructArray, band: int, x: int, y: int) -> np.ndarray:
-        *numbers, signatures = members.flatten()
+        *numbers, signatures, bitmaps = members.flatten()
         ids, components, blocks, sizes, reaches = (column.to_numpy() for column in numbers)
         left, right = np.flatnonzero(blocks == x)[:, None], np.flatnonzero(blocks == y)
         apart = components[left] < components[right] if x == y else components[left] != components[right]
@@ -180,7 +192,12 @@ def _tile_survivors(tiles: DataFrame, similarity: Similarity, test: SequentialTe
         # A pair meets in every band that it shares, and comes out only in the first.
         earlier = signatures.view(np.uint64)[:, :band]
         is_first = ~(earlier[left] == earlier[right]).any(axis=1)
-        return np.stack([ids[left[is_first]], ids[right[is_first]]])
+        left, right = left[is_first], right[is_first]
+        pairs = np.stack([ids[left], ids[right]])
+        if not left.size:
+            return pairs
+        most_shared = (sizes[left] + sizes[right] - least_differences(bitmaps.to_pylist(), left, right)) // 2
+        return pairs[:, similarity.is_reached(most_shared, sizes[left], sizes[right])]
 
     def prune_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
