@@ -101,12 +101,12 @@ FROM (SELECT DISTINCT * FROM run_logs) GROUP BY ALL"""
 PRUNE_VARIABLE_PREDICATES = statement(
     PLACED,
     HOMES,
-    f"""looked_up AS (
+    f"""positioned AS (
         SELECT DISTINCT query_id, pattern_no, s, p, o,
             CASE WHEN s[1] <> '?' AND s IN (SELECT uri FROM types) THEN true
-                WHEN o[1] NOT IN ('?', '"') AND o IN (SELECT uri FROM types) THEN false END AS as_subject,
-            CASE as_subject WHEN true THEN s WHEN false THEN o END AS uri
+                WHEN o[1] NOT IN ('?', '"') AND o IN (SELECT uri FROM types) THEN false END AS as_subject
         FROM query_patterns WHERE p[1] = '?'),
+    looked_up AS (SELECT *, CASE as_subject WHEN true THEN s WHEN false THEN o END AS uri FROM positioned),
     listings AS (
         SELECT s AS uri, true AS as_subject, partition_no, p FROM placed
         UNION SELECT o, false, partition_no, p FROM placed),
