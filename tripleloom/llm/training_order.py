@@ -235,7 +235,8 @@ def read_sequences(spark: SparkSession, order: TrainingOrder, first_slot: int =
         for shard_no in (no for batch in batches for no in batch["id"].to_pylist()):
             slot = max(first_slot, shard_no * per_shard)
             for matrix in order.read(slot, (shard_no + 1) * per_shard):
-                slots = np.arange(slot, slot := slot + len(matrix))
+                slots = slot + np.arange(len(matrix))
+                slot += len(matrix)
                 numbers = permute(slots, order.n_sequences, order.key, inverse=True)
                 yield pa.record_batch({"slot": slots, "sequence_no": numbers, "ids": [row.tobytes() for row in matrix]})
 
