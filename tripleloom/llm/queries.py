@@ -90,12 +90,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """(slot, shard_no, byte_offset, sequence_no, n_tokens, ids_crc32) per sequence, read back from its shard."""
+    docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "shards")
     order = training_order.write_training_order(
-        read_table(spark, data_dir, "documents"),
-        new_folder(spark, "shards"),
-        Vocabulary.load(END_ID),
-        ORDER_KEY,
-        block=training_order.storage_order(docs),
+        docs, folder, Vocabulary.load(END_ID), ORDER_KEY, block=training_order.storage_order(docs)
     )
     return training_order.read_sequences(spark, order).selectExpr(
         "slot", "shard_no", "byte_offset", "sequence_no", "n_tokens", "crc32(ids) AS ids_crc32"
