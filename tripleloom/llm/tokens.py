@@ -1,5 +1,6 @@
 """Turning documents into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
 import re
@@ -35,34 +36,38 @@ _WORD_SPLITTER = {
 }
 
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 character as the characters from 256 on.
-_INVISIBLE_BYTES = {byte: 256 + no for no, byte in enumerate([*range(33), *range(127, 161), 173])}
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
-# Latin-1 letters and then closing punctuation: all that the steps above do to these is lower them and cut between.
-_PLAIN_WORD = re.compile(r'([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?)"]*)')
+# For visible ASCII and the cased letters of Latin-1, the steps above come down to lowering a word and cutting it so.
+_PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PLAIN_PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 _CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 48
 
 
 class _WordCache(dict):
-    """The packed ids of each word, for tokenizers whose tokens never reach across white space."""
+    """The packed ids of each word, given with A to Z lowered, for tokenizers that work word by word."""
 
     def __init__(self, tokenizer: Tokenizer, typecode: str):
         self._tokenizer, self._merge, self._typecode = tokenizer, tokenizer.model.tokenize, typecode
 
-    def _encode(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return array(self._typecode, self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if (letters := plain[1].lower()) != word:
-            return self[letters.encode()] + self[plain[2].encode()]
-        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_INVISIBLE_BYTES)
+    def _encode(self, word: bytes) -> bytes:
+        """The tokenizer's own steps cost ten times as much as its merges, so plain words go straight to those."""
+        if not word.isalpha():
+            text = word.decode(errors="replace")
+            if not _PLAIN_WORD.fullmatch(text):
+                return array(self._typecode, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            if (parts := _PLAIN_PART.findall(text.lower())) != [text]:
+                return b"".join([self[part.encode()] for part in parts])
+        spelled, _ = codecs.charmap_decode(word, "strict", _SPELLING)
         return array(self._typecode, [token.id for token in self._merge(spelled)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        ids = self._encode(word.decode(errors="replace"))
+        ids = self._encode(word)
         if len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
