@@ -74,6 +74,10 @@ class StreamingDeduplicator:
     folder: TableFolder
     digest: Callable[[Column], Column] = sha256
 
+    @property
+    def _verdicts(self) -> BatchTable:
+        return BatchTable(self.folder, VERDICTS)
+
     def _located(self, scan: DataFrame) -> DataFrame:
         return scan.select(
             "doc_id",
@@ -102,14 +106,18 @@ class StreamingDeduplicator:
         )
 
     def _judge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        verdicts, touched = BatchTable(self.folder, VERDICTS), self.folder.write(_TOUCHED, updates)
+        touched = self.folder.write(_TOUCHED, updates)
         new_files = {row.file for row in touched.where("key = file").select("file").collect()}
         if not new_files:
-            verdicts.write(batch_id, small_table(self.folder.spark, [], VERDICTS.schema))
+            self._verdicts.write(batch_id, small_table(self.folder.spark, [], VERDICTS.schema))
             return
 
         hits = touched.where("key != file AND n_seen > 1").withColumnRenamed("key", "digest")
-        sieve = Sieve.of(hits.select("digest"))
+        with Sieve.of(hits.select("digest")) as sieve:
+            self._compare_hits(batch_id, new_files, hits, sieve)
+
+    def _compare_hits(self, batch_id: int, new_files: set[str], hits: DataFrame, sieve: Sieve) -> None:
+        """Write a batch's verdicts. Only texts whose digest may be a hit are set aside, and only those are shuffled."""
         arrivals = save(
             sieve.flag(self._read(new_files)).selectExpr(
                 "row.doc_id", "row.digest", "row.file", "row.row_no", "IF(possible, row.text, NULL) AS text"
@@ -130,7 +138,7 @@ class StreamingDeduplicator:
             "IF(text != first_text, text, NULL) AS colliding_text",
         )
         unseen = arrivals.rows.where("text IS NULL").selectExpr("doc_id", "digest", "doc_id", "false", "text")
-        verdicts.write(batch_id, compared.union(unseen))
+        self._verdicts.write(batch_id, compared.union(unseen))
         arrivals.discard()
 
     def start(self, source: str, files_per_batch: int = 2000, interval: str | None = None) -> StreamingQuery:
@@ -160,7 +168,7 @@ class StreamingDeduplicator:
         ``first_id`` is the first document with the same bytes, and ``is_copy`` is true for all after it. If a text
         differs from the first one with its digest, ``first_id`` is null and ``colliding_text`` keeps the text.
         """
-        return BatchTable(self.folder, VERDICTS).read()
+        return self._verdicts.read()
 
     def groups(self) -> DataFrame:
         """(doc_id, keep_id, group_size, kept, digest) per document so far: of equal texts, the largest id stays.
@@ -177,10 +185,13 @@ class StreamingDeduplicator:
 
 def _as_parquet_source(docs: DataFrame) -> str:
     """Where the documents lie, if they are a whole Parquet table as it is stored; else a copy of them."""
-    spark, paths = docs.sparkSession, [unquote(uri) for uri in docs.inputFiles()]
-    if paths and {("doc_id", "bigint"), ("text", "string")} <= set(docs.dtypes):
-        for path in (posixpath.dirname(paths[0]), paths[0]):
-            if path == _without_globs(path) and docs.sameSemantics(spark.read.schema(docs.schema).parquet(path)):
+    spark, uris, plan = docs.sparkSession, docs.inputFiles(), docs._jdf.queryExecution().analyzed()
+    is_bare_scan = uris and plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if is_bare_scan and {("doc_id", "bigint"), ("text", "string")} <= set(docs.dtypes):
+        path = unquote(uris[0] if len(uris) == 1 else posixpath.dirname(uris[0]))
+        if path == _without_globs(path):
+            stored = spark.read.parquet(path)
+            if (stored.dtypes, set(stored.inputFiles())) == (docs.dtypes, set(uris)):
                 return path
     inbox = new_folder(spark, "inbox")
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).write.parquet(inbox)
