@@ -58,12 +58,12 @@ class Mixture:
     worst_miss: float
 
 
-def word_count(text: Column) -> Column:
+def word_count(text: Column | str) -> Column:
     """A count of tokens that needs no tokenizer; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def vocabulary_topic(text: Column, n_topics: int = 8) -> Column:
+def vocabulary_topic(text: Column | str, n_topics: int = 8) -> Column:
     """A stand-in for topic labels where a corpus has none: a bucket chosen by the MinHash of a text's long words.
 
     The more of their long words two texts share, the likelier they share a bucket. It is null without such words.
