@@ -29,9 +29,12 @@ CENTROID_PATHS = Table("centroid_paths", "partition_no int, cls string, dist dou
 
 @dataclass(frozen=True)
 class ClassMeasures:
+    """With a ``schema_stamp``, what depends on the schema alone is kept when the folder's own stamp changes."""
+
     folder: TableFolder
     graph: Graph
     schema: DataFrame
+    schema_stamp: str | None = None
 
     @cached_property
     def n_triples(self) -> int:
@@ -40,7 +43,8 @@ class ClassMeasures:
 
     @cached_property
     def betweenness(self) -> DataFrame:
-        return self.folder.ensure(BETWEENNESS, lambda: importance.schema_betweenness(self.schema))
+        folder = self.folder.stamped(self.schema_stamp) if self.schema_stamp else self.folder
+        return folder.ensure(BETWEENNESS, lambda: importance.schema_betweenness(self.schema))
 
     @cached_property
     def loads(self) -> DataFrame:

@@ -107,7 +107,8 @@ class Dataset:
         """The class measures of the current graph and the schema."""
         schema = loading.loaded_triples(self.schema_folder).select(SPO).toDF(*CLASS_EDGE)
         folder = self.folder.subfolder("measures").stamped(f"{cleaning.label}-{len(self.edit_log.feeds())}")
-        return ClassMeasures(folder, self.graph().where(cleaning.is_counted), cleaning.of_schema(schema))
+        graph = self.graph().where(cleaning.is_counted)
+        return ClassMeasures(folder, graph, cleaning.of_schema(schema), cleaning.label)
 
     def stage_report(self) -> dict[str, str]:
         """For each table that this run needed, whether it was ``built`` or ``reused``."""
