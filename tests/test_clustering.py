@@ -96,3 +96,12 @@ def test_claims_settle_as_if_taken_in_turn(spark, seed):
     loads = Counter({cls: rng.choice([1, 10, 30]) for cls in names[1:]})
     settled = assignment.assign_classes(ranked, small_table(spark, loads.items(), "cls string, link_load long"), 110, k)
     assert_same(settled, brute.settle(claims, loads, 110, k)[0].items())
+
+
+def test_heavy_classes_wait_through_many_sweeps(spark):
+    names, k = ["light", "small", "heavy", "heavier", "heaviest"], 2
+    claims = [(no, cls, rank, [f"centroid{no}", cls]) for no in range(k) for rank, cls in enumerate(names, 1)]
+    ranked = small_table(spark, claims, "partition_no int, cls string, dep_rank int, path array<string>")
+    loads = Counter(dict(zip(names, [2, 1, 500, 10**6, 10**10])))
+    settled = assignment.assign_classes(ranked, small_table(spark, loads.items(), "cls string, link_load long"), 8, k)
+    assert_same(settled, brute.settle(claims, loads, 8, k)[0].items())
