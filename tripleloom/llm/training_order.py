@@ -16,7 +16,7 @@ import itertools
 import math
 import posixpath
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -93,6 +93,13 @@ class TrainingOrder:
     def stride(self) -> int:
         return self.sequence_length * self.id_bytes
 
+    def shard_tokens(self, shard_no: int) -> int:
+        """How many tokens a shard holds, apart from the padding of the stream's last sequence."""
+        first_slot = shard_no * self.sequences_per_shard
+        slots = np.arange(first_slot, min(first_slot + self.sequences_per_shard, self.n_sequences))
+        starts = permute(slots, self.n_sequences, self.key, inverse=True) * self.sequence_length
+        return int(np.minimum(self.n_tokens - starts, self.sequence_length).sum())
+
     def shard_uri(self, shard_no: int) -> str:
         return posixpath.join(self.uri, f"shard-{shard_no:06d}.bin")
 
@@ -153,21 +160,32 @@ def _cut(documents: DataFrame, order: TrainingOrder) -> DataFrame:
     return documents.select("start", "ids").mapInArrow(cut, "slot bigint, offset bigint, packed binary")
 
 
+def write_shard(order: TrainingOrder, shard_no: int, parts: Iterable[tuple[int, bytes]]) -> int:
+    """Write one shard from its (slot, ids) parts in order, and give its number of tokens.
+
+    To a task whose executor has died, its input may just seem to end. So the tokens are counted before the file
+    appears, and a shard that was cut short never takes the place of the one that another attempt finished.
+    """
+    padding, n_tokens = order.pad_id.to_bytes(order.id_bytes, "little") * order.sequence_length, 0
+    with create_file(order.shard_uri(shard_no)) as shard:
+        for _, in_slot in itertools.groupby(parts, lambda part: part[0]):
+            sequence = b"".join(ids for _, ids in in_slot)
+            shard.write(sequence + padding[len(sequence) :])
+            n_tokens += len(sequence) // order.id_bytes
+        if n_tokens != (expected := order.shard_tokens(shard_no)):
+            raise RuntimeError(f"shard {shard_no} got {n_tokens} tokens instead of {expected}")
+    return n_tokens
+
+
 def _write_shards(parts: DataFrame, order: TrainingOrder) -> None:
     """One task per shard. Its bytes depend only on its range of slots, so a repeated task writes the same file."""
-    padding = order.pad_id.to_bytes(order.id_bytes, "little") * order.sequence_length
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
         rows = (row for batch in batches for row in zip(batch["slot"].to_pylist(), batch["packed"].to_pylist()))
         for shard_no, in_shard in itertools.groupby(rows, lambda row: row[0] // order.sequences_per_shard):
-            n_bytes = 0
-            with create_file(order.shard_uri(shard_no)) as shard:
-                for _, in_slot in itertools.groupby(in_shard, lambda row: row[0]):
-                    ids = b"".join(decompress(packed) for _, packed in in_slot)
-                    shard.write(ids + padding[len(ids) :])
-                    n_bytes += len(ids)
-            yield pa.record_batch({"n_tokens": [n_bytes // order.id_bytes]})
+            unpacked = ((slot, decompress(packed)) for slot, packed in in_shard)
+            yield pa.record_batch({"n_tokens": [write_shard(order, shard_no, unpacked)]})
 
     shard_no = F.expr(f"int(slot DIV {order.sequences_per_shard})")
     ranges = parts.repartitionById(max(1, order.n_shards), shard_no).sortWithinPartitions("slot", "offset")
