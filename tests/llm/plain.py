@@ -61,7 +61,7 @@ def known_secrets(text):
         ("hex", "([0-9a-f]+)", 24),
     ]
     spans = [
-        (kind, *found.span(1))
+        (kind, *found.span())
         for kind, pattern, least in patterns
         for found in re.finditer(pattern, text or "")
         if len(found[1]) >= least
