@@ -66,3 +66,26 @@ def test_a_repeated_feed_leaves_the_stored_tables_alone(spark, folder):
     Layout.open(folder).predicate_index()
     after = file_times(Path(folder.root))
     assert all(after.get(name) == time for name, time in before.items() if not name.startswith("partition_sizes"))
+
+
+def test_large_files_lose_rows_without_being_shuffled(unbroadcast, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "_LARGE_FILE_BYTES", 4_000)
+    layout = fan_layout(unbroadcast, tmp_path)
+    layout.ensure_lookups()
+    edits = feed(unbroadcast, ("delete", ("<fan0>", "<likes>", "<hub>")))
+    with measuring_writes(monkeypatch, unbroadcast, "shuffleRecordsWritten") as shuffled:
+        maintenance.update_layout(layout.folder, edits, "one")
+    assert max(shuffled) < N_FANS / 5
+    sizes = Layout.open(layout.folder).scan().groupBy("partition_no").count()
+    assert_same(sizes, [*((no, 2 * N_FANS - 2) for no in range(3)), (3, 1)])
+
+
+def test_replicas_are_made_after_the_last_shuffle(spark, tmp_path, monkeypatch):
+    with measuring_writes(monkeypatch, spark, "shuffleRecordsWritten") as shuffled:
+        layout = fan_layout(spark, tmp_path)
+    assert max(shuffled) <= 2 * N_FANS and layout.scan().count() == 6 * N_FANS
+
+
+def test_fragments_are_stored_with_zstd(folder):
+    stored = [pq.read_metadata(path.removeprefix("file://")) for path in write_layout(folder).scan().inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
