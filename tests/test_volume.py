@@ -80,6 +80,20 @@ def test_large_files_lose_rows_without_being_shuffled(unbroadcast, tmp_path, mon
     assert_same(sizes, [*((no, 2 * N_FANS - 2) for no in range(3)), (3, 1)])
 
 
+def test_a_pattern_without_constants_does_not_send_the_graph_to_one_key(unbroadcast, monkeypatch):
+    graph, log = fans(unbroadcast), small_table(unbroadcast, [(0, 0, "?x", "?p", "?x")], LOG_SCHEMA)
+    with measuring_writes(monkeypatch, unbroadcast, "shuffleRecordsWritten") as shuffled:
+        counts = replay.count_log_answers(graph, log)
+    assert max(shuffled) < 100 and rows_of(counts) == [(0, 0, None)]
+
+
+def test_broadcast_and_shuffled_patterns_are_counted_together(spark, monkeypatch):
+    monkeypatch.setattr(replay, "_BROADCAST_TEMPLATES", 1)
+    asked = [("?x", "<likes>", "?y"), ("<fan1>", "?p", "?y"), ("<nobody>", "?p", "?y")]
+    log = small_table(spark, [(no, 0, *pattern) for no, pattern in enumerate(asked)], LOG_SCHEMA)
+    assert_same(replay.count_log_answers(fans(spark), log).drop("problem"), [(0, N_FANS), (1, 2), (2, 0)])
+
+
 def test_replicas_are_made_after_the_last_shuffle(spark, tmp_path, monkeypatch):
     with measuring_writes(monkeypatch, spark, "shuffleRecordsWritten") as shuffled:
         layout = fan_layout(spark, tmp_path)

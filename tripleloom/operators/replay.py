@@ -1,6 +1,6 @@
 """Counting the answers of a whole log of pattern queries in one batch.
 
-The queries stay in a table from start to end, and the graph is read once however many there are:
+The queries stay in a table from start to end, and the graph is read at most twice however many there are:
 
 1. Patterns that ask the same of the graph become one *template*. A template's matches are counted per
    assignment to its *shared* variables, those that another pattern of the query also has.
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tripleloom.functions.terms import constant_or_null, is_variable
 from tripleloom.graph import SPO, Graph
 from tripleloom.operators.relational import aggregate_by
+from tripleloom.operators.sieve import Sieve
 from tripleloom.sources.scratch import Saved, materialize, save
 
 TOO_MANY = "more answers than 64 bits can count"
 
+_BROADCAST_TEMPLATES = 10_000
 _NOTHING_BOUND = "CAST(array() AS array<struct<slot: int, term: string>>)"
 
 
@@ -63,21 +65,39 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.select(name).distinct().withColumn(f"{name}_id", F.monotonically_increasing_id()))
 
 
+def _candidates(graph: Graph, templates: DataFrame) -> DataFrame:
+    """Each triple with the templates whose constants have the hash of its terms at the same positions.
+
+    A triple is looked up once for each choice of constant positions, or *mask*, that the log has: eight at most.
+    The templates of a mask that has few are broadcast, as they tend to be the broad ones that most triples fit.
+    For the other masks, only lookups that may find a template are shuffled.
+    """
+    own_lookup = ", ".join(f"constants[{i}], IF(constants[{i}] IS NULL, {i}, NULL)" for i in range(3))
+    own_mask = " + ".join(f"IF(constants[{i}] IS NULL, 0, {1 << i})" for i in range(3))
+    asked = templates.selectExpr("*", f"xxhash64({own_lookup}) AS lookup", f"{own_mask} AS mask")
+    sizes = dict(asked.groupBy("mask").count().collect())
+
+    def offered(masks: list[int]) -> DataFrame:
+        lookups = [F.xxhash64(*(name if m & 1 << i else F.lit(i) for i, name in enumerate(SPO))) for m in masks]
+        return graph.rows.withColumn("lookup", F.explode(F.array(lookups).cast("array<bigint>")))
+
+    rare = [mask for mask, size in sizes.items() if size <= _BROADCAST_TEMPLATES]
+    found = offered(rare).join(F.broadcast(asked.where(F.col("mask").isin(rare))), "lookup")
+    if common := sorted(sizes.keys() - rare):
+        others = asked.where(F.col("mask").isin(common))
+        found = found.unionByName(Sieve.of(others.select("lookup")).narrow(offered(common)).join(others, "lookup"))
+    return found
+
+
 def _template_matches(graph: Graph, templates: DataFrame) -> DataFrame:
     """(template_id, terms, n): how many triples match a template with these terms at its shared positions."""
-    templates = templates.select("template_id", "template.*")
-    # Each triple is looked up once for each choice of constant positions that the log has: eight at most.
-    masks = templates.selectExpr(*(f"constants[{i}] IS NOT NULL" for i in range(3))).distinct().collect()
-    lookups = [F.xxhash64(*(name if fixed else F.lit(i) for i, (name, fixed) in enumerate(zip(SPO, m)))) for m in masks]
-    own_lookup = ", ".join(f"constants[{i}], IF(constants[{i}] IS NULL, {i}, NULL)" for i in range(3))
     # The join is on a hash to keep rows narrow, so the terms themselves are compared as well.
     fits = " AND ".join(
         f"{name} = coalesce(constants[{i}], {name}) AND {name} = array(s, p, o)[equal_to[{i}]]"
         for i, name in enumerate(SPO)
     )
     return (
-        graph.rows.withColumn("lookup", F.explode(F.array(lookups).cast("array<bigint>")))
-        .join(templates.withColumn("lookup", F.expr(f"xxhash64({own_lookup})")), "lookup")
+        _candidates(graph, templates.select("template_id", "template.*"))
         .where(fits)
         .select("template_id", "shared", *SPO)
         .distinct()

@@ -7,8 +7,8 @@ from tripleloom.jobs.partitioning import Dataset
 from tripleloom.layout import Layout
 from tripleloom.operators.importance import schema_of
 from tripleloom.operators.matching import Pattern
-from tripleloom.operators.relational import union_all
-from tripleloom.session import tune
+from tripleloom.operators.relational import estimated_bytes, union_all
+from tripleloom.session import bound_tasks, tune
 from tripleloom.sources import files, ntriples
 from tripleloom.sources.feeds import CHANGE_SCHEMA, LINE_SCHEMA
 from tripleloom.sources.scratch import new_folder
@@ -57,7 +57,9 @@ class Inputs:
         self.data_dir = str(data_dir)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(files.join(self.data_dir, f"{name}.parquet"))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(files.join(self.data_dir, f"{name}.parquet"))
+        bound_tasks(self.spark, estimated_bytes(rows))
+        return rows
 
     def graph(self) -> Graph:
         return Graph.of(self.table("triples"), TYPE)

@@ -20,15 +20,33 @@ GRAPH_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# In memory, triples take some twenty times their size in Parquet and five times their size in a shuffle.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+_STORED_BYTES_PER_PARTITION = 4 * 2**20
+
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of ``GRAPH_SETTINGS`` that the session has no value of its own for."""
-    for key, value in GRAPH_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = GRAPH_SETTINGS) -> SparkSession:
+    """Apply those of the settings that the session has no value of its own for."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def bound_tasks(spark: SparkSession, stored_bytes: int) -> None:
+    """Prepare for this many bytes of triples in Parquet, so that a larger table makes more tasks, not larger ones.
+
+    The number of partitions that a shuffle starts with is only ever raised. Adaptive execution merges spare ones.
+    """
+    tune(spark, TASK_SIZES)
+    n_partitions = stored_bytes // _STORED_BYTES_PER_PARTITION
+    if n_partitions > spark._jconf.numShufflePartitions():
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n_partitions)
+
+
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Master, memory and checkpoint folder come from ``settings`` or ``spark-submit``."""
     defaults = {
