@@ -103,3 +103,16 @@ def test_replicas_are_made_after_the_last_shuffle(spark, tmp_path, monkeypatch):
 def test_fragments_are_stored_with_zstd(folder):
     stored = [pq.read_metadata(path.removeprefix("file://")) for path in write_layout(folder).scan().inputFiles()]
     assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def shrinks_by_ordering(monkeypatch, module, build) -> bool:
+    """Whether the largest shuffle of ``build()`` is a tenth smaller than it would be with its rows in any order."""
+    ordered = largest_metric(build(), "shuffleBytesWritten")
+    monkeypatch.setattr(module, "alike_together", lambda rows, *_: rows)
+    return ordered < 0.9 * largest_metric(build(), "shuffleBytesWritten")
+
+
+def test_links_are_placed_in_an_order_that_compresses(unbroadcast, monkeypatch):
+    graph = mixed_links(unbroadcast)
+    resources = materialize(graph.rows.selectExpr("o AS uri", "array(0) AS partitions").distinct())
+    assert shrinks_by_ordering(monkeypatch, placement, lambda: placement.link_partitions(graph, resources))

@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.operators.relational import shuffle_partitions, will_broadcast
+from tripleloom.operators.relational import fits_broadcast, shuffle_partitions
 from tripleloom.sources.scratch import save
 
 # Many searches may leave the same vertex at once, so salting starts well before it would fill a partition.
@@ -53,7 +53,7 @@ class Adjacency:
 
     def follow(self, frontier: DataFrame) -> DataFrame:
         """The inner join of ``frontier`` and the edges on the key."""
-        if will_broadcast(frontier) or will_broadcast(self._edges):
+        if fits_broadcast(frontier) or fits_broadcast(self._edges):
             return frontier.join(self._edges, self._key)
         if self._partitioned is None:
             self._partition()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.graph import SPO, Graph
-from tripleloom.operators.relational import aggregate_by, union_all
+from tripleloom.operators.relational import aggregate_by, alike_together, fits_broadcast, lookup_side, union_all
 from tripleloom.sources.scratch import materialize
 
 PLACED = [*SPO, "partition_no"]
@@ -41,23 +41,23 @@ def resource_partitions(graph: Graph, class_index: DataFrame) -> DataFrame:
     return typed_partitions(graph.types(), class_index).join(graph.link_ends().distinct(), "uri", "left_semi")
 
 
+def _with_partitions(triples: DataFrame, resources: DataFrame, end: str, name: str) -> DataFrame:
+    """Add the partitions of the resource at one end of each triple, as column ``name``."""
+    triples = triples if fits_broadcast(resources) else alike_together(triples, "p")
+    return triples.join(lookup_side(resources).toDF(end, name), end, "left")
+
+
 def link_partitions(graph: Graph, resources: DataFrame) -> DataFrame:
     """(s, p, o, partitions) for every link; null if the rules place it nowhere."""
-    return (
-        graph.links()
-        .join(resources.toDF("s", "of_s"), "s", "left")
-        .join(resources.toDF("o", "of_o"), "o", "left")
-        .select(*SPO, F.coalesce(F.array_union("of_s", "of_o"), "of_s", "of_o").alias("partitions"))
-    )
+    links = _with_partitions(_with_partitions(graph.links(), resources, "s", "of_s"), resources, "o", "of_o")
+    return links.select(*SPO, F.coalesce(F.array_union("of_s", "of_o"), "of_s", "of_o").alias("partitions"))
 
 
 def type_partitions(graph: Graph, resources: DataFrame, class_index: DataFrame) -> DataFrame:
     """(s, p, o, partitions) for every type triple; null if the rules place it nowhere."""
     classes = aggregate_by(class_index, ["cls"], _partition_set())
     return (
-        graph.where(graph.is_type)
-        .triples()
-        .join(resources.toDF("s", "of_s"), "s", "left")
+        _with_partitions(graph.where(graph.is_type).triples(), resources, "s", "of_s")
         .join(classes.toDF("o", "of_class"), "o", "left")
         .select(*SPO, F.when(F.isnotnull("of_s"), F.col("of_class")).alias("partitions"))
     )
@@ -65,7 +65,7 @@ def type_partitions(graph: Graph, resources: DataFrame, class_index: DataFrame)
 
 def literal_partitions(graph: Graph, resources: DataFrame) -> DataFrame:
     """(s, p, o, partitions) for every literal triple; null if the rules place it nowhere."""
-    return graph.literals().join(resources.toDF("s", "partitions"), "s", "left").select(*SPO, "partitions")
+    return _with_partitions(graph.literals(), resources, "s", "partitions").select(*SPO, "partitions")
 
 
 def triple_partitions(graph: Graph, class_index: DataFrame, resources: DataFrame | None = None) -> DataFrame:

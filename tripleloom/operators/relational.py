@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from tripleloom.session import concurrently
 from tripleloom.sources.scratch import materialize, save
 
+# Rows on their way through the driver take about this many times their size in Parquet.
+_UNPACKED_RATIO = 8
 _KEYS_IN_FILTER = 100
 _PAIRS_PER_TILE = 1_000_000
 _VALUES_PER_BAND = 4096
@@ -58,9 +60,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's size limit for the broadcast side of a join."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within the session's limit for broadcasts, by the size of its rows, not its files."""
+    return estimated_bytes(stored) * _UNPACKED_RATIO <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def lookup_side(stored: DataFrame) -> DataFrame:
+    """A stored table with one row per key, as the side of a join that is broadcast only if it ``fits_broadcast``."""
+    return stored if fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
