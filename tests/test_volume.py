@@ -105,6 +105,14 @@ def test_fragments_are_stored_with_zstd(folder):
     assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
 
 
+def test_lookups_shuffle_only_the_rows_at_their_terms(unbroadcast, tmp_path):
+    layout = fan_layout(unbroadcast, tmp_path)
+    listed = layout.fragment_sizes().selectExpr("*", "'<fan1>' AS lookup_term", "true AS as_subject")
+    found = lookups._planned_triples(materialize(listed), layout).triples()
+    assert largest_metric(found, "shuffleRecordsWritten") < N_FANS / 5
+    assert_same(found, [("<fan1>", "<likes>", "<hub>"), ("<fan1>", TYPE, "<Fan>")])
+
+
 def shrinks_by_ordering(monkeypatch, module, build) -> bool:
     """Whether the largest shuffle of ``build()`` is a tenth smaller than it would be with its rows in any order."""
     ordered = largest_metric(build(), "shuffleBytesWritten")

@@ -7,8 +7,9 @@ from tripleloom.functions.terms import is_variable
 from tripleloom.graph import SPO, Graph
 from tripleloom.jobs.planning import fragment_names
 from tripleloom.layout import Layout
-from tripleloom.operators.relational import aggregate_by
+from tripleloom.operators.relational import aggregate_by, fits_broadcast
 from tripleloom.operators.replay import count_log_answers
+from tripleloom.operators.sieve import Sieve
 from tripleloom.plans.pruning import LOOKUP, listed_fragments, with_lookup_terms
 from tripleloom.plans.routing import PATTERN
 from tripleloom.session import concurrently
@@ -42,6 +43,8 @@ def _planned_triples(listed: DataFrame, layout: Layout) -> Graph:
     # These names are among those that Spark itself would gather to read the whole layout.
     rows = layout.scan_folders(map(tuple, listed.select("partition_no", "pkey").distinct().toLocalIterator()))
     ends = rows.selectExpr("*", "stack(2, s, true, o, false) AS (lookup_term, as_subject)")
+    if not fits_broadcast(listed):
+        ends = Sieve.of(listed.select(LOOKUP)).narrow(ends)
     return Graph(ends.join(listed, [*LOOKUP, "partition_no", "p"], "left_semi").select(SPO), layout.type_predicate)
 
 
