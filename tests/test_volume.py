@@ -124,3 +124,11 @@ def test_links_are_placed_in_an_order_that_compresses(unbroadcast, monkeypatch):
     graph = mixed_links(unbroadcast)
     resources = materialize(graph.rows.selectExpr("o AS uri", "array(0) AS partitions").distinct())
     assert shrinks_by_ordering(monkeypatch, placement, lambda: placement.link_partitions(graph, resources))
+
+
+def test_a_path_search_shuffles_the_names_of_an_edge_once(unbroadcast, monkeypatch):
+    names = "rpad('a', 500, 'a') AS src", "'<p>' AS p", "rpad(string(id), 500, 'b') AS dst", "1 AS weight"
+    edges = materialize(unbroadcast.range(2_000).selectExpr(*names))
+    with measuring_writes(monkeypatch, unbroadcast, "dataSize") as sizes:
+        found = paths.shortest_paths(edges, small_table(unbroadcast, [("0".ljust(500, "b"),)], "uri string"))
+    assert max(sizes) < 2_000 * 3 * 500 and found.count() == 1
