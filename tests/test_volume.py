@@ -132,3 +132,11 @@ def test_a_path_search_shuffles_the_names_of_an_edge_once(unbroadcast, monkeypat
     with measuring_writes(monkeypatch, unbroadcast, "dataSize") as sizes:
         found = paths.shortest_paths(edges, small_table(unbroadcast, [("0".ljust(500, "b"),)], "uri string"))
     assert max(sizes) < 2_000 * 3 * 500 and found.count() == 1
+
+
+def test_exports_are_compressed_unless_asked_otherwise(folder):
+    layout = write_layout(folder)
+    packed = sorted(Path(maintenance.export_partitions(layout)).glob("*/*.csv.gz"))
+    texts = [gzip.decompress(path.read_bytes()) for path in packed]
+    plain = sorted(Path(maintenance.export_partitions(layout, compression="none")).glob("*/*.csv"))
+    assert texts and texts == [path.read_bytes() for path in plain]

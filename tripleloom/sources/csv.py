@@ -23,10 +23,12 @@ _DIALECT = {
 }
 
 
-def _write(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str], rows_per_file: int) -> None:
+def _write(
+    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str], rows_per_file: int, compression: str = "none"
+) -> None:
     # A term may hold a line break, so a file cannot be split between readers and has to be kept small.
     options = _DIALECT | {"quoteAll": True, "maxRecordsPerFile": rows_per_file, "partitionOverwriteMode": "static"}
-    rows.write.save(path, "csv", mode, list(partition_by), **options)
+    rows.write.save(path, "csv", mode, list(partition_by), compression=compression, **options)
 
 
 def _read(spark: SparkSession, path: str, names: Sequence[str], *folder_columns: StructField) -> DataFrame:
@@ -45,7 +47,7 @@ def read_solutions(spark: SparkSession, path: str, names: Sequence[str]) -> Data
 
 
 def write_sorted_partitions(
-    placed: DataFrame, path: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE
+    placed: DataFrame, path: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE, compression: str = "none"
 ) -> None:
     """Write one folder of (s, o, p) files per partition, sorted within and across files in name order.
 
@@ -53,7 +55,7 @@ def write_sorted_partitions(
     """
     order = ["partition_no", *_SORT_ORDER]
     ranges = placed.select(order).repartitionByRange(*order).sortWithinPartitions(order)
-    _write(ranges, path, mode, ["partition_no"], rows_per_file)
+    _write(ranges, path, mode, ["partition_no"], rows_per_file, compression)
 
 
 def read_sorted_partitions(spark: SparkSession, path: str) -> DataFrame:
