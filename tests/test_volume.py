@@ -140,3 +140,9 @@ def test_exports_are_compressed_unless_asked_otherwise(folder):
     texts = [gzip.decompress(path.read_bytes()) for path in packed]
     plain = sorted(Path(maintenance.export_partitions(layout, compression="none")).glob("*/*.csv"))
     assert texts and texts == [path.read_bytes() for path in plain]
+
+
+def test_a_source_is_audited_in_an_order_that_compresses(spark, monkeypatch):
+    source = mixed_links(spark)
+    placed = materialize(source.rows.limit(1).withColumn("partition_no", F.lit(0)))
+    assert shrinks_by_ordering(monkeypatch, placement, lambda: placement.reconcile(source, placed))
