@@ -80,6 +80,10 @@ def test_large_files_lose_rows_without_being_shuffled(unbroadcast, tmp_path, mon
     assert_same(sizes, [*((no, 2 * N_FANS - 2) for no in range(3)), (3, 1)])
 
 
+def test_loaded_triples_are_stored_by_predicate_and_subject(spark, folder):
+    assert is_stored_in_order(loading.load_rows(folder, mixed_links(spark).rows))
+
+
 def test_a_pattern_without_constants_does_not_send_the_graph_to_one_key(unbroadcast, monkeypatch):
     graph, log = fans(unbroadcast), small_table(unbroadcast, [(0, 0, "?x", "?p", "?x")], LOG_SCHEMA)
     with measuring_writes(monkeypatch, unbroadcast, "shuffleRecordsWritten") as shuffled:

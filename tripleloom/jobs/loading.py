@@ -37,6 +37,8 @@ def _tally(parsed: DataFrame) -> DataFrame:
         parsed.where(F.col("status") != SKIPPED)
         .groupBy(*SPO, *kept_if_rejected, "reason", "status")
         .agg(F.count("*").alias("n_lines"))
+        # In this order the triples compress far better, in their files and in every shuffle that starts from them.
+        .sortWithinPartitions("status", "p", "s")
     )
 
 
