@@ -150,3 +150,7 @@ def test_a_source_is_audited_in_an_order_that_compresses(spark, monkeypatch):
     source = mixed_links(spark)
     placed = materialize(source.rows.limit(1).withColumn("partition_no", F.lit(0)))
     assert shrinks_by_ordering(monkeypatch, placement, lambda: placement.reconcile(source, placed))
+
+
+def test_a_stored_graph_lies_by_predicate_and_subject(spark):
+    assert is_stored_in_order(mixed_links(spark).stored().rows)

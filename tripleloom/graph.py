@@ -46,8 +46,11 @@ class Graph:
         return replace(self, has_repeats=False)
 
     def stored(self) -> "Graph":
-        """The graph deduplicated once into scratch space, for jobs that would otherwise do so many times."""
-        return replace(self, rows=materialize(self.triples()), has_repeats=False)
+        """The graph deduplicated once into scratch space, for jobs that would otherwise do so many times.
+
+        It is stored by predicate and subject, an order in which it compresses far better, also in later shuffles.
+        """
+        return replace(self, rows=materialize(self.triples().sortWithinPartitions("p", "s")), has_repeats=False)
 
     def triples(self) -> DataFrame:
         return self.rows.distinct() if self.has_repeats else self.rows
