@@ -154,3 +154,18 @@ def test_a_source_is_audited_in_an_order_that_compresses(spark, monkeypatch):
 
 def test_a_stored_graph_lies_by_predicate_and_subject(spark):
     assert is_stored_in_order(mixed_links(spark).stored().rows)
+
+
+ROW_QUERIES = [
+    ingest.classify_triples,
+]
+
+
+@pytest.mark.parametrize("query", ROW_QUERIES)
+def test_a_larger_table_is_deduplicated_by_more_tasks(spark, tmp_path, monkeypatch, query):
+    path = str(tmp_path / "triples.parquet")
+    mixed_links(spark).rows.write.parquet(path)
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", estimated_bytes(spark.read.parquet(path)) // 30)
+    own = spark.newSession()
+    assert ", 30), ENSURE_REQUIREMENTS" in final_plan(query(own, str(tmp_path)))
+    assert {key: own.conf.get(key) for key in session.TASK_SIZES} == session.TASK_SIZES
