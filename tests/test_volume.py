@@ -159,6 +159,7 @@ def test_a_stored_graph_lies_by_predicate_and_subject(spark):
 ROW_QUERIES = [
     ingest.classify_triples,
     ingest.hash_term_ids,
+    ingest.strip_brackets,
 ]
 
 
