@@ -160,6 +160,7 @@ ROW_QUERIES = [
     ingest.classify_triples,
     ingest.hash_term_ids,
     ingest.strip_brackets,
+    ingest.predicate_keys,
 ]
 
 
