@@ -130,6 +130,12 @@ def test_links_are_placed_in_an_order_that_compresses(unbroadcast, monkeypatch):
     assert shrinks_by_ordering(monkeypatch, placement, lambda: placement.link_partitions(graph, resources))
 
 
+def test_roles_are_indexed_in_an_order_that_compresses(spark, monkeypatch):
+    placed = mixed_links(spark).rows.withColumn("partition_no", F.hash("p") % 4)
+    types = materialize(placed.selectExpr("o AS uri", "'<Thing>' AS cls").distinct())
+    assert shrinks_by_ordering(monkeypatch, indexes, lambda: indexes.predicate_index(placed, types, TYPE))
+
+
 def test_a_path_search_shuffles_the_names_of_an_edge_once(unbroadcast, monkeypatch):
     names = "rpad('a', 500, 'a') AS src", "'<p>' AS p", "rpad(string(id), 500, 'b') AS dst", "1 AS weight"
     edges = materialize(unbroadcast.range(2_000).selectExpr(*names))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import is_literal
 from tripleloom.graph import Graph
-from tripleloom.operators.relational import aggregate_by
+from tripleloom.operators.relational import aggregate_by, alike_together
 from tripleloom.sources.scratch import materialize
 
 
@@ -36,7 +36,8 @@ def index_roles(roles: DataFrame, types: DataFrame, type_predicate: str) -> Data
 
     # Without repeats a hub has one row per predicate, so the join and the grouping can share a shuffle on uri.
     typed = types.select("uri").distinct().withColumn("typed", F.lit(True))
-    entries = roles.distinct().repartition("uri").join(typed, "uri", "left").where(F.col("typed") | names_class)
+    distinct = alike_together(roles.distinct(), "partition_no", "p", "as_subject")
+    entries = distinct.repartition("uri").join(typed, "uri", "left").where(F.col("typed") | names_class)
     return aggregate_by(
         entries,
         ["partition_no", "uri"],
