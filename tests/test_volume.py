@@ -144,6 +144,15 @@ def test_a_path_search_shuffles_the_names_of_an_edge_once(unbroadcast, monkeypat
     assert max(sizes) < 2_000 * 3 * 500 and found.count() == 1
 
 
+def test_degrees_are_joined_to_one_direction_of_an_edge(unbroadcast, monkeypatch):
+    arcs = materialize(unbroadcast.range(1_600).selectExpr("id div 40 AS v", "id % 40 AS w").where("v != w"))
+    network = traversal.Network(unbroadcast.range(40).selectExpr("string(id) AS uri", "id"), arcs)
+    with measuring_writes(monkeypatch, unbroadcast, "shuffleRecordsWritten") as shuffled:
+        _, joined = path_sampling._with_degrees(network)
+    assert max(shuffled) <= 40 * 39 / 2
+    assert_same(joined, [(1, v, w, 39, 39) for v, w in rows_of(arcs)])
+
+
 def test_exports_are_compressed_unless_asked_otherwise(folder):
     layout = write_layout(folder)
     packed = sorted(Path(maintenance.export_partitions(layout)).glob("*/*.csv.gz"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.adjacency import Adjacency
+from tripleloom.operators.relational import lookup_side
 from tripleloom.operators.traversal import Network
 from tripleloom.sources.scratch import materialize, read_together, save
 
@@ -36,6 +37,18 @@ def _draw(value: str, weight: str, seed: int) -> str:
     return f"min_by({value}, -ln({uniform}) / ({weight}))"
 
 
+def _with_degrees(network: Network) -> tuple[DataFrame, DataFrame]:
+    """(v, degree) and (v, w, n_parallel, v_degree, w_degree). Edges get their second direction only when read."""
+    counted = network.arcs.where("v < w").groupBy("v", "w").agg(F.count("*").alias("n_parallel"))
+    bundles = save(counted.sortWithinPartitions("v"))
+    ends = bundles.rows.selectExpr("stack(2, v, w) AS v")
+    degrees = materialize(ends.groupBy("v").agg(F.count("*").alias("degree")))
+    of_v, of_w = (lookup_side(degrees.toDF(end, f"{end}_degree")) for end in "vw")
+    edges = save(bundles.rows.join(of_v, "v").join(of_w, "w").sortWithinPartitions("v"), spent=[bundles]).rows
+    both_ways = "stack(2, v, w, v_degree, w_degree, w, v, w_degree, v_degree) AS (v, w, v_degree, w_degree)"
+    return degrees, edges.selectExpr("n_parallel", both_ways)
+
+
 def _start(degrees: DataFrame, n_vertices: int, n_pairs: int, seed: int) -> DataFrame:
     pairs = degrees.sparkSession.range(n_pairs).selectExpr(
         "id AS pair",
@@ -91,9 +104,7 @@ def approx_betweenness(
     if n_vertices < 3:
         return network.ids.select("uri", F.lit(0.0).alias("est_bc"))
 
-    bundles = materialize(network.arcs.groupBy("v", "w").agg(F.count("*").alias("n_parallel")))
-    degrees = materialize(bundles.groupBy("v").agg(F.count("*").alias("degree")))
-    arcs = materialize(bundles.join(degrees.toDF("v", "v_degree"), "v").join(degrees.toDF("w", "w_degree"), "w"))
+    degrees, arcs = _with_degrees(network)
 
     # Pairs are drawn from all vertices, while a vertex's betweenness is a share of the pairs without it.
     scale = n_vertices / (n_vertices - 2)
