@@ -171,6 +171,12 @@ def test_a_stored_graph_lies_by_predicate_and_subject(spark):
     assert is_stored_in_order(mixed_links(spark).stored().rows)
 
 
+def test_a_search_carries_parents_only_if_asked(spark):
+    with Adjacency(small_table(spark, [(0, 1), (1, 0)], "v bigint, w bigint"), "v") as arcs:
+        levels = [traversal.search_levels(arcs, spark.range(1), with_parents) for with_parents in (False, True)]
+    assert [own[1].rows.first().parent for own in levels] == [None, 0]
+
+
 ROW_QUERIES = [
     ingest.classify_triples,
     ingest.hash_term_ids,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.components import component_labels
 from tripleloom.operators.property_graph import decode
+from tripleloom.operators.relational import alike_together
 from tripleloom.operators.traversal import Network, search_levels
 from tripleloom.sources.scratch import Saved, read_together, save
 
@@ -23,9 +24,10 @@ def _accumulate(arcs: Adjacency, source_ids: DataFrame) -> list[Saved]:
     merged = [F.max("sigma").alias("sigma"), F.expr("max(sigma) * sum(share) AS delta")]
     credited = [save(deepest.rows.selectExpr("source", "v", "sigma", "0D AS delta"))]
     for level in upper:
-        shares = arcs.follow(credited[-1].rows).selectExpr("source", "w", "0D", "(1 + delta) / sigma")
+        shares = arcs.follow(credited[-1].rows).selectExpr("source", "w", "0D AS none", "(1 + delta) / sigma AS share")
         members = level.rows.selectExpr("source", "v", "sigma", "0D AS share")
-        credited.append(save(members.union(shares).groupBy("source", "v").agg(*merged).where("sigma > 0")))
+        summed = members.union(alike_together(shares, "source")).groupBy("source", "v").agg(*merged)
+        credited.append(save(summed.where("sigma > 0").sortWithinPartitions("source", "v")))
     for level in levels:
         level.discard()
     return credited

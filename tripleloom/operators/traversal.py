@@ -4,7 +4,7 @@ Each level costs one join and one aggregation and is written once. The neighbour
 level, the one before or the one after, so a step never reads the rest of what has been visited.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripleloom.graph import Graph
 from tripleloom.operators.adjacency import Adjacency
 from tripleloom.operators.property_graph import decode, encode_edges, endpoints
-from tripleloom.operators.relational import dense_ids
+from tripleloom.operators.relational import alike_together, dense_ids
 from tripleloom.sources.scratch import Saved, materialize, read_together, save
 
 
@@ -32,27 +32,33 @@ class Network:
         """From (src, dst) edges, on their ends or on the distinct ``uri`` rows given, which must cover them."""
         ids = dense_ids(endpoints(edges) if vertices is None else vertices, "uri")
         encoded = encode_edges(edges.select("src", "dst").where("src != dst"), ids)
-        return cls(ids, materialize(encoded.selectExpr("stack(2, src_id, dst_id, dst_id, src_id) AS (v, w)")))
+        arcs = encoded.selectExpr("stack(2, src_id, dst_id, dst_id, src_id) AS (v, w)")
+        return cls(ids, materialize(arcs.sortWithinPartitions("v")))
 
     @classmethod
     def of_links(cls, graph: Graph, sources: DataFrame | None = None) -> "Network":
         """From the links of a graph. Any ``uri`` in ``sources`` is a vertex even if it has no link."""
         ends = graph.ignoring_repeats().link_ends()
         vertices = ends if sources is None else ends.union(sources.select("uri"))
-        return cls.of(graph.edges(), vertices.distinct())
+        links = replace(graph, rows=alike_together(graph.ignoring_repeats().links(), "p"))
+        return cls.of(links.edges(), vertices.distinct())
 
     def ids_of(self, terms: DataFrame) -> DataFrame:
         """The dictionary of just these ``uri``, stored so that Spark sees how small it is."""
         return materialize(self.ids.join(terms, "uri", "left_semi"))
 
 
-def search_levels(arcs: Adjacency, source_ids: DataFrame) -> list[Saved]:
+def search_levels(arcs: Adjacency, source_ids: DataFrame, with_parents: bool = False) -> list[Saved]:
     """One (source, v, depth, sigma, parent) table per depth from 0 on, the last of them empty.
 
     ``sigma`` counts the shortest paths to v, as a double since it grows exponentially. ``parent`` is the
-    smallest neighbour of v one level up.
+    smallest neighbour of v one level up, and null unless asked for.
     """
-    start = source_ids.selectExpr("id AS source", "id AS v", "0 AS depth", "1D AS sigma", "id AS parent")
+
+    def parent(name: str) -> str:
+        return f"{name if with_parents else 'CAST(NULL AS bigint)'} AS parent"
+
+    start = source_ids.selectExpr("id AS source", "id AS v", "0 AS depth", "1D AS sigma", parent("id"))
     merged = [
         F.max("depth").alias("depth"),
         F.sum("sigma").alias("sigma"),
@@ -61,16 +67,17 @@ def search_levels(arcs: Adjacency, source_ids: DataFrame) -> list[Saved]:
     ]
     levels = [save(start)]
     while levels[-1].count:
-        arrivals = arcs.follow(levels[-1].rows).selectExpr("source", "w", "depth + 1", "sigma", "v", "false")
+        arrivals = arcs.follow(levels[-1].rows).selectExpr("source", "w", "depth + 1", "sigma", parent("v"), "false")
         visited = read_together(levels[-2:]).selectExpr("*", "true AS visited")
-        fresh = visited.union(arrivals).groupBy("source", "v").agg(*merged).where("NOT visited")
-        levels.append(save(fresh.drop("visited")))
+        both = visited.union(alike_together(arrivals.toDF(*visited.columns), "source"))
+        fresh = both.groupBy("source", "v").agg(*merged).where("NOT visited")
+        levels.append(save(fresh.drop("visited").sortWithinPartitions("source", "v")))
     return levels
 
 
-def _search(network: Network, source_ids: DataFrame) -> DataFrame:
+def _search(network: Network, source_ids: DataFrame, with_parents: bool = False) -> DataFrame:
     with Adjacency(network.arcs, "v") as arcs:
-        return read_together(search_levels(arcs, source_ids)).withColumnRenamed("v", "uri")
+        return read_together(search_levels(arcs, source_ids, with_parents)).withColumnRenamed("v", "uri")
 
 
 def bfs(network: Network, sources: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def bfs_trees(network: Network, roots: DataFrame) -> DataFrame:
     A vertex's parent is the first, in code point order, of its neighbours one level up. A root is its own.
     """
     root_ids = network.ids_of(roots)
-    tree = _search(network, root_ids).withColumnRenamed("source", "root")
+    tree = _search(network, root_ids, with_parents=True).withColumnRenamed("source", "root")
     children = tree.where("depth > 0").groupBy("root", F.col("parent").alias("uri")).count()
     counted = tree.join(children, ["root", "uri"], "left").select(
         "root", "uri", "depth", "parent", F.coalesce("count", F.lit(0)).alias("n_children")
