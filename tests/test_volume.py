@@ -193,3 +193,14 @@ def test_a_larger_table_is_deduplicated_by_more_tasks(spark, tmp_path, monkeypat
     own = spark.newSession()
     assert ", 30), ENSURE_REQUIREMENTS" in final_plan(query(own, str(tmp_path)))
     assert {key: own.conf.get(key) for key in session.TASK_SIZES} == session.TASK_SIZES
+
+
+def test_tables_that_are_small_only_on_disk_are_not_broadcast(spark):
+    own = spark.newSession()
+    ids = materialize(own.range(50_000, numPartitions=1).selectExpr("concat('<course/', id, '>') AS uri", "id"))
+    arcs = materialize(own.range(50_000, numPartitions=1).selectExpr("id AS v", "id % 7 AS w"))
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(ids))
+    planned = property_graph.decode(arcs, ids, "v")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in planned
+    with Adjacency(arcs, "v") as adjacency:
+        assert "InMemoryTableScan" in final_plan(adjacency.follow(ids.withColumnRenamed("id", "v")))

@@ -42,7 +42,7 @@ def decode(rows: DataFrame, ids: DataFrame, *names: str) -> DataFrame:
     decoded = rows
     for name in names:
         dictionary = ids.select(F.col("id").alias(name), F.col("uri").alias("term"))
-        decoded = decoded.join(dictionary, name).drop(name).withColumnRenamed("term", name)
+        decoded = decoded.join(lookup_side(dictionary), name).drop(name).withColumnRenamed("term", name)
     return decoded.select(rows.columns)
 
 
