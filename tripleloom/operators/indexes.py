@@ -36,7 +36,8 @@ def index_roles(roles: DataFrame, types: DataFrame, type_predicate: str) -> Data
 
     # Without repeats a hub has one row per predicate, so the join and the grouping can share a shuffle on uri.
     typed = types.select("uri").distinct().withColumn("typed", F.lit(True))
-    distinct = alike_together(roles.distinct(), "partition_no", "p", "as_subject")
+    role = "partition_no", "p", "as_subject"
+    distinct = alike_together(alike_together(roles, *role).distinct(), *role)
     entries = distinct.repartition("uri").join(typed, "uri", "left").where(F.col("typed") | names_class)
     return aggregate_by(
         entries,
