@@ -69,8 +69,8 @@ def test_a_repeated_feed_leaves_the_stored_tables_alone(spark, folder):
 
 
 def test_large_files_lose_rows_without_being_shuffled(unbroadcast, tmp_path, monkeypatch):
-    monkeypatch.setattr(maintenance, "_LARGE_FILE_BYTES", 4_000)
     layout = fan_layout(unbroadcast, tmp_path)
+    monkeypatch.setattr(maintenance, "_LARGE_FILE_BYTES", layout.scan().agg(F.min("_metadata.file_size")).first()[0])
     layout.ensure_lookups()
     edits = feed(unbroadcast, ("delete", ("<fan0>", "<likes>", "<hub>")))
     with measuring_writes(monkeypatch, unbroadcast, "shuffleRecordsWritten") as shuffled:
