@@ -87,11 +87,16 @@ def _plan_nodes(node) -> list:
     return [node, *(below for no in range(children.size()) for below in _plan_nodes(children.apply(no)))]
 
 
-def largest_metric(rows: DataFrame, name: str) -> int:
-    """Run a query, and give the highest value that any step of its plan reports for an SQL metric."""
+def metric_values(rows: DataFrame, name: str) -> list[int]:
+    """Run a query, and give the values that the steps of its plan report for an SQL metric, from low to high."""
     rows.toArrow()
     metrics = [node.metrics().get(name) for node in _plan_nodes(rows._jdf.queryExecution().executedPlan())]
-    return max((metric.get().value() for metric in metrics if metric.isDefined()), default=0)
+    return sorted(metric.get().value() for metric in metrics if metric.isDefined())
+
+
+def largest_metric(rows: DataFrame, name: str) -> int:
+    """Run a query, and give the highest value that any step of its plan reports for an SQL metric."""
+    return max(metric_values(rows, name), default=0)
 
 
 @contextmanager

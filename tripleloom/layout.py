@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import key_of, predicate_key
@@ -66,21 +66,27 @@ def in_fragment_order(
     call for. The number of tasks is not left to adaptive execution, which goes by bytes and would have one
     task create hundreds of small files in turn. Sorting by subject lets a lookup skip most of each file.
 
-    A triple travels once: the task that writes it also drops its repeats and makes its replicas.
+    The pieces are dealt to the tasks in turn, those of the largest predicates first, so that no task has to sort
+    many large ones. A triple travels once, with a number for its predicate: the task that writes it also drops its
+    repeats and makes its replicas.
     """
     n_cores, n_rows = triples.sparkSession.sparkContext.defaultParallelism, predicates.metrics["n_rows"] or 0
     n_tasks = max(_TASKS_PER_CORE * n_cores, n_rows // _MAX_ROWS_PER_FILE)
     rows_per_file = max(n_rows // n_tasks, _MIN_ROWS_PER_FILE)
-    salt = F.pmod(F.hash("s", "o"), F.ceil(F.col("count") / rows_per_file))
-    # A fragment's pieces go to consecutive tasks, so that no two of them land in the same one.
-    task = F.pmod(F.hash("pkey") + salt, F.lit(n_tasks)).cast("int")
+    n_pieces = F.ceil(F.col("count") / rows_per_file)
+    # There are no more predicates than folders, which Spark lists on the driver anyway.
+    start = F.sum(n_pieces).over(Window.orderBy(F.desc("count"), "p")) - n_pieces
+    numbered = predicates.rows.withColumns({"n_pieces": n_pieces, "start": start})
+
+    turn = F.col("start") + F.pmod(F.hash("s", "o"), F.col("n_pieces"))
+    narrow = triples.join(F.broadcast(numbered), "p").select("start", turn.alias("turn"), "partitions", "s", "o")
     dealt = (
-        alike_together(triples, "p", "partitions")
-        .join(predicates.rows, "p")
-        .select(*SPO, "partitions", "pkey", (first_piece + salt).alias("piece"), task.alias("task"))
+        alike_together(narrow, "start", "partitions")
+        .withColumn("task", (F.col("turn") % n_tasks).cast("int"))
         .repartitionById(n_tasks, "task")
     )
-    placed = placement.replicas(dealt.distinct() if has_repeats else dealt, residual)
+    named = (dealt.distinct() if has_repeats else dealt).join(F.broadcast(numbered), "start")
+    placed = placement.replicas(named, residual).withColumn("piece", first_piece + F.col("turn") - F.col("start"))
     return placed.select(*PLACED, "pkey", "piece").sortWithinPartitions(*FRAGMENTS.partition_by, "s")
 
 
