@@ -20,3 +20,11 @@ def test_file_splits_are_bounded_in_a_session_with_its_own_size(spark, stated_tw
     own.conf.set(key, given)
     assert ingest.classify_triples(own, stated_twice).count() == 20_000
     assert own.conf.get(key) == used
+
+
+@pytest.mark.parametrize(("given", "used"), [("256MB", "16m"), ("64k", "64k")])
+def test_merged_partitions_are_bounded_in_a_session_with_its_own_size(spark, stated_twice, given, used):
+    own, key = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own.conf.set(key, given)
+    assert ingest.hash_term_ids(own, stated_twice).count() == 20_000
+    assert own.conf.get(key) == used

@@ -43,13 +43,12 @@ def _as_bytes(spark: SparkSession, size: str) -> int:
 def bound_tasks(spark: SparkSession, stored_bytes: int) -> None:
     """Prepare for this many bytes of triples in Parquet, so that a larger table makes more tasks, not larger ones.
 
-    A session keeps its own size of file splits only if that is smaller. The number of
+    ``TASK_SIZES`` are upper bounds: a session keeps sizes of its own only if they are smaller. The number of
     partitions that a shuffle starts with is only ever raised. Adaptive execution merges spare ones.
     """
-    tune(spark, TASK_SIZES)
-    key = "spark.sql.files.maxPartitionBytes"
-    if _as_bytes(spark, spark.conf.get(key)) > _as_bytes(spark, TASK_SIZES[key]):
-        spark.conf.set(key, TASK_SIZES[key])
+    for key, bound in TASK_SIZES.items():
+        if (own := spark.conf.get(key)) != bound and _as_bytes(spark, own) > _as_bytes(spark, bound):
+            spark.conf.set(key, bound)
     n_partitions = stored_bytes // _STORED_BYTES_PER_PARTITION
     if n_partitions > spark._jconf.numShufflePartitions():
         spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n_partitions)
