@@ -2,7 +2,10 @@
 
 import pytest
 
+from tests.helpers import final_plan
 from tests.test_volume import mixed_links
+from tripleloom import session
+from tripleloom.operators import relational
 from tripleloom.queries import ingest
 
 
@@ -28,3 +31,12 @@ def test_merged_partitions_are_bounded_in_a_session_with_its_own_size(spark, sta
     own.conf.set(key, given)
     assert ingest.hash_term_ids(own, stated_twice).count() == 20_000
     assert own.conf.get(key) == used
+
+
+@pytest.mark.parametrize("switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_a_larger_table_gets_more_tasks_without_adaptive_merging(spark, stated_twice, monkeypatch, switch):
+    n_bytes = relational.estimated_bytes(spark.read.parquet(f"{stated_twice}/triples.parquet"))
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", n_bytes // 30)
+    own = spark.newSession()
+    own.conf.set(switch, "false")
+    assert ", 30), ENSURE_REQUIREMENTS" in final_plan(ingest.strip_brackets(own, stated_twice))

@@ -50,8 +50,10 @@ def bound_tasks(spark: SparkSession, stored_bytes: int) -> None:
         if (own := spark.conf.get(key)) != bound and _as_bytes(spark, own) > _as_bytes(spark, bound):
             spark.conf.set(key, bound)
     n_partitions = stored_bytes // _STORED_BYTES_PER_PARTITION
-    if n_partitions > spark._jconf.numShufflePartitions():
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n_partitions)
+    # Spark heeds the first setting only if it may merge partitions. Otherwise the second has to be raised.
+    for key in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if n_partitions > spark._jconf.numShufflePartitions():
+            spark.conf.set(key, n_partitions)
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
