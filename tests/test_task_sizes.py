@@ -40,3 +40,10 @@ def test_a_larger_table_gets_more_tasks_without_adaptive_merging(spark, stated_t
     own = spark.newSession()
     own.conf.set(switch, "false")
     assert ", 30), ENSURE_REQUIREMENTS" in final_plan(ingest.strip_brackets(own, stated_twice))
+
+
+def test_the_task_that_reads_a_large_file_does_not_hold_its_rows(spark, stated_twice, monkeypatch):
+    monkeypatch.setattr(relational, "_LARGE_FILE_BYTES", 1_000, raising=False)
+    keys = ingest.predicate_keys(spark.newSession(), stated_twice)
+    assert "Aggregate" not in final_plan(keys).rpartition("Exchange")[2]
+    assert (keys.count(), sum(row.n_triples for row in keys.collect())) == (100, 20_000)

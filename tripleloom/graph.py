@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import RDF_TYPE, is_literal
+from tripleloom.operators.relational import has_large_files
 from tripleloom.sources.scratch import materialize
 
 SPO = ["s", "p", "o"]
@@ -17,18 +18,20 @@ class Graph:
 
     A *type triple* gives its subject a class. Any other triple is a *literal triple* if its object is a
     literal, and a *link* otherwise. Repeats are removed only after filtering, and only for operators that
-    would notice them, so that no job shuffles more of the table than it uses.
+    would notice them, so that no job shuffles more of the table than it uses. Rows ``in_large_files`` lose their
+    repeats only after the shuffle, because the task that reads them could not hold them all.
     """
 
     rows: DataFrame
     type_predicate: str = RDF_TYPE
     has_repeats: bool = True
+    in_large_files: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, type_predicate: str = RDF_TYPE) -> "Graph":
         """The graph in an unchecked table: rows with a null term are ignored."""
         complete = F.col("s").isNotNull() & F.col("p").isNotNull() & F.col("o").isNotNull()
-        return cls(table.where(complete).select(SPO), type_predicate)
+        return cls(table.where(complete).select(SPO), type_predicate, in_large_files=has_large_files(table))
 
     @property
     def is_type(self) -> Column:
@@ -53,7 +56,9 @@ class Graph:
         return replace(self, rows=materialize(self.triples().sortWithinPartitions("p", "s")), has_repeats=False)
 
     def triples(self) -> DataFrame:
-        return self.rows.distinct() if self.has_repeats else self.rows
+        if not self.has_repeats:
+            return self.rows
+        return (self.rows.repartition(*SPO) if self.in_large_files else self.rows).distinct()
 
     def links(self) -> DataFrame:
         return self.where(self.is_link).triples()

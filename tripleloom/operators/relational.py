@@ -16,6 +16,7 @@ from tripleloom.sources.scratch import materialize, save
 
 # Rows on their way through the driver take about this many times their size in Parquet.
 _UNPACKED_RATIO = 8
+_LARGE_FILE_BYTES = 16 * 2**20
 _KEYS_IN_FILTER = 100
 _PAIRS_PER_TILE = 1_000_000
 _VALUES_PER_BAND = 4096
@@ -60,6 +61,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def has_large_files(table: DataFrame) -> bool:
+    """Whether a table's files are, on average, too large for a task to hold the rows of one.
+
+    A task reads at least a whole Parquet row group, however small the session's splits, and that may be a whole file.
+    """
+    n_bytes = 0 if table.isStreaming else estimated_bytes(table)
+    return n_bytes > _LARGE_FILE_BYTES and 0 < len(table._jdf.inputFiles()) * _LARGE_FILE_BYTES < n_bytes
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is within the session's limit for broadcasts, by the size of its rows, not its files."""
     return estimated_bytes(stored) * _UNPACKED_RATIO <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
