@@ -23,6 +23,12 @@ def leading_terms(text: Column, space: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?s)\G[{space}]*+({_term(space)})(?=[{space}]|\z)"))
 
 
+def line_terms(line: Column) -> Column:
+    """The ``leading_terms`` of a line. Most lines hold neither quote nor tab, and need only be cut at their spaces."""
+    is_plain = ~line.contains('"') & ~line.contains("\t")
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(leading_terms(line, LINE_SPACE))
+
+
 def quotes_close(text: Column, space: str) -> Column:
     return text.rlike(rf"(?s)\A(?:[{space}]++|{_term(space)})*+\z")
 

@@ -70,7 +70,7 @@ def index_roles(
     entries = (
         alike_together(words, "partition_no", "subject_bits", "object_bits")
         .repartition("uri")
-        .join(typed, "uri", "left")
+        .join(typed.hint("shuffle_hash"), "uri", "left")
         .where(is_typed | F.col("is_class"))
         .join(F.broadcast(names), "word_no")
     )

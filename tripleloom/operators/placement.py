@@ -38,8 +38,9 @@ def typed_partitions(types: DataFrame, class_index: DataFrame) -> DataFrame:
 def resource_partitions(graph: Graph, class_index: DataFrame) -> DataFrame:
     """(uri, partitions) for the linked resources that have an indexed class."""
     graph = graph.ignoring_repeats()
-    # Joining first lets the grouping by resource use the shuffle of the join.
-    linked = alike_together(graph.types(), "cls").join(graph.link_ends().distinct(), "uri", "left_semi")
+    # Joining first lets the grouping by resource use the shuffle of the join. Hashing spares it a slow sort of IRIs.
+    ends = graph.link_ends().distinct().hint("shuffle_hash")
+    linked = alike_together(graph.types(), "cls").join(ends, "uri", "left_semi")
     return alike_together(typed_partitions(linked, class_index), "partitions")
 
 

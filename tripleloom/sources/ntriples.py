@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.functions.statements import LINE_SPACE, leading_terms, quotes_close, without_final_dot
+from tripleloom.functions.statements import LINE_SPACE, line_terms, quotes_close, without_final_dot
 from tripleloom.functions.terms import bracket_bare_iri, trim_blanks
 from tripleloom.graph import SPO
 
@@ -48,10 +48,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Null, blank and comment lines are skipped.
     """
-    trimmed = trim_blanks("line")
-    statement = F.when((trimmed != "") & ~trimmed.startswith("#"), without_final_dot(trimmed))
+    # As columns of their own these are worked out once per line, not wherever they are used.
+    trimmed, statement = F.col("_trimmed"), F.col("_statement")
+    stated = lines.withColumn("_trimmed", trim_blanks("line")).withColumn(
+        "_statement", F.when((trimmed != "") & ~trimmed.startswith("#"), without_final_dot(trimmed))
+    )
     # Filters are not pushed through a generator, so the expensive split runs once per line.
-    split = lines.select("*", F.explode(F.array(leading_terms(statement, LINE_SPACE))).alias("terms"))
+    split = stated.select("*", F.explode(F.array(line_terms(statement))).alias("terms"))
 
     terms = F.col("terms")
     status = F.when(terms.isNull(), SKIPPED).when(F.size(terms) >= 3, ACCEPTED).otherwise(REJECTED)
